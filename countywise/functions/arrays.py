@@ -9,13 +9,3 @@ from pyspark.sql import functions as F
 def first_index(array: Column, test: Callable[[Column], Column]) -> Column:
     """The index, from 0, of the first element that passes ``test``; null if none does."""
     return F.array_min(F.transform(array, lambda element, index: F.when(test(element), index)))
-
-
-def count_at_most(ascending: Column, value: Column, max_size: int = 2**31 - 1) -> Column:
-    """How many elements of a sorted array are at most ``value``, found by binary search."""
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    steps = [2**bit for bit in reversed(range(max_size.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -43,6 +43,7 @@ def county_trend_clusters(
 
 
 def _shapes(totals: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The ``growth`` and ``shape`` of the complete counties, all in one ``cluster`` as yet."""
     log_rate = F.log((F.col("cases") + 0.5) / F.col("population"))
     values = [F.col(f"year_{year}") for year in years]
     yearly = totals.groupBy("fips_county").agg(
@@ -54,6 +55,7 @@ def _shapes(totals: DataFrame, years: Sequence[int]) -> DataFrame:
     complete = yearly.dropna().withColumn("level", sum(values) / len(values))
     return complete.select(
         "fips_county",
+        F.lit(0).alias("cluster"),
         F.exp(values[-1] - values[0]).alias("growth"),
         F.array(*[value - F.col("level") for value in values]).alias("shape"),
     )
@@ -61,7 +63,7 @@ def _shapes(totals: DataFrame, years: Sequence[int]) -> DataFrame:
 
 def _equal_groups(shapes: DataFrame, groups: int) -> DataFrame:
     """What ``ntile`` over rising growth gives: groups as equal as can be, the larger ones first."""
-    ordered = OrderedGroups.balanced(shapes, [], ["growth", "fips_county"])
+    ordered = OrderedGroups.balanced(shapes, ["cluster"], ["growth", "fips_county"])
     ranked = ordered.with_columns(position=position(), counties=group_sum(F.lit(1))).rows
     size, larger = F.floor(F.col("counties") / groups), F.col("counties") % groups
     ends = [number * size + F.least(F.lit(number), larger) for number in range(groups)]

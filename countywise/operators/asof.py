@@ -30,14 +30,14 @@ def asof_join(
         *keys,
         F.col(fact_time).alias("_time"),
         F.lit(False).alias("_is_event"),
-        F.struct(*fact_ties).alias("_fact_ties"),
+        *fact_ties,
         F.struct(*values).alias("_fact"),
     )
     asked = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)})
     timeline = OrderedGroups.balanced(
         asked.unionByName(known, allowMissingColumns=True),
         keys,
-        ["_time", "_is_event", "_fact_ties", *event_ties],
+        ["_time", "_is_event", *fact_ties, *event_ties],
     )
     answered = timeline.with_columns(_latest=running_last(F.col("_fact"))).rows
     return answered.where("_is_event").select(*events.columns, "_latest.*")

@@ -11,11 +11,13 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from countywise.functions.arrays import count_at_most
-from countywise.operators.columns import with_column_once
+from countywise.operators.search import with_count_at_most
 from countywise.operators.sizing import shuffle_width
 
 ROWS_PER_SLICE = 4_000_000
@@ -121,22 +123,30 @@ class OrderedGroups:
         Null is a key like any other. ``rows`` are read several times, so they should be a scan or
         be materialized.
         """
-        cuts = _cut_points(rows, keys, order)
-        if cuts is None:
+        # The cuts are fetched and so fixed, since every branch of the plan must see the same ones.
+        sampled = _sample_cuts(rows, keys, order)
+        fetched = sampled.toArrow()
+        if not fetched.num_rows:
             return cls(rows, keys, order, None)
+        most_cuts = max(map(len, fetched["_cuts"]))
+        first_slices = pa.array(np.arange(fetched.num_rows) * (most_cuts + 1))
+        cuts = rows.sparkSession.createDataFrame(
+            fetched.append_column("_first_slice", first_slices),
+            StructType([*sampled.schema, StructField("_first_slice", LongType())]),
+        )
 
         def join_slices(left: DataFrame, per_slice: DataFrame) -> DataFrame:
-            # Each of at most MAX_SLICES cuts has a slice on either side.
+            # The sample allows for about MAX_SLICES slices, which bounds this and the cuts.
             return left.join(F.broadcast(per_slice.drop(*keys)), _SLICE, "left")
 
-        return cls(_with_slice_number(rows, keys, order, *cuts), keys, order, join_slices)
+        return cls(_with_slice_number(rows, keys, order, cuts, most_cuts), keys, order, join_slices)
 
     @classmethod
     def by_range(
         cls, rows: DataFrame, keys: Sequence[str], counter: str, bits: int = 16
     ) -> "OrderedGroups":
         """Cut groups with non-null keys at every ``2**bits`` values of an integer ``counter``."""
-        sliced = rows.withColumn(_SLICE, F.shiftright(counter, bits))
+        sliced = rows.withColumn(_SLICE, F.shiftright(counter, bits) + 2 ** (63 - bits))
         return cls(sliced, keys, [counter], lambda a, b: a.join(b, [*keys, _SLICE], "left"))
 
     def with_columns(self, **folds: Fold) -> "OrderedGroups":
@@ -148,7 +158,7 @@ class OrderedGroups:
 
         carry = {name: f"_carried_{name}" for name in folds}
         summaries = (
-            self.sliced.where(F.col(_SLICE).isNotNull())
+            self.sliced.where(F.col(_SLICE) >= 0)
             .groupBy(_SLICE, *self.keys)
             .agg(*[fold.summary(F.struct(*self.order)).alias(name) for name, fold in folds.items()])
         )
@@ -170,49 +180,33 @@ class OrderedGroups:
         return self.sliced.drop(_SLICE)
 
 
-def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.struct(*keys).alias("group"), F.struct(*order).alias("place"))
-
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each large group with the sorted ``_cuts`` at which its next slices begin.
 
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[Column, int] | None:
-    """A sorted literal array of cuts inside the large groups, and its size; None if none is large.
-
-    A sample of bounded size gives evenly spaced points. A group that holds two of them is large.
+    The sample has a bounded size. A group is large if it holds two slices' worth of it.
     """
-    total = rows.count()
-    if not total:
-        return None
-    wanted = min(max(8 * shuffle_width(rows), math.ceil(total / ROWS_PER_SLICE)), MAX_SLICES)
-    points = rows.select(_point(keys, order).alias("point"))
-    sample = points.sample(min(1.0, wanted * _SAMPLE_PER_SLICE / total), seed=0)
-    spaced = F.filter(
-        F.sort_array(F.collect_list("point")), lambda _, i: (i + 1) % _SAMPLE_PER_SLICE == 0
+    total = max(rows.count(), 1)
+    slices = min(max(8 * shuffle_width(rows), math.ceil(total / ROWS_PER_SLICE)), MAX_SLICES)
+    cuts = F.filter(F.sort_array("_sample"), lambda _, i: (i > 0) & (i % _SAMPLE_PER_SLICE == 0))
+    return (
+        rows.sample(min(1.0, slices * _SAMPLE_PER_SLICE / total), seed=0)
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct(*order)).alias("_sample"))
+        .where(F.size("_sample") >= 2 * _SAMPLE_PER_SLICE)
+        .select(*[F.col(key).alias(f"_cut_{key}") for key in keys], cuts.alias("_cuts"))
     )
 
-    def shares_group(cut: Column, index: Column) -> Column:
-        before, after = F.get("cuts", index - 1), F.get("cuts", index + 1)
-        return (cut["group"] == before["group"]) | (cut["group"] == after["group"])
-
-    cuts = sample.agg(F.slice(spaced, 1, MAX_SLICES).alias("cuts"))
-    cuts = cuts.select(F.filter("cuts", shares_group).alias("cuts"))
-    options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    text, size = cuts.select(F.to_json("cuts", options), F.size("cuts")).first()
-    if not size:
-        return None
-    return F.sort_array(F.from_json(F.lit(text), cuts.schema["cuts"].dataType)), size
-
 
 def _with_slice_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Column, size: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
 ) -> DataFrame:
-    """Number the slices of the cut groups in rising order; rows of other groups get null."""
-    passed, group = F.col(_SLICE), F.col("_point.group")
-    number = (
-        F.when(F.get(cuts, passed - 1)["group"] == group, 2 * passed)
-        .when(F.get(cuts, passed)["group"] == group, 2 * passed + 1)
-    )
-    located = rows.withColumn("_point", _point(keys, order))
-    located = located.withColumn(_SLICE, count_at_most(cuts, F.col("_point"), size))
-    return with_column_once(located, _SLICE, number).drop("_point")
+    """Number the slices of the large groups in rising order, from each group's ``_first_slice``.
+
+    The other groups get a negative hash of their keys, which lets the sort tell them apart early.
+    """
+    same_group = [F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in keys]
+    located = rows.join(F.broadcast(cuts), same_group, "left")
+    located = with_count_at_most(located, "_passed", "_cuts", F.struct(*order), most_cuts)
+    uncut = -1 - F.shiftrightunsigned(F.xxhash64(*keys), 1)
+    number = F.coalesce(F.col("_first_slice") + F.col("_passed"), uncut)
+    return located.select(*rows.columns, number.alias(_SLICE))

@@ -3,13 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countywise.functions.arrays import count_at_most
 from countywise.functions.codes import state_prefix
 from countywise.functions.text import spaced_number
 from countywise.operators.asof import asof_join
-from countywise.operators.latest import first_per_key
+from countywise.operators.search import with_count_at_most
 from countywise.sources import populations
-from countywise.sources.html_tables import read_grids
 from countywise.sources.records import pooled_counts, read_records, usable_reports
 from countywise.sources.states import StateLookups
 from countywise.storage.scratch import materialize
@@ -40,56 +38,61 @@ def nearest_population_counterpart(spark: SparkSession, data_dir: str) -> DataFr
     The Brazilian figures are those of the last usable page fetched by then. Pages are paired
     first; a state then finds its neighbours by binary search in that one page's sorted figures.
     """
-
-    def grids(country: str) -> DataFrame:
-        return read_grids(populations.read_pages(spark, data_dir, country))
-
-    states = populations.usa_figures(grids(populations.USA)).dropna()
+    states = populations.read_figures(spark, data_dir, populations.USA).dropna()
     usa_pages = states.groupBy(*populations.PAGE_ORDER).agg(
         F.collect_list(F.struct("row_no", "state_name", "usa_state_pop")).alias("states")
     )
-    brasil_pages = _candidates_per_page(populations.brasil_figures(grids(populations.BRASIL)))
+    brasil_pages = _candidates(populations.read_figures(spark, data_dir, populations.BRASIL))
+    usa_pages, brasil_pages = (
+        materialize(pages.withColumn("compared_with", F.lit(populations.BRASIL)))
+        for pages in (usa_pages, brasil_pages)
+    )
     paired = asof_join(
-        materialize(usa_pages),
-        materialize(brasil_pages),
-        keys=[],
+        usa_pages,
+        brasil_pages,
+        keys=["compared_with"],
         event_order=populations.PAGE_ORDER,
         fact_order=["br_fetched_at", "br_page_id"],
-        values=["br_page_id", "candidates"],
+        values=["br_page_id", "candidates", "sizes"],
     )
-    return (
-        paired.select("page_id", F.inline("states"), "br_page_id", "candidates")
-        .withColumn("nearest", _nearest(F.col("candidates"), F.col("usa_state_pop")))
-        .select(
-            "page_id",
-            "row_no",
-            "state_name",
-            "usa_state_pop",
-            "br_page_id",
-            "nearest.br_state",
-            "nearest.br_state_pop",
-        )
+    most_candidates = brasil_pages.agg(F.max(F.size("sizes"))).first()[0] or 0
+    states = paired.select("*", F.inline("states"))
+    placed = with_count_at_most(states, "smaller", "sizes", F.col("usa_state_pop"), most_candidates)
+    return placed.withColumn("nearest", _nearer_neighbour()).select(
+        "page_id",
+        "row_no",
+        "state_name",
+        "usa_state_pop",
+        "br_page_id",
+        "nearest.br_state",
+        "nearest.br_state_pop",
     )
 
 
-def _candidates_per_page(figures: DataFrame) -> DataFrame:
+def _candidates(figures: DataFrame) -> DataFrame:
     """Each page's readable figures in rising order; of equal ones, only the first can win."""
     numeric = figures.withColumn("br_state_pop", spaced_number(F.col("br_state_pop"))).dropna()
-    candidate = F.struct("br_state_pop", "row_no", "br_state")
+
+    def is_new(candidate: Column, index: Column) -> Column:
+        return ~F.get("sorted", index - 1)["br_state_pop"].eqNullSafe(candidate["br_state_pop"])
+
+    page = [F.col("page_id").alias("br_page_id"), F.col("fetched_at").alias("br_fetched_at")]
+    rising = F.sort_array(F.collect_list(F.struct("br_state_pop", "row_no", "br_state")))
     return (
-        first_per_key(numeric, ["page_id", "br_state_pop"], ["row_no"])
-        .groupBy(F.col("page_id").alias("br_page_id"), F.col("fetched_at").alias("br_fetched_at"))
-        .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
+        numeric.groupBy(*page)
+        .agg(rising.alias("sorted"))
+        .select("br_page_id", "br_fetched_at", F.filter("sorted", is_new).alias("candidates"))
+        .withColumn("sizes", F.col("candidates.br_state_pop"))
     )
 
 
-def _nearest(candidates: Column, population: Column) -> Column:
-    """Of the two candidates around ``population`` the nearer, or on a tie the one listed first."""
-    smaller = count_at_most(candidates["br_state_pop"], population)
-    neighbours = F.slice(candidates, F.greatest(smaller, F.lit(1)), 2)
+def _nearer_neighbour() -> Column:
+    """Of the two candidates around a state the nearer, or on a tie the one listed first."""
+    below, above = F.get("candidates", F.col("smaller") - 1), F.get("candidates", "smaller")
 
-    def by_distance(candidate: Column) -> Column:
-        distance = F.abs(candidate["br_state_pop"] - population).alias("distance")
-        return F.struct(distance, candidate["row_no"], candidate.alias("candidate"))
+    def rank(candidate: Column) -> Column:
+        distance = F.abs(candidate["br_state_pop"] - F.col("usa_state_pop"))
+        return F.struct(distance.alias("distance"), candidate["row_no"].alias("row_no"))
 
-    return F.array_min(F.transform(neighbours, by_distance))["candidate"]
+    takes_below = above.isNull() | (below.isNotNull() & (rank(below) < rank(above)))
+    return F.when(takes_below, below).otherwise(above)

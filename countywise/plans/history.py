@@ -9,7 +9,6 @@ from countywise.operators.components import connected_components
 from countywise.operators.latest import latest_per_key
 from countywise.operators.versions import version_history
 from countywise.sources import code_reports, populations, records
-from countywise.sources.html_tables import read_grids
 from countywise.sources.inputs import read_payloads
 from countywise.sources.states import read_state_codes, with_state_name
 from countywise.storage.scratch import materialize
@@ -56,14 +55,13 @@ def county_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with the last population published for its state before it was loaded."""
-    grids = read_grids(populations.read_pages(spark, data_dir, populations.USA))
-    figures = populations.usa_figures(grids).dropna().withColumn("state_name", F.upper("state_name"))
+    figures = populations.read_figures(spark, data_dir, populations.USA).dropna()
     loads = records.read_records(spark, data_dir).select(
         "store_id", "loaded_at", state_prefix(F.col("fips_county")).alias("fips_state")
     )
     joined = asof_join(
         with_state_name(loads, read_state_codes(spark, data_dir)),
-        materialize(figures),
+        materialize(figures.withColumn("state_name", F.upper("state_name"))),
         keys=["state_name"],
         event_order=records.LOAD_ORDER,
         fact_order=[*populations.PAGE_ORDER, "row_no"],

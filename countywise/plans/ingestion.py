@@ -67,14 +67,14 @@ class LoadReport:
     )
 
 
-def _page_source(country: str, figures: Callable[[DataFrame], DataFrame]) -> Source:
+def _page_source(country: str) -> Source:
     return Source(
         name=f"{country}_population",
         landed_in="population_pages",
         id_column="page_id",
         payload_column="html",
         parse=partial(populations.parse_pages, country=country),
-        records=figures,
+        records=partial(populations.figures, country=country),
         country=country,
         findings=["names"],
     )
@@ -97,8 +97,8 @@ STATE_CODES = Source(
     parse=code_reports.parse_reports,
     records=code_reports.state_entries,
 )
-USA_POPULATION = _page_source(populations.USA, populations.usa_figures)
-BRASIL_POPULATION = _page_source(populations.BRASIL, populations.brasil_figures)
+USA_POPULATION = _page_source(populations.USA)
+BRASIL_POPULATION = _page_source(populations.BRASIL)
 SOURCES = (COUNTY_FEED, STATE_CODES, USA_POPULATION, BRASIL_POPULATION)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from countywise.functions import codes, rates
 from countywise.functions.draws import DEFAULT_SEED
 from countywise.functions.text import matches
+from countywise.operators.columns import with_column_once
 from countywise.operators.latest import first_per_key
 from countywise.operators.near_matches import near_matches
 from countywise.operators.profile import profile_columns
@@ -31,15 +32,10 @@ def published_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     cases, pop, expected = F.col("cases_asd"), F.col("pop"), F.col("expected_rate")
     # NaN is greater than any tolerance in Spark, so it counts as wrong, like null.
     rate_right = F.abs(F.col("prevalence_asd") - expected) <= RATE_TOLERANCE
+    records = read_records(spark, data_dir).where(rates.has_rate(cases, pop))
     return (
-        read_records(spark, data_dir)
-        .where(rates.has_rate(cases, pop))
-        .select(
-            "store_id",
-            "prevalence_asd",
-            "map_category",
-            rates.prevalence_rate(cases, pop).alias("expected_rate"),
-        )
+        with_column_once(records, "expected_rate", rates.prevalence_rate(cases, pop))
+        .select("store_id", "prevalence_asd", "map_category", expected)
         .withColumn("expected_category", rates.rate_category(expected))
         .withColumn("rate_wrong", ~rate_right.eqNullSafe(True))
         .withColumn("category_wrong", ~F.col("map_category").eqNullSafe(F.col("expected_category")))

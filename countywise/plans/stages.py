@@ -12,7 +12,6 @@ from countywise.plans.enrichment import with_state_code, without_store_ids
 from countywise.plans.prevalence import prevalence_fields, with_prevalence
 from countywise.sources import code_reports, populations
 from countywise.sources.code_reports import COUNTY_MARKER, STATE_MARKER
-from countywise.sources.html_tables import read_grids
 from countywise.sources.inputs import read_collection, read_payloads, read_table
 from countywise.sources.messages import decode_messages, encode_record
 from countywise.sources.states import StateLookups, read_state_codes, with_state_name
@@ -64,19 +63,15 @@ def listed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_populations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both countries' figures under their canonical column names instead of the pages' headers."""
-
-    def grids(country: str) -> DataFrame:
-        return read_grids(populations.read_pages(spark, data_dir, country))
-
-    usa = populations.usa_figures(grids(populations.USA))
-    brasil = populations.brasil_figures(grids(populations.BRASIL))
+    usa = populations.read_figures(spark, data_dir, populations.USA)
+    brasil = populations.read_figures(spark, data_dir, populations.BRASIL)
     return usa.unionByName(brasil, allowMissingColumns=True).drop("fetched_at")
 
 
 def population_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each US page narrowed to the key and the value that the population join reads."""
-    grids = read_grids(populations.read_pages(spark, data_dir, populations.USA))
-    return populations.usa_figures(grids).select("page_id", "state_name", "usa_state_pop")
+    figures = populations.read_figures(spark, data_dir, populations.USA)
+    return figures.select("page_id", "state_name", "usa_state_pop")
 
 
 def population_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:

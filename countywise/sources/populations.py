@@ -29,6 +29,11 @@ def read_pages(spark: SparkSession, data_dir: str, country: str | None = None) -
     return pages.where(F.col("country") == country) if country else pages
 
 
+def read_figures(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
+    """The figures of all usable pages of one country."""
+    return figures(read_grids(read_pages(spark, data_dir, country)), country)
+
+
 def parse_pages(pages: DataFrame, country: str) -> DataFrame:
     """Add each page's grid, and the ``reason`` why it gives no figures for ``country``, if so."""
     reason = (
@@ -39,17 +44,13 @@ def parse_pages(pages: DataFrame, country: str) -> DataFrame:
     return read_grids(pages, keep_html=True).withColumn("reason", reason)
 
 
-def usa_figures(grids: DataFrame) -> DataFrame:
-    """``state_name`` and a numeric ``usa_state_pop`` per row of the usable US tables."""
-    without_commas = F.replace(F.col("usa_state_pop"), F.lit(","))
-    return _figures(grids, USA).withColumn("usa_state_pop", digits_to_long(without_commas))
-
+def figures(grids: DataFrame, country: str) -> DataFrame:
+    """A state's name and population per row of the tables that have ``country``'s headers.
 
-def brasil_figures(grids: DataFrame) -> DataFrame:
-    """``br_state`` and ``br_state_pop``, as printed, per row of the usable Brazilian tables."""
-    return _figures(grids, BRASIL)
-
-
-def _figures(grids: DataFrame, country: str) -> DataFrame:
-    own = grids.where(F.col("country") == country)
-    return named_columns(own, HEADERS[country], "page_id", "fetched_at")
+    US populations become numbers. Brazilian ones come in several notations and stay as printed.
+    """
+    rows = named_columns(grids, HEADERS[country], "page_id", "fetched_at")
+    if country != USA:
+        return rows
+    without_commas = F.replace(F.col("usa_state_pop"), F.lit(","))
+    return rows.withColumn("usa_state_pop", digits_to_long(without_commas))
