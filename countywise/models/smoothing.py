@@ -29,14 +29,20 @@ def smoothed_area_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = materialize(usable_reports(read_records(spark, data_dir)))
     reports = reports.withColumn("rate", observed_rate())
     fitted = reports.join(broadcast_if_small(_fit_counties(reports)), COUNTY_YEAR)
-    mean = F.col("county_mean")
-    trust = F.when(F.col("variance") > 0, F.col("variance") * _weight()).otherwise(0.0)
-    smoothed = (mean + trust * (F.col("rate") - mean)).alias("smoothed_rate")
+    rate, mean, variance = F.col("rate"), F.col("county_mean"), F.col("variance")
+    blend = (variance * rate + _sampling_variance() * mean) * _weight()
+    # Rounding must not carry the blend past either of its two parts.
+    between = F.greatest(F.least(rate, mean), F.least(blend, F.greatest(rate, mean)))
+    smoothed = F.when(variance > 0, between).otherwise(mean).alias("smoothed_rate")
     return fitted.select(*REPORT_KEY, "fips_county", mean, smoothed)
 
 
+def _sampling_variance() -> Column:
+    return F.col("pooled") / F.col("pop")
+
+
 def _weight() -> Column:
-    return F.try_divide(F.lit(1.0), F.col("variance") + F.col("pooled") / F.col("pop"))
+    return F.try_divide(F.lit(1.0), F.col("variance") + _sampling_variance())
 
 
 def _fit_counties(reports: DataFrame) -> DataFrame:

@@ -7,3 +7,4 @@ SELECT CASE grouping(fips_state, fips_county) WHEN 0 THEN 'county' WHEN 1 THEN '
        sum(cases_asd) / sum(pop) AS rate
 FROM {{usable_reports}}
 GROUP BY ROLLUP (fips_state, fips_county), ROLLUP (report_year)
+HAVING count(*) > 0

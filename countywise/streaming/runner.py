@@ -61,7 +61,7 @@ def start_batches(
 def append_all(stream: DataFrame, table: Table, pace: Pace) -> DataFrame:
     """Append every row of ``stream`` to ``table`` exactly once, and return it when that ends."""
     start_batches(stream, table, table.append, pace).awaitTermination()
-    return table.read(if_missing=stream.schema)
+    return table.read(if_missing=stream.schema).select(*stream.columns)
 
 
 def maintain_aggregate(
