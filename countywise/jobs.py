@@ -31,14 +31,14 @@ from countywise.plans import (
     scraping,
     stages,
 )
-from countywise.streaming import dashboards, landing, monitoring, transport, upserts
+from countywise.streaming import dashboards, dedup, landing, monitoring, transport, upserts
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(ingestion, enrichment, feed_merge, scraping, drift, lookups, history, quality),
     *(prevalence, reports, area_rates, counterparts, estimates, messages),
-    *(transport, landing, upserts, dashboards, monitoring),
+    *(transport, landing, dedup, upserts, dashboards, monitoring),
     *(case_counts, year_effects, smoothing, natural_breaks, trend_clusters),
     *(predictions, plausibility, stages),
 )

@@ -63,7 +63,7 @@ def _shapes(totals: DataFrame, years: Sequence[int]) -> DataFrame:
 
 def _equal_groups(shapes: DataFrame, groups: int) -> DataFrame:
     """What ``ntile`` over rising growth gives: groups as equal as can be, the larger ones first."""
-    ordered = OrderedGroups.balanced(shapes, ["cluster"], ["growth", "fips_county"])
+    ordered = OrderedGroups.of(shapes, ["cluster"], ["growth", "fips_county"])
     ranked = ordered.with_columns(position=position(), counties=group_sum(F.lit(1))).rows
     size, larger = F.floor(F.col("counties") / groups), F.col("counties") % groups
     ends = [number * size + F.least(F.lit(number), larger) for number in range(groups)]

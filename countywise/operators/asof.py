@@ -34,7 +34,7 @@ def asof_join(
         F.struct(*values).alias("_fact"),
     )
     asked = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)})
-    timeline = OrderedGroups.balanced(
+    timeline = OrderedGroups.of(
         asked.unionByName(known, allowMissingColumns=True),
         keys,
         ["_time", "_is_event", *fact_ties, *event_ties],

@@ -15,7 +15,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, row_id: str)
     group's values in one task's memory; this ranks them slice by slice. ``row_id`` breaks ties, so
     that a value shared by many rows can be sliced too.
     """
-    groups = OrderedGroups.balanced(rows.select(*keys, value, row_id), keys, [value, row_id])
+    groups = OrderedGroups.of(rows.select(*keys, value, row_id), keys, [value, row_id])
     ranked = groups.with_columns(_position=position(), members=group_sum(F.lit(1))).rows
     middle = ranked.where(F.abs(2 * F.col("_position") - F.col("members") - 1) <= 1)
     return middle.groupBy(*keys, "members").agg(F.avg(value).alias("median"))

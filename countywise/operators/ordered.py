@@ -7,12 +7,10 @@ second window over those few rows tells it what came before and after. The resul
 wherever the cuts fall.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -20,8 +18,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from countywise.operators.search import with_count_at_most
 from countywise.operators.sizing import shuffle_width
 
-ROWS_PER_SLICE = 4_000_000
-MAX_SLICES = 2**14
+MIN_SLICE_ROWS = 15_000
+MAX_SLICE_ROWS = 4_000_000
+MAX_SLICES = 2**15
+_SLICES_PER_TASK = 8
 _SAMPLE_PER_SLICE = 16
 _SLICE = "_slice"
 _START = Window.unboundedPreceding
@@ -106,56 +106,35 @@ def following(value: Column) -> Fold:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys``, in the ascending, tie-free ``order``, and cut into slices."""
+    """Rows grouped by ``keys``, in the ascending, tie-free ``order``, ready for folds."""
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    join_slices: Callable[[DataFrame, DataFrame], DataFrame] | None
-    """Joins rows to one row per slice; None if no group is cut."""
+    is_cut: bool
 
     @classmethod
-    def balanced(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-    ) -> "OrderedGroups":
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Cut the large groups at sampled quantiles, and leave the others whole.
 
         Null is a key like any other. ``rows`` are read several times, so they should be a scan or
         be materialized.
         """
-        # The cuts are fetched and so fixed, since every branch of the plan must see the same ones.
-        sampled = _sample_cuts(rows, keys, order)
-        fetched = sampled.toArrow()
-        if not fetched.num_rows:
-            return cls(rows, keys, order, None)
-        most_cuts = max(map(len, fetched["_cuts"]))
-        first_slices = pa.array(np.arange(fetched.num_rows) * (most_cuts + 1))
-        cuts = rows.sparkSession.createDataFrame(
-            fetched.append_column("_first_slice", first_slices),
-            StructType([*sampled.schema, StructField("_first_slice", LongType())]),
-        )
-
-        def join_slices(left: DataFrame, per_slice: DataFrame) -> DataFrame:
-            # The sample allows for about MAX_SLICES slices, which bounds this and the cuts.
-            return left.join(F.broadcast(per_slice.drop(*keys)), _SLICE, "left")
-
-        return cls(_with_slice_number(rows, keys, order, cuts, most_cuts), keys, order, join_slices)
-
-    @classmethod
-    def by_range(
-        cls, rows: DataFrame, keys: Sequence[str], counter: str, bits: int = 16
-    ) -> "OrderedGroups":
-        """Cut groups with non-null keys at every ``2**bits`` values of an integer ``counter``."""
-        sliced = rows.withColumn(_SLICE, F.shiftright(counter, bits) + 2 ** (63 - bits))
-        return cls(sliced, keys, [counter], lambda a, b: a.join(b, [*keys, _SLICE], "left"))
+        cuts = _Cuts.sample(rows, keys, order)
+        return cls(cuts.number_slices(rows) if cuts else rows, keys, order, is_cut=bool(cuts))
 
     def with_columns(self, **folds: Fold) -> "OrderedGroups":
         """Add a column per fold. A further call can build on them and reuses the slices."""
-        if self.join_slices is None:
-            group = Window.partitionBy(*self.keys).orderBy(*self.order)
-            added = {name: fold.within(group) for name, fold in folds.items()}
-            return replace(self, sliced=self.sliced.withColumns(added))
+        part = [_SLICE, *self.keys] if self.is_cut else self.keys
+        window = Window.partitionBy(*part).orderBy(*self.order)
+        own = self.sliced.withColumns({name: fold.within(window) for name, fold in folds.items()})
+        return replace(self, sliced=self._with_other_slices(own, folds) if self.is_cut else own)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.sliced.drop(_SLICE)
 
+    def _with_other_slices(self, own: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         carry = {name: f"_carried_{name}" for name in folds}
         summaries = (
             self.sliced.where(F.col(_SLICE) >= 0)
@@ -165,48 +144,61 @@ class OrderedGroups:
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = summaries.select(
             _SLICE,
-            *self.keys,
             *[fold.across(F.col(name), slices).alias(carry[name]) for name, fold in folds.items()],
         )
-        one_slice = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
-        own = self.sliced.withColumns({name: f.within(one_slice) for name, f in folds.items()})
-        merged = self.join_slices(own, carried).withColumns(
+        # There is one row per slice, and so not many more than MAX_SLICES.
+        merged = own.join(F.broadcast(carried), _SLICE, "left").withColumns(
             {name: fold.merge(F.col(name), F.col(carry[name])) for name, fold in folds.items()}
         )
-        return replace(self, sliced=merged.drop(*carry.values()))
+        return merged.drop(*carry.values())
 
-    @property
-    def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Where the large groups are cut: a small table with a sorted array of cuts per group."""
 
-def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each large group with the sorted ``_cuts`` at which its next slices begin.
-
-    The sample has a bounded size. A group is large if it holds two slices' worth of it.
-    """
-    total = max(rows.count(), 1)
-    slices = min(max(8 * shuffle_width(rows), math.ceil(total / ROWS_PER_SLICE)), MAX_SLICES)
-    cuts = F.filter(F.sort_array("_sample"), lambda _, i: (i > 0) & (i % _SAMPLE_PER_SLICE == 0))
-    return (
-        rows.sample(min(1.0, slices * _SAMPLE_PER_SLICE / total), seed=0)
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct(*order)).alias("_sample"))
-        .where(F.size("_sample") >= 2 * _SAMPLE_PER_SLICE)
-        .select(*[F.col(key).alias(f"_cut_{key}") for key in keys], cuts.alias("_cuts"))
-    )
+    table: DataFrame
+    most_per_group: int
+    keys: Sequence[str]
+    order: Sequence[str]
 
+    @classmethod
+    def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Cuts | None":
+        """Cut each group that holds at least two slices' worth of a sample of bounded size."""
+        total = rows.count()
+        wanted = max(_SLICES_PER_TASK * shuffle_width(rows), total // MAX_SLICE_ROWS)
+        slices = min(wanted, total // MIN_SLICE_ROWS, MAX_SLICES)
+        if slices < 2:
+            return None
+        step = _SAMPLE_PER_SLICE
+        cuts = F.filter(F.sort_array("_sample"), lambda _, i: (i > 0) & (i % step == 0))
+        sampled = (
+            rows.sample(min(1.0, slices * step / total), seed=0)
+            .groupBy(*keys)
+            .agg(F.collect_list(F.struct(*order)).alias("_sample"))
+            .where(F.size("_sample") >= 2 * step)
+            .select(*[F.col(key).alias(f"_cut_{key}") for key in keys], cuts.alias("_cuts"))
+        )
+        # Fetching fixes the cuts, so every branch of the plan and every retry sees the same ones.
+        fetched = sampled.toArrow()
+        if not fetched.num_rows:
+            return None
+        most = max(map(len, fetched["_cuts"]))
+        table = rows.sparkSession.createDataFrame(
+            fetched.append_column("_first_slice", [np.arange(fetched.num_rows) * (most + 1)]),
+            StructType([*sampled.schema, StructField("_first_slice", LongType())]),
+        )
+        return cls(table, most, keys, order)
 
-def _with_slice_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, most_cuts: int
-) -> DataFrame:
-    """Number the slices of the large groups in rising order, from each group's ``_first_slice``.
+    def number_slices(self, rows: DataFrame) -> DataFrame:
+        """Give the slices of the cut groups unique numbers that rise within each group.
 
-    The other groups get a negative hash of their keys, which lets the sort tell them apart early.
-    """
-    same_group = [F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in keys]
-    located = rows.join(F.broadcast(cuts), same_group, "left")
-    located = with_count_at_most(located, "_passed", "_cuts", F.struct(*order), most_cuts)
-    uncut = -1 - F.shiftrightunsigned(F.xxhash64(*keys), 1)
-    number = F.coalesce(F.col("_first_slice") + F.col("_passed"), uncut)
-    return located.select(*rows.columns, number.alias(_SLICE))
+        The other groups get a negative hash of their keys, by which a sort tells them apart early.
+        """
+        same_group = [F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in self.keys]
+        located = rows.join(F.broadcast(self.table), same_group, "left")
+        place = F.struct(*self.order)
+        located = with_count_at_most(located, "_passed", "_cuts", place, self.most_per_group)
+        uncut = -1 - F.shiftrightunsigned(F.xxhash64(*self.keys), 1)
+        number = F.coalesce(F.col("_first_slice") + F.col("_passed"), uncut)
+        return located.select(*rows.columns, number.alias(_SLICE))

@@ -30,7 +30,7 @@ def stratified_sample(
     contenders = materialize(
         entered.join(broadcast_if_small(quotas), "_stratum").where("_bucket <= _last_bucket")
     )
-    ranked = OrderedGroups.balanced(contenders, strata, ["_number", row_id])
+    ranked = OrderedGroups.of(contenders, strata, ["_number", row_id])
     drawn = ranked.with_columns(_position=position()).rows.where("_position <= _quota")
     weight = F.col("stratum_rows") / F.col("_quota")
     return drawn.select(*rows.columns, "stratum_rows", weight.alias("weight"))

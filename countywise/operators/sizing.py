@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 # Spark does not cut files into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SMALLEST_SHARE_BYTES = 128 * 2**10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -13,23 +14,26 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``rows`` for broadcast if they are within ``limit`` bytes.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Prepare the lookup side of a join whose other side may have hot keys.
 
-    Larger ones are left to a shuffled join, whose hot keys adaptive execution splits.
+    Within ``BROADCAST_LIMIT_BYTES`` it is broadcast. Beyond, both sides are shuffled, and adaptive
+    execution splits the hot partitions. It does so only for sides that come straight from a
+    shuffle, so a lookup that is already grouped by the key must first give up that partitioning.
     """
-    return F.broadcast(rows) if estimated_bytes(rows) <= limit else rows
+    if estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES:
+        return F.broadcast(rows)
+    return rows.hint("rebalance")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of rows that are costly to parse but stored in too few splits.
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out rows that are costly to parse but stored in too few splits to use all cores.
 
-    An input that is large enough to keep the cores busy is returned without a shuffle.
+    An input that is large enough by itself, or too small to matter, is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _SMALLEST_SPLIT_BYTES:
-        return rows
-    return rows.repartition(cores, key)
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // _SMALLEST_SHARE_BYTES, cores)
+    return rows.repartition(tasks) if tasks > max(size // _SMALLEST_SPLIT_BYTES, 1) else rows
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -25,7 +25,7 @@ def version_history(
     starts = ~F.col("_before").eqNullSafe(state)
     ends = ~F.col("_after.state").eqNullSafe(state)
     numbered = (
-        ordered.OrderedGroups.balanced(rows.select(*keys, *order, *tracked), keys, order)
+        ordered.OrderedGroups.of(rows.select(*keys, *order, *tracked), keys, order)
         .with_columns(
             _position=ordered.position(),
             _before=ordered.previous(state),

@@ -57,7 +57,7 @@ def area_rate_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     def at_start_of_tie(value: Column) -> ordered.Fold:
         return ordered.running_max(F.when(~F.col("rate_before").eqNullSafe(rate), value))
 
-    years = ordered.OrderedGroups.balanced(
+    years = ordered.OrderedGroups.of(
         rated.withColumn("falling", -rate), ["report_year"], ["falling", "area_id"]
     )
     ranked = years.with_columns(

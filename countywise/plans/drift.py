@@ -30,7 +30,7 @@ def page_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names that each page added or removed since its country's previous fetch."""
     names = F.array_distinct(F.array_compact("names")).alias("names")
     pages = read_grids(read_pages(spark, data_dir)).select("country", *PAGE_ORDER, names)
-    fetches = OrderedGroups.balanced(
+    fetches = OrderedGroups.of(
         materialize(pages.where(F.size("names") > 0)), ["country"], PAGE_ORDER
     )
     paired = fetches.with_columns(before=previous(F.struct("page_id", "names"))).rows

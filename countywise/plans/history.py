@@ -81,7 +81,8 @@ def county_code_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("area_id").isNotNull() & records.has_county_code())
         .groupBy("area_id")
         .agg(F.collect_set("fips_county").alias("codes"))
-        .select(F.array_min("codes").alias("home"), F.explode("codes").alias("fips_county"))
+        .withColumn("home", F.array_min("codes"))
+        .select("home", F.explode("codes").alias("fips_county"))
     )
     links = materialize(sightings.groupBy("home", "fips_county").agg(F.count("*").alias("areas")))
     regions = connected_components(links.select("home", "fips_county"))

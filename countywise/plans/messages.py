@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from countywise.operators.ordered import OrderedGroups, previous, running_max
 from countywise.session import run_side_by_side
-from countywise.sources.inputs import read_table
+from countywise.sources.inputs import read_payloads, read_table
 from countywise.sources.messages import MESSAGE_KEY, decode_leniently, decode_messages
 from countywise.storage.scratch import materialize, output_folder
 from countywise.storage.tables import Table
@@ -52,7 +52,7 @@ def replay_corrupt_messages(
     Those that now decode are stored in ``recovered_messages``, and the others stay in its
     quarantine with their raw value. Both are rebuilt, so a rerun adds no row twice.
     """
-    messages = read_table(spark, data_dir, "topic_messages")
+    messages = read_payloads(spark, data_dir, "topic_messages")
     corrupt = decode_messages(messages).where("is_corrupt").select(*messages.columns).distinct()
     retried = materialize(decode_leniently(corrupt))
     table = Table(spark, output_folder(spark, out_dir), "recovered_messages")
@@ -72,7 +72,7 @@ def replay_corrupt_messages(
 
 
 def _in_offset_order(spark: SparkSession, data_dir: str) -> OrderedGroups:
-    """Each message once, so that a range of offsets bounds the size of a slice."""
+    """Each partition's messages, once each."""
     deliveries = read_table(spark, data_dir, "topic_messages")
     messages = deliveries.groupBy(*MESSAGE_KEY).agg(F.min("sent_at").alias("sent_at"))
-    return OrderedGroups.by_range(messages, ["partition_id"], "msg_offset")
+    return OrderedGroups.of(materialize(messages), ["partition_id"], ["msg_offset"])

@@ -172,8 +172,8 @@ def recover_missing_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("name", "distance")
         .agg(F.sum("codes").cast("int").alias("candidates"), F.min("code").alias("code"))
     )
-    nearest = first_per_key(by_distance, ["name"], ["distance"])
-    return uncoded.join(nearest, "name", "left").select(
+    nearest = materialize(first_per_key(by_distance, ["name"], ["distance"]))
+    return uncoded.join(broadcast_if_small(nearest), "name", "left").select(
         "store_id",
         "distance",
         F.coalesce("candidates", F.lit(0)).alias("candidates"),

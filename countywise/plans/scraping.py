@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.sources import documents, feed, html_tables
-from countywise.sources.inputs import read_payloads, read_table
+from countywise.sources.inputs import read_payloads
 from countywise.sources.populations import read_pages
 from countywise.storage.scratch import materialize, output_folder
 from countywise.storage.tables import Table
@@ -34,7 +34,7 @@ def infer_document_schema(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store the topic's JSON objects as one table, ``documents``, and report its inferred schema."""
-    messages = read_table(spark, data_dir, "topic_messages")
+    messages = read_payloads(spark, data_dir, "topic_messages")
     parsed = documents.parse_documents(messages, documents.utf8_text(F.col("value")))
     fields = materialize(documents.infer_fields(parsed))
     table = Table(spark, output_folder(spark, out_dir), "documents")

@@ -14,6 +14,8 @@ from itertools import takewhile
 import pyarrow as pa
 
 SECTIONS = ("header", "body", "footer")
+_PAGES_AT_ONCE = 64
+_IMPOSSIBLE_COLSPAN = 1_000_000
 
 # A comment, a raw-text element, a tag or a declaration, and then the text up to the next of them.
 _TOKEN = re.compile(
@@ -49,26 +51,32 @@ def add_grids(
 ) -> Iterator[pa.RecordBatch]:
     """The ``keep`` columns of each batch, and a column per section of the table in ``html``."""
     for batch in batches:
-        tables = [read_table(page.as_py(), css_class) for page in batch["html"]]
-        batch = batch.select(keep)
-        for section in SECTIONS:
-            grids = [table and table[section] for table in tables]
-            batch = batch.append_column(section, pa.array(grids, pa.list_(pa.list_(pa.string()))))
-        yield batch
+        for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
+            pages = batch.slice(start, _PAGES_AT_ONCE)
+            tables = [read_table(page, css_class) for page in pages["html"].to_pylist()]
+            grids = [[table and table[section] for table in tables] for section in SECTIONS]
+            columns = [pa.array(grid, pa.list_(pa.list_(pa.string()))) for grid in grids]
+            yield pa.record_batch([*pages.select(keep).columns, *columns], [*keep, *SECTIONS])
 
 
 def read_table(page: str | None, css_class: str) -> dict[str, Grid] | None:
-    """The equally wide rows of each section of the first table of a class; None without one."""
+    """The equally wide rows of each section of the first table of a class.
+
+    None if there is no such table, or if a damaged span would make it too large for any memory.
+    """
     tags = _tags(page or "")
-    for tag, attributes, _ in tags:
-        if tag == "table" and css_class in _attribute(attributes, "class").split():
-            grids = {section: _lay_out(rows) for section, rows in _read_rows(tags).items()}
-            width = max((max(row) + 1 for rows in grids.values() for row in rows if row), default=0)
-            return {
-                section: [list(map(row.get, range(width))) for row in rows]
-                for section, rows in grids.items()
-            }
-    return None
+    classes = (_attribute(attributes, "class") for tag, attributes, _ in tags if tag == "table")
+    if not any(css_class in names.split() for names in classes):
+        return None
+    try:
+        grids = {section: _lay_out(rows) for section, rows in _read_rows(tags).items()}
+    except OverflowError:
+        return None
+    width = max((max(row) + 1 for rows in grids.values() for row in rows if row), default=0)
+    return {
+        section: [list(map(row.get, range(width))) for row in rows]
+        for section, rows in grids.items()
+    }
 
 
 def _tags(page: str) -> Iterator[Tag]:
@@ -133,9 +141,10 @@ def _lay_out(rows: list[list[_Cell]]) -> list[dict[int, str | None]]:
             while column in slots:
                 column += 1
             slots[column] = text = " ".join("".join(cell.texts).split()) or None
-            if cell.attributes:
-                for covered in grid[index : index + _span(cell.attributes, "rowspan")]:
-                    for slot in range(column, column + _span(cell.attributes, "colspan")):
+            if "span" in cell.attributes.lower():
+                height, width = _spans(cell.attributes)
+                for covered in grid[index : index + height]:
+                    for slot in range(column, column + width):
                         covered.setdefault(slot, text)
     return grid
 
@@ -151,6 +160,10 @@ def _is_hidden(attributes: str) -> bool:
     return ":" in attributes and bool(_HIDDEN_STYLE.search(_attribute(attributes, "style")))
 
 
-def _span(attributes: str, name: str) -> int:
-    value = _attribute(attributes, name).strip()
-    return max(int(value), 1) if value.isascii() and value.isdigit() else 1
+def _spans(attributes: str) -> tuple[int, int]:
+    """A cell's rowspan and colspan, each 1 unless it is a positive integer."""
+    values = [_attribute(attributes, name).strip().lstrip("0") for name in ("rowspan", "colspan")]
+    height, width = (int(float(v)) if v.isascii() and v.isdigit() else 1 for v in values)
+    if width > _IMPOSSIBLE_COLSPAN:
+        raise OverflowError(f"a cell spans {width} columns")
+    return height, width

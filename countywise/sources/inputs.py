@@ -35,9 +35,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of landed payloads, split finely enough for every core to parse some."""
-    payloads = read_table(spark, data_dir, name)
-    return spread(payloads, payloads.columns[0])
+    """A table of payloads or messages, split finely enough for every core to parse some."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def read_collection(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

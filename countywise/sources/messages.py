@@ -38,6 +38,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return _decode(messages, utf8_text(F.col("value")), json_values.is_long)
 
 
+def decode_keeping_corrupt(messages: DataFrame) -> DataFrame:
+    """Like ``decode_messages``, but only corrupt messages keep their raw ``value``."""
+    raw_if_corrupt = F.when(F.col("is_corrupt"), F.col("value"))
+    return decode_messages(messages).withColumn("value", raw_if_corrupt)
+
+
 def decode_leniently(messages: DataFrame) -> DataFrame:
     """Like ``decode_messages``, but forgives Latin-1 text and integers in quotes."""
 

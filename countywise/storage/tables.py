@@ -192,10 +192,13 @@ class KeyedTable:
     order: Sequence[str]
     max_appends: int = 32
 
+    def exists(self) -> bool:
+        return self.table.exists()
+
     def upsert(self, rows: DataFrame, unique: bool = False) -> None:
         """Add ``rows``. Say ``unique`` if no key comes twice in them, which saves a shuffle."""
         reduced = rows if unique else self._resolve(rows)
-        if not self.table.exists():
+        if not self.exists():
             self.table.replace(reduced, allow_empty=True)
         elif self.table.appended_loads() < self.max_appends:
             self.table.append(reduced)

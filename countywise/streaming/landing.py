@@ -1,24 +1,24 @@
-"""Consumers that append the topic's messages to stored tables."""
+"""Consumers that append every delivery of the topic to a stored table."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.functions.codes import code_from_number, state_prefix
-from countywise.session import run_side_by_side
-from countywise.sources.messages import MESSAGE_KEY, RECORD_FIELDS, decode_messages
+from countywise.operators.sizing import spread
+from countywise.sources.messages import (
+    MESSAGE_KEY,
+    RECORD_FIELDS,
+    decode_keeping_corrupt,
+    decode_messages,
+)
 from countywise.sources.records import FIGURES
 from countywise.sources.states import StateLookups
-from countywise.storage.files import Location
 from countywise.storage.scratch import cached, output_folder
 from countywise.storage.tables import Table
-from countywise.streaming.runner import (
-    BACKLOG,
-    Pace,
-    append_all,
-    read_stream,
-    start,
-    start_batches,
-)
+from countywise.streaming import runner
+from countywise.streaming.runner import BACKLOG, Pace
 
 
 def land_messages(
@@ -29,8 +29,8 @@ def land_messages(
     The table also keeps the raw value, so fields that are unknown today can be read later.
     """
     table = Table(spark, output_folder(spark, out_dir), "landed_messages")
-    decoded = decode_messages(read_stream(spark, data_dir, "topic_messages", pace))
-    return append_all(decoded, table, pace).drop("value")
+    landed = _consume(data_dir, table, pace, decode_messages)
+    return landed.select(*MESSAGE_KEY, "sent_at", *RECORD_FIELDS, "is_corrupt")
 
 
 def archive_messages(
@@ -38,16 +38,19 @@ def archive_messages(
 ) -> DataFrame:
     """Append every delivery to ``archived_messages`` as it is, to outlast the topic's retention."""
     table = Table(spark, output_folder(spark, out_dir), "archived_messages")
-    return append_all(read_stream(spark, data_dir, "topic_messages", pace), table, pace)
+    return _consume(data_dir, table, pace, lambda messages: messages)
 
 
 def land_sound_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
 ) -> DataFrame:
     """Append just the seven fields of each sound message to ``sound_records``, repeats included."""
+
+    def sound_records(messages: DataFrame) -> DataFrame:
+        return decode_messages(messages).where("not is_corrupt").select(*RECORD_FIELDS)
+
     table = Table(spark, output_folder(spark, out_dir), "sound_records")
-    decoded = decode_messages(read_stream(spark, data_dir, "topic_messages", pace))
-    return append_all(decoded.where("not is_corrupt").select(*RECORD_FIELDS), table, pace)
+    return _consume(data_dir, table, pace, sound_records)
 
 
 def stream_enrich_messages(
@@ -58,7 +61,7 @@ def stream_enrich_messages(
     Corrupt messages go to its quarantine. Each batch uses the lookups as they are at that time.
     """
     table = Table(spark, output_folder(spark, out_dir), "enriched_messages")
-    messages = read_stream(spark, data_dir, "topic_messages", pace)
+    messages = runner.read_stream(spark, data_dir, "topic_messages", pace)
 
     def enriched(decoded: DataFrame) -> DataFrame:
         state = state_prefix(code_from_number(F.col("fips_county"))).alias("fips_state")
@@ -69,55 +72,19 @@ def stream_enrich_messages(
         )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as decoded:
+        needed = [*messages.columns, *FIGURES, "is_corrupt"]
+        with cached(decode_keeping_corrupt(spread(batch)).select(*needed)) as decoded:
+            table.append(enriched(decoded), batch_id)
             corrupt = decoded.where("is_corrupt").select(*messages.columns)
-            run_side_by_side(
-                spark,
-                [
-                    lambda: table.append(enriched(decoded), batch_id),
-                    lambda: table.quarantine().append(corrupt, batch_id),
-                ],
-            )
-
-    raw_if_corrupt = F.when(F.col("is_corrupt"), F.col("value")).alias("value")
-    stream = decode_messages(messages).select(
-        *MESSAGE_KEY, "sent_at", *FIGURES, "is_corrupt", raw_if_corrupt
-    )
-    start_batches(stream, table, store, pace).awaitTermination()
-    return table.read() if table.exists() else table.read(enriched(stream).schema)
-
-
-def stream_dedup_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
-) -> DataFrame:
-    """Append each message to ``unique_messages`` once, however late it is delivered again.
+            table.quarantine().append(corrupt, batch_id)
 
-    A watermark would forget old messages, and state without one would grow with every message.
-    So the table itself is the memory: a plain Parquet table with a folder per day sent, against
-    which each batch is checked. That also makes a repeated batch add only what it had not yet.
-    """
-    folder = Location(spark, f"{output_folder(spark, out_dir)}/unique_messages")
-    messages = read_stream(spark, data_dir, "topic_messages", pace)
-    messages = messages.withColumn("sent_day", F.col("sent_at").cast("date"))
-
-    def store(batch: DataFrame, _: int) -> None:
-        first_deliveries = decode_messages(_not_yet_landed(batch, folder))
-        first_deliveries.write.mode("append").partitionBy("sent_day").parquet(folder.path)
-
-    writer = messages.writeStream.foreachBatch(store)
-    start(writer, f"{folder.path}/_checkpoint", pace).awaitTermination()
-    landed = spark.read.schema(decode_messages(messages).schema).parquet(folder.path)
-    return landed.select(*MESSAGE_KEY, "sent_at", "is_corrupt", *FIGURES)
+    runner.start_batches(messages, table, store, pace).awaitTermination()
+    return runner.stored_rows(table, messages, lambda batch: enriched(decode_messages(batch)))
 
 
-def _not_yet_landed(batch: DataFrame, folder: Location) -> DataFrame:
-    """The distinct deliveries that ``folder`` lacks.
-
-    A redelivery has the send time of the original, so only the batch's own days are searched.
-    """
-    days = [folder / f"sent_day={day}" for (day,) in batch.select("sent_day").distinct().collect()]
-    paths = [day.path for day in days if day.exists()]
-    if not paths:
-        return batch.distinct()
-    landed = batch.sparkSession.read.schema(batch.select(*MESSAGE_KEY).schema).parquet(*paths)
-    return batch.distinct().join(landed, MESSAGE_KEY, "left_anti")
+def _consume(
+    data_dir: str, table: Table, pace: Pace, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    messages = runner.read_stream(table.spark, data_dir, "topic_messages", pace)
+    runner.start_appending(messages, table, pace, parse).awaitTermination()
+    return runner.stored_rows(table, messages, parse)

@@ -58,7 +58,7 @@ def merge_slots(slots: DataFrame) -> DataFrame:
     pause = F.col("first_sent") - F.col("sent_before")
     continues = (pause <= F.make_dt_interval(secs=F.lit(BURST_PAUSE_SECONDS))).eqNullSafe(True)
     numbered = (
-        OrderedGroups.by_range(slots, ["partition_id"], "slot")
+        OrderedGroups.of(slots, ["partition_id"], ["slot"])
         .with_columns(sent_before=previous(F.col("last_sent")))
         .with_columns(burst=running_sum((~continues).cast("int")))
     )

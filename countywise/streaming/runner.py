@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from countywise.operators.literals import empty_frame
+from countywise.operators.sizing import spread
 from countywise.sources.inputs import SCHEMAS
 from countywise.storage.tables import KeyedTable, Table
 
@@ -58,10 +60,22 @@ def start_batches(
     return start(writer, f"{table.location.path}/_checkpoint", pace)
 
 
-def append_all(stream: DataFrame, table: Table, pace: Pace) -> DataFrame:
-    """Append every row of ``stream`` to ``table`` exactly once, and return it when that ends."""
-    start_batches(stream, table, table.append, pace).awaitTermination()
-    return table.read(if_missing=stream.schema).select(*stream.columns)
+def start_appending(
+    stream: DataFrame, table: Table, pace: Pace, parse: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Append what ``parse`` makes of every batch to ``table``, exactly once."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.append(parse(spread(batch)), batch_id)
+
+    return start_batches(stream, table, store, pace)
+
+
+def stored_rows(
+    table: Table | KeyedTable, stream: DataFrame, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The rows of a stream's table; before its first batch none, with the columns to come."""
+    return table.read() if table.exists() else empty_frame(stream.sparkSession, parse(stream).schema)
 
 
 def maintain_aggregate(

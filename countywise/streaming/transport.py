@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countywise.plans.prevalence import synthetic_records, with_prevalence
-from countywise.sources.messages import RECORD_FIELDS, decode_messages, encode_record
+from countywise.sources.messages import RECORD_FIELDS, decode_keeping_corrupt, encode_record
 from countywise.storage.scratch import output_folder
 from countywise.storage.tables import Table
 from countywise.streaming.runner import (
@@ -14,7 +14,8 @@ from countywise.streaming.runner import (
     read_files,
     read_stream,
     start,
-    start_batches,
+    start_appending,
+    stored_rows,
 )
 from countywise.streaming.topics import FolderTopic, Topic
 
@@ -86,15 +87,15 @@ def prevalence_stream(
         if not pace.interval:
             # A consumer that stops after its backlog must not start before that is complete.
             ends[0].awaitTermination()
-        records = decode_messages(topic.subscribe(spark, pace).select("value"))
-        ends.append(start_batches(records, table, table.append, pace))
+        messages = topic.subscribe(spark, pace).select("value")
+        ends.append(start_appending(messages, table, pace, decode_keeping_corrupt))
         # Waiting on each in turn raises the error of whichever end fails.
         while not all([end.awaitTermination(1) for end in ends]):
             pass
     finally:
         for end in ends:
             end.stop()
-    return table.read(if_missing=records.schema).select(*RECORD_FIELDS)
+    return stored_rows(table, messages, decode_keeping_corrupt).select(*RECORD_FIELDS)
 
 
 def _traced_messages(spark: SparkSession, topic: Topic) -> DataFrame:

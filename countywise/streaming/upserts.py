@@ -15,7 +15,7 @@ from countywise.sources.records import FIGURES, REPORT_KEY, has_report_key
 from countywise.sources.states import read_state_codes, with_state_name
 from countywise.storage.scratch import cached, output_folder
 from countywise.storage.tables import KeyedTable, Table
-from countywise.streaming.runner import BACKLOG, Pace, read_stream, start_batches
+from countywise.streaming.runner import BACKLOG, Pace, read_stream, start_batches, stored_rows
 
 
 def stream_latest_per_county(
@@ -25,14 +25,16 @@ def stream_latest_per_county(
     recency = ["sent_at", *MESSAGE_KEY]
     table = Table(spark, output_folder(spark, out_dir), "latest_per_county")
     latest = KeyedTable(table, ["fips_county"], recency)
-    decoded = decode_messages(read_stream(spark, data_dir, "topic_messages", pace))
-    records = decoded.select(*RECORD_FIELDS, *recency)
+    messages = read_stream(spark, data_dir, "topic_messages", pace)
+
+    def records(batch: DataFrame) -> DataFrame:
+        return decode_messages(batch).dropna(subset="fips_county").select(*RECORD_FIELDS, *recency)
 
     def store(batch: DataFrame, _: int) -> None:
-        latest.upsert(batch.where(F.col("fips_county").isNotNull()))
+        latest.upsert(records(spread(batch)))
 
-    start_batches(records, table, store, pace).awaitTermination()
-    return latest.read(if_missing=records.schema)
+    start_batches(messages, table, store, pace).awaitTermination()
+    return stored_rows(latest, messages, records)
 
 
 def stream_feed_upsert(
@@ -54,10 +56,10 @@ def stream_feed_upsert(
         return with_state_name(records, codes).drop("fips_state")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(feed.parse_payloads(spread(batch, "payload_id"))) as parsed:
+        with cached(feed.parse_payloads(spread(batch))) as parsed:
             current.upsert(labelled(parsed))
             table.quarantine().append(feed.rejected_payloads(parsed), batch_id)
 
     start_batches(payloads, table, store, pace).awaitTermination()
-    schema = None if table.exists() else labelled(feed.parse_payloads(payloads)).schema
-    return current.read(if_missing=schema).drop("fetched_at", "position")
+    stored = stored_rows(current, payloads, lambda batch: labelled(feed.parse_payloads(batch)))
+    return stored.drop("fetched_at", "position")

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from countywise.operators import ordered
 from countywise.session import build_session
 from tests.support import Inputs
 
@@ -22,6 +23,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def small_slices(monkeypatch):
+    """Have the small test tables cut into slices, as large ones are."""
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 16)
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""

@@ -53,6 +53,11 @@ def test_spans_are_copied_within_their_section():
     }
 
 
+def test_absurd_spans_do_not_exhaust_memory():
+    assert grid(f"<tr><td rowspan={10**30} colspan=2000>a")["body"] == [["a"] * 2000]
+    assert grid(f"<tr><td colspan={10**12}>a") is None
+
+
 def test_with_a_thead_other_rows_of_th_are_body():
     table = grid("<thead><tr><td>a</td></tr></thead><tr><th>b</th></tr>")
     assert (table["header"], table["body"]) == ([["a"]], [["b"]])

@@ -62,27 +62,30 @@ def with_plain_windows(frame, order):
     )
 
 
-def test_balanced_slices_equal_plain_windows(spark, rows):
+def test_slices_equal_plain_windows(spark, rows):
     frame = literal_frame(spark, rows, SCHEMA)
-    groups = ordered.OrderedGroups.balanced(frame, ["key"], ["time", "id"])
+    groups = ordered.OrderedGroups.of(frame, ["key"], ["time", "id"])
+    assert groups.is_cut
     assert_same_rows(with_every_fold(groups), with_plain_windows(frame, ["time", "id"]))
 
 
-def test_range_slices_equal_plain_windows(spark, rows):
-    frame = literal_frame(spark, rows, SCHEMA).dropna(subset="key")
-    sliced = with_every_fold(ordered.OrderedGroups.by_range(frame, ["key"], "id", bits=5))
-    assert_same_rows(sliced, with_plain_windows(frame, ["id"]))
+def test_uncut_groups_equal_plain_windows(spark, rows, monkeypatch):
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", len(rows))
+    frame = literal_frame(spark, rows, SCHEMA)
+    groups = ordered.OrderedGroups.of(frame, ["key"], ["id"])
+    assert not groups.is_cut
+    assert_same_rows(with_every_fold(groups), with_plain_windows(frame, ["id"]))
 
 
 def test_no_slice_holds_much_of_a_hot_group(spark, rows):
-    groups = ordered.OrderedGroups.balanced(literal_frame(spark, rows, SCHEMA), ["key"], ["id"])
+    groups = ordered.OrderedGroups.of(literal_frame(spark, rows, SCHEMA), ["key"], ["id"])
     sizes = groups.sliced.groupBy("key", "_slice").count()
     assert sizes.agg(F.max("count")).first()[0] < len(rows) / 15
 
 
 def test_small_groups_are_left_whole(spark):
     frame = spark.range(5000).withColumn("key", F.col("id") % 1000)
-    assert ordered.OrderedGroups.balanced(frame, ["key"], ["id"]).join_slices is None
+    assert not ordered.OrderedGroups.of(frame, ["key"], ["id"]).is_cut
 
 
 def by_key(rows):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from countywise.storage.tables import Table
-from countywise.streaming import dashboards, landing, monitoring, transport, upserts
+from countywise.streaming import dashboards, dedup, landing, monitoring, transport, upserts
 from countywise.streaming.runner import Pace
 from countywise.streaming.topics import FolderTopic
 from tests import brute_force
@@ -20,7 +20,7 @@ STREAMS = [
     (transport.prevalence_stream, "county_counts", "prevalence_stream"),
     (landing.land_messages, "topic_messages", "decoded_messages"),
     (landing.stream_enrich_messages, "topic_messages", "stream_enrich_messages"),
-    (landing.stream_dedup_messages, "topic_messages", "stream_dedup_messages"),
+    (dedup.stream_dedup_messages, "topic_messages", "stream_dedup_messages"),
     (upserts.stream_latest_per_county, "topic_messages", "stream_latest_per_county"),
     (upserts.stream_feed_upsert, "feed_payloads", "stream_feed_upsert"),
     (dashboards.stream_hourly_state_prevalence, "county_counts", "stream_hourly_state_prevalence"),
