@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from countywise.functions.text import matches
 
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 # How the type names that Spark gives to JSON values begin, by kind of value.
 _TYPE_PREFIXES = {
     "string": ["STR"],
@@ -55,18 +54,6 @@ def is_string_like(value: Column, pattern: str) -> Column:
     return is_kind(value, "string") & matches(value.cast("string"), pattern)
 
 
-def as_integer(value: Column, data_type: str) -> Column:
-    """An integer, or a string of digits with an optional minus, if it fits ``data_type``."""
-    readable = is_string_like(value, "-?[0-9]+") | is_long(value)
-    return F.when(readable, value.try_cast(data_type))
-
-
-def as_double(value: Column) -> Column:
-    """A number, or a string that would be one without its quotes."""
-    readable = is_string_like(value, _JSON_NUMBER) | is_kind(value, "number")
-    return F.when(readable, value.try_cast("double"))
-
-
 def object_without(document: Column, keys: list[str]) -> Column:
     """The entries of a map of values, other than ``keys``, as the text of a JSON object."""
     return F.to_json(F.map_filter(document, lambda key, _: ~key.isin(keys)))

@@ -9,10 +9,10 @@ from countywise.functions.codes import mapped
 from countywise.functions.text import collapse_spaces, without_marks
 from countywise.operators.ordered import OrderedGroups, previous
 from countywise.sources import feed
-from countywise.sources.documents import DOCUMENT
 from countywise.sources.html_tables import read_grids
 from countywise.sources.inputs import read_payloads
 from countywise.sources.populations import BRASIL, PAGE_ORDER, USA, read_pages
+from countywise.sources.strict_json import DOCUMENT
 from countywise.storage.scratch import materialize
 
 # Patterns for each country's two headers, in lower case and without footnote marks.
@@ -84,7 +84,7 @@ def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _monthly_kinds(payloads: DataFrame) -> DataFrame:
     """Counts per month and field. The row with a null field has the month's number of objects."""
-    objects = feed.feed_objects(feed.parse_payloads(payloads))
+    objects = feed.feed_objects(feed.parse_keeping_kinds(payloads))
     entries = F.array_append(F.map_entries(F.col("object").cast(DOCUMENT)), F.lit(None))
     month = F.trunc(F.col("fetched_at").cast("date"), "month").alias("fetch_month")
     values = objects.select(month, "object").select("fetch_month", F.inline(entries))

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from countywise.sources import documents, feed, html_tables
 from countywise.sources.inputs import read_payloads
 from countywise.sources.populations import read_pages
+from countywise.sources.strict_json import utf8_text
 from countywise.storage.scratch import materialize, output_folder
 from countywise.storage.tables import Table
 
 
 def json_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every feed object with its JSON kind and value, without assuming a schema."""
-    return feed.feed_values(feed.parse_payloads(read_payloads(spark, data_dir, "feed_payloads")))
+    return feed.feed_values(read_payloads(spark, data_dir, "feed_payloads"))
 
 
 def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def infer_document_schema(
 ) -> DataFrame:
     """Store the topic's JSON objects as one table, ``documents``, and report its inferred schema."""
     messages = read_payloads(spark, data_dir, "topic_messages")
-    parsed = documents.parse_documents(messages, documents.utf8_text(F.col("value")))
+    parsed = documents.parse_documents(messages, utf8_text(F.col("value")))
     fields = materialize(documents.infer_fields(parsed))
     table = Table(spark, output_folder(spark, out_dir), "documents")
     total = table.replace(documents.documents_as_table(parsed, fields), allow_empty=True)

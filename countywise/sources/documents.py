@@ -1,41 +1,18 @@
-"""Strict JSON parsing, and tables made of documents that have no declared schema."""
+"""Tables made of JSON documents that have no declared schema."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countywise.functions import json_values
-from countywise.operators.columns import with_column_once
+from countywise.sources.strict_json import DOCUMENT, with_json_value
 
-DOCUMENT = "map<string, variant>"
 STORE_KEY = "_id"
 MAX_COLUMNS = 1000
-_END_OF_TEXT = "countywise:end-of-text"
-
-
-def with_parsed_json(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
-    """Add the JSON value of ``text`` as ``data_type``; null unless it is exactly one such value.
-
-    Spark's parser stops after the first value and ignores what follows it. So the text is parsed
-    as the first element of an array, and the second element must turn out to be our end mark.
-
-    Of a repeated key the last counts. Spark offers that only as a session setting, which this
-    function turns on.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_TEXT}"]')))
-    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_OF_TEXT
-    value = F.when(is_whole, F.try_variant_get(name, "$[0]", data_type))
-    return with_column_once(rows.withColumn(name, enclosed), name, value)
-
-
-def utf8_text(value: Column) -> Column:
-    """The text of a binary value; null if it is not valid UTF-8."""
-    return F.try_validate_utf8(value.cast("string"))
 
 
 def parse_documents(rows: DataFrame, text: Column) -> DataFrame:
     """A ``document`` for each text that is one JSON object."""
-    return with_parsed_json(rows, "document", text, DOCUMENT).select("document").dropna()
+    return with_json_value(rows, "document", text, DOCUMENT).select("document").dropna()
 
 
 def infer_fields(documents: DataFrame) -> DataFrame:
@@ -75,7 +52,7 @@ def documents_as_table(
     chosen = fields.orderBy(F.desc("filled"), "field").limit(max_columns + 1).collect()
     types: dict[str, str] = {}
     taken = {"", "other_fields"}
-    for field, inferred_type in ((row.field, row.inferred_type) for row in chosen[:max_columns]):
+    for field, inferred_type, _ in chosen[:max_columns]:
         if field.lower() not in taken:
             taken.add(field.lower())
             types[field] = inferred_type

@@ -1,11 +1,14 @@
 """The county feed: responses whose body is a JSON array with one object per report."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countywise.functions import json_values
+from countywise.functions.text import matches
 from countywise.operators.columns import with_column_once
-from countywise.sources.documents import DOCUMENT, with_parsed_json
+from countywise.sources.strict_json import DOCUMENT, with_json_value, with_text_objects
 
 # The keys of a feed object that become columns, and their types.
 FEED_FIELDS = {
@@ -20,21 +23,22 @@ FEED_FIELDS = {
     "map_category": "string",
 }
 FEED_ORDER = ["fetched_at", "payload_id", "position"]
+_INTEGER = "-?[0-9]+"
+_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add each response's ``objects``, and the ``reason`` for rejecting it, null if accepted."""
-    succeeded = F.col("status_code").eqNullSafe(200)
-    body, objects = F.when(succeeded, F.col("body")), F.col("objects")
-    reason = (
-        F.when(~succeeded, "bad_status")
-        .when(F.col("body").isNull(), "no_body")
-        .when(objects.isNull(), "not_a_json_array")
-        .when(F.size(objects) == 0, "empty_array")
-        .when(~F.forall(objects, json_values.is_object), "element_not_an_object")
-    )
-    parsed = with_parsed_json(payloads, "objects", body, "array<variant>")
-    return parsed.withColumn("reason", reason)
+    """Add each response's ``objects``, and the ``reason`` for rejecting it, null if accepted.
+
+    The feed sends numbers now with and now without quotes, so all values are read as text.
+    """
+    return _with_reason(with_text_objects(payloads, "objects", _body()), F.isnotnull)
+
+
+def parse_keeping_kinds(payloads: DataFrame) -> DataFrame:
+    """Like ``parse_payloads``, but slower, with objects whose values keep their JSON kinds."""
+    parsed = with_json_value(payloads, "objects", _body(), "array<variant>")
+    return _with_reason(parsed, json_values.is_object)
 
 
 def rejected_payloads(parsed: DataFrame) -> DataFrame:
@@ -50,29 +54,33 @@ def feed_objects(parsed: DataFrame, *keep: str) -> DataFrame:
 
 
 def feed_records(parsed: DataFrame) -> DataFrame:
-    """The objects as typed records.
+    """The objects that ``parse_payloads`` found, as typed records.
 
     A value that cannot be read as its type, such as 'suppressed' or '1,234', is null and leaves
-    the rest of the record alone. Keys that are no known field are kept in ``other_fields``.
+    the rest of the record alone. Keys that are no known field are kept, with the text of their
+    values, as a JSON object in ``other_fields``.
     """
-    typed = [
-        _typed(F.variant_get("object", f"$.{name}", "variant"), data_type).alias(name)
-        for name, data_type in FEED_FIELDS.items()
-    ]
-    others = json_values.object_without(F.col("object").cast(DOCUMENT), list(FEED_FIELDS))
-    return feed_objects(parsed).select(
+    # Searching from the back makes the last of a repeated key count.
+    objects = feed_objects(parsed).withColumn("_keys", F.reverse(F.map_keys("object")))
+    texts = {
+        name: F.get(F.map_values("object"), F.size("_keys") - F.array_position("_keys", name))
+        for name in FEED_FIELDS
+    }
+    typed = [_typed(F.col(name), data_type).alias(name) for name, data_type in FEED_FIELDS.items()]
+    others = json_values.object_without(F.col("object"), list(FEED_FIELDS))
+    return objects.withColumns(texts).select(
         "payload_id", "position", *typed, "fetched_at", others.alias("other_fields")
     )
 
 
-def feed_values(parsed: DataFrame) -> DataFrame:
+def feed_values(payloads: DataFrame) -> DataFrame:
     """A row per object and field, a response's fields being all keys that its objects use."""
     keys = F.transform("objects", lambda element: F.map_keys(element.try_cast(DOCUMENT)))
-    objects = feed_objects(
-        with_column_once(parsed, "fields", F.array_distinct(F.flatten(keys))), "fields"
-    )
+    fields = F.array_distinct(F.flatten(keys))
+    parsed = with_column_once(parse_keeping_kinds(payloads), "fields", fields)
     cells = (
-        objects.withColumn("object", F.col("object").cast(DOCUMENT))
+        feed_objects(parsed, "fields")
+        .withColumn("object", F.col("object").cast(DOCUMENT))
         .withColumn("field", F.explode("fields"))
         .withColumn("value", F.col("object")[F.col("field")])
     )
@@ -88,9 +96,27 @@ def feed_values(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _typed(value: Column, data_type: str) -> Column:
+def _succeeded() -> Column:
+    return F.col("status_code").eqNullSafe(200)
+
+
+def _body() -> Column:
+    return F.when(_succeeded(), F.col("body"))
+
+
+def _with_reason(parsed: DataFrame, is_object: Callable[[Column], Column]) -> DataFrame:
+    objects = F.col("objects")
+    reason = (
+        F.when(~_succeeded(), "bad_status")
+        .when(F.col("body").isNull(), "no_body")
+        .when(objects.isNull() | ~F.forall(objects, is_object), "not_an_array_of_objects")
+        .when(F.size(objects) == 0, "empty_array")
+    )
+    return parsed.withColumn("reason", reason)
+
+
+def _typed(text: Column, data_type: str) -> Column:
     if data_type == "string":
-        return json_values.as_text(value)
-    if data_type == "double":
-        return json_values.as_double(value)
-    return json_values.as_integer(value, data_type)
+        return text
+    pattern = _JSON_NUMBER if data_type == "double" else _INTEGER
+    return F.when(matches(text, pattern), text.try_cast(data_type))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countywise.functions import json_values
-from countywise.sources.documents import utf8_text, with_parsed_json
+from countywise.sources.strict_json import utf8_text, with_json_value
 
 # The fields of a message, in the order they are written, and their types.
 RECORD_FIELDS = {
@@ -67,7 +67,7 @@ def _decode(messages: DataFrame, text: Column, is_integer: Callable[[Column], Co
     ]
     is_sound = reduce(operator.and_, checks, F.col("_record").isNotNull())
     untyped = ", ".join(f"{name}: variant" for name in RECORD_FIELDS)
-    parsed = with_parsed_json(messages, "_record", text, f"struct<{untyped}>")
+    parsed = with_json_value(messages, "_record", text, f"struct<{untyped}>")
     decoded = [
         F.when(~F.col("is_corrupt"), values[name].try_cast(data_type)).alias(name)
         for name, data_type in RECORD_FIELDS.items()

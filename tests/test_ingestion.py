@@ -72,7 +72,7 @@ def test_a_run_reports_its_loads_and_a_second_run_changes_nothing(spark, landed,
     assert tuples(ingestion.ingest_sources(spark, landed.path, out_dir)) == report
     assert snapshots(spark, out_dir) == first
 
-    assert json.loads(first["county_feed"][0][-1]) == {"note": "a", "flags": [1]}
+    assert json.loads(first["county_feed"][0][-1]) == {"note": "a", "flags": "[1]"}
     rejected = Table(spark, out_dir, "usa_population").quarantine().read().first()
     assert (rejected.reason, rejected.names) == ("missing_headers", ["State", "Population"])
     assert "<th>Population" in rejected.html

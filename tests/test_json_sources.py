@@ -125,7 +125,7 @@ def test_replay_recovers_what_a_lenient_reader_can(spark, data_dir, out_dir):
                 "0.25": "0.25",
                 "123456789012345678901": "123456789012345678901",
                 "false": "false",
-                '{"a": [1, "é"]}': '{"a":[1,"é"]}',
+                '{"z": [1.0, "é"], "a": null}': '{"z":[1.0,"é"],"a":null}',
                 '""': "",
                 "null": None,
             },
@@ -152,27 +152,61 @@ def test_feed_values_are_typed_or_null(spark, inputs, field, values):
     assert tuples(feed.feed_records(parsed).select(field)) == list(zip(values.values()))
 
 
-def test_unusable_responses_get_a_reason(spark, inputs):
+@pytest.mark.parametrize("parse", [feed.parse_payloads, feed.parse_keeping_kinds])
+def test_unusable_responses_get_a_reason(spark, inputs, parse):
     # Made-up responses, most of them damaged on purpose.
     responses = [
         (200, " [{}] \n", None),
         (500, "[{}]", "bad_status"),
         (None, "[{}]", "bad_status"),
         (200, None, "no_body"),
-        (200, "", "not_a_json_array"),
-        (200, '{"pop": 1}', "not_a_json_array"),
-        (200, '[{"pop": 1}, {"pop"', "not_a_json_array"),
-        (200, "[{}", "not_a_json_array"),
-        (200, "[{}][{}]", "not_a_json_array"),
+        (200, "", "not_an_array_of_objects"),
+        (200, '{"pop": 1}', "not_an_array_of_objects"),
+        (200, '[{"pop": 1}, {"pop"', "not_an_array_of_objects"),
+        (200, "[{}", "not_an_array_of_objects"),
+        (200, "[{}][{}]", "not_an_array_of_objects"),
         (200, "[]", "empty_array"),
-        (200, "[{}, null]", "element_not_an_object"),
-        (200, '[{}, "{}"]', "element_not_an_object"),
-        (200, "[[{}]]", "element_not_an_object"),
+        (200, "[{}, null]", "not_an_array_of_objects"),
+        (200, '[{}, "{}"]', "not_an_array_of_objects"),
+        (200, "[[{}]]", "not_an_array_of_objects"),
     ]
     inputs.add("feed_payloads", [{"status_code": code, "body": body} for code, body, _ in responses])
-    parsed = feed.parse_payloads(read_table(spark, inputs.path, "feed_payloads"))
+    parsed = parse(read_table(spark, inputs.path, "feed_payloads"))
     assert tuples(parsed.select("status_code", "body", "reason")) == responses
-    assert feed.feed_records(parsed).count() == 1
+    assert feed.feed_objects(parsed).count() == 1
+
+
+def damaged_copies(text: str) -> list[str]:
+    """Made-up variants of a JSON text, with a few pieces put in or taken out at random."""
+    draw = random.Random(6)
+    pieces = [*"[]{}\",:\\ \n\t\f'0-+.e/", "", "", "null", "NaN", '""', "[]", "{}", "/**/"]
+    copies = []
+    for _ in range(6000):
+        copy = text
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randrange(len(copy) + 1)
+            copy = copy[:place] + draw.choice(pieces) + copy[place + draw.choice([0, 0, 1, 2, 9]) :]
+        copies.append(copy)
+    return copies
+
+
+@pytest.mark.parametrize("parse", [feed.parse_payloads, feed.parse_keeping_kinds])
+def test_damaged_bodies_are_accepted_only_if_a_strict_parser_does(spark, parse):
+    bodies = damaged_copies('[{"pop": 10, "a": [1.5, {"b": null}]}, {}, {"pop": "x"}]')
+    payloads = [{"status_code": 200, "body": body} for body in bodies]
+    parsed = parse(literal_frame(spark, map(dict.values, payloads), "status_code int, body string"))
+    assert tuples(parsed.select("body", F.isnull("reason"))) == [
+        (payload["body"], bool(brute_force.feed_objects(payload))) for payload in payloads
+    ]
+
+
+def test_damaged_messages_are_sound_only_if_a_strict_parser_says_so(spark):
+    texts = damaged_copies('{"pop": 10, "county_name": "a", "prevalence_asd": 0.5, "x": [{}]}')
+    values = [text.encode() for text in texts]
+    decoded = decode_messages(literal_frame(spark, zip(values), "value binary"))
+    for value, *fields, is_corrupt in tuples(decoded):
+        record = brute_force.message_record(value)
+        assert (is_corrupt, fields) == (not record, list(record.values()) if record else [None] * 7)
 
 
 def test_schema_free_scan_lists_every_field_of_every_object(spark, data_dir):
