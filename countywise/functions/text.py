@@ -6,9 +6,10 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LINE_BREAK = r"\r\n|[\n-\r\x1c-\x1e\x85\x{2028}\x{2029}]"
+# Any Unicode line break, and the file, group and record separators.
+_LINE_BREAK = r"\R|[\x1c\x1d\x1e]"
 # Unicode white space, no-break spaces and the four ASCII separators included.
-_SPACES = r"\t-\r\x1c-\x1f\x85\p{Z}"
+_SPACES = r"\p{IsWhite_Space}\x1c\x1d\x1e\x1f"
 _FOOTNOTE_MARK = r"\[[^\]]*\]"
 
 
@@ -29,6 +30,11 @@ def whitespace_tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^{_SPACES}]+"), 0)
 
 
+def has_several_tokens(text: Column) -> Column:
+    """Whether ``whitespace_tokens`` would give at least two tokens."""
+    return text.rlike(rf"\A[{_SPACES}]*+[^{_SPACES}]++[{_SPACES}]++[^{_SPACES}]")
+
+
 def head_and_rest(tokens: Column) -> tuple[Column, Column]:
     """The first token, and the others joined by single spaces."""
     return F.get(tokens, 0), F.array_join(F.slice(tokens, 2, F.array_size(tokens)), " ")

@@ -13,41 +13,50 @@ from countywise.sources.records import (
     has_report_key,
     read_records,
 )
+from countywise.storage.keyed import KeyedTable
 from countywise.storage.scratch import materialize, output_folder
 from countywise.storage.tables import Table
 
 _VALUES = [name for name in feed.FEED_FIELDS if name not in REPORT_KEY]
 
 
-def merge_feed(target: Table, feed_records: DataFrame) -> DataFrame:
+def current_records(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The table that feeds are merged into. Each row notes the merge that wrote it, and how."""
+    table = Table(spark, out_dir, "current_records")
+    return KeyedTable(table, REPORT_KEY, ["merge_no"], upserts_win=True)
+
+
+def merge_feed(target: KeyedTable, feed_records: DataFrame) -> DataFrame:
     """Upsert feed records into ``target`` and return its rows, each with the ``action`` taken.
 
     A key's newest feed record wins unless the stored row is newer still, so merging the same feed
-    again changes no value. Records without a key go to the target's quarantine.
+    again changes no value. Only the winners are written, and of the stored rows only keys and times
+    are read to find them. Records without a key go to the target's quarantine.
     """
-    target.quarantine().replace(feed_records.where(~has_report_key()), allow_empty=True)
-    stored = _packed(target.read(), "stored", *_VALUES, "updated_at")
-    fetched_at = F.col("fetched_at").alias("updated_at")
-    sent = _packed(_newest(feed_records, *_VALUES, "fetched_at"), "sent", *_VALUES, fetched_at)
-    action = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("sent.updated_at") >= F.col("stored.updated_at"), "updated")
-        .otherwise("kept")
+    target.table.quarantine().replace(feed_records.where(~has_report_key()), allow_empty=True)
+    merge_no = target.table.version()
+    stored_at = F.col("stored_at")
+    stored = target.read().select(*REPORT_KEY, F.col("updated_at").alias("stored_at"))
+    winners = (
+        _newest(feed_records, *_VALUES, "fetched_at")
+        .join(stored, REPORT_KEY, "left")
+        .where(stored_at.isNull() | (F.col("fetched_at") >= stored_at))
     )
-    winner = F.when(action == "kept", F.col("stored")).otherwise(F.col("sent"))
-    merged = stored.join(sent, REPORT_KEY, "full").withColumns({"action": action, "row": winner})
-    return target.refresh(merged.select(*REPORT_KEY, "row.*", "action"))
+    action = F.when(stored_at.isNull(), "inserted").otherwise("updated")
+    target.upsert(_table_rows(winners, "fetched_at", action, merge_no))
+
+    taken_now = F.when(F.col("merge_no") == merge_no, F.col("action")).otherwise("kept")
+    return target.read().withColumn("action", taken_now).drop("merge_no")
 
 
 def merge_feed_into_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the landed feed into ``current_records``, which starts as the stored records."""
-    target = Table(spark, output_folder(spark, out_dir), "current_records")
+    target = current_records(spark, output_folder(spark, out_dir))
     if not target.exists():
         stored = current_reports(read_records(spark, data_dir), *_VALUES, "loaded_at")
-        stored = stored.withColumnRenamed("loaded_at", "updated_at")
-        target.replace(stored.withColumn("action", F.lit("kept")), allow_empty=True)
+        target.table.replace(_table_rows(stored, "loaded_at", F.lit("kept"), 0), allow_empty=True)
     return merge_feed(target, materialize(_feed_records(spark, data_dir).drop("other_fields")))
 
 
@@ -68,6 +77,11 @@ def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _table_rows(records: DataFrame, time: str, action: Column, merge_no: int) -> DataFrame:
+    notes = [F.col(time).alias("updated_at"), action.alias("action")]
+    return records.select(*REPORT_KEY, *_VALUES, *notes, F.lit(merge_no).alias("merge_no"))
+
+
 def _feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_records(feed.parse_payloads(read_payloads(spark, data_dir, "feed_payloads")))
 

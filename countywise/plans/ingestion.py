@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,8 +17,8 @@ from countywise.operators.literals import empty_frame, literal_frame
 from countywise.session import run_side_by_side
 from countywise.sources import code_reports, feed, populations
 from countywise.sources.inputs import SCHEMAS, read_payloads
-from countywise.storage.scratch import cached, output_folder
-from countywise.storage.tables import Table
+from countywise.storage.scratch import output_folder
+from countywise.storage.tables import EmptyLoadError, Screen, Table
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,9 @@ class Source:
     payload_column: str
     parse: Callable[[DataFrame], DataFrame]
     """Keeps one row per payload and adds its ``reason`` for rejection, null if it is accepted."""
-    records: Callable[[DataFrame], DataFrame]
+    unpack: Callable[[DataFrame], DataFrame]
+    """Gives a row per record of the parsed payloads, and keeps one row of each rejected one."""
+    record_columns: Sequence[str]
     paged: bool = False
     """Whether all payloads together make one load. If not, a fetch replaces the one before."""
     country: str | None = None
@@ -44,12 +46,19 @@ class Source:
         landed = read_payloads(spark, data_dir, self.landed_in)
         return landed.where(F.col("country") == self.country) if self.country else landed
 
+    def records(self, payloads: DataFrame) -> DataFrame:
+        accepted = self.parse(payloads).where(~_is_rejected())
+        return self.unpack(accepted).select(*self.record_columns)
+
+    def rejected_columns(self, payloads: DataFrame) -> list[str]:
+        return [*payloads.columns, "reason", *self.findings]
+
     def stored(self, table: Table) -> DataFrame:
         """The records in ``table``; none if no load has succeeded yet."""
         if table.exists():
             return table.read()
         nothing = empty_frame(table.spark, StructType.fromDDL(SCHEMAS[self.landed_in]))
-        return empty_frame(table.spark, self.records(self.parse(nothing)).schema)
+        return empty_frame(table.spark, self.records(nothing).schema)
 
 
 @dataclass(frozen=True)
@@ -74,7 +83,8 @@ def _page_source(country: str) -> Source:
         id_column="page_id",
         payload_column="html",
         parse=partial(populations.parse_pages, country=country),
-        records=partial(populations.figures, country=country),
+        unpack=partial(populations.unpack_figures, country=country),
+        record_columns=populations.figure_columns(country),
         country=country,
         findings=["names"],
     )
@@ -86,7 +96,8 @@ COUNTY_FEED = Source(
     id_column="payload_id",
     payload_column="body",
     parse=feed.parse_payloads,
-    records=feed.feed_records,
+    unpack=feed.unpack_records,
+    record_columns=feed.RECORD_COLUMNS,
     paged=True,
 )
 STATE_CODES = Source(
@@ -95,7 +106,8 @@ STATE_CODES = Source(
     id_column="report_id",
     payload_column="text",
     parse=code_reports.parse_reports,
-    records=code_reports.state_entries,
+    unpack=code_reports.unpack_state_entries,
+    record_columns=code_reports.STATE_COLUMNS,
 )
 USA_POPULATION = _page_source(populations.USA)
 BRASIL_POPULATION = _page_source(populations.BRASIL)
@@ -103,41 +115,49 @@ SOURCES = (COUNTY_FEED, STATE_CODES, USA_POPULATION, BRASIL_POPULATION)
 
 
 def load_all(source: Source, payloads: DataFrame, table: Table) -> LoadReport:
-    """Store the records of every accepted payload. Each payload is parsed once."""
-    rejected_payload = F.when(F.col("reason").isNotNull(), F.col(source.payload_column))
-    slim = source.parse(payloads).withColumn(source.payload_column, rejected_payload)
-    with cached(slim) as parsed:
-        counts = _quarantine(source, parsed, payloads.columns, table)
-        written = table.replace(source.records(parsed)) if counts["accepted"] else 0
-    return LoadReport(source.name, **counts, rows_written=written)
+    """Store the records of every accepted payload. One pass parses, counts and writes them all."""
+    parsed, counter = _parse_and_count(source, payloads)
+    kept_if_rejected = F.when(_is_rejected(), F.col(source.payload_column))
+    rows = source.unpack(parsed.withColumn(source.payload_column, kept_if_rejected))
+    screen = Screen(_is_rejected(), source.record_columns, source.rejected_columns(payloads))
+    try:
+        written = table.replace(rows, screen=screen)
+    except EmptyLoadError:
+        written = 0
+    return _report(source, counter, written)
 
 
 def load_newest(source: Source, payloads: DataFrame, table: Table) -> LoadReport:
-    """Store the records of the newest accepted payload only."""
-    counts = _quarantine(source, source.parse(payloads), payloads.columns, table)
-    newest = payloads.where(F.col(source.id_column) == counts["newest_id"])
-    written = table.replace(source.records(source.parse(newest))) if counts["accepted"] else 0
-    return LoadReport(source.name, **counts, rows_written=written)
+    """Store the records of the newest accepted payload only, which is fetched again by its id."""
+    parsed, counter = _parse_and_count(source, payloads)
+    rejected = parsed.where(_is_rejected()).select(*source.rejected_columns(payloads))
+    table.quarantine().replace(rejected, allow_empty=True)
+    newest = payloads.where(F.col(source.id_column) == counter.get["newest_id"])
+    written = table.replace(source.records(newest)) if counter.get["accepted"] else 0
+    return _report(source, counter, written)
+
 
+def _is_rejected() -> Column:
+    return F.col("reason").isNotNull()
 
-def _quarantine(source: Source, parsed: DataFrame, landed_columns: list[str], table: Table) -> dict:
-    """Store the rejected payloads, and count all payloads in the same pass."""
-    accepted = F.col("reason").isNull()
-    recency = F.when(accepted, F.struct("fetched_at", source.id_column))
+
+def _parse_and_count(source: Source, payloads: DataFrame) -> tuple[DataFrame, Observation]:
+    recency = F.when(~_is_rejected(), F.struct("fetched_at", source.id_column))
     counter = Observation()
-    counted = parsed.observe(
+    parsed = source.parse(payloads).observe(
         counter,
         F.count("*").alias("payloads"),
         F.count(recency).alias("accepted"),
         F.count("reason").alias("rejected"),
         F.max_by(source.id_column, recency).alias("newest_id"),
     )
-    rejected = counted.where(~accepted).select(*landed_columns, "reason", *source.findings)
-    table.quarantine().replace(rejected, allow_empty=True)
-    counts = counter.get
-    if not counts["accepted"]:
-        log.warning("%s has no usable payload; %s stays as it was", source.name, table.name)
-    return counts
+    return parsed, counter
+
+
+def _report(source: Source, counter: Observation, written: int) -> LoadReport:
+    if not written:
+        log.warning("%s has no usable payload, so its table stays as it was", source.name)
+    return LoadReport(source.name, **counter.get, rows_written=written)
 
 
 def ingest_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

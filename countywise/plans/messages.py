@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.operators.ordered import OrderedGroups, previous, running_max
-from countywise.session import run_side_by_side
 from countywise.sources.inputs import read_payloads, read_table
-from countywise.sources.messages import MESSAGE_KEY, decode_leniently, decode_messages
+from countywise.sources.messages import (
+    MESSAGE_KEY,
+    RECORD_FIELDS,
+    decode_leniently,
+    decode_messages,
+)
 from countywise.storage.scratch import materialize, output_folder
-from countywise.storage.tables import Table
+from countywise.storage.tables import Screen, Table
 
 # The bands of lateness, each with the greatest number of seconds that it includes.
 LATENESS_BANDS = {"on_time": 0, "minute": 60, "hour": 3600, "day": 86400}
@@ -54,15 +58,10 @@ def replay_corrupt_messages(
     """
     messages = read_payloads(spark, data_dir, "topic_messages")
     corrupt = decode_messages(messages).where("is_corrupt").select(*messages.columns).distinct()
-    retried = materialize(decode_leniently(corrupt))
     table = Table(spark, output_folder(spark, out_dir), "recovered_messages")
-    recovered, lost = run_side_by_side(
-        spark,
-        [
-            lambda: table.refresh(retried.where("not is_corrupt").drop("is_corrupt")),
-            lambda: table.quarantine().refresh(retried.where("is_corrupt").select(messages.columns)),
-        ],
-    )
+    screen = Screen(F.col("is_corrupt"), [*messages.columns, *RECORD_FIELDS], messages.columns)
+    table.replace(decode_leniently(corrupt), allow_empty=True, screen=screen)
+    recovered, lost = table.read(), table.quarantine().read()
     outcomes = recovered.withColumn("recovered", F.lit(True)).unionByName(
         lost.withColumn("recovered", F.lit(False)), allowMissingColumns=True
     )

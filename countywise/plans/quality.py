@@ -9,10 +9,10 @@ from countywise.functions.text import matches
 from countywise.operators.columns import with_column_once
 from countywise.operators.latest import first_per_key
 from countywise.operators.near_matches import near_matches
+from countywise.operators.ordered import OrderedGroups, position
 from countywise.operators.profile import profile_columns
 from countywise.operators.sampling import stratified_sample
 from countywise.operators.sizing import broadcast_if_small
-from countywise.session import run_side_by_side
 from countywise.sources.inputs import read_table
 from countywise.sources.records import (
     has_county_code,
@@ -22,7 +22,7 @@ from countywise.sources.records import (
 )
 from countywise.sources.states import read_state_codes, with_state_name
 from countywise.storage.scratch import materialize, output_folder
-from countywise.storage.tables import Table
+from countywise.storage.tables import Screen, Table
 
 RATE_TOLERANCE = 1e-7
 
@@ -75,10 +75,7 @@ def with_broken_rules(records: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Add the array of the ``rules`` that each record breaks."""
     code, cases, pop = F.col("fips_county"), F.col("cases_asd"), F.col("pop")
     content = [name for name in records.columns if name != "store_id"]
-    # Copies are reduced by an aggregation and found again by their unique id, so even a huge group
-    # of copies never meets in one task.
-    originals = records.groupBy(*content).agg(F.min("store_id").alias("store_id"))
-    originals = originals.select("store_id", F.lit(True).alias("_is_original"))
+    copies = OrderedGroups.of(records, content, ["store_id"]).with_columns(_copy_no=position())
     states = state_codes.select(F.col("fips_code").alias("_state")).distinct()
     broken = {
         "missing_key": ~has_report_key(),
@@ -87,14 +84,12 @@ def with_broken_rules(records: DataFrame, state_codes: DataFrame) -> DataFrame:
         "bad_pop": pop.isNull() | (pop <= 0),
         "missing_cases": cases.isNull(),
         "bad_cases": (cases < 0) | (cases > pop),
-        "repeated": F.col("_is_original").isNull(),
+        "repeated": F.col("_copy_no") > 1,
     }
     rules = F.array(*[F.when(test, rule).otherwise("") for rule, test in broken.items()])
-    return (
-        records.join(originals, "store_id", "left")
-        .join(broadcast_if_small(states), codes.state_prefix(code) == F.col("_state"), "left")
-        .select(*records.columns, F.array_remove(rules, "").alias("rules"))
-    )
+    in_state = codes.state_prefix(code) == F.col("_state")
+    checked = copies.rows.join(broadcast_if_small(states), in_state, "left")
+    return checked.select(*records.columns, F.array_remove(rules, "").alias("rules"))
 
 
 def validate_county_records(
@@ -104,15 +99,8 @@ def validate_county_records(
     clean = Table(spark, output_folder(spark, out_dir), "clean_records")
     records = read_records(spark, data_dir)
     checked = with_broken_rules(records, read_state_codes(spark, data_dir))
-    findings = materialize(checked.where(F.size("rules") > 0).select("store_id", "rules"))
-
-    def store(table: Table, join_type: str) -> None:
-        rows = records.join(broadcast_if_small(findings), "store_id", join_type)
-        table.replace(rows, allow_empty=True)
-
-    run_side_by_side(
-        spark, [lambda: store(clean, "left_anti"), lambda: store(clean.quarantine(), "inner")]
-    )
+    screen = Screen(F.size("rules") > 0, records.columns, checked.columns)
+    clean.replace(checked, allow_empty=True, screen=screen)
     return clean.quarantine().read().select("store_id", F.explode("rules").alias("rule"))
 
 

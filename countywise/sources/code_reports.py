@@ -7,13 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countywise.functions.arrays import first_index
-from countywise.functions.text import head_and_rest, split_lines, whitespace_tokens
+from countywise.functions.text import (
+    has_several_tokens,
+    head_and_rest,
+    split_lines,
+    whitespace_tokens,
+)
 from countywise.operators.columns import with_column_once
 
 # The headings of the two sections. Their spacing counts.
 STATE_MARKER = "state-level    place"
 COUNTY_MARKER = "county-level      place"
 REPORT_ORDER = ["fetched_at", "report_id"]
+STATE_COLUMNS = ["report_id", "fetched_at", "line_no", "fips_code", "state_name"]
 
 
 def with_section(reports: DataFrame, start: str, end: str) -> DataFrame:
@@ -43,16 +49,12 @@ def section_lines(sections: DataFrame) -> DataFrame:
 
 def code_name_entries(lines: DataFrame, code: str, name: str) -> DataFrame:
     """Split each ``line`` into a code and a name. Lines with fewer than two tokens are dropped."""
-    tokens = F.col("_tokens")
-    tokenized = with_column_once(lines, "_tokens", whitespace_tokens(F.col("line")))
-    head, rest = head_and_rest(tokens)
-    entries = tokenized.where(_is_entry(tokens)).withColumns({code: head, name: rest})
-    return entries.drop("line", "_tokens")
+    return _with_code_and_name(lines.where(has_several_tokens(F.col("line"))), code, name)
 
 
 def parse_reports(reports: DataFrame) -> DataFrame:
     """Add each report's state ``section``, and the ``reason`` why it has no entry, if so."""
-    has_entry = F.exists("section", lambda entry: _is_entry(whitespace_tokens(entry["line"])))
+    has_entry = F.exists("section", lambda entry: has_several_tokens(entry["line"]))
     reason = (
         F.when(F.col("text").isNull(), "no_text")
         .when(F.col("section").isNull(), "no_state_section")
@@ -61,6 +63,13 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     return with_section(reports, STATE_MARKER, COUNTY_MARKER).withColumn("reason", reason)
 
 
+def unpack_state_entries(parsed: DataFrame) -> DataFrame:
+    """A row with the ``STATE_COLUMNS`` per entry of parsed reports, and one per rejected report."""
+    entries = F.filter("section", lambda entry: has_several_tokens(entry["line"]))
+    lines = with_column_once(parsed, "section", entries).select("*", F.inline_outer("section"))
+    return _with_code_and_name(lines.drop("section"), "fips_code", "state_name")
+
+
 def state_entries(parsed: DataFrame) -> DataFrame:
     """The lines of parsed reports as ``fips_code`` and ``state_name``, sub-headers included."""
     return code_name_entries(section_lines(parsed), "fips_code", "state_name")
@@ -72,8 +81,10 @@ def county_entries(reports: DataFrame) -> DataFrame:
     return code_name_entries(lines, "fips_county", "county_name")
 
 
-def _is_entry(tokens: Column) -> Column:
-    return F.size(tokens) >= 2
+def _with_code_and_name(lines: DataFrame, code: str, name: str) -> DataFrame:
+    head, rest = head_and_rest(F.col("_tokens"))
+    tokenized = lines.withColumn("_tokens", whitespace_tokens(F.col("line")))
+    return tokenized.withColumns({code: head, name: rest}).drop("line", "_tokens")
 
 
 def _closing_index(lines: Column, start: str, end: str) -> Column:

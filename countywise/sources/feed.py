@@ -22,6 +22,7 @@ FEED_FIELDS = {
     "prevalence_asd_ci": "string",
     "map_category": "string",
 }
+RECORD_COLUMNS = ["payload_id", "position", *FEED_FIELDS, "fetched_at", "other_fields"]
 FEED_ORDER = ["fetched_at", "payload_id", "position"]
 _INTEGER = "-?[0-9]+"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
@@ -41,11 +42,6 @@ def parse_keeping_kinds(payloads: DataFrame) -> DataFrame:
     return _with_reason(parsed, json_values.is_object)
 
 
-def rejected_payloads(parsed: DataFrame) -> DataFrame:
-    """The responses that give no records, as they landed, with the reason."""
-    return parsed.where(F.col("reason").isNotNull()).drop("objects")
-
-
 def feed_objects(parsed: DataFrame, *keep: str) -> DataFrame:
     """A row per ``object`` of the accepted responses, with its ``position`` from 0."""
     accepted = parsed.where(F.col("reason").isNull())
@@ -53,24 +49,30 @@ def feed_objects(parsed: DataFrame, *keep: str) -> DataFrame:
     return accepted.select("payload_id", "fetched_at", *keep, objects)
 
 
-def feed_records(parsed: DataFrame) -> DataFrame:
-    """The objects that ``parse_payloads`` found, as typed records.
+def unpack_records(parsed: DataFrame) -> DataFrame:
+    """A row per object that ``parse_payloads`` found, and one per response that it rejected.
 
-    A value that cannot be read as its type, such as 'suppressed' or '1,234', is null and leaves
-    the rest of the record alone. Keys that are no known field are kept, with the text of their
-    values, as a JSON object in ``other_fields``.
+    Adds the ``RECORD_COLUMNS``. A value that cannot be read as its type, such as 'suppressed' or
+    '1,234', is null and leaves the rest of the record alone. Keys that are no known field are kept,
+    with the text of their values, as a JSON object in ``other_fields``.
     """
+    accepted = F.when(F.col("reason").isNull(), F.col("objects"))
+    objects = parsed.select("*", F.posexplode_outer(accepted).alias("position", "_object"))
     # Searching from the back makes the last of a repeated key count.
-    objects = feed_objects(parsed).withColumn("_keys", F.reverse(F.map_keys("object")))
+    objects = objects.drop("objects").withColumn("_keys", F.reverse(F.map_keys("_object")))
     texts = {
-        name: F.get(F.map_values("object"), F.size("_keys") - F.array_position("_keys", name))
+        name: F.get(F.map_values("_object"), F.size("_keys") - F.array_position("_keys", name))
         for name in FEED_FIELDS
     }
-    typed = [_typed(F.col(name), data_type).alias(name) for name, data_type in FEED_FIELDS.items()]
-    others = json_values.object_without(F.col("object"), list(FEED_FIELDS))
-    return objects.withColumns(texts).select(
-        "payload_id", "position", *typed, "fetched_at", others.alias("other_fields")
-    )
+    typed = {name: _typed(F.col(name), data_type) for name, data_type in FEED_FIELDS.items()}
+    others = json_values.object_without(F.col("_object"), list(FEED_FIELDS))
+    records = objects.withColumns(texts).withColumns({**typed, "other_fields": others})
+    return records.drop("_object", "_keys")
+
+
+def feed_records(parsed: DataFrame) -> DataFrame:
+    """The typed records of the accepted responses."""
+    return unpack_records(parsed.where(F.col("reason").isNull())).select(*RECORD_COLUMNS)
 
 
 def feed_values(payloads: DataFrame) -> DataFrame:

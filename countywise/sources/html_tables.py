@@ -81,12 +81,12 @@ def typed_values(grids: DataFrame, *keep: str) -> DataFrame:
         return F.array_min(F.transform(_data_rows(), is_number)).eqNullSafe(True)
 
     typed = with_column_once(grids, "_numeric", F.transform("names", is_numeric))
-    rows = _numbered_rows(typed, *keep, "names", "_numeric")
+    rows = typed.select("*", F.posexplode(_data_rows()).alias("_row_idx", "_row"))
     slots = rows.select("*", F.posexplode("_row").alias("col_idx", "text"))
     numeric, text = F.get("_numeric", "col_idx"), F.col("text")
     return slots.select(
         *keep,
-        "row_no",
+        (F.col("_row_idx") + 1).alias("row_no"),
         "col_idx",
         F.get("names", "col_idx").alias("name"),
         numeric.alias("is_numeric"),
@@ -101,25 +101,24 @@ def has_headers(headers: Mapping[str, str]) -> Column:
     return F.array_size(lacking).eqNullSafe(0)
 
 
-def named_columns(grids: DataFrame, headers: Mapping[str, str], *keep: str) -> DataFrame:
-    """The rows below the header, from the tables that have all of ``headers``.
+def named_columns(grids: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """A row per table row below the header, numbered by ``row_no``, with the chosen columns added.
 
     ``headers`` maps a flattened header to the name of its output column. Of equal headers the
-    leftmost counts.
+    leftmost counts. A page that lacks a header, or has no such rows, gives one row without a number.
     """
     places = F.array(*[F.array_position("names", header).cast("int") for header in headers])
-    found = grids.where(has_headers(headers)).withColumn("_places", places)
-    columns = [
-        F.element_at("_row", F.col("_places")[index]).alias(name)
+    data_rows = F.when(has_headers(headers), _data_rows())
+    rows = grids.withColumn("_places", places).select(
+        "*", F.posexplode_outer(data_rows).alias("row_no", "_row")
+    )
+    columns = {
+        name: F.get("_row", F.col("_places")[index] - 1)
         for index, name in enumerate(headers.values())
-    ]
-    return _numbered_rows(found, *keep, "_places").select(*keep, "row_no", *columns)
+    }
+    named = rows.withColumns({"row_no": F.col("row_no") + 1, **columns})
+    return named.drop("_places", "_row", *html_grid.SECTIONS)
 
 
 def _data_rows() -> Column:
     return F.concat("body", "footer")
-
-
-def _numbered_rows(grids: DataFrame, *keep: str) -> DataFrame:
-    rows = grids.select(*keep, F.posexplode(_data_rows()).alias("row_no", "_row"))
-    return rows.withColumn("row_no", F.col("row_no") + 1)

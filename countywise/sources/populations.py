@@ -44,13 +44,23 @@ def parse_pages(pages: DataFrame, country: str) -> DataFrame:
     return read_grids(pages, keep_html=True).withColumn("reason", reason)
 
 
-def figures(grids: DataFrame, country: str) -> DataFrame:
-    """A state's name and population per row of the tables that have ``country``'s headers.
+def figure_columns(country: str) -> list[str]:
+    return ["page_id", "fetched_at", "row_no", *HEADERS[country].values()]
+
+
+def unpack_figures(grids: DataFrame, country: str) -> DataFrame:
+    """A row per state of the tables that have ``country``'s headers, and one per other page.
 
     US populations become numbers. Brazilian ones come in several notations and stay as printed.
     """
-    rows = named_columns(grids, HEADERS[country], "page_id", "fetched_at")
+    rows = named_columns(grids, HEADERS[country])
     if country != USA:
         return rows
     without_commas = F.replace(F.col("usa_state_pop"), F.lit(","))
     return rows.withColumn("usa_state_pop", digits_to_long(without_commas))
+
+
+def figures(grids: DataFrame, country: str) -> DataFrame:
+    """A state's name and population per row of the tables that have ``country``'s headers."""
+    rows = unpack_figures(grids, country).where(F.col("row_no").isNotNull())
+    return rows.select(*figure_columns(country))

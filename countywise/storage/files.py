@@ -41,6 +41,14 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._handle)
 
+    def move_to(self, target: "Location") -> None:
+        """Give this folder a new path on the same file system; fails if that exists."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._fs.mkdirs(target._handle.getParent())
+        if not self._fs.rename(self._handle, target._handle):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def make_temporary_folder(self) -> None:
         """Create this folder and have it removed when the application ends."""
         if self.exists():

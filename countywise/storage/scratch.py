@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,13 +39,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during the block. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -14,26 +14,60 @@ old load; ``Table.superseded`` lists the folders that a retention policy can dro
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countywise.operators.latest import latest_per_key
+from countywise.operators.columns import quoted
 from countywise.operators.literals import empty_frame
 from countywise.storage.files import Location
 
+log = logging.getLogger(__name__)
+
 _MARKER = "_PUBLISHED"
 _SCHEMA = "_schema.json"
+# A load's files lie in a partition folder, so that one write can fill a second folder beside it.
+_PART = "load_part"
+_ROWS = f"{_PART}=rows"
+_REJECTED = f"{_PART}=rejected"
 
 
 class EmptyLoadError(ValueError):
     """A load without rows was about to replace a table's contents."""
 
 
+@dataclass(frozen=True)
+class Screen:
+    """Divides a load between a table and its quarantine.
+
+    Both are written in one pass, so the rows are computed once and need not be cached. The files
+    of either side also list the other side's columns, holding only nulls.
+    """
+
+    is_rejected: Column
+    columns: Sequence[str]
+    rejected_columns: Sequence[str]
+
+    def marked(self, rows: DataFrame) -> DataFrame:
+        """Each row with the part of the load that it goes to, and only that part's values."""
+
+        def value(name: str) -> Column:
+            column = F.col(quoted(name))
+            sides = (self.rejected_columns, self.columns)
+            rejected, kept = (column if name in side else None for side in sides)
+            return F.when(self.is_rejected, rejected).otherwise(kept).alias(name)
+
+        names = dict.fromkeys([*self.columns, *self.rejected_columns])
+        part = F.when(self.is_rejected, "rejected").otherwise("rows")
+        return rows.select(*map(value, names), part.alias(_PART))
+
+
 @dataclass(frozen=True)
 class _Load:
     folder: str
@@ -62,7 +96,7 @@ class Table:
 
     def quarantine(self) -> "Table":
         """The table beside this one that holds the input which could not be loaded into it."""
-        return Table(self.spark, self.root, f"{self.name}_quarantine")
+        return Table(self.spark, self.root, f"{self.name}_quarantine", self.file_format)
 
     def read(self, if_missing: StructType | None = None) -> DataFrame:
         """The current snapshot and the rows appended since, with the schema they were given.
@@ -70,12 +104,21 @@ class Table:
         A table that was never loaded is an error, unless ``if_missing`` gives the schema of an
         empty result.
         """
-        return self._read(self._current_loads(), if_missing)
+        parts = [part for part in self.read_apart() if part is not None]
+        return self._combine(parts, if_missing)
 
     def read_with_origin(self) -> DataFrame:
         """Like ``read``, with each row's ``_file`` and its ``_row_index`` in that file."""
         origin = ["_metadata.file_path as _file", "_metadata.row_index as _row_index"]
-        return self._read(self._current_loads(), None, origin)
+        parts = [part.selectExpr("*", *origin) for part in self.read_apart() if part is not None]
+        return self._combine(parts, if_missing=None)
+
+    def read_apart(self) -> tuple[DataFrame | None, DataFrame | None]:
+        """The current snapshot and the rows appended since, each None if there is no such load."""
+        loads = self._current_loads()
+        snapshot = [load for load in loads if load.kind == "snapshot"]
+        appended = loads[len(snapshot) :]
+        return self._scan(snapshot), self._scan(appended)
 
     def replace(
         self,
@@ -83,14 +126,17 @@ class Table:
         *,
         allow_empty: bool = False,
         partition_by: Sequence[str] = (),
+        screen: Screen | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> int:
         """Make ``rows`` the whole contents and return their number.
 
         The old contents stay if the write fails, if it is empty without ``allow_empty``, or if
-        ``check`` raises when shown the written files.
+        ``check`` raises when shown the written files. The rows that ``screen`` rejects replace the
+        quarantine's contents, also when they leave nothing for the table.
         """
-        load, written = self._write(rows, "snapshot", partition_by=partition_by)
+        load = self._new_load("snapshot")
+        written = self._write(load, rows, partition_by, screen)
         if not written and not allow_empty:
             raise EmptyLoadError(f"refusing to replace {self.name} with an empty load")
         if check:
@@ -103,22 +149,29 @@ class Table:
         self.replace(rows, allow_empty=True)
         return self.read()
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, screen: Screen | None = None
+    ) -> None:
         """Add all of ``rows`` or none. A ``batch_id`` that was appended before is skipped."""
-        if batch_id is None or all(load.batch_id != batch_id for load in self._loads()):
-            load, _ = self._write(rows, "append", batch_id=batch_id)
+        if not self._has_batch(batch_id):
+            load = self._new_load("append", batch_id)
+            self._write(load, rows, (), screen)
             self._publish(load)
 
+    def version(self) -> int:
+        """A number that rises with every published load; 0 before the first."""
+        return max((load.number for load in self._loads()), default=0)
+
     def appended_loads(self) -> int:
         """How many loads were appended since the contents were last replaced."""
         return sum(load.kind == "append" for load in self._current_loads())
 
     def folders(self) -> list[str]:
-        """Paths of the loads that make up the table now, for readers outside this library."""
+        """The folders whose files make up the table now, for readers outside this library."""
         return [self._path(load) for load in self._current_loads()]
 
     def superseded(self) -> list[str]:
-        """Paths of the published loads that are no longer part of the table."""
+        """The folders of the published loads that are no longer part of the table."""
         loads = self._loads()
         return [self._path(load) for load in loads[: self._snapshot_index(loads)]]
 
@@ -133,83 +186,68 @@ class Table:
     def _snapshot_index(loads: list[_Load]) -> int:
         return max((i for i, load in enumerate(loads) if load.kind == "snapshot"), default=0)
 
+    def _has_batch(self, batch_id: int | None) -> bool:
+        return batch_id is not None and any(load.batch_id == batch_id for load in self._loads())
+
     def _path(self, load: _Load) -> str:
-        return f"{self.location.path}/{load.folder}"
+        return f"{self.location.path}/{load.folder}/{_ROWS}"
 
-    def _read(
-        self, loads: list[_Load], if_missing: StructType | None, extra: Sequence[str] = ()
-    ) -> DataFrame:
+    def _combine(self, parts: list[DataFrame], if_missing: StructType | None) -> DataFrame:
+        if parts:
+            return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        if if_missing is None:
+            raise FileNotFoundError(f"no published load in {self.location.path}")
+        return empty_frame(self.spark, if_missing)
+
+    def _scan(self, loads: list[_Load]) -> DataFrame | None:
         if not loads:
-            if if_missing is None:
-                raise FileNotFoundError(f"no published load in {self.location.path}")
-            return empty_frame(self.spark, if_missing)
-        # The snapshot may be partitioned into folders, so it is scanned apart from the appends.
-        rows = self._scan(loads[:1]).selectExpr("*", *extra)
-        if len(loads) > 1:
-            appended = self._scan(loads[1:]).selectExpr("*", *extra)
-            rows = rows.unionByName(appended, allowMissingColumns=True)
-        return rows
-
-    def _scan(self, loads: list[_Load]) -> DataFrame:
+            return None
         stored = (self.location / f"{loads[-1].folder}/{_SCHEMA}").read_text()
         reader = self.spark.read.format(self.file_format)
         reader = reader.schema(StructType.fromJson(json.loads(stored)))
         return reader.load([self._path(load) for load in loads])
 
-    def _write(
-        self,
-        rows: DataFrame,
-        kind: str,
-        partition_by: Sequence[str] = (),
-        batch_id: int | None = None,
-    ) -> tuple[_Load, int]:
-        number = max((load.number for load in self._loads()), default=0) + 1
+    def _new_load(self, kind: str, batch_id: int | None = None) -> _Load:
         batch = "" if batch_id is None else f"-{batch_id}"
-        load = _Load.parse(f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}{batch}")
-        counter = Observation()
-        writer = rows.observe(counter, F.count("*").alias("rows")).write.format(self.file_format)
-        # Text formats would otherwise cut timestamps to milliseconds.
-        writer = writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        writer.partitionBy(*partition_by).save(self._path(load))
-        (self.location / f"{load.folder}/{_SCHEMA}").write_text(rows.schema.json())
-        return load, counter.get["rows"]
+        return _Load.parse(f"{self.version() + 1:010d}-{kind}-{uuid.uuid4().hex[:12]}{batch}")
 
-    def _publish(self, load: _Load) -> None:
-        (self.location / f"{load.folder}/{_MARKER}").write_text("")
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table that shows one row per key: the one that comes last in ``order``.
-
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Readers
-    resolve the appended loads, and after ``max_appends`` of them they are folded into a snapshot.
-    Upserting the same rows twice, or in another order, gives the same table.
-    """
-
-    table: Table
-    keys: Sequence[str]
-    order: Sequence[str]
-    max_appends: int = 32
-
-    def exists(self) -> bool:
-        return self.table.exists()
-
-    def upsert(self, rows: DataFrame, unique: bool = False) -> None:
-        """Add ``rows``. Say ``unique`` if no key comes twice in them, which saves a shuffle."""
-        reduced = rows if unique else self._resolve(rows)
-        if not self.exists():
-            self.table.replace(reduced, allow_empty=True)
-        elif self.table.appended_loads() < self.max_appends:
-            self.table.append(reduced)
+    def _write(
+        self, load: _Load, rows: DataFrame, partition_by: Sequence[str], screen: Screen | None
+    ) -> int:
+        """Write the files of a load without publishing it, and count the table's own rows."""
+        folder, counter = self.location / load.folder, Observation()
+        if screen:
+            kept = F.count_if(F.col(_PART) == "rows").alias("rows")
+            self._save(screen.marked(rows).observe(counter, kept), folder, [_PART, *partition_by])
+            rejected = rows.select(*map(quoted, screen.rejected_columns))
+            self.quarantine()._adopt(folder / _REJECTED, rejected.schema, load)
+            rows = rows.select(*map(quoted, screen.columns))
         else:
-            self.table.replace(self._resolve(self.table.read().unionByName(rows)), allow_empty=True)
+            counted = rows.observe(counter, F.count("*").alias("rows"))
+            self._save(counted, folder / _ROWS, partition_by)
+        self._describe(load, rows.schema)
+        return counter.get["rows"]
 
-    def read(self, if_missing: StructType | None = None) -> DataFrame:
-        """The current row of every key; ``if_missing`` is as in ``Table.read``."""
-        loads = self.table._current_loads()
-        rows = self.table._read(loads, if_missing)
-        return self._resolve(rows) if len(loads) > 1 else rows
+    def _save(self, rows: DataFrame, folder: Location, partition_by: Sequence[str]) -> None:
+        # Text formats would otherwise cut timestamps to milliseconds.
+        writer = rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        writer.format(self.file_format).partitionBy(*partition_by).save(folder.path)
+
+    def _adopt(self, files: Location, schema: StructType, origin: _Load) -> None:
+        """Publish the files that another table's load has just written for this one."""
+        if self._has_batch(origin.batch_id):
+            return
+        load = self._new_load(origin.kind, origin.batch_id)
+        if files.exists():
+            files.move_to(self.location / f"{load.folder}/{_ROWS}")
+        self._describe(load, schema)
+        self._publish(load)
+
+    def _describe(self, load: _Load, schema: StructType) -> None:
+        # A partitioned write makes no folder for a part without rows.
+        (self.location / f"{load.folder}/{_ROWS}").make_folder()
+        (self.location / f"{load.folder}/{_SCHEMA}").write_text(schema.json())
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, self.order)
+    def _publish(self, load: _Load) -> None:
+        (self.location / f"{load.folder}/{_MARKER}").write_text("")
+        log.info("published %s of %s", load.folder, self.name)

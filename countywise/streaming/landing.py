@@ -7,16 +7,11 @@ from pyspark.sql import functions as F
 
 from countywise.functions.codes import code_from_number, state_prefix
 from countywise.operators.sizing import spread
-from countywise.sources.messages import (
-    MESSAGE_KEY,
-    RECORD_FIELDS,
-    decode_keeping_corrupt,
-    decode_messages,
-)
+from countywise.sources.messages import MESSAGE_KEY, RECORD_FIELDS, decode_messages
 from countywise.sources.records import FIGURES
 from countywise.sources.states import StateLookups
-from countywise.storage.scratch import cached, output_folder
-from countywise.storage.tables import Table
+from countywise.storage.scratch import output_folder
+from countywise.storage.tables import Screen, Table
 from countywise.streaming import runner
 from countywise.streaming.runner import BACKLOG, Pace
 
@@ -62,24 +57,19 @@ def stream_enrich_messages(
     """
     table = Table(spark, output_folder(spark, out_dir), "enriched_messages")
     messages = runner.read_stream(spark, data_dir, "topic_messages", pace)
+    described = ["fips_state", "state_name", "usa_state_pop", "br_state", "br_state_pop"]
+    screen = Screen(F.col("is_corrupt"), [*MESSAGE_KEY, *FIGURES, *described], messages.columns)
 
-    def enriched(decoded: DataFrame) -> DataFrame:
-        state = state_prefix(code_from_number(F.col("fips_county"))).alias("fips_state")
-        sound = decoded.where("not is_corrupt").select(*MESSAGE_KEY, *FIGURES, state)
-        described = StateLookups.read(decoded.sparkSession, data_dir).describe(sound)
-        return described.select(
-            *sound.columns, "state_name", "usa_state_pop", "br_state", "br_state_pop"
-        )
+    def enriched(batch: DataFrame) -> DataFrame:
+        state = state_prefix(code_from_number(F.col("fips_county")))
+        coded = decode_messages(batch).withColumn("fips_state", state)
+        return StateLookups.read(batch.sparkSession, data_dir).describe(coded)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        needed = [*messages.columns, *FIGURES, "is_corrupt"]
-        with cached(decode_keeping_corrupt(spread(batch)).select(*needed)) as decoded:
-            table.append(enriched(decoded), batch_id)
-            corrupt = decoded.where("is_corrupt").select(*messages.columns)
-            table.quarantine().append(corrupt, batch_id)
+        table.append(enriched(spread(batch)), batch_id, screen)
 
     runner.start_batches(messages, table, store, pace).awaitTermination()
-    return runner.stored_rows(table, messages, lambda batch: enriched(decode_messages(batch)))
+    return runner.stored_rows(table, messages, enriched).select(*screen.columns)
 
 
 def _consume(

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from countywise.operators.literals import empty_frame
 from countywise.operators.sizing import spread
 from countywise.sources.inputs import SCHEMAS
-from countywise.storage.tables import KeyedTable, Table
+from countywise.storage.keyed import KeyedTable
+from countywise.storage.tables import Table
 
 
 @dataclass(frozen=True)
@@ -91,13 +92,14 @@ def maintain_aggregate(
     There is no watermark, so a row counts however late it is. That costs one row of state per
     group, and so suits groups that grow with the calendar and not with the traffic.
     """
-    stored = KeyedTable(table, keys, ["batch_id"])
+    stored = KeyedTable(table, keys, ["batch_id"], upserts_win=True)
 
     def current() -> DataFrame:
         return stored.read(if_missing=totals.schema).drop("batch_id")
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        stored.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), unique=True)
+        # A repeated batch is written again, since Spark keeps its state only if it is read.
+        stored.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("long")))
         if after_batch:
             after_batch(current())
 

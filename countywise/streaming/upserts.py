@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.functions.codes import state_prefix
+from countywise.operators.latest import latest_per_key
 from countywise.operators.sizing import spread
 from countywise.sources import feed
 from countywise.sources.messages import MESSAGE_KEY, RECORD_FIELDS, decode_messages
 from countywise.sources.records import FIGURES, REPORT_KEY, has_report_key
 from countywise.sources.states import read_state_codes, with_state_name
-from countywise.storage.scratch import cached, output_folder
-from countywise.storage.tables import KeyedTable, Table
+from countywise.storage.keyed import KeyedTable
+from countywise.storage.scratch import output_folder
+from countywise.storage.tables import Screen, Table
 from countywise.streaming.runner import BACKLOG, Pace, read_stream, start_batches, stored_rows
 
 
@@ -30,8 +32,8 @@ def stream_latest_per_county(
     def records(batch: DataFrame) -> DataFrame:
         return decode_messages(batch).dropna(subset="fips_county").select(*RECORD_FIELDS, *recency)
 
-    def store(batch: DataFrame, _: int) -> None:
-        latest.upsert(records(spread(batch)))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        latest.upsert(latest_per_key(records(spread(batch)), latest.keys, recency), batch_id)
 
     start_batches(messages, table, store, pace).awaitTermination()
     return stored_rows(latest, messages, records)
@@ -47,19 +49,18 @@ def stream_feed_upsert(
     table = Table(spark, output_folder(spark, out_dir), "live_records")
     current = KeyedTable(table, REPORT_KEY, feed.FEED_ORDER)
     payloads = read_stream(spark, data_dir, "feed_payloads", pace)
+    columns = [*REPORT_KEY, *FIGURES, *feed.FEED_ORDER, "state_name"]
+    screen = Screen(F.col("reason").isNotNull(), columns, [*payloads.columns, "reason"])
 
-    def labelled(parsed: DataFrame) -> DataFrame:
-        records = feed.feed_records(parsed).where(has_report_key())
-        state = state_prefix(F.col("fips_county")).alias("fips_state")
-        records = records.select(*REPORT_KEY, *FIGURES, *feed.FEED_ORDER, state)
-        codes = read_state_codes(parsed.sparkSession, data_dir)
-        return with_state_name(records, codes).drop("fips_state")
+    def labelled(batch: DataFrame) -> DataFrame:
+        parsed = feed.parse_payloads(batch)
+        slim = parsed.withColumn("body", F.when(screen.is_rejected, F.col("body")))
+        rows = feed.unpack_records(slim).where(has_report_key() | screen.is_rejected)
+        coded = rows.withColumn("fips_state", state_prefix(F.col("fips_county")))
+        return with_state_name(coded, read_state_codes(batch.sparkSession, data_dir))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(feed.parse_payloads(spread(batch))) as parsed:
-            current.upsert(labelled(parsed))
-            table.quarantine().append(feed.rejected_payloads(parsed), batch_id)
+        current.upsert(labelled(spread(batch)), batch_id, screen)
 
     start_batches(payloads, table, store, pace).awaitTermination()
-    stored = stored_rows(current, payloads, lambda batch: labelled(feed.parse_payloads(batch)))
-    return stored.drop("fetched_at", "position")
+    return stored_rows(current, payloads, labelled).select(*columns).drop("fetched_at", "position")

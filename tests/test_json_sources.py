@@ -1,6 +1,7 @@
 """Feed responses, topic messages and schemaless documents."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from countywise.operators.literals import literal_frame
 from countywise.session import run_side_by_side
 from countywise.storage import scratch
-from countywise.storage.tables import EmptyLoadError, KeyedTable, Table
-from tests.support import assert_same_rows, at, tuples
+from countywise.storage.keyed import KeyedTable
+from countywise.storage.tables import EmptyLoadError, Screen, Table
+from tests.support import assert_same_rows, at, physical_plan, tuples
 
 
 @pytest.fixture
@@ -81,6 +82,41 @@ def test_a_batch_is_appended_once_even_after_a_rewrite(spark, table):
     assert ids(table) == [0, 1]
 
 
+def screened(spark, *numbers):
+    """Numbers with their texts, and a screen that rejects the negative ones."""
+    rows = [(number, str(number), "negative") for number in numbers]
+    screen = Screen(F.col("id") < 0, ["id", "as.text"], ["reason", "id"])
+    return literal_frame(spark, rows, "id long, `as.text` string, reason string"), screen
+
+
+def test_a_screen_puts_each_row_into_the_table_or_its_quarantine(spark, table):
+    rows, screen = screened(spark, 1, -2, None, 1)
+    assert table.replace(rows, screen=screen) == 3
+    assert_same_rows(table.read(), [(1, "1"), (1, "1"), (None, "None")])
+    assert tuples(table.quarantine().read()) == [("negative", -2)]
+
+    table.replace(rows.where("id = 1"), screen=screen)
+    assert table.read().count() == 2 and table.quarantine().read().count() == 0
+
+
+def test_a_load_that_is_all_rejected_fills_the_quarantine_and_keeps_the_table(spark, table):
+    rows, screen = screened(spark, 1, -2)
+    table.replace(rows.where("id = 1"), screen=screen)
+    with pytest.raises(EmptyLoadError):
+        table.replace(rows.where("id < 0"), screen=screen)
+    assert tuples(table.read()) == [(1, "1")]
+    assert tuples(table.quarantine().read()) == [("negative", -2)]
+
+
+def test_a_batch_stopped_between_its_two_tables_doubles_in_neither(spark, table):
+    rows, screen = screened(spark, 1, -2)
+    table.quarantine().append(rows.where("id < 0").select("reason", "id"), batch_id=0)
+    for _ in range(2):
+        table.append(rows, 0, screen)
+    table.append(rows.where("id < 0"), 1, screen)
+    assert table.read().count() == 1 and table.quarantine().read().count() == 2
+
+
 def test_json_folders_keep_leading_zeros_empty_texts_and_microseconds(spark, out_dir):
     rows = [("", at(microseconds=1), "05"), ('"a"\n', at(days=9, hours=2), "10"), (None, at(), "10")]
     export = Table(spark, out_dir, "export", "json")
@@ -98,6 +134,16 @@ def test_upserts_keep_the_newest_row_through_replays_and_folding(spark, table):
     assert_same_rows(keyed.read(), [(1, 5, "a"), (2, 2, None)])
 
 
+def test_a_small_upsert_neither_rewrites_nor_shuffles_the_snapshot(spark, table):
+    keyed = KeyedTable(table, ["id"], ["time"], upserts_win=True)
+    table.replace(spark.range(1000).withColumn("time", F.lit(0)))
+    snapshot = table.folders()
+    keyed.upsert(spark.range(999, 1001).withColumn("time", F.lit(1)))
+    assert table.folders()[:1] == snapshot
+    assert_same_rows(keyed.read().groupBy("time").count(), [(0, 999), (1, 2)])
+    assert "SortMergeJoin" not in physical_plan(keyed.read())
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(path.startswith(shared) for path in scratch.materialize(spark.range(3)).inputFiles())

@@ -14,7 +14,7 @@ from countywise.sources.records import read_records
 from countywise.storage.tables import Table
 from countywise.streaming.landing import land_messages
 from countywise.streaming.runner import Pace
-from tests.support import assert_same_rows, at, tuples
+from tests.support import Inputs, assert_same_rows, at, tuples
 
 
 @pytest.fixture
@@ -46,13 +46,26 @@ def test_merging_the_same_feed_again_changes_no_value(spark, revised, out_dir):
 
 
 def test_a_stopped_merge_leaves_the_old_table(spark, revised, out_dir):
-    before = tuples(feed_merge.merge_feed_into_records(spark, revised.path, out_dir))
+    merged = tuples(feed_merge.merge_feed_into_records(spark, revised.path, out_dir))
     records = feed.feed_records(feed.parse_payloads(read_table(spark, revised.path, "feed_payloads")))
     failing = F.when(F.col("area_id") == 4, F.raise_error("executor lost")).otherwise(F.col("pop"))
-    target = Table(spark, out_dir, "current_records")
+    target = feed_merge.current_records(spark, out_dir)
     with pytest.raises(SparkRuntimeException, match="executor lost"):
         feed_merge.merge_feed(target, records.withColumn("pop", failing))
-    assert_same_rows(target.read(), before)
+    assert_same_rows(target.read().drop("merge_no"), merged)
+
+
+def test_a_later_merge_writes_and_reports_only_its_own_changes(spark, revised, out_dir, tmp_path):
+    feed_merge.merge_feed_into_records(spark, revised.path, out_dir)
+    later = Inputs(tmp_path / "later")
+    body = json.dumps([{"area_id": 4, "report_year": 2023, "pop": 30}])
+    later.add("feed_payloads", [{"status_code": 200, "fetched_at": at(days=9), "body": body}])
+    merged = feed_merge.merge_feed_into_records(spark, later.path, out_dir)
+    assert_same_rows(
+        merged.select("area_id", "pop", "action"),
+        [(1, 20, "kept"), (2, None, "kept"), (3, 10, "kept"), (4, 30, "updated")],
+    )
+    assert spark.read.parquet(Table(spark, out_dir, "current_records").folders()[-1]).count() == 1
 
 
 def test_every_record_is_either_clean_or_quarantined(spark, data_dir, out_dir):
