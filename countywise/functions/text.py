@@ -30,11 +30,6 @@ def whitespace_tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^{_SPACES}]+"), 0)
 
 
-def has_several_tokens(text: Column) -> Column:
-    """Whether ``whitespace_tokens`` would give at least two tokens."""
-    return text.rlike(rf"\A[{_SPACES}]*+[^{_SPACES}]++[{_SPACES}]++[^{_SPACES}]")
-
-
 def head_and_rest(tokens: Column) -> tuple[Column, Column]:
     """The first token, and the others joined by single spaces."""
     return F.get(tokens, 0), F.array_join(F.slice(tokens, 2, F.array_size(tokens)), " ")

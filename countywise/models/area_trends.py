@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countywise.functions.codes import zero_padded
 from countywise.storage.scratch import materialize
 
 # The least variance assumed between the members of a level, which keeps prior weights finite.
@@ -29,15 +30,19 @@ class _Nation:
 @dataclass(frozen=True)
 class AreaTrends:
     areas: DataFrame
-    """Per area the sums that the model needs, and its ``last`` training report."""
+    """Per area the sums that the model needs, and the figures of its last training report."""
     counties: DataFrame
     nation: _Nation
 
     @classmethod
-    def fit(cls, reports: DataFrame) -> "AreaTrends":
-        """Learn from usable reports."""
-        areas = materialize(_area_sums(reports))
-        counties = areas.groupBy(F.col("last.fips_county").alias("fips_county")).agg(
+    def fit(cls, reports: DataFrame, before_year: int | None = None) -> "AreaTrends":
+        """Learn from usable reports, or only from those before ``before_year``.
+
+        In that case ``areas`` also has each area's ``outcome``, its rate in that year, which is
+        carried along to judge forecasts by and has no effect on the model.
+        """
+        areas = materialize(_area_sums(reports, before_year))
+        counties = areas.groupBy(F.col("last_county").alias("fips_county")).agg(
             F.count("*").alias("members"),
             F.sum("area_cases").alias("cases"),
             F.sum("area_pop").alias("population"),
@@ -55,7 +60,7 @@ class AreaTrends:
 
     def project(self, year: int) -> DataFrame:
         """The rows of ``areas``, each with its ``expected_rate`` in ``year``."""
-        columns = {"fips_county": F.col("last.fips_county"), "report_year": F.lit(year)}
+        columns = {"fips_county": F.col("last_county"), "report_year": F.lit(year)}
         projected = self._predict(self.areas.withColumns(columns))
         return projected.select(*self.areas.columns, "expected_rate")
 
@@ -75,18 +80,29 @@ class AreaTrends:
         )
 
 
-def _area_sums(reports: DataFrame) -> DataFrame:
-    year, cases, pop = F.col("report_year").cast("double"), F.col("cases_asd"), F.col("pop")
+def _area_sums(reports: DataFrame, before_year: int | None) -> DataFrame:
+    year, end = F.col("report_year").cast("double"), F.lit(before_year).cast("int")
+    is_training = end.isNull() | (year < end)
+    cases, pop = (F.when(is_training, F.col(name)) for name in ("cases_asd", "pop"))
     mean_year = F.sum(pop * year) / F.sum(pop)
     year_variance = F.sum(pop * year * year) / F.sum(pop) - mean_year * mean_year
-    return reports.groupBy("area_id").agg(
+
+    def last(number: Column) -> Column:
+        return F.max_by(number, F.when(is_training, year))
+
+    # With nothing but numbers to keep, Spark aggregates by hashing instead of sorting.
+    sums = reports.groupBy("area_id").agg(
         F.sum(cases).alias("area_cases"),
         F.sum(pop).alias("area_pop"),
         mean_year.alias("mean_year"),
         F.greatest(year_variance, F.lit(0.0)).alias("year_variance"),
         (F.sum(cases * year) - F.sum(cases) * mean_year).alias("trend_score"),
-        F.max_by(F.struct("fips_county", cases, pop), year).alias("last"),
+        zero_padded(last(F.col("fips_county").cast("int"))).alias("last_county"),
+        last(cases).alias("last_cases"),
+        last(pop).alias("last_pop"),
+        F.max(F.when(year == end, F.col("cases_asd") / F.col("pop"))).alias("outcome"),
     )
+    return sums.where(F.col("area_pop").isNotNull())
 
 
 def _fit_nation(counties: DataFrame) -> _Nation:

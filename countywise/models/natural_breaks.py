@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from countywise.operators.literals import literal_frame
 from countywise.sources.records import observed_rate, read_records, usable_reports
+from countywise.storage.scratch import materialize
 
 # How far the classes' squared error may lie above the least possible one.
 TOLERANCE = 0.05
-_FIRST_BINS = 512
+_FIRST_BINS = 2048
 _BINS_SPLIT = 16
 _PIECES = 16
 _MAX_REFINEMENTS = 16
@@ -25,13 +26,15 @@ def natural_break_categories(spark: SparkSession, data_dir: str, classes: int =
 def natural_breaks(rates: DataFrame, classes: int) -> DataFrame:
     """Split a ``rate`` from 0 to 1 into ``classes`` ranges, or one per value if there are fewer.
 
-    Spark reduces all rows to a few hundred narrow bins, and whole bins are then grouped optimally.
+    Spark reduces all rows to some thousand narrow bins, and whole bins are then grouped optimally.
     The error inside the bins bounds what breaks within a bin could gain. Until that proves the
     result to be within ``TOLERANCE``, the worst bins are split and the rows are reduced again.
     """
     # The first bins are narrowest near 0, where rates are dense.
     edges = np.linspace(0, 1, _FIRST_BINS + 1) ** 2
-    for _ in range(_MAX_REFINEMENTS):
+    for refinement in range(_MAX_REFINEMENTS):
+        if refinement == 1:
+            rates = materialize(rates)
         bins = _summarize(rates, edges)
         count, mean, low, high, error = bins.T
         starts, between = _best_grouping(count, mean, min(classes, len(bins)))

@@ -4,12 +4,19 @@ Results are rounded, because the last bits of a distributed sum depend on the or
 """
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countywise.functions.rates import CATEGORY_BOUNDS, CATEGORY_LABELS, rate_category
+from countywise.functions.rates import (
+    CATEGORY_BOUNDS,
+    CATEGORY_LABELS,
+    rate_category,
+    round_exact,
+)
 from countywise.models.area_trends import AreaTrends
+from countywise.session import run_side_by_side
 from countywise.sources import records
 from countywise.storage.scratch import materialize
 
@@ -17,6 +24,7 @@ from countywise.storage.scratch import materialize
 _MODEL_ERRORS = (0.01, 0.02, 0.04, 0.06, 0.1, 0.2, 0.4)
 _UNTESTED_MODEL_ERROR = 0.1
 _PROBABILITIES = ("p_low", "p_middle", "p_high")
+_CHANCE_STEPS = 1e6
 
 
 def impute_missing_cases(spark: SparkSession, data_dir: str, hold_out_one_in: int = 10) -> DataFrame:
@@ -39,7 +47,7 @@ def impute_missing_cases(spark: SparkSession, data_dir: str, hold_out_one_in: in
     )
     model = AreaTrends.fit(reports.where("row_role = 'training'"))
     wanted = model.with_expected_rate(reports.where("row_role in ('missing', 'held_out')"))
-    predicted = F.round(F.col("expected_rate") * F.col("pop"), 3).alias("predicted_cases")
+    predicted = round_exact(F.col("expected_rate") * F.col("pop"), 3).alias("predicted_cases")
     return wanted.select(*records.REPORT_KEY, "row_role", "pop", predicted)
 
 
@@ -50,22 +58,21 @@ def next_year_category_forecast(spark: SparkSession, data_dir: str, year: int =
     ``actual_category`` is there to judge the result and plays no part in it.
     """
     reports = materialize(records.usable_reports(records.read_records(spark, data_dir)))
-    model_error = _best_model_error(_forecast(reports, year - 1))
-    chances = _category_chances(F.lit(model_error))
-    return _forecast(reports, year).select(
+    backtest, forecast = run_side_by_side(
+        spark, [partial(_forecast, reports, target) for target in (year - 1, year)]
+    )
+    chances = _category_chances(F.lit(_best_model_error(backtest)))
+    return forecast.select(
         "area_id",
-        rate_category(F.col("last.cases_asd") / F.col("last.pop")).alias("last_category"),
+        rate_category(F.col("last_cases") / F.col("last_pop")).alias("last_category"),
         *[chance.alias(name) for chance, name in zip(chances, _PROBABILITIES)],
         "actual_category",
     )
 
 
 def _forecast(reports: DataFrame, year: int) -> DataFrame:
-    projected = AreaTrends.fit(reports.where(F.col("report_year") < year)).project(year)
-    outcomes = reports.where(F.col("report_year") == year).select(
-        "area_id", rate_category(records.observed_rate()).alias("actual_category")
-    )
-    return projected.join(outcomes, "area_id", "left")
+    projected = AreaTrends.fit(reports, before_year=year).project(year)
+    return projected.withColumn("actual_category", rate_category(F.col("outcome")))
 
 
 def _category_chances(model_error: Column) -> list[Column]:
@@ -74,11 +81,10 @@ def _category_chances(model_error: Column) -> list[Column]:
     On that scale the counting noise of a rate depends only on the population behind it.
     """
     centre = F.sqrt("expected_rate")
-    noise = (1 / F.col("last.pop") + 1 / F.col("area_pop")) / 4
+    noise = (1 / F.col("last_pop") + 1 / F.col("area_pop")) / 4
     scale = F.sqrt(3 * (noise + F.pow(model_error * centre, 2))) / math.pi
-    below = [
-        F.round(1 / (1 + F.exp((centre - math.sqrt(bound)) / scale)), 6) for bound in CATEGORY_BOUNDS
-    ]
+    odds_above = [F.exp((centre - math.sqrt(bound)) / scale) for bound in CATEGORY_BOUNDS]
+    below = [F.rint(_CHANCE_STEPS / (1 + odds)) / _CHANCE_STEPS for odds in odds_above]
     return [upper - lower for lower, upper in zip([0.0, *below], [*below, 1.0])]
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countywise.operators.ordered import OrderedGroups, running_last
+from countywise.operators.search import with_count_at_most
+from countywise.operators.sizing import fits_broadcast
 
 
 def asof_join(
@@ -20,24 +22,41 @@ def asof_join(
 
     Both orders start with that side's time and go on with columns that break its ties. Events
     without such a fact, or with a null key, get nulls. Apart from ``keys`` the two sides share no
-    column name, and both should be cheap to read again.
-
-    The sides are merged into one timeline along which the last fact is carried forward, so no
-    event is ever paired with several facts, neither side is broadcast, and hot keys are sliced.
+    column name, and both should be cheap to read again. No event is ever paired with several facts.
     """
     (event_time, *event_ties), (fact_time, *fact_ties) = event_order, fact_order
     known = facts.dropna(subset=list(keys)).select(
-        *keys,
-        F.col(fact_time).alias("_time"),
-        F.lit(False).alias("_is_event"),
-        *fact_ties,
-        F.struct(*values).alias("_fact"),
+        *keys, F.col(fact_time).alias("_time"), *fact_ties, F.struct(*values).alias("_fact")
+    )
+    asked = events.withColumn("_time", F.col(event_time))
+    if fits_broadcast(facts):
+        answered = _search_histories(asked, known, keys, fact_ties)
+    else:
+        answered = _merge_timelines(asked, known, keys, [*fact_ties, *event_ties])
+    return answered.select(*events.columns, "_latest.*")
+
+
+def _search_histories(
+    asked: DataFrame, known: DataFrame, keys: Sequence[str], ties: Sequence[str]
+) -> DataFrame:
+    """Broadcast each key's sorted facts and search them, which leaves the events where they are."""
+    sizes = known.groupBy(*keys).count()
+    longest = sizes.agg(F.max("count")).first()[0] or 0
+    history = F.sort_array(F.collect_list(F.struct("_time", *ties, "_fact")))
+    histories = known.groupBy(*keys).agg(
+        history["_time"].alias("_times"), history["_fact"].alias("_facts")
     )
-    asked = events.withColumns({"_time": F.col(event_time), "_is_event": F.lit(True)})
-    timeline = OrderedGroups.of(
-        asked.unionByName(known, allowMissingColumns=True),
-        keys,
-        ["_time", "_is_event", *fact_ties, *event_ties],
+    paired = asked.join(F.broadcast(histories), list(keys), "left")
+    placed = with_count_at_most(paired, "_passed", "_times", F.col("_time"), longest)
+    return placed.withColumn("_latest", F.get("_facts", F.col("_passed") - 1))
+
+
+def _merge_timelines(
+    asked: DataFrame, known: DataFrame, keys: Sequence[str], ties: Sequence[str]
+) -> DataFrame:
+    """Sort both sides into one timeline per key, sliced if it is hot, and carry facts forward."""
+    both = asked.withColumn("_is_event", F.lit(True)).unionByName(
+        known.withColumn("_is_event", F.lit(False)), allowMissingColumns=True
     )
-    answered = timeline.with_columns(_latest=running_last(F.col("_fact"))).rows
-    return answered.where("_is_event").select(*events.columns, "_latest.*")
+    timeline = OrderedGroups.of(both, keys, ["_time", "_is_event", *ties])
+    return timeline.with_columns(_latest=running_last(F.col("_fact"))).rows.where("_is_event")

@@ -13,6 +13,8 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countywise.operators.sizing import shuffle_width
+
 MAX_EDITS = 2
 _SEGMENTS = 6
 
@@ -50,5 +52,7 @@ def _signatures(texts: DataFrame, name: str, growths: tuple[int, ...]) -> DataFr
         segments(first + 1, second, F.col("shift")),
         segments(second + 1, F.lit(_SEGMENTS), F.col("growth")),
     )
-    guessed = texts.select(name, F.inline(F.from_json(F.lit(json.dumps(guesses)), guess_type)))
+    # Adaptive execution would size the tasks by the texts, not by their many signatures.
+    shared_out = texts.repartition(shuffle_width(texts))
+    guessed = shared_out.select(name, F.inline(F.from_json(F.lit(json.dumps(guesses)), guess_type)))
     return guessed.select(name, signature.alias("signature"))

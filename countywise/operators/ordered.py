@@ -21,8 +21,8 @@ from countywise.operators.sizing import shuffle_width
 MIN_SLICE_ROWS = 15_000
 MAX_SLICE_ROWS = 4_000_000
 MAX_SLICES = 2**15
+SAMPLE_PER_SLICE = 16
 _SLICES_PER_TASK = 8
-_SAMPLE_PER_SLICE = 16
 _SLICE = "_slice"
 _START = Window.unboundedPreceding
 _END = Window.unboundedFollowing
@@ -104,6 +104,17 @@ def following(value: Column) -> Fold:
     )
 
 
+def slicing_sample(rows: DataFrame) -> DataFrame | None:
+    """About ``SAMPLE_PER_SLICE`` rows for every slice that ``rows`` fill; None if they fill one.
+
+    The sample only places cuts, and so affects the balance of the work but never its result.
+    """
+    total = rows.count()
+    wanted = max(_SLICES_PER_TASK * shuffle_width(rows), total // MAX_SLICE_ROWS)
+    slices = min(wanted, total // MIN_SLICE_ROWS, MAX_SLICES)
+    return rows.sample(min(1.0, slices * SAMPLE_PER_SLICE / total), seed=0) if slices > 1 else None
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys``, in the ascending, tie-free ``order``, ready for folds."""
@@ -165,16 +176,13 @@ class _Cuts:
     @classmethod
     def sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Cuts | None":
         """Cut each group that holds at least two slices' worth of a sample of bounded size."""
-        total = rows.count()
-        wanted = max(_SLICES_PER_TASK * shuffle_width(rows), total // MAX_SLICE_ROWS)
-        slices = min(wanted, total // MIN_SLICE_ROWS, MAX_SLICES)
-        if slices < 2:
+        sample = slicing_sample(rows)
+        if sample is None:
             return None
-        step = _SAMPLE_PER_SLICE
+        step = SAMPLE_PER_SLICE
         cuts = F.filter(F.sort_array("_sample"), lambda _, i: (i > 0) & (i % step == 0))
         sampled = (
-            rows.sample(min(1.0, slices * step / total), seed=0)
-            .groupBy(*keys)
+            sample.groupBy(*keys)
             .agg(F.collect_list(F.struct(*order)).alias("_sample"))
             .where(F.size("_sample") >= 2 * step)
             .select(*[F.col(key).alias(f"_cut_{key}") for key in keys], cuts.alias("_cuts"))

@@ -14,6 +14,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare the lookup side of a join whose other side may have hot keys.
 
@@ -21,9 +25,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     execution splits the hot partitions. It does so only for sides that come straight from a
     shuffle, so a lookup that is already grouped by the key must first give up that partitioning.
     """
-    if estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES:
-        return F.broadcast(rows)
-    return rows.hint("rebalance")
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("rebalance")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Each area's rate compared with those of its county and of the nation."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countywise.operators import ordered
+from countywise.operators.cumulative import with_cumulative_sums
 from countywise.operators.medians import exact_medians
 from countywise.operators.sizing import broadcast_if_small
 from countywise.sources.records import (
@@ -18,25 +20,53 @@ from countywise.storage.scratch import materialize
 # The modified z-score of Iglewicz and Hoaglin (1993): its scale and its usual limit.
 SCORE_SCALE = 0.6745
 SCORE_LIMIT = 3.5
+# The most areas of one county and year that a single task may hold at once.
+MAX_WINDOW_AREAS = 50_000
+
+_AddMedian = Callable[[DataFrame, str, str], DataFrame]
 
 
 def area_rate_outliers(spark: SparkSession, data_dir: str, min_areas: int = 10) -> DataFrame:
     """The areas whose rate lies far from their county's median of that year.
 
     Distance is measured in median absolute deviations. Counties with fewer than ``min_areas``
-    areas, or without any spread, are not judged.
+    areas, or without any spread, are not judged. Ordinary counties get both medians from one
+    shuffle; those beyond ``MAX_WINDOW_AREAS`` are ranked by many tasks together.
     """
+    reports = usable_reports(read_records(spark, data_dir))
+    rated = materialize(reports.select(*REPORT_KEY, "fips_county", observed_rate()))
+    judged = materialize(rated.groupBy(*COUNTY_YEAR).count().where(F.col("count") >= min_areas))
+
+    def outliers_of(counties: DataFrame, with_median: _AddMedian) -> DataFrame:
+        areas = rated.join(broadcast_if_small(counties), COUNTY_YEAR, "left_semi")
+        return _outliers(areas, with_median)
+
+    is_large = F.col("count") > MAX_WINDOW_AREAS
+    outliers = outliers_of(judged.where(~is_large), _with_window_median)
+    if judged.where(is_large).isEmpty():
+        return outliers
+    return outliers.unionByName(outliers_of(judged.where(is_large), _with_sliced_median))
 
-    def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
-        medians = exact_medians(rows, COUNTY_YEAR, value, "area_id")
-        medians = medians.where(F.col("members") >= min_areas)
-        medians = materialize(medians.select(*COUNTY_YEAR, F.col("median").alias(name)))
-        return rows.join(broadcast_if_small(medians), COUNTY_YEAR)
 
+def area_rate_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's national rank in its year, and the share of people at or below its rate.
+
+    Equal rates share a rank and leave a gap after it.
+    """
     reports = usable_reports(read_records(spark, data_dir))
-    rated = materialize(reports.select(*REPORT_KEY, "fips_county", observed_rate()))
+    rated = materialize(reports.select(*REPORT_KEY, "pop", observed_rate()))
+    weights = {"areas": F.lit(1), "people": F.col("pop")}
+    return with_cumulative_sums(rated, ["report_year"], "rate", weights, "area_id").select(
+        *REPORT_KEY,
+        "rate",
+        (F.col("areas_total") - F.col("areas_up_to") + 1).alias("national_rank"),
+        (F.col("people_up_to") / F.col("people_total")).alias("population_share"),
+    )
+
+
+def _outliers(areas: DataFrame, with_median: _AddMedian) -> DataFrame:
     offset = F.col("rate") - F.col("median_rate")
-    centred = with_median(rated, "rate", "median_rate").withColumn("distance", F.abs(offset))
+    centred = with_median(areas, "rate", "median_rate").withColumn("distance", F.abs(offset))
     score = F.try_divide(SCORE_SCALE * offset, "spread").alias("score")
     return (
         with_median(centred, "distance", "spread")
@@ -45,29 +75,11 @@ def area_rate_outliers(spark: SparkSession, data_dir: str, min_areas: int = 10)
     )
 
 
-def area_rate_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each area's national rank in its year, and the share of people at or below its rate.
+def _with_window_median(areas: DataFrame, value: str, name: str) -> DataFrame:
+    return areas.withColumn(name, F.median(value).over(Window.partitionBy(*COUNTY_YEAR)))
 
-    Equal rates share the rank and the share that the first of them has.
-    """
-    reports = usable_reports(read_records(spark, data_dir))
-    rated = materialize(reports.select(*REPORT_KEY, "pop", observed_rate()))
-    rate, pop = F.col("rate"), F.col("pop")
-
-    def at_start_of_tie(value: Column) -> ordered.Fold:
-        return ordered.running_max(F.when(~F.col("rate_before").eqNullSafe(rate), value))
 
-    years = ordered.OrderedGroups.of(
-        rated.withColumn("falling", -rate), ["report_year"], ["falling", "area_id"]
-    )
-    ranked = years.with_columns(
-        rate_before=ordered.previous(rate),
-        position=ordered.position(),
-        pop_so_far=ordered.running_sum(pop),
-        year_pop=ordered.group_sum(pop),
-    ).with_columns(
-        national_rank=at_start_of_tie(F.col("position")),
-        pop_above=at_start_of_tie(F.col("pop_so_far") - pop),
-    )
-    share = (F.col("year_pop") - F.col("pop_above")) / F.col("year_pop")
-    return ranked.rows.select(*REPORT_KEY, rate, "national_rank", share.alias("population_share"))
+def _with_sliced_median(areas: DataFrame, value: str, name: str) -> DataFrame:
+    medians = exact_medians(areas, COUNTY_YEAR, value, "area_id")
+    medians = materialize(medians.select(*COUNTY_YEAR, F.col("median").alias(name)))
+    return areas.join(broadcast_if_small(medians), COUNTY_YEAR)

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from countywise.functions.codes import STATE_DIGITS, is_county_code, is_digits, state_prefix
 from countywise.operators.asof import asof_join
 from countywise.operators.components import connected_components
-from countywise.operators.latest import latest_per_key
 from countywise.operators.versions import version_history
 from countywise.sources import code_reports, populations, records
 from countywise.sources.inputs import read_payloads
@@ -22,12 +21,9 @@ def record_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_code_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that each state code has had across all fetches of the code list."""
-    parsed = code_reports.parse_reports(read_payloads(spark, data_dir, "code_reports"))
-    entries = code_reports.state_entries(parsed).where(is_digits(F.col("fips_code"), STATE_DIGITS))
-    per_report = latest_per_key(
-        entries, ["report_id", "fips_code"], ["line_no"], ["fetched_at", "state_name"]
-    )
-    names = materialize(per_report.withColumn("state_name", F.upper("state_name")))
+    listed = code_reports.listed_states(read_payloads(spark, data_dir, "code_reports"))
+    states = listed.where(is_digits(F.col("fips_code"), STATE_DIGITS))
+    names = materialize(states.withColumn("state_name", F.upper("state_name")))
     return version_history(
         names, ["fips_code"], code_reports.REPORT_ORDER, ["state_name"], "reports"
     )
@@ -39,14 +35,13 @@ def county_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     Codes that end in 000 stand for whole states and are left out.
     """
     code = F.col("fips_county")
-    entries = code_reports.county_entries(read_payloads(spark, data_dir, "code_reports"))
-    recency = F.struct(*code_reports.REPORT_ORDER, "line_no")
+    listed = code_reports.listed_counties(read_payloads(spark, data_dir, "code_reports"))
     return (
-        entries.where(is_county_code(code) & ~code.endswith("000"))
+        listed.where(is_county_code(code) & ~code.endswith("000"))
         .groupBy(code)
         .agg(
-            F.max_by("county_name", recency).alias("county_name"),
-            F.count_distinct("report_id").alias("reports"),
+            F.max_by("county_name", F.struct(*code_reports.REPORT_ORDER)).alias("county_name"),
+            F.count("*").alias("reports"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )

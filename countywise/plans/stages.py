@@ -49,8 +49,9 @@ def line_heads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_section_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each code list's state section, blank ones included."""
-    parsed = code_reports.parse_reports(read_payloads(spark, data_dir, "code_reports"))
-    return code_reports.section_lines(parsed).drop("fetched_at")
+    reports = read_payloads(spark, data_dir, "code_reports")
+    sections = code_reports.with_section(reports, STATE_MARKER, COUNTY_MARKER)
+    return sections.select("report_id", F.inline("section"))
 
 
 def listed_codes(spark: SparkSession, data_dir: str) -> DataFrame:

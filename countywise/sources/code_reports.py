@@ -1,18 +1,13 @@
 """The plain-text code list: a state section and a county section of 'code name' lines.
 
-Sections are found inside each report's array of lines, so no step needs a shuffle.
+Sections and their entries are found inside each report's array of lines, so no step needs a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countywise.functions.arrays import first_index
-from countywise.functions.text import (
-    has_several_tokens,
-    head_and_rest,
-    split_lines,
-    whitespace_tokens,
-)
+from countywise.functions.text import collapse_spaces, split_lines
 from countywise.operators.columns import with_column_once
 
 # The headings of the two sections. Their spacing counts.
@@ -23,7 +18,7 @@ STATE_COLUMNS = ["report_id", "fetched_at", "line_no", "fips_code", "state_name"
 
 
 def with_section(reports: DataFrame, start: str, end: str) -> DataFrame:
-    """Add the ``section`` of each ``text`` between two markers, as numbered lines.
+    """Add the ``section`` of each ``text`` between two markers, as lines numbered from 1.
 
     Every line that holds ``start`` is a heading and is left out, even if it holds ``end`` too. The
     first other line with ``end`` closes the report, also when it comes before any start; without
@@ -33,7 +28,7 @@ def with_section(reports: DataFrame, start: str, end: str) -> DataFrame:
     opening = first_index(lines, lambda line: line.contains(start))
     closing = F.coalesce(_closing_index(lines, start, end), F.size(lines))
     without_headings = F.filter("section", lambda entry: ~entry["line"].contains(start))
-    return with_column_once(_with_lines(reports, opening, closing), "section", without_headings)
+    return _with_lines(reports, opening, closing).withColumn("section", without_headings)
 
 
 def with_remainder(reports: DataFrame, start: str, end: str) -> DataFrame:
@@ -42,49 +37,73 @@ def with_remainder(reports: DataFrame, start: str, end: str) -> DataFrame:
     return _with_lines(reports, _closing_index(lines, start, end), F.size(lines))
 
 
-def section_lines(sections: DataFrame) -> DataFrame:
-    """A row per ``line`` of each section, with its ``line_no`` in the report, from 1."""
-    return sections.select("report_id", "fetched_at", F.inline("section"))
-
-
 def code_name_entries(lines: DataFrame, code: str, name: str) -> DataFrame:
     """Split each ``line`` into a code and a name. Lines with fewer than two tokens are dropped."""
-    return _with_code_and_name(lines.where(has_several_tokens(F.col("line"))), code, name)
+    line = F.col("line")
+    entries = with_column_once(lines, "line", collapse_spaces(line)).where(_is_entry(line))
+    return entries.withColumns({code: _code(line), name: _name(line)}).drop("line")
 
 
 def parse_reports(reports: DataFrame) -> DataFrame:
-    """Add each report's state ``section``, and the ``reason`` why it has no entry, if so."""
-    has_entry = F.exists("section", lambda entry: has_several_tokens(entry["line"]))
+    """Add the ``entries`` of each report's state section, and the ``reason`` if it has none."""
     reason = (
         F.when(F.col("text").isNull(), "no_text")
-        .when(F.col("section").isNull(), "no_state_section")
-        .when(~has_entry, "empty_state_section")
+        .when(F.col("entries").isNull(), "no_state_section")
+        .when(F.size("entries") == 0, "empty_state_section")
     )
-    return with_section(reports, STATE_MARKER, COUNTY_MARKER).withColumn("reason", reason)
+    sections = with_section(reports, STATE_MARKER, COUNTY_MARKER)
+    return _with_entries(sections, "fips_code", "state_name").withColumn("reason", reason)
 
 
 def unpack_state_entries(parsed: DataFrame) -> DataFrame:
     """A row with the ``STATE_COLUMNS`` per entry of parsed reports, and one per rejected report."""
-    entries = F.filter("section", lambda entry: has_several_tokens(entry["line"]))
-    lines = with_column_once(parsed, "section", entries).select("*", F.inline_outer("section"))
-    return _with_code_and_name(lines.drop("section"), "fips_code", "state_name")
+    return parsed.select("*", F.inline_outer("entries")).drop("entries")
+
+
+def listed_states(reports: DataFrame) -> DataFrame:
+    """Per report, the last ``state_name`` of each ``fips_code``. Sub-headers count as codes."""
+    return _last_entries(parse_reports(reports), "fips_code")
+
+
+def listed_counties(reports: DataFrame) -> DataFrame:
+    """Per report, the last ``county_name`` of each ``fips_county``. Sub-headers count as codes."""
+    sections = with_remainder(reports, STATE_MARKER, COUNTY_MARKER)
+    return _last_entries(_with_entries(sections, "fips_county", "county_name"), "fips_county")
+
+
+def _is_entry(collapsed: Column) -> Column:
+    return collapsed.contains(" ")
+
+
+def _code(collapsed: Column) -> Column:
+    return F.substring_index(collapsed, " ", 1)
+
+
+def _name(collapsed: Column) -> Column:
+    return F.substr(collapsed, F.instr(collapsed, " ") + 1)
+
 
+def _with_entries(sections: DataFrame, code: str, name: str) -> DataFrame:
+    """Replace ``section`` by ``entries``: the code, number and name of each line that has both."""
 
-def state_entries(parsed: DataFrame) -> DataFrame:
-    """The lines of parsed reports as ``fips_code`` and ``state_name``, sub-headers included."""
-    return code_name_entries(section_lines(parsed), "fips_code", "state_name")
+    def collapsed(entry: Column) -> Column:
+        return entry.withField("line", collapse_spaces(entry["line"]))
 
+    def split(entry: Column) -> Column:
+        line, line_no = entry["line"], entry["line_no"].alias("line_no")
+        return F.struct(_code(line).alias(code), line_no, _name(line).alias(name))
 
-def county_entries(reports: DataFrame) -> DataFrame:
-    """The county section's lines as ``fips_county`` and ``county_name``, sub-headers included."""
-    lines = section_lines(with_remainder(reports, STATE_MARKER, COUNTY_MARKER))
-    return code_name_entries(lines, "fips_county", "county_name")
+    lines = F.filter(F.transform("section", collapsed), lambda entry: _is_entry(entry["line"]))
+    return with_column_once(sections, "entries", F.transform(lines, split)).drop("section")
 
 
-def _with_code_and_name(lines: DataFrame, code: str, name: str) -> DataFrame:
-    head, rest = head_and_rest(F.col("_tokens"))
-    tokenized = lines.withColumn("_tokens", whitespace_tokens(F.col("line")))
-    return tokenized.withColumns({code: head, name: rest}).drop("line", "_tokens")
+def _last_entries(reports: DataFrame, code: str) -> DataFrame:
+    """A row per code of each report, from the entry that sorting puts at the end of its run."""
+    in_order = with_column_once(reports, "entries", F.sort_array("entries"))
+    entries = in_order.select("*", F.posexplode("entries").alias("_index", "_entry"))
+    next_code = F.get("entries", F.col("_index") + 1)[code]
+    last = entries.where(~next_code.eqNullSafe(F.col("_entry")[code]))
+    return last.select(*REPORT_ORDER, "_entry.*").drop("line_no")
 
 
 def _closing_index(lines: Column, start: str, end: str) -> Column:

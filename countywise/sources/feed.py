@@ -60,13 +60,16 @@ def unpack_records(parsed: DataFrame) -> DataFrame:
     objects = parsed.select("*", F.posexplode_outer(accepted).alias("position", "_object"))
     # Searching from the back makes the last of a repeated key count.
     objects = objects.drop("objects").withColumn("_keys", F.reverse(F.map_keys("_object")))
+    places = {name: F.array_position("_keys", name) for name in FEED_FIELDS}
     texts = {
-        name: F.get(F.map_values("_object"), F.size("_keys") - F.array_position("_keys", name))
-        for name in FEED_FIELDS
+        name: F.get(F.map_values("_object"), F.size("_keys") - place)
+        for name, place in places.items()
     }
     typed = {name: _typed(F.col(name), data_type) for name, data_type in FEED_FIELDS.items()}
+    all_known = sum((place > 0).cast("int") for place in places.values()) == F.size("_keys")
     others = json_values.object_without(F.col("_object"), list(FEED_FIELDS))
-    records = objects.withColumns(texts).withColumns({**typed, "other_fields": others})
+    texts["other_fields"] = F.when(all_known, "{}").otherwise(others)
+    records = objects.withColumns(texts).withColumns(typed)
     return records.drop("_object", "_keys")
 
 

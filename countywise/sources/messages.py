@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countywise.functions import json_values
+from countywise.functions.text import matches
+from countywise.operators.columns import with_column_once
 from countywise.sources.strict_json import utf8_text, with_json_value
 
 # The fields of a message, in the order they are written, and their types.
@@ -22,6 +24,16 @@ RECORD_FIELDS = {
 }
 MESSAGE_KEY = ["partition_id", "msg_offset"]
 
+# What a producer writes for a complete record that needs no escapes. Most messages look like this,
+# and cutting them at their quotes takes less than half the time of parsing them as JSON.
+_PLAIN_INTEGER = "-?(?:0|[1-9][0-9]{0,17})"
+_PLAIN_VALUES = {
+    "bigint": _PLAIN_INTEGER,
+    "double": _PLAIN_INTEGER + r"(?:\.[0-9]{1,20})?(?:[eE]-[0-9]{1,2})?",
+    "string": r'"[^"\\\x00-\x1f]*+"',
+}
+_PLAIN_FIELDS = ", ?".join(f'"{name}": ?{_PLAIN_VALUES[kind]}' for name, kind in RECORD_FIELDS.items())
+
 
 def encode_record() -> Column:
     """The message ``value`` of a row that has the record fields. Nulls are written out."""
@@ -55,22 +67,42 @@ def decode_leniently(messages: DataFrame) -> DataFrame:
 
 
 def _decode(messages: DataFrame, text: Column, is_integer: Callable[[Column], Column]) -> DataFrame:
+    pieces = F.when(matches(F.col("_text"), rf"\{{{_PLAIN_FIELDS}\}}"), F.split("_text", '"'))
+    cut = with_column_once(messages.withColumn("_text", text), "_pieces", pieces)
+    is_plain = F.col("_pieces").isNotNull()
+    untyped = ", ".join(f"{name}: variant" for name in RECORD_FIELDS)
+    parsed = with_json_value(cut, "_record", F.when(~is_plain, F.col("_text")), f"struct<{untyped}>")
+
+    record, plain_values = F.col("_record"), _plain_values(F.col("_pieces"))
+    decoded = [
+        F.when(is_plain, plain_values[name].try_cast(data_type))
+        .when(~F.col("is_corrupt"), record[name].try_cast(data_type))
+        .alias(name)
+        for name, data_type in RECORD_FIELDS.items()
+    ]
+    flagged = parsed.withColumn("is_corrupt", ~(is_plain | _is_sound(record, is_integer)))
+    return flagged.select(*messages.columns, *decoded, "is_corrupt")
+
+
+def _plain_values(pieces: Column) -> dict[str, Column]:
+    """The text of each field's value, from a plain message that was cut at its quotes."""
+    values, key = {}, 1
+    for name, data_type in RECORD_FIELDS.items():
+        if data_type == "string":
+            values[name], key = F.get(pieces, key + 2), key + 4
+        else:
+            values[name], key = F.btrim(F.get(pieces, key + 1), F.lit(": ,")), key + 2
+    return values
+
+
+def _is_sound(record: Column, is_integer: Callable[[Column], Column]) -> Column:
     def fits(value: Column, data_type: str) -> Column:
         if data_type == "bigint":
             return is_integer(value)
         return json_values.is_kind(value, "number" if data_type == "double" else "string")
 
-    values = {name: F.col("_record")[name] for name in RECORD_FIELDS}
     checks = [
-        json_values.is_missing(values[name]) | fits(values[name], data_type)
-        for name, data_type in RECORD_FIELDS.items()
-    ]
-    is_sound = reduce(operator.and_, checks, F.col("_record").isNotNull())
-    untyped = ", ".join(f"{name}: variant" for name in RECORD_FIELDS)
-    parsed = with_json_value(messages, "_record", text, f"struct<{untyped}>")
-    decoded = [
-        F.when(~F.col("is_corrupt"), values[name].try_cast(data_type)).alias(name)
+        json_values.is_missing(record[name]) | fits(record[name], data_type)
         for name, data_type in RECORD_FIELDS.items()
     ]
-    flagged = parsed.withColumn("is_corrupt", ~is_sound)
-    return flagged.select(*messages.columns, *decoded, "is_corrupt")
+    return reduce(operator.and_, checks, record.isNotNull())

@@ -18,10 +18,16 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
-    def folders_holding(self, file_name: str) -> list[str]:
-        """Sorted names of the subfolders that contain a file called ``file_name``."""
-        found = self._fs.globStatus((self / f"*/{file_name}")._handle) or []
-        return sorted(status.getPath().getParent().getName() for status in found)
+    def names(self) -> list[str]:
+        """The sorted names in this folder, which must hold no commas; none if it does not exist."""
+        if not self.exists():
+            return []
+        apache = self._spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._handle))
+        # Printed as '{path,path}', the listing leaves the JVM in one call instead of one per entry.
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        folder = self._fs.makeQualified(self._handle).toString()
+        return sorted(filter(None, listing.replace(f"{folder}/", "").split(",")))
 
     def read_text(self) -> str:
         stream = self._fs.open(self._handle)

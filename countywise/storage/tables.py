@@ -1,9 +1,10 @@
 """Named tables whose readers never see a half-written load.
 
 Spark's overwrite mode empties the target before it writes, so a failed job loses the table. Here
-each load goes to a new numbered folder and counts only once a marker file is put into it::
+each load goes to a new numbered folder and counts only once a marker file bears its name::
 
     enriched_counties/
+        _published/                    the markers of the loads 7 to 9
         0000000007-snapshot-1f0c.../   superseded
         0000000008-snapshot-9a41.../   the current snapshot
         0000000009-append-77be.../     rows added since
@@ -30,7 +31,7 @@ from countywise.storage.files import Location
 
 log = logging.getLogger(__name__)
 
-_MARKER = "_PUBLISHED"
+_MARKERS = "_published"
 _SCHEMA = "_schema.json"
 # A load's files lie in a partition folder, so that one write can fill a second folder beside it.
 _PART = "load_part"
@@ -176,7 +177,7 @@ class Table:
         return [self._path(load) for load in loads[: self._snapshot_index(loads)]]
 
     def _loads(self) -> list[_Load]:
-        return [_Load.parse(folder) for folder in self.location.folders_holding(_MARKER)]
+        return [_Load.parse(folder) for folder in (self.location / _MARKERS).names()]
 
     def _current_loads(self) -> list[_Load]:
         loads = self._loads()
@@ -249,5 +250,5 @@ class Table:
         (self.location / f"{load.folder}/{_SCHEMA}").write_text(schema.json())
 
     def _publish(self, load: _Load) -> None:
-        (self.location / f"{load.folder}/{_MARKER}").write_text("")
+        (self.location / f"{_MARKERS}/{load.folder}").write_text("")
         log.info("published %s of %s", load.folder, self.name)

@@ -38,8 +38,10 @@ def test_the_state_section_lies_between_its_markers(spark, inputs, out_dir):
 
 
 def test_reading_a_section_needs_no_shuffle(spark, sample_dir):
-    parsed = code_reports.parse_reports(read_table(spark, sample_dir, "code_reports"))
-    assert "Exchange" not in physical_plan(code_reports.state_entries(parsed))
+    reports = read_table(spark, sample_dir, "code_reports")
+    for read in (ingestion.STATE_CODES.records, code_reports.listed_counties):
+        plan = physical_plan(read(reports))
+        assert "Exchange" not in plan and plan.count("regexp_replace") == 1
 
 
 def test_the_directory_counts_a_report_once_and_takes_the_last_name(spark, inputs):

@@ -201,9 +201,20 @@ def test_damaged_bodies_are_accepted_only_if_a_strict_parser_does(spark, parse):
     ]
 
 
-def test_damaged_messages_are_sound_only_if_a_strict_parser_says_so(spark):
-    texts = damaged_copies('{"pop": 10, "county_name": "a", "prevalence_asd": 0.5, "x": [{}]}')
-    values = [text.encode() for text in texts]
+COMPLETE_RECORD = dict(zip(brute_force.MESSAGE_TYPES, [1001, "São, a: b", 0, -20, 1.5e-05, "", "<1%"]))
+
+
+@pytest.mark.parametrize(
+    "message",
+    [
+        '{"pop": 10, "county_name": "a", "prevalence_asd": 0.5, "x": [{}]}',
+        json.dumps(COMPLETE_RECORD, ensure_ascii=False),
+        json.dumps({**COMPLETE_RECORD, "pop": 10**18 - 1}, ensure_ascii=False, separators=",:"),
+    ],
+    ids=["some fields", "all fields", "compact"],
+)
+def test_damaged_messages_are_sound_only_if_a_strict_parser_says_so(spark, message):
+    values = [text.encode() for text in damaged_copies(message)]
     decoded = decode_messages(literal_frame(spark, zip(values), "value binary"))
     for value, *fields, is_corrupt in tuples(decoded):
         record = brute_force.message_record(value)

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from countywise.operators import ordered
+from countywise.operators import ordered, sizing
 from countywise.operators.asof import asof_join
+from countywise.operators.cumulative import with_cumulative_sums
 from countywise.operators.literals import literal_frame
 from countywise.operators.medians import exact_medians
 from countywise.operators.versions import version_history
-from tests.support import assert_same_rows, at
+from countywise.plans import area_rates, quality
+from tests.support import assert_as_stated, assert_same_rows, at, physical_plan, read_rows
 
 SCHEMA = "key string, time timestamp_ntz, id long, value long"
 
@@ -114,7 +116,42 @@ def test_medians_are_exact(spark, rows):
     assert_same_rows(exact_medians(frame, ["key"], "value", "id"), expected)
 
 
-def test_asof_join_takes_the_last_fact_at_or_before(spark, rows):
+def test_large_and_ordinary_counties_are_judged_alike(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(area_rates, "MAX_WINDOW_AREAS", 20)
+    outliers = area_rates.area_rate_outliers(spark, data_dir)
+    assert "Union" in physical_plan(outliers)
+    assert_as_stated(outliers, data_dir, "area_rate_outliers")
+
+
+def test_cumulative_sums_include_ties_and_spread_a_hot_value(spark, rows):
+    neighbours = [0.0, 5e-324, 1.0 + 2**-52, -3.5]
+    valued = [
+        (key or "", row_id, neighbours[row_id % 4] if value is None else float(value))
+        for key, _, row_id, value in rows
+    ]
+    frame = literal_frame(spark, valued, "key string, id long, value double")
+    summed = with_cumulative_sums(frame, ["key"], "value", {"weight": F.abs("id")}, "id")
+    group = Window.partitionBy("key")
+    weights = F.sum(F.abs("id"))
+    expected = frame.select("*", weights.over(group.orderBy("value")), weights.over(group))
+    assert_same_rows(summed, expected)
+
+
+def test_only_the_first_of_very_many_copies_is_clean(spark, sample_dir, inputs):
+    records = read_rows(sample_dir, "county_records")[:2000]
+    inputs.add("state_codes", read_rows(sample_dir, "state_codes"))
+    inputs.add("county_records", records)
+    for rate in (float("nan"), None):
+        copy = {name: value for name, value in records[0].items() if name != "store_id"}
+        inputs.add("county_records", [{**copy, "prevalence_asd": rate}] * 1000)
+    broken = quality.validate_county_records(spark, inputs.path)
+    assert_as_stated(broken, inputs.path, "validate_county_records")
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_asof_join_takes_the_last_fact_at_or_before(spark, rows, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 0)
     facts = [row for row in rows[::40] if row[1] > at(microseconds=4)]
     expected = []
     for event in rows:
@@ -129,3 +166,4 @@ def test_asof_join_takes_the_last_fact_at_or_before(spark, rows):
         values=["fact_id", "figure"],
     )
     assert_same_rows(joined, expected)
+    assert ("Window" not in physical_plan(joined)) == broadcast

@@ -68,6 +68,13 @@ def test_written_files_stay_invisible_until_their_check_passes(spark, table):
     assert ids(table) == [0]
 
 
+def test_a_root_may_hold_spaces_commas_and_accents(spark, out_dir):
+    table = Table(spark, f"{out_dir}/São Paulo, 100%", "numbers")
+    table.replace(spark.range(1))
+    table.append(spark.range(1, 2))
+    assert ids(table) == [0, 1] and table.version() == 2
+
+
 def test_a_table_that_was_never_loaded(spark, table):
     with pytest.raises(FileNotFoundError):
         table.read()
