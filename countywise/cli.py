@@ -1,61 +1,119 @@
-"""The command line: list the jobs, run one, or compact a message table."""
+"""List the jobs, run one, land downloaded files or compact a message table."""
 
 import argparse
+import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countywise.jobs import JOBS, accepts
+from countywise.jobs import AREAS, JOBS, accepts
 from countywise.plans.compaction import compact_by_day
+from countywise.plans.downloads import land_files
+from countywise.plans.ingestion import SOURCES
 from countywise.session import build_session
 from countywise.storage.tables import Table
 from countywise.streaming.runner import Pace
+from countywise.streaming.topics import KafkaTopic
+
+_SOURCES = {source.name: source for source in SOURCES}
+_FLAG_NEEDS = {"pace": "--every needs a streaming job", "topic": "--kafka needs a job on a topic"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("countywise").setLevel(logging.INFO)
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:32} {job.__doc__.splitlines()[0]}")
-        return
-    if args.command == "run" and args.every and not accepts(JOBS[args.job], "pace"):
-        parser.error(f"--every needs a streaming job, which {args.job} is not")
-
-    spark = build_session(args.master)
-    if args.command == "compact":
-        result = compact_by_day(Table(spark, args.output, args.table))
-    else:
-        result = run_job(spark, args.job, args.input, args.output, args.every)
-    result.show(args.show, truncate=40)
+    try:
+        args.action(args)
+    except argparse.ArgumentTypeError as error:
+        parser.error(str(error))
 
 
-def run_job(
-    spark: SparkSession, name: str, data_dir: str, out_dir: str, every: str | None = None
-) -> DataFrame:
+def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str, **options) -> DataFrame:
     """Run a job. If it stores no tables of its own, its result is stored under its name."""
     job = JOBS[name]
-    if not accepts(job, "out_dir"):
-        return Table(spark, out_dir, name).refresh(job(spark, data_dir))
-    options = {"pace": Pace(every)} if every else {}
-    return job(spark, data_dir, out_dir, **options)
+    if accepts(job, "out_dir"):
+        return job(spark, data_dir, out_dir, **options)
+    return Table(spark, out_dir, name).refresh(job(spark, data_dir, **options))
+
+
+def _list(_: argparse.Namespace) -> None:
+    for area, jobs in AREAS.items():
+        for name, job in jobs.items():
+            print(f"{name:31} {area:21} {job.__doc__.splitlines()[0]}")
+
+
+def _run(args: argparse.Namespace) -> None:
+    flags = {"pace": args.every, "topic": args.kafka}
+    options = {**dict(args.set), **{name: value for name, value in flags.items() if value}}
+    for name in options:
+        if not accepts(JOBS[args.job], name):
+            need = _FLAG_NEEDS.get(name, f"--set {name} needs a job with that parameter")
+            raise argparse.ArgumentTypeError(f"{need}, which {args.job} is not")
+    result = run_job(build_session(args.master), args.job, args.input, args.output, **options)
+    result.show(args.show, truncate=40)
+
+
+def _land(args: argparse.Namespace) -> None:
+    landed = land_files(build_session(args.master), _SOURCES[args.source], args.files, args.input)
+    print(f"new payloads of {args.source}: {landed}")
+
+
+def _compact(args: argparse.Namespace) -> None:
+    table = Table(build_session(args.master), args.output, args.table)
+    compact_by_day(table).show(args.show, truncate=40)
+
+
+def _setting(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE with a JSON value") from None
+
+
+def _kafka_topic(text: str) -> KafkaTopic:
+    servers, _, name = text.rpartition("/")
+    if not servers or not name:
+        raise argparse.ArgumentTypeError(f"{text!r} is not SERVERS/TOPIC")
+    return KafkaTopic(servers, name)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="countywise", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name every job and say what it does")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="say what each job does").set_defaults(action=_list)
 
     run = commands.add_parser("run", help="run one job")
+    run.set_defaults(action=_run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--input", required=True, help="the folder of input tables")
-    run.add_argument("--every", help="keep a stream running, with batches every '1 minute' or so")
+    run.add_argument("--every", type=Pace, help="keep a stream running, such as every '1 minute'")
+    run.add_argument("--kafka", type=_kafka_topic, metavar="SERVERS/TOPIC", help="use this topic")
+    run.add_argument(
+        "--set",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="change a parameter of the job, such as top=3",
+    )
+
+    land = commands.add_parser("land", help="add downloaded files to a source's input table")
+    land.set_defaults(action=_land)
+    land.add_argument("source", choices=_SOURCES)
+    land.add_argument("files", help="a file, a folder or a pattern")
 
     compact = commands.add_parser("compact", help="rewrite a message table into few files per day")
+    compact.set_defaults(action=_compact)
     compact.add_argument("table", help="a table with raw values, such as landed_messages")
 
+    for command in (run, land):
+        command.add_argument("--input", required=True, help="the folder of input tables")
     for command in (run, compact):
         command.add_argument("--output", required=True, help="the folder of output tables")
-        command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
+    for command in (run, land, compact):
+        command.add_argument("--master", help="the Spark master, unless spark-submit names it")
     return parser

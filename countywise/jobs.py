@@ -1,7 +1,8 @@
 """The catalogue of jobs that the command line can run."""
 
 from collections.abc import Callable
-from inspect import getmembers, isfunction, signature
+from inspect import isfunction, signature
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,31 +28,49 @@ from countywise.plans import (
     messages,
     prevalence,
     quality,
+    rate_changes,
     reports,
     scraping,
     stages,
 )
-from countywise.streaming import dashboards, dedup, landing, monitoring, transport, upserts
+from countywise.streaming import (
+    dashboards,
+    dedup,
+    landing,
+    monitoring,
+    screening,
+    transport,
+    upserts,
+)
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (
-    *(ingestion, enrichment, feed_merge, scraping, drift, lookups, history, quality),
-    *(prevalence, reports, area_rates, counterparts, estimates, messages),
-    *(transport, landing, dedup, upserts, dashboards, monitoring),
-    *(case_counts, year_effects, smoothing, natural_breaks, trend_clusters),
-    *(predictions, plausibility, stages),
-)
 
-# A job is a public function of these modules that starts with a session and the input folder.
-JOBS: dict[str, Job] = {
-    name: function
-    for module in _MODULES
-    for name, function in getmembers(module, isfunction)
-    if function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(signature(function).parameters)[:2] == ["spark", "data_dir"]
+def _jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' public functions that start with a session and the input folder."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+AREAS = {
+    "Loading": _jobs_of(ingestion, enrichment, feed_merge),
+    "Watching the sources": _jobs_of(scraping, drift),
+    "Stored records": _jobs_of(lookups, history, quality),
+    "Reports": _jobs_of(prevalence, reports, rate_changes, area_rates, counterparts, estimates),
+    "Streams": _jobs_of(transport, landing, dedup, upserts, screening, dashboards),
+    "Watching the topic": _jobs_of(monitoring, messages),
+    "Models": _jobs_of(case_counts, year_effects, smoothing, natural_breaks, trend_clusters),
+    "Predictions": _jobs_of(predictions, plausibility),
+    "Single stages": _jobs_of(stages),
 }
+JOBS = {name: job for jobs in AREAS.values() for name, job in jobs.items()}
 
 
 def accepts(job: Job, parameter: str) -> bool:

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.functions.codes import COUNTY_CODES, code_from_number
+from countywise.functions.rates import round_exact
 from countywise.sources.inputs import read_table
 from countywise.sources.records import FIGURES, has_sound_counts, read_records, usable_reports
 from countywise.sources.synthetic import CODE_RANGE, POP_RANGE
 from countywise.storage.scratch import materialize
 
+SCORE_COLUMNS = ["usual_rate", "score", "verdict"]
 # The share of incoming counts expected to have each explanation, before a count is looked at.
 PRIORS = {"usual": 0.94, "test_traffic": 0.05, "entry_error": 0.01}
 _NEW_COUNTY_SHARE = 0.02
@@ -25,11 +27,12 @@ _DEGREES_OF_FREEDOM = 8
 def implausible_count_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every incoming count by how likely it is to be test traffic or an entry error."""
     counts = read_table(spark, data_dir, "county_counts")
-    return score_counts(counts, usable_reports(read_records(spark, data_dir)))
+    scored = score_counts(counts, usable_reports(read_records(spark, data_dir)))
+    return scored.select("count_id", *FIGURES, *SCORE_COLUMNS)
 
 
 def score_counts(counts: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each count with its county's ``usual_rate``, a ``score`` from 0 to 1 and a ``verdict``.
+    """Add the county's ``usual_rate``, a ``score`` from 0 to 1 and a ``verdict``; also to a stream.
 
     Three explanations compete by Bayes' rule. A usual count has a log rate near those that
     ``reports`` show for its county; an entry error has one far from them; test traffic has a
@@ -62,12 +65,11 @@ def score_counts(counts: DataFrame, reports: DataFrame) -> DataFrame:
     )
     score = F.when(is_complete, F.coalesce(unusual / (unusual + F.col("usual")), F.lit(1.0)))
     return weighed.select(
-        "count_id",
-        *FIGURES,
-        F.round(F.exp("centre"), 6).alias("usual_rate"),
-        F.round(score, 6).alias("score"),
+        *counts.columns,
+        F.exp("centre").alias("usual_rate"),
+        score.alias("score"),
         verdict.alias("verdict"),
-    )
+    ).withColumns({name: round_exact(F.col(name), 6) for name in ("usual_rate", "score")})
 
 
 def _with_expectations(counts: DataFrame, reports: DataFrame) -> DataFrame:

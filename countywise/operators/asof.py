@@ -9,6 +9,9 @@ from countywise.operators.ordered import OrderedGroups, running_last
 from countywise.operators.search import with_count_at_most
 from countywise.operators.sizing import fits_broadcast
 
+# Facts compress so well that the size of their files alone would not bound their memory.
+MAX_BROADCAST_FACTS = 1_000_000
+
 
 def asof_join(
     events: DataFrame,
@@ -29,25 +32,23 @@ def asof_join(
         *keys, F.col(fact_time).alias("_time"), *fact_ties, F.struct(*values).alias("_fact")
     )
     asked = events.withColumn("_time", F.col(event_time))
-    if fits_broadcast(facts):
-        answered = _search_histories(asked, known, keys, fact_ties)
+    if fits_broadcast(facts) and (count := known.count()) <= MAX_BROADCAST_FACTS:
+        answered = _search_histories(asked, known, keys, fact_ties, count)
     else:
         answered = _merge_timelines(asked, known, keys, [*fact_ties, *event_ties])
     return answered.select(*events.columns, "_latest.*")
 
 
 def _search_histories(
-    asked: DataFrame, known: DataFrame, keys: Sequence[str], ties: Sequence[str]
+    asked: DataFrame, known: DataFrame, keys: Sequence[str], ties: Sequence[str], count: int
 ) -> DataFrame:
     """Broadcast each key's sorted facts and search them, which leaves the events where they are."""
-    sizes = known.groupBy(*keys).count()
-    longest = sizes.agg(F.max("count")).first()[0] or 0
     history = F.sort_array(F.collect_list(F.struct("_time", *ties, "_fact")))
     histories = known.groupBy(*keys).agg(
         history["_time"].alias("_times"), history["_fact"].alias("_facts")
     )
     paired = asked.join(F.broadcast(histories), list(keys), "left")
-    placed = with_count_at_most(paired, "_passed", "_times", F.col("_time"), longest)
+    placed = with_count_at_most(paired, "_passed", "_times", F.col("_time"), count)
     return placed.withColumn("_latest", F.get("_facts", F.col("_passed") - 1))
 
 

@@ -1,5 +1,7 @@
 """Comparing US states with Brazilian states of similar size."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from countywise.functions.codes import state_prefix
 from countywise.functions.text import spaced_number
 from countywise.operators.asof import asof_join
 from countywise.operators.search import with_count_at_most
+from countywise.operators.sizing import broadcast_if_small
+from countywise.session import run_side_by_side
 from countywise.sources import populations
 from countywise.sources.records import pooled_counts, read_records, usable_reports
 from countywise.sources.states import StateLookups
@@ -38,23 +42,22 @@ def nearest_population_counterpart(spark: SparkSession, data_dir: str) -> DataFr
     The Brazilian figures are those of the last usable page fetched by then. Pages are paired
     first; a state then finds its neighbours by binary search in that one page's sorted figures.
     """
-    states = populations.read_figures(spark, data_dir, populations.USA).dropna()
-    usa_pages = states.groupBy(*populations.PAGE_ORDER).agg(
-        F.collect_list(F.struct("row_no", "state_name", "usa_state_pop")).alias("states")
+    usa, brasil = (
+        populations.read_figures(spark, data_dir, country)
+        for country in (populations.USA, populations.BRASIL)
     )
-    brasil_pages = _candidates(populations.read_figures(spark, data_dir, populations.BRASIL))
-    usa_pages, brasil_pages = (
-        materialize(pages.withColumn("compared_with", F.lit(populations.BRASIL)))
-        for pages in (usa_pages, brasil_pages)
+    usa_pages, brasil_pages = run_side_by_side(
+        spark, [partial(materialize, pages) for pages in (_states(usa), _candidates(brasil))]
     )
+    one_timeline = {"compared_with": F.lit(populations.BRASIL)}
     paired = asof_join(
-        usa_pages,
-        brasil_pages,
-        keys=["compared_with"],
+        usa_pages.withColumns(one_timeline),
+        brasil_pages.select("br_fetched_at", "br_page_id").withColumns(one_timeline),
+        keys=list(one_timeline),
         event_order=populations.PAGE_ORDER,
         fact_order=["br_fetched_at", "br_page_id"],
-        values=["br_page_id", "candidates", "sizes"],
-    )
+        values=["br_page_id"],
+    ).join(broadcast_if_small(brasil_pages), "br_page_id", "left")
     most_candidates = brasil_pages.agg(F.max(F.size("sizes"))).first()[0] or 0
     states = paired.select("*", F.inline("states"))
     placed = with_count_at_most(states, "smaller", "sizes", F.col("usa_state_pop"), most_candidates)
@@ -69,6 +72,13 @@ def nearest_population_counterpart(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def _states(figures: DataFrame) -> DataFrame:
+    """Each page's readable figures. Like the page itself, they make one row."""
+    state = F.struct("row_no", "state_name", "usa_state_pop")
+    pages = figures.dropna().groupBy(*populations.PAGE_ORDER)
+    return pages.agg(F.collect_list(state).alias("states"))
+
+
 def _candidates(figures: DataFrame) -> DataFrame:
     """Each page's readable figures in rising order; of equal ones, only the first can win."""
     numeric = figures.withColumn("br_state_pop", spaced_number(F.col("br_state_pop"))).dropna()

@@ -1,4 +1,6 @@
-"""Watching the sources for changes of layout that would silently break a load."""
+"""Watching the sources for outages, and for changes of layout that would break a load."""
+
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +9,10 @@ from countywise.functions import json_values
 from countywise.functions.arrays import first_index
 from countywise.functions.codes import mapped
 from countywise.functions.text import collapse_spaces, without_marks
+from countywise.functions.times import month_start
 from countywise.operators.ordered import OrderedGroups, previous
+from countywise.operators.versions import version_history
+from countywise.plans.ingestion import SOURCES, Source
 from countywise.sources import feed
 from countywise.sources.html_tables import read_grids
 from countywise.sources.inputs import read_payloads
@@ -26,6 +31,30 @@ _ESTIMATE_HEADERS = {
 }
 
 
+def source_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of successive fetches of each source that ingestion rejects for the same reason.
+
+    Meanwhile that source's table goes stale without any job failing. ``ended_at`` is the time of
+    the first fetch after the run, and is null while the outage lasts.
+    """
+
+    def verdicts(source: Source) -> DataFrame:
+        parsed = source.parse(source.payloads(spark, data_dir))
+        fetch_id = F.col(source.id_column).alias("fetch_id")
+        return parsed.select(F.lit(source.name).alias("source"), "fetched_at", fetch_id, "reason")
+
+    fetches = materialize(reduce(DataFrame.unionByName, map(verdicts, SOURCES)))
+    runs = version_history(fetches, ["source"], ["fetched_at", "fetch_id"], ["reason"], "fetches")
+    return runs.where(F.col("reason").isNotNull()).select(
+        "source",
+        F.col("version_no").alias("run_no"),
+        "reason",
+        F.col("valid_from").alias("began_at"),
+        F.col("valid_to").alias("ended_at"),
+        "fetches",
+    )
+
+
 def page_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names that each page added or removed since its country's previous fetch."""
     names = F.array_distinct(F.array_compact("names")).alias("names")
@@ -86,7 +115,7 @@ def _monthly_kinds(payloads: DataFrame) -> DataFrame:
     """Counts per month and field. The row with a null field has the month's number of objects."""
     objects = feed.feed_objects(feed.parse_keeping_kinds(payloads))
     entries = F.array_append(F.map_entries(F.col("object").cast(DOCUMENT)), F.lit(None))
-    month = F.trunc(F.col("fetched_at").cast("date"), "month").alias("fetch_month")
+    month = month_start(F.col("fetched_at")).alias("fetch_month")
     values = objects.select(month, "object").select("fetch_month", F.inline(entries))
     values = values.withColumn("kind", json_values.kind(F.col("value")))
 

@@ -34,6 +34,29 @@ def county_prevalence_map(
     return Table(spark, output_folder(spark, out_dir), "county_prevalence_map").refresh(counties)
 
 
+def publishable_county_cases(spark: SparkSession, data_dir: str, min_cases: int = 11) -> DataFrame:
+    """Each county's yearly cases and rate, withheld where they could point to individuals.
+
+    Counts from 1 to below ``min_cases`` are ``withheld`` as 'small'. If even their sum is small,
+    the state's total would give that away, so the next smallest count of that state and year is
+    withheld too, as their 'cover'. A state without such a count must not publish its total.
+    """
+    cases = F.col("cases")
+    is_small = cases.between(1, min_cases - 1)
+    # A state has at most 1,000 county codes, so this window is small.
+    state_year = Window.partitionBy(_state(), "report_year")
+    small_sum = F.sum(F.when(is_small, cases)).over(state_year)
+    place = F.struct(cases, "fips_county")
+    next_smallest = F.min(F.when(cases >= min_cases, place)).over(state_year)
+    is_cover = (small_sum < min_cases) & (place == next_smallest)
+    return (
+        _totals(spark, data_dir)
+        .withColumn("withheld", F.when(is_small, "small").when(is_cover, "cover"))
+        .withColumn("cases", F.when(F.col("withheld").isNull(), cases))
+        .select(*COUNTY_YEAR, "cases", "population", pooled_rate(), "withheld")
+    )
+
+
 def county_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's yearly rate with a 95% Wilson interval, and whether its category is certain."""
     lower, upper = rates.wilson_interval(F.col("cases"), F.col("population"))

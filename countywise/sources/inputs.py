@@ -29,9 +29,13 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,6 +49,6 @@ def read_collection(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A declared schema would hide further columns and fill missing ones with nulls. Only the
     store's own id is optional.
     """
-    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.parquet(table_path(data_dir, name))
     declared = StructType.fromDDL(SCHEMAS[name]).names
     return require_columns(rows, [column for column in declared if column != "store_id"], name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from countywise.functions import json_values
 from countywise.functions.text import matches
 from countywise.operators.columns import with_column_once
-from countywise.sources.strict_json import utf8_text, with_json_value
+from countywise.sources.strict_json import lenient_text, utf8_text, with_json_value
 
 # The fields of a message, in the order they are written, and their types.
 RECORD_FIELDS = {
@@ -62,8 +62,7 @@ def decode_leniently(messages: DataFrame) -> DataFrame:
     def is_integer(value: Column) -> Column:
         return json_values.is_long(value) | json_values.is_string_like(value, "-?[0-9]{1,18}")
 
-    text = F.coalesce(utf8_text(F.col("value")), F.decode("value", "ISO-8859-1"))
-    return _decode(messages, text, is_integer)
+    return _decode(messages, lenient_text(F.col("value")), is_integer)
 
 
 def _decode(messages: DataFrame, text: Column, is_integer: Callable[[Column], Column]) -> DataFrame:

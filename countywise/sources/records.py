@@ -11,6 +11,7 @@ from countywise.sources.inputs import read_table
 REPORT_KEY = ["area_id", "report_year"]
 LOAD_ORDER = ["loaded_at", "store_id"]
 COUNTY_YEAR = ["fips_county", "report_year"]
+STATE_YEAR = ["fips_state", "report_year"]
 FIGURES = ["fips_county", "cases_asd", "pop"]
 
 

@@ -20,6 +20,11 @@ def utf8_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
+def lenient_text(value: Column) -> Column:
+    """The text of a binary value, read as UTF-8 if it is that, and as Latin-1 if not."""
+    return F.coalesce(utf8_text(value), F.decode(value, "ISO-8859-1"))
+
+
 def with_json_value(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     """Add the value of ``text`` as ``data_type``, whose VARIANT parts keep their JSON kinds.
 

@@ -15,17 +15,22 @@ from countywise.sources.messages import MESSAGE_KEY, decode_messages
 from countywise.sources.records import FIGURES
 from countywise.storage.files import Location
 from countywise.storage.scratch import output_folder
-from countywise.streaming.runner import BACKLOG, Pace, read_stream, start
+from countywise.streaming.runner import BACKLOG, Pace, start
+from countywise.streaming.topics import KafkaTopic, read_deliveries
 
 _MAX_OFFSET_RANGES = 200
 
 
 def stream_dedup_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = BACKLOG,
+    topic: KafkaTopic | None = None,
 ) -> DataFrame:
     """Append each message to ``unique_messages`` once, however late it is delivered again."""
     folder = Location(spark, f"{output_folder(spark, out_dir)}/unique_messages")
-    messages = read_stream(spark, data_dir, "topic_messages", pace)
+    messages = read_deliveries(spark, data_dir, pace, topic)
     messages = messages.withColumn("sent_day", F.col("sent_at").cast("date"))
 
     def store(batch: DataFrame, _: int) -> None:

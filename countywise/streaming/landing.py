@@ -14,30 +14,43 @@ from countywise.storage.scratch import output_folder
 from countywise.storage.tables import Screen, Table
 from countywise.streaming import runner
 from countywise.streaming.runner import BACKLOG, Pace
+from countywise.streaming.topics import KafkaTopic, read_deliveries
 
 
 def land_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = BACKLOG,
+    topic: KafkaTopic | None = None,
 ) -> DataFrame:
     """Append every delivery to ``landed_messages``, decoded, or flagged if it is corrupt.
 
     The table also keeps the raw value, so fields that are unknown today can be read later.
     """
     table = Table(spark, output_folder(spark, out_dir), "landed_messages")
-    landed = _consume(data_dir, table, pace, decode_messages)
+    landed = _consume(read_deliveries(spark, data_dir, pace, topic), table, pace, decode_messages)
     return landed.select(*MESSAGE_KEY, "sent_at", *RECORD_FIELDS, "is_corrupt")
 
 
 def archive_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = BACKLOG,
+    topic: KafkaTopic | None = None,
 ) -> DataFrame:
     """Append every delivery to ``archived_messages`` as it is, to outlast the topic's retention."""
     table = Table(spark, output_folder(spark, out_dir), "archived_messages")
-    return _consume(data_dir, table, pace, lambda messages: messages)
+    return _consume(read_deliveries(spark, data_dir, pace, topic), table, pace, lambda rows: rows)
 
 
 def land_sound_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = BACKLOG,
+    topic: KafkaTopic | None = None,
 ) -> DataFrame:
     """Append just the seven fields of each sound message to ``sound_records``, repeats included."""
 
@@ -45,18 +58,22 @@ def land_sound_records(
         return decode_messages(messages).where("not is_corrupt").select(*RECORD_FIELDS)
 
     table = Table(spark, output_folder(spark, out_dir), "sound_records")
-    return _consume(data_dir, table, pace, sound_records)
+    return _consume(read_deliveries(spark, data_dir, pace, topic), table, pace, sound_records)
 
 
 def stream_enrich_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = BACKLOG,
+    topic: KafkaTopic | None = None,
 ) -> DataFrame:
     """Append sound messages to ``enriched_messages`` with their state's names and populations.
 
     Corrupt messages go to its quarantine. Each batch uses the lookups as they are at that time.
     """
     table = Table(spark, output_folder(spark, out_dir), "enriched_messages")
-    messages = runner.read_stream(spark, data_dir, "topic_messages", pace)
+    messages = read_deliveries(spark, data_dir, pace, topic)
     described = ["fips_state", "state_name", "usa_state_pop", "br_state", "br_state_pop"]
     screen = Screen(F.col("is_corrupt"), [*MESSAGE_KEY, *FIGURES, *described], messages.columns)
 
@@ -73,8 +90,7 @@ def stream_enrich_messages(
 
 
 def _consume(
-    data_dir: str, table: Table, pace: Pace, parse: Callable[[DataFrame], DataFrame]
+    messages: DataFrame, table: Table, pace: Pace, parse: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    messages = runner.read_stream(table.spark, data_dir, "topic_messages", pace)
     runner.start_appending(messages, table, pace, parse).awaitTermination()
     return runner.stored_rows(table, messages, parse)

@@ -3,21 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countywise.functions.times import epoch
 from countywise.operators.ordered import OrderedGroups, previous, running_sum
 from countywise.sources.messages import decode_messages
 from countywise.storage.scratch import output_folder
 from countywise.storage.tables import Table
-from countywise.streaming.runner import BACKLOG, Pace, maintain_aggregate, read_stream
+from countywise.streaming.runner import BACKLOG, Pace, maintain_aggregate
+from countywise.streaming.topics import KafkaTopic, read_deliveries
 
 BURST_PAUSE_SECONDS = 60
 
 
 def stream_corrupt_share(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = BACKLOG,
+    topic: KafkaTopic | None = None,
 ) -> DataFrame:
     """Keep the share of corrupt deliveries over a sliding hour up to date in ``corrupt_share``."""
     totals = (
-        decode_messages(read_stream(spark, data_dir, "topic_messages", pace))
+        decode_messages(read_deliveries(spark, data_dir, pace, topic))
         .groupBy(F.window("sent_at", "60 minutes", "15 minutes"))
         .agg(F.count("*").alias("deliveries"), F.count_if("is_corrupt").alias("corrupt_rows"))
         .select(F.col("window.start").alias("window_start"), "deliveries", "corrupt_rows")
@@ -28,7 +34,11 @@ def stream_corrupt_share(
 
 
 def stream_send_bursts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = BACKLOG,
+    topic: KafkaTopic | None = None,
 ) -> DataFrame:
     """The producer's sending bursts: runs of a partition's messages without a longer pause.
 
@@ -36,10 +46,10 @@ def stream_send_bursts(
     ``send_slots``, totals per slot of the length of the allowed pause. No burst can break inside
     a slot, so the bursts follow exactly from these few rows, also when a late message joins two.
     """
-    since_epoch = F.col("sent_at") - F.expr("timestamp_ntz '1970-01-01'")
+    since_epoch = F.col("sent_at") - epoch()
     slot = F.floor(since_epoch.cast("decimal(18, 6)") / BURST_PAUSE_SECONDS).cast("long")
     totals = (
-        read_stream(spark, data_dir, "topic_messages", pace)
+        read_deliveries(spark, data_dir, pace, topic)
         .groupBy("partition_id", slot.alias("slot"))
         .agg(
             F.min("sent_at").alias("first_sent"),

@@ -5,10 +5,12 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from countywise.functions.times import as_utc
 from countywise.storage.files import Location
-from countywise.streaming.runner import Pace, read_files
+from countywise.streaming.runner import Pace, read_files, read_stream
 
 MESSAGE_SCHEMA = "value binary, headers array<struct<key: string, value: binary>>"
 
@@ -63,8 +65,26 @@ class KafkaTopic:
     def published(self, spark: SparkSession) -> DataFrame:
         return spark.read.load(format="kafka", **self._reading()).select("value", "headers")
 
+    def deliveries(self, spark: SparkSession) -> DataFrame:
+        """The messages as a stream with the columns of the input table ``topic_messages``."""
+        return spark.readStream.load(format="kafka", **self._reading()).select(
+            F.col("partition").cast("long").alias("partition_id"),
+            F.col("offset").alias("msg_offset"),
+            as_utc(F.col("timestamp")).alias("sent_at"),
+            "value",
+        )
+
     def _reading(self) -> dict[str, str]:
         return self._options(subscribe=self.name, startingOffsets="earliest", includeHeaders="true")
 
     def _options(self, **own: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
+
+
+def read_deliveries(
+    spark: SparkSession, data_dir: str, pace: Pace, topic: KafkaTopic | None
+) -> DataFrame:
+    """What a consumer reads: the Kafka ``topic``, or else the input table ``topic_messages``."""
+    if topic:
+        return topic.deliveries(spark)
+    return read_stream(spark, data_dir, "topic_messages", pace)

@@ -18,16 +18,21 @@ from countywise.storage.keyed import KeyedTable
 from countywise.storage.scratch import output_folder
 from countywise.storage.tables import Screen, Table
 from countywise.streaming.runner import BACKLOG, Pace, read_stream, start_batches, stored_rows
+from countywise.streaming.topics import KafkaTopic, read_deliveries
 
 
 def stream_latest_per_county(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = BACKLOG,
+    topic: KafkaTopic | None = None,
 ) -> DataFrame:
     """Keep the newest sound message of every county in ``latest_per_county``, for a live map."""
     recency = ["sent_at", *MESSAGE_KEY]
     table = Table(spark, output_folder(spark, out_dir), "latest_per_county")
     latest = KeyedTable(table, ["fips_county"], recency)
-    messages = read_stream(spark, data_dir, "topic_messages", pace)
+    messages = read_deliveries(spark, data_dir, pace, topic)
 
     def records(batch: DataFrame) -> DataFrame:
         return decode_messages(batch).dropna(subset="fips_county").select(*RECORD_FIELDS, *recency)

@@ -3,6 +3,7 @@ import pytest
 from countywise import cli
 from countywise.jobs import JOBS
 from countywise.storage.tables import Table
+from tests.support import read_rows, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -32,7 +33,31 @@ def test_a_landed_table_can_be_compacted(spark, inputs, out_dir):
     assert table.read().count() == 1 and table.appended_loads() == 0
 
 
-def test_only_streams_can_keep_running(capsys):
+def test_a_parameter_can_be_set(spark, inputs, out_dir):
+    inputs.add("county_records", [{"fips_county": code} for code in ("a", "b", "b")])
+    folders = ["--input", inputs.path, "--output", out_dir]
+    cli.main(["run", "frequent_counties", *folders, "--set", "top=1"])
+    assert tuples(Table(spark, out_dir, "frequent_counties").read()) == [(1, "b", 2)]
+
+
+def test_a_download_is_landed(inputs, tmp_path, capsys):
+    (tmp_path / "feed.json").write_text("[{}]")
+    cli.main(["land", "county_feed", str(tmp_path / "feed.json"), "--input", inputs.path])
+    assert capsys.readouterr().out == "new payloads of county_feed: 1\n"
+    assert [row["body"] for row in read_rows(inputs.path, "feed_payloads")] == ["[{}]"]
+
+
+@pytest.mark.parametrize(
+    "option, value, complaint",
+    [
+        ("--every", "1 minute", "needs a streaming job"),
+        ("--kafka", "broker:9092/counts", "needs a job on a topic"),
+        ("--kafka", "broker:9092", "is not SERVERS/TOPIC"),
+        ("--set", "top=3", "needs a job with that parameter"),
+        ("--set", "year", "is not NAME=VALUE"),
+    ],
+)
+def test_an_option_that_does_not_fit_is_refused(capsys, option, value, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["run", "find_one", "--input", "a", "--output", "b", "--every", "1 minute"])
-    assert "needs a streaming job" in capsys.readouterr().err
+        cli.main(["run", "find_one", "--input", "a", "--output", "b", option, value])
+    assert complaint in capsys.readouterr().err

@@ -3,8 +3,10 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 
 from countywise.plans import enrichment, ingestion
+from countywise.plans.drift import source_outages
 from countywise.sources.code_reports import STATE_MARKER
 from countywise.sources.states import COUNTERPARTS
 from countywise.storage.tables import Table
@@ -135,3 +137,39 @@ def test_the_whole_batch_path_on_the_sample_payloads(spark, data_dir):
             for other in figures_of(COUNTERPARTS.get(name), brasil)
         ]
     assert_same_rows(enrichment.raw_to_enriched(spark, data_dir), expected)
+
+
+def test_a_retried_task_doubles_neither_rows_nor_counts(spark, landed, out_dir):
+    def fail_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    payloads = ingestion.COUNTY_FEED.payloads(spark, landed.path)
+    unreliable = payloads.mapInArrow(fail_at_the_end_of_the_first_attempt, payloads.schema)
+    table = Table(spark, out_dir, "county_feed")
+    report = ingestion.load_all(ingestion.COUNTY_FEED, unreliable, table)
+    assert report == ingestion.LoadReport("county_feed", 3, 2, 1, 2, 3)
+    assert (table.read().count(), table.quarantine().read().count()) == (3, 1)
+
+
+def test_an_outage_lasts_until_a_fetch_turns_out_differently(spark, landed):
+    later = [(1, response({}, status=503)), (2, response()), (3, response({})), (4, {})]
+    landed.add("feed_payloads", [{**row, "fetched_at": at(days=day)} for day, row in reversed(later)])
+    assert_same_rows(
+        source_outages(spark, landed.path),
+        [
+            ("county_feed", 2, "bad_status", at(), at(days=2), 2),
+            ("county_feed", 3, "empty_array", at(days=2), at(days=3), 1),
+            ("county_feed", 5, "bad_status", at(days=4), None, 1),
+            ("state_codes", 2, "no_state_section", at(days=2), None, 1),
+            ("usa_population", 2, "missing_headers", at(days=1), None, 1),
+            ("brasil_population", 2, "no_rows", at(days=1), None, 1),
+        ],
+    )
+
+
+def test_outages_account_for_every_rejected_payload(spark, data_dir):
+    outages = source_outages(spark, data_dir).groupBy("source").sum("fetches")
+    rejected = ingestion.ingest_sources(spark, data_dir).select("source", "rejected")
+    assert_same_rows(outages, rejected.where("rejected > 0"))

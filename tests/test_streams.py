@@ -3,15 +3,27 @@ import random
 import threading
 import time
 from collections import defaultdict
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamReader
 
+from countywise.models.plausibility import implausible_count_scores
+from countywise.operators.literals import literal_frame
 from countywise.storage.tables import Table
-from countywise.streaming import dashboards, dedup, landing, monitoring, transport, upserts
+from countywise.streaming import (
+    dashboards,
+    dedup,
+    landing,
+    monitoring,
+    screening,
+    transport,
+    upserts,
+)
 from countywise.streaming.runner import Pace
-from countywise.streaming.topics import FolderTopic
+from countywise.streaming.topics import FolderTopic, KafkaTopic
 from tests import brute_force
 from tests.support import assert_as_stated, assert_same_rows, at, read_rows, stated, tuples
 
@@ -168,3 +180,38 @@ def test_a_county_seen_in_several_batches_is_active_once(spark, sample_dir, inpu
         (day, len(seen), pytest.approx(len(set(seen) - {None}), rel=0.05))
         for day, seen in sorted(codes.items())
     ]
+
+
+def test_counts_are_screened_as_the_batch_model_scores_them(spark, sample_dir, inputs, out_dir):
+    inputs.add("county_records", read_rows(sample_dir, "county_records"))
+    for half in shuffled_halves(sample_dir, "county_counts"):
+        lose_last_commits(out_dir)
+        inputs.add("county_counts", half)
+        passed = screening.stream_plausible_counts(spark, inputs.path, out_dir)
+    held = Table(spark, out_dir, "plausible_counts").quarantine().read()
+    verdicts = passed.selectExpr("count_id", "'usual'").union(held.select("count_id", "verdict"))
+    scored = implausible_count_scores(spark, sample_dir)
+    assert_same_rows(verdicts, scored.select("count_id", "verdict"))
+
+
+def test_a_consumer_lands_kafka_records_with_their_utc_times(spark, tmp_path, out_dir, monkeypatch):
+    # Files with the columns of Spark's Kafka source stand in for a broker. The two times are the
+    # same on the session's clock, which is put back between them.
+    times = [datetime(2024, 11, 3, hour, tzinfo=UTC) for hour in (4, 5)]
+    records = [(3, offset, time, b'{"pop": 7}') for offset, time in enumerate(times)]
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    literal_frame(spark, records, schema).write.parquet(str(tmp_path / "broker"))
+    requests = []
+
+    def load(reader, **options):
+        requests.append(options)
+        return reader.schema(schema).parquet(str(tmp_path / "broker"))
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    landed = landing.land_messages(spark, "", out_dir, topic=KafkaTopic("broker:9092", "counts"))
+    assert_same_rows(
+        landed.select("partition_id", "msg_offset", "sent_at", "pop"),
+        [(3, offset, time.replace(tzinfo=None), 7) for offset, time in enumerate(times)],
+    )
+    wanted = {"format": "kafka", "subscribe": "counts", "kafka.bootstrap.servers": "broker:9092"}
+    assert wanted.items() <= requests[0].items()
