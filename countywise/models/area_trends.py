@@ -113,7 +113,8 @@ def _fit_nation(counties: DataFrame) -> _Nation:
         return 1 / F.greatest(variance, F.lit(_LEAST_VARIANCE))
 
     cases, information = F.sum("cases"), F.sum("information")
-    rate, trend = F.try_divide(cases, F.sum("population")), F.try_divide(F.sum("score"), information)
+    rate = F.try_divide(cases, F.sum("population"))
+    trend = F.try_divide(F.sum("score"), information)
     county_rate = F.col("cases") / F.col("population")
     between_areas = F.sum(F.try_divide("squares", county_rate)) - cases
     between_counties = F.try_divide(F.sum(F.col("cases") * county_rate), rate) - cases

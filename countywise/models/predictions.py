@@ -27,7 +27,9 @@ _PROBABILITIES = ("p_low", "p_middle", "p_high")
 _CHANCE_STEPS = 1e6
 
 
-def impute_missing_cases(spark: SparkSession, data_dir: str, hold_out_one_in: int = 10) -> DataFrame:
+def impute_missing_cases(
+    spark: SparkSession, data_dir: str, hold_out_one_in: int = 10
+) -> DataFrame:
     """Predict the cases of reports that withhold them, and of held-out reports as a check.
 
     A report with known cases is held out if its ``store_id`` is divisible by ``hold_out_one_in``.

@@ -58,7 +58,8 @@ class _Panel:
             yield pa.record_batch({"index": np.arange(len(values)), "value": values})
 
         sums = self.areas.select("reports").mapInArrow(sum_task, "index bigint, value double")
-        return np.array([value for _, value in sorted(sums.groupBy("index").sum("value").collect())])
+        totals = sums.groupBy("index").sum("value").collect()
+        return np.array([value for _, value in sorted(totals)])
 
 
 def area_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def with_cumulative_sums(
 
     The values are cut into bands at sampled quantiles. A window runs inside each band, and the
     totals of the lower bands are added. Every cut is a band of its own: a value shared by many rows
-    is bound to be a cut, and as its rows need only the band's total, they can be spread by their id.
+    is bound to be a cut, and as its rows need only the band's total, they can be spread by id.
     """
     banded = Bucketizer(splits=_band_edges(rows, value), inputCol=value, outputCol="_band")
     banded = banded.transform(rows).withColumn("_band", F.col("_band").cast("int"))
@@ -51,7 +51,9 @@ def _band_edges(rows: DataFrame, value: str) -> list[float]:
     return [-np.inf, *np.column_stack([cuts, ends])[leaves_a_gap].ravel().tolist(), np.inf]
 
 
-def _band_totals(banded: DataFrame, keys: Sequence[str], weights: Mapping[str, Column]) -> DataFrame:
+def _band_totals(
+    banded: DataFrame, keys: Sequence[str], weights: Mapping[str, Column]
+) -> DataFrame:
     # A group has one row per band here, and there are about twice MAX_SLICES bands at most.
     group = Window.partitionBy(*keys)
     totals = banded.groupBy(*keys, "_band").agg(

@@ -7,7 +7,13 @@ from countywise.functions.codes import state_prefix
 from countywise.functions.times import month_start
 from countywise.operators.latest import latest_per_key
 from countywise.sources import records
-from countywise.sources.records import COUNTY_YEAR, REPORT_KEY, STATE_YEAR, pooled_counts, pooled_rate
+from countywise.sources.records import (
+    COUNTY_YEAR,
+    REPORT_KEY,
+    STATE_YEAR,
+    pooled_counts,
+    pooled_rate,
+)
 
 
 def rate_change_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +88,8 @@ def rate_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def log_rate_sum(cases: str, pop: str) -> Column:
-        return F.when(F.col(cases) > 0, F.col(cases) * F.log(F.col(cases) / F.col(pop))).otherwise(0)
+        log_rate = F.log(F.col(cases) / F.col(pop))
+        return F.when(F.col(cases) > 0, F.col(cases) * log_rate).otherwise(0)
 
     def pooled_by(groups: DataFrame, level: str, *keys: Column | str) -> DataFrame:
         sums = [name for name in groups.columns if name not in (*COUNTY_YEAR, *STATE_YEAR)]

@@ -124,7 +124,9 @@ def prevalence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     places = {"county": F.col("fips_county"), "state": _state(), "nation": F.lit("all")}
     # An area has one current report per year, so this window is small.
     area = Window.partitionBy("area_id").orderBy(*COUNTY_YEAR)
-    is_first = {level: ~F.lag(place).over(area).eqNullSafe(place) for level, place in places.items()}
+    is_first = {
+        level: ~F.lag(place).over(area).eqNullSafe(place) for level, place in places.items()
+    }
     totals = (
         usable_reports(read_records(spark, data_dir))
         .withColumns(is_first)
@@ -140,7 +142,7 @@ def prevalence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             "struct<level: string, place: string, period: string, areas: bigint>"
         )
         for level, place in places.items()
-        for period, areas in [(F.col("report_year"), "reports"), (F.lit("all"), f"first_in_{level}")]
+        for period, areas in [("report_year", "reports"), (F.lit("all"), f"first_in_{level}")]
     ]
     return (
         totals.select(F.inline(F.array(*groupings)), "cases", "population")

@@ -34,7 +34,7 @@ def html_table_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_document_schema(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the topic's JSON objects as one table, ``documents``, and report its inferred schema."""
+    """Store the topic's JSON objects in the table ``documents`` and report its inferred schema."""
     messages = read_payloads(spark, data_dir, "topic_messages")
     parsed = documents.parse_documents(messages, utf8_text(F.col("value")))
     fields = materialize(documents.infer_fields(parsed))

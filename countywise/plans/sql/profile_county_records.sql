@@ -1,5 +1,9 @@
 WITH cells AS (
-    SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM county_records)
+    SELECT * FROM (
+        -- Adding zero turns -0.0 into 0.0, which would otherwise print differently.
+        SELECT COLUMNS(*)::VARCHAR
+        FROM (SELECT * REPLACE (prevalence_asd + 0.0 AS prevalence_asd) FROM county_records)
+    )
     UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
 )
 SELECT column_name, sum(n)::BIGINT AS total_rows,

@@ -1,6 +1,6 @@
 """The plain-text code list: a state section and a county section of 'code name' lines.
 
-Sections and their entries are found inside each report's array of lines, so no step needs a shuffle.
+Sections and entries are found inside each report's array of lines, so no step needs a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -7,8 +7,8 @@ to the executors by value, so it imports nothing from the package.
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import takewhile
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ _IMPOSSIBLE_COLSPAN = 1_000_000
 # A comment, a raw-text element, a tag or a declaration, and then the text up to the next of them.
 _TOKEN = re.compile(
     r"""(?: <!--.*?(?:-->|\Z)
-          | <(script|style)(?=[\s/>])[^>]*>(.*?)(?:</\1\s*>|\Z)
+          | <(script|style)(?=[\s/>])[^>]*+>?(.*?)(?:</\1\s*>|\Z)
           | <(/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
           | <[!?][^>]*+>?
           | \A
@@ -30,20 +30,54 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _SECTION_TAGS = {"thead": "header", "tbody": "body", "tfoot": "footer"}
-_GRID_TAGS = {end + tag for end in ("", "/") for tag in (*_SECTION_TAGS, "tr", "td", "th")}
+_CELL_TAGS = ("td", "th")
+_GRID_TAGS = {end + tag for end in ("", "/") for tag in (*_SECTION_TAGS, "tr", *_CELL_TAGS)}
 _VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "wbr"}
-# The open elements that each start tag closes when their end tags were left out.
-_CLOSES = {"p": ["p"], "li": ["li"], "td": ["td", "th"], "th": ["td", "th"], "tr": ["td", "th", "tr"]}
+# Where end tags were left out, a row or a cell closes everything up to one of these parents.
+_ROW_PARENTS = {"table", *_SECTION_TAGS}
+_PARENTS = {"tr": _ROW_PARENTS, **dict.fromkeys(_CELL_TAGS, {"tr", *_ROW_PARENTS})}
 
 Grid = list[list[str | None]]
 Tag = tuple[str, str, str]
-
-
-@dataclass(slots=True)
-class _Cell:
-    tag: str
-    attributes: str
-    texts: list[str]
+"""A tag's lower-case name, '/name' if it is an end tag, its attributes and the text after it."""
+Cell = tuple[str, str, list[str]]
+"""A cell's tag name, its attributes and the pieces of its text."""
+
+
+class _OpenElements:
+    """The elements that are open within a cell. However many there are, a tag costs the same."""
+
+    def __init__(self) -> None:
+        self.hidden = self.in_table = False
+        self._stack: list[tuple[str, bool, bool]] = []
+        self._counts: Counter[str] = Counter()
+
+    def follow(self, tag: str, attributes: str) -> None:
+        if tag.startswith("/"):
+            remaining = max(self._counts[tag[1:]] - 1, 0)
+            while self._counts[tag[1:]] > remaining:
+                self._close()
+        elif tag and tag not in _VOID_TAGS:
+            while self._stack and self._is_ended_by(tag):
+                self._close()
+            self._stack.append((tag, self.hidden, self.in_table))
+            self._counts[tag] += 1
+            self.hidden = self.hidden or _is_hidden(attributes)
+            self.in_table = self.in_table or tag == "table"
+
+    def close_all(self) -> None:
+        while self._stack:
+            self._close()
+
+    def _is_ended_by(self, start_tag: str) -> bool:
+        innermost = self._stack[-1][0]
+        if start_tag in _PARENTS:
+            return innermost not in _PARENTS[start_tag]
+        return innermost == start_tag and start_tag in ("p", "li")
+
+    def _close(self) -> None:
+        tag, self.hidden, self.in_table = self._stack.pop()
+        self._counts[tag] -= 1
 
 
 def add_grids(
@@ -80,7 +114,6 @@ def read_table(page: str | None, css_class: str) -> dict[str, Grid] | None:
 
 
 def _tags(page: str) -> Iterator[Tag]:
-    """Each tag's lower-case name, '/name' if it is an end tag, its attributes and the text after."""
     for raw_tag, raw_text, tag, attributes, text in _TOKEN.findall(page):
         if "&" in text:
             text = html.unescape(text)
@@ -89,60 +122,46 @@ def _tags(page: str) -> Iterator[Tag]:
         yield tag.lower(), attributes, text
 
 
-def _read_rows(tags: Iterator[Tag]) -> dict[str, list[list[_Cell]]]:
+def _read_rows(tags: Iterator[Tag]) -> dict[str, list[list[Cell]]]:
     """Collect each section's cells, up to the end of the table that has just been opened."""
-    rows: dict[str, list[list[_Cell]]] = {section: [] for section in SECTIONS}
-    section, row, texts = "body", None, []
-    inside: list[tuple[str, bool]] = []
+    rows: dict[str, list[list[Cell]]] = {section: [] for section in SECTIONS}
+    section, row, texts, inside = "body", None, [], _OpenElements()
     for tag, attributes, text in tags:
-        if inside and any(name == "table" for name, _ in inside):
-            _track_elements(inside, tag, attributes)
-        elif tag in _GRID_TAGS:
-            texts, inside = [], []
-            if tag == "tr" or (row is None and tag in ("td", "th")):
+        if tag in _GRID_TAGS and not inside.in_table:
+            inside.close_all()
+            texts = [text]
+            if tag == "tr" or (row is None and tag in _CELL_TAGS):
                 rows[section].append(row := [])
-            if tag in ("td", "th"):
-                row.append(_Cell(tag, attributes, [] if _is_hidden(attributes) else texts))
+            if tag in _CELL_TAGS:
+                row.append((tag, attributes, [] if _is_hidden(attributes) else texts))
             elif tag == "/tr":
                 row = None
-            elif tag not in ("tr", "/td", "/th"):
+            elif tag not in ("/td", "/th", "tr"):
                 section, row = _SECTION_TAGS.get(tag, "body"), None
-        elif tag == "/table":
+        elif tag == "/table" and not inside.in_table:
             break
         else:
-            _track_elements(inside, tag, attributes)
-        if not (inside and any(hidden for _, hidden in inside)):
-            texts.append(f" {text}" if tag == "br" else text)
+            inside.follow(tag, attributes)
+            if not inside.hidden:
+                texts.append(f" {text}" if tag == "br" else text)
 
     if not rows["header"]:
-        header = list(takewhile(lambda row: all(cell.tag == "th" for cell in row), rows["body"]))
+        header = list(takewhile(lambda row: all(tag == "th" for tag, _, _ in row), rows["body"]))
         rows.update(header=header, body=rows["body"][len(header) :])
     return rows
 
 
-def _track_elements(inside: list[tuple[str, bool]], tag: str, attributes: str) -> None:
-    """Keep the stack of elements that are open within a cell, and whether each hides its text."""
-    if tag.startswith("/"):
-        opened = [depth for depth, (name, _) in enumerate(inside) if name == tag[1:]]
-        if opened:
-            del inside[opened[-1] :]
-    elif tag and tag not in _VOID_TAGS:
-        while inside and inside[-1][0] in _CLOSES.get(tag, ()):
-            inside.pop()
-        inside.append((tag, _is_hidden(attributes)))
-
-
-def _lay_out(rows: list[list[_Cell]]) -> list[dict[int, str | None]]:
+def _lay_out(rows: list[list[Cell]]) -> list[dict[int, str | None]]:
     """Put each cell into its row's next free slot and into the free slots that its spans cover."""
     grid: list[dict[int, str | None]] = [{} for _ in rows]
     for index, (cells, slots) in enumerate(zip(rows, grid)):
         column = 0
-        for cell in cells:
+        for _, attributes, texts in cells:
             while column in slots:
                 column += 1
-            slots[column] = text = " ".join("".join(cell.texts).split()) or None
-            if "span" in cell.attributes.lower():
-                height, width = _spans(cell.attributes)
+            slots[column] = text = " ".join("".join(texts).split()) or None
+            if attributes and "span" in attributes.lower():
+                height, width = _spans(attributes)
                 for covered in grid[index : index + height]:
                     for slot in range(column, column + width):
                         covered.setdefault(slot, text)

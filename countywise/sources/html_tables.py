@@ -20,7 +20,9 @@ TABLE_CLASS = "wikitable"
 cloudpickle.register_pickle_by_value(html_grid)
 
 
-def read_grids(pages: DataFrame, css_class: str = TABLE_CLASS, keep_html: bool = False) -> DataFrame:
+def read_grids(
+    pages: DataFrame, css_class: str = TABLE_CLASS, keep_html: bool = False
+) -> DataFrame:
     """Replace each page's ``html`` by the grid of its first table of the class ``css_class``.
 
     ``header``, ``body`` and ``footer`` are arrays of equally long rows of cell texts, with spans
@@ -105,7 +107,7 @@ def named_columns(grids: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """A row per table row below the header, numbered by ``row_no``, with the chosen columns added.
 
     ``headers`` maps a flattened header to the name of its output column. Of equal headers the
-    leftmost counts. A page that lacks a header, or has no such rows, gives one row without a number.
+    leftmost counts. A page that lacks a header, or has no such rows, gives one unnumbered row.
     """
     places = F.array(*[F.array_position("names", header).cast("int") for header in headers])
     data_rows = F.when(has_headers(headers), _data_rows())

@@ -32,7 +32,9 @@ _PLAIN_VALUES = {
     "double": _PLAIN_INTEGER + r"(?:\.[0-9]{1,20})?(?:[eE]-[0-9]{1,2})?",
     "string": r'"[^"\\\x00-\x1f]*+"',
 }
-_PLAIN_FIELDS = ", ?".join(f'"{name}": ?{_PLAIN_VALUES[kind]}' for name, kind in RECORD_FIELDS.items())
+_PLAIN_FIELDS = ", ?".join(
+    f'"{name}": ?{_PLAIN_VALUES[data_type]}' for name, data_type in RECORD_FIELDS.items()
+)
 
 
 def encode_record() -> Column:
@@ -70,7 +72,8 @@ def _decode(messages: DataFrame, text: Column, is_integer: Callable[[Column], Co
     cut = with_column_once(messages.withColumn("_text", text), "_pieces", pieces)
     is_plain = F.col("_pieces").isNotNull()
     untyped = ", ".join(f"{name}: variant" for name in RECORD_FIELDS)
-    parsed = with_json_value(cut, "_record", F.when(~is_plain, F.col("_text")), f"struct<{untyped}>")
+    other_text = F.when(~is_plain, F.col("_text"))
+    parsed = with_json_value(cut, "_record", other_text, f"struct<{untyped}>")
 
     record, plain_values = F.col("_record"), _plain_values(F.col("_pieces"))
     decoded = [

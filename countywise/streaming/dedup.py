@@ -60,7 +60,7 @@ def _not_yet_landed(batch: DataFrame, folder: Location) -> DataFrame:
 
 
 def _within_offsets(batch: DataFrame) -> Column:
-    """A condition that all of the batch's messages meet. With very many partitions, any row does."""
+    """A condition that all the batch's messages meet. With very many partitions, any row does."""
     spans = batch.groupBy("partition_id").agg(F.min("msg_offset"), F.max("msg_offset"))
     ranges = [
         (F.col("partition_id") == partition) & F.col("msg_offset").between(first, last)

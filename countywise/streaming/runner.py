@@ -76,7 +76,9 @@ def stored_rows(
     table: Table | KeyedTable, stream: DataFrame, parse: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """The rows of a stream's table; before its first batch none, with the columns to come."""
-    return table.read() if table.exists() else empty_frame(stream.sparkSession, parse(stream).schema)
+    if table.exists():
+        return table.read()
+    return empty_frame(stream.sparkSession, parse(stream).schema)
 
 
 def maintain_aggregate(

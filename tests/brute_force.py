@@ -106,7 +106,7 @@ def table_grid(page: str | None) -> list[tuple[str, list]]:
 
     def rows_in(*tags):
         parts = [part for part in tables[0] if part.tag in tags]
-        rows = [row for part in parts for row in ([part] if part.tag == "tr" else part.findall("tr"))]
+        rows = [tr for part in parts for tr in ([part] if part.tag == "tr" else part.findall("tr"))]
         return [[cell for cell in row if cell.tag in ("td", "th")] for row in rows]
 
     sections = {"header": rows_in("thead"), "body": rows_in("tbody", "tr")}
@@ -133,7 +133,7 @@ def table_grid(page: str | None) -> list[tuple[str, list]]:
 
 
 def parsed_pages(data_dir: str) -> list[dict]:
-    """The pages in the order fetched, each with its ``grid``, column ``names`` and data ``rows``."""
+    """The pages in fetch order, each with its ``grid``, column ``names`` and data ``rows``."""
     pages = read_rows(data_dir, "population_pages")
     for page in pages:
         page["grid"] = grid = table_grid(page["html"])

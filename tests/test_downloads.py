@@ -18,10 +18,10 @@ def download(path, content: bytes, seconds: int = 0) -> str:
 
 def test_four_downloads_are_enough_for_the_final_table(spark, tmp_path):
     files = {
-        ingestion.COUNTY_FEED.name: '[\n  {"fips_county": "34003"}\n]'.encode("utf-8-sig"),
-        ingestion.STATE_CODES.name: f"{STATE_MARKER}\r\n34 New Jersey".encode(),
-        ingestion.USA_POPULATION.name: page("usa", ("New Jersey", "9,000"))["html"].encode(),
-        ingestion.BRASIL_POPULATION.name: page("brasil", ("Ceará", "9 200"))["html"].encode("latin-1"),
+        "county_feed": '[\n  {"fips_county": "34003"}\n]'.encode("utf-8-sig"),
+        "state_codes": f"{STATE_MARKER}\r\n34 New Jersey".encode(),
+        "usa_population": page("usa", ("New Jersey", "9,000"))["html"].encode(),
+        "brasil_population": page("brasil", ("Ceará", "9 200"))["html"].encode("latin-1"),
     }
     data_dir = str(tmp_path / "in")
     for source in ingestion.SOURCES:

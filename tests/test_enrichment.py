@@ -32,7 +32,8 @@ def stored(inputs):
     brasil = {"Alagoas": "3 200", "Ceará": "9 200", "Espírito Santo": "4 100", None: "1"}
     inputs.add("state_codes", [{"fips_code": line[:2], "state_name": line[3:]} for line in codes])
     inputs.add("usa_populations", [{"state_name": k, "usa_state_pop": v} for k, v in usa.items()])
-    inputs.add("brasil_populations", [{"br_state": k, "br_state_pop": v} for k, v in brasil.items()])
+    figures = [{"br_state": k, "br_state_pop": v} for k, v in brasil.items()]
+    inputs.add("brasil_populations", figures)
     inputs.add("county_records", [{"fips_county": row[0]} for row in ENRICHED])
     return inputs
 

@@ -1,5 +1,6 @@
 import html
 import re
+import time
 from functools import cache
 
 import pytest
@@ -29,6 +30,7 @@ def grid(markup: str) -> dict:
         ('<p style="display:none">hidden<p>shown', "shown"),
         ("<style>td > b {}</style>a<!-- <td>b --> < c &amp;lt;", "a < c &lt;"),
         ("a<table><tr><td>b<td style='display:none'>x<td>c</table>d", "abcd"),
+        ("<table><td><b style=display:none>x<td>a<i style=display:none>x<tr><td>b</table>", "ab"),
         ("a</span></b>b", "ab"),
         (" <i></i> ", None),
     ],
@@ -41,6 +43,12 @@ def test_a_hidden_element_ends_with_its_cell():
     assert grid("<tr><td><b style='display:none'>a<td>b")["body"] == [[None, "b"]]
 
 
+def test_unclosed_and_stray_tags_take_linear_time():
+    started = time.process_time()
+    assert grid("<tr><td>" + "<b>x" * 50_000 + "</i>" * 50_000)["body"] == [["x" * 50_000]]
+    assert time.process_time() - started < 5
+
+
 def test_spans_are_copied_within_their_section():
     assert grid(
         "<caption>x</caption><tfoot><tr><td colspan=2>sum</tfoot>"
@@ -158,7 +166,11 @@ def test_drifted_headers_are_still_found(spark, inputs):
     pages = [
         ("usa", ["", state, "CENSUS population [9] July 1, 2031 (est.)[b]", state], (1, 2, 2031)),
         ("usa", ["State or territory", "Census population July 1, 31 (est.)"], (None, None, None)),
-        ("brasil", ["POPULAÇÃO (Estimativa 2025)[3]", "População (Estimativa 2024)"], (None, 0, 2025)),
+        (
+            "brasil",
+            ["POPULAÇÃO (Estimativa 2025)[3]", "População (Estimativa 2024)"],
+            (None, 0, 2025),
+        ),
         ("brasil", ["Populacao (Estimativa 2024)", "Unidade federativa[1]"], (1, None, None)),
         ("peru", [state, "Unidade federativa"], (None, None, None)),
     ]

@@ -155,7 +155,7 @@ def test_a_retried_task_doubles_neither_rows_nor_counts(spark, landed, out_dir):
 
 def test_an_outage_lasts_until_a_fetch_turns_out_differently(spark, landed):
     later = [(1, response({}, status=503)), (2, response()), (3, response({})), (4, {})]
-    landed.add("feed_payloads", [{**row, "fetched_at": at(days=day)} for day, row in reversed(later)])
+    landed.add("feed_payloads", [{**row, "fetched_at": at(days=day)} for day, row in later[::-1]])
     assert_same_rows(
         source_outages(spark, landed.path),
         [

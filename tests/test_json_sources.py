@@ -171,7 +171,8 @@ def test_unusable_responses_get_a_reason(spark, inputs, parse):
         (200, '[{}, "{}"]', "not_an_array_of_objects"),
         (200, "[[{}]]", "not_an_array_of_objects"),
     ]
-    inputs.add("feed_payloads", [{"status_code": code, "body": body} for code, body, _ in responses])
+    payloads = [{"status_code": code, "body": body} for code, body, _ in responses]
+    inputs.add("feed_payloads", payloads)
     parsed = parse(read_table(spark, inputs.path, "feed_payloads"))
     assert tuples(parsed.select("status_code", "body", "reason")) == responses
     assert feed.feed_objects(parsed).count() == 1
@@ -201,7 +202,9 @@ def test_damaged_bodies_are_accepted_only_if_a_strict_parser_does(spark, parse):
     ]
 
 
-COMPLETE_RECORD = dict(zip(brute_force.MESSAGE_TYPES, [1001, "São, a: b", 0, -20, 1.5e-05, "", "<1%"]))
+COMPLETE_RECORD = dict(
+    zip(brute_force.MESSAGE_TYPES, [1001, "São, a: b", 0, -20, 1.5e-05, "", "<1%"])
+)
 
 
 @pytest.mark.parametrize(
@@ -239,7 +242,8 @@ def test_schema_free_scan_lists_every_field_of_every_object(spark, data_dir):
         objects = brute_force.feed_objects(payload)
         for field in set().union(*objects):
             for position, item in enumerate(objects):
-                expected.append((payload["payload_id"], position, field, *described(item.get(field))))
+                value = described(item.get(field))
+                expected.append((payload["payload_id"], position, field, *value))
     scanned = [
         (*row, nested and json.dumps(json.loads(nested), sort_keys=True))
         for *row, nested in tuples(scraping.json_records_scan(spark, data_dir))

@@ -167,14 +167,16 @@ def test_imputed_cases_are_accurate_without_seeing_the_held_out_ones(spark, data
     reports, predicted = usable(data_dir), imputed.toPandas()
     training = reports[reports["store_id"] % 10 != 0]
     held_out = reports.merge(predicted, on=[*KEY, "pop"])
-    assert set(held_out["row_role"]) == {"held_out"} and len(held_out) == len(reports) - len(training)
+    assert set(held_out["row_role"]) == {"held_out"}
+    assert len(held_out) == len(reports) - len(training)
     withheld = stated(data_dir, "current_reports").to_pandas().query("cases_asd.isna() and pop > 0")
     coded = withheld["fips_county"].str.fullmatch("[0-9]{5}", na=False)
     assert (predicted["row_role"] == "missing").sum() == coded.sum()
     assert predicted["predicted_cases"].between(0, predicted["pop"]).all()
 
     naive = held_out["pop"] * training["cases_asd"].sum() / training["pop"].sum()
-    errors = [(held_out["cases_asd"] - guess).abs().sum() for guess in (held_out["predicted_cases"], naive)]
+    guesses = (held_out["predicted_cases"], naive)
+    errors = [(held_out["cases_asd"] - guess).abs().sum() for guess in guesses]
     assert errors[0] < 0.25 * errors[1]
 
     blinded = [
@@ -209,7 +211,8 @@ def test_the_forecast_beats_last_year_without_seeing_its_target(spark, data_dir,
     chances = known[["p_low", "p_middle", "p_high"]].to_numpy()
     assert chances.min() >= 0 and chances.sum(axis=1) == pytest.approx(1, abs=1e-12)
     outcome, persistence = (
-        (known[[name]].to_numpy() == CATEGORIES) * 1.0 for name in ("actual_category", "last_category")
+        (known[[name]].to_numpy() == CATEGORIES) * 1.0
+        for name in ("actual_category", "last_category")
     )
     assert ((chances - outcome) ** 2).sum() < 0.75 * ((persistence - outcome) ** 2).sum()
 

@@ -75,7 +75,8 @@ def test_inequality_matches_the_definition_at_every_level(spark, data_dir):
 
 
 def test_inequality_of_a_year_without_cases_and_of_one_with_all_in_one_area(spark, inputs):
-    add_records(inputs, (1, 2020, "01001", 0, 50), (1, 2021, "01001", 0, 50), (2, 2021, "01001", 5, 50))
+    add_records(inputs, (1, 2020, "01001", 0, 50))
+    add_records(inputs, (1, 2021, "01001", 0, 50), (2, 2021, "01001", 5, 50))
     assert sorted(tuples(rate_changes.rate_inequality(spark, inputs.path))) == [
         (2020, 0.0, None, None, None, None),
         pytest.approx((2021, 0.05, math.log(2), 0, 0, math.log(2))),
@@ -109,7 +110,9 @@ def test_withheld_counts_cannot_be_read_off_the_state_total(spark, inputs):
         "03": [(1, "small"), (10, "small"), (11, None)],
         "04": [(0, None), (11, None)],
     }
-    counties = {f"{state}00{n}": row for state, rows in outcomes.items() for n, row in enumerate(rows)}
+    counties = {
+        f"{state}00{n}": row for state, rows in outcomes.items() for n, row in enumerate(rows)
+    }
     add_records(inputs, *[(int(code), 2020, code, row[0], 100) for code, row in counties.items()])
     assert_same_rows(
         publishable_county_cases(spark, inputs.path).drop("report_year", "population"),

@@ -125,7 +125,11 @@ def test_a_batch_stopped_between_its_two_tables_doubles_in_neither(spark, table)
 
 
 def test_json_folders_keep_leading_zeros_empty_texts_and_microseconds(spark, out_dir):
-    rows = [("", at(microseconds=1), "05"), ('"a"\n', at(days=9, hours=2), "10"), (None, at(), "10")]
+    rows = [
+        ("", at(microseconds=1), "05"),
+        ('"a"\n', at(days=9, hours=2), "10"),
+        (None, at(), "10"),
+    ]
     export = Table(spark, out_dir, "export", "json")
     frame = literal_frame(spark, rows, "name string, time timestamp_ntz, state string")
     export.replace(frame, partition_by=["state"])

@@ -47,7 +47,8 @@ def test_merging_the_same_feed_again_changes_no_value(spark, revised, out_dir):
 
 def test_a_stopped_merge_leaves_the_old_table(spark, revised, out_dir):
     merged = tuples(feed_merge.merge_feed_into_records(spark, revised.path, out_dir))
-    records = feed.feed_records(feed.parse_payloads(read_table(spark, revised.path, "feed_payloads")))
+    payloads = read_table(spark, revised.path, "feed_payloads")
+    records = feed.feed_records(feed.parse_payloads(payloads))
     failing = F.when(F.col("area_id") == 4, F.raise_error("executor lost")).otherwise(F.col("pop"))
     target = feed_merge.current_records(spark, out_dir)
     with pytest.raises(SparkRuntimeException, match="executor lost"):
