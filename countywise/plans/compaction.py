@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countywise.operators.literals import literal_frame
@@ -17,16 +17,20 @@ class CompactionError(RuntimeError):
 
 
 def compact_by_day(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite ``table`` into a folder per day of ``sent_at`` and describe each day.
+    """Rewrite the rows appended to ``table`` into a folder per day of ``sent_at``; describe each.
 
-    A day gets as many files as its rows need, but never more than it had, so a heavy day is still
-    written by many tasks. The new files are published only if every day has kept its row count.
-    The stream that appends to the table must be stopped meanwhile.
+    What an earlier compaction wrote is left alone, so the cost follows the new rows and not the
+    history. A day gets as many files as its rows need, but never more than it had, so a heavy day
+    is still written by many tasks. The new files are published only if every day has kept its row
+    count, and if no stream has appended to the table meanwhile.
     """
-    rows = table.read_with_origin().withColumn("sent_day", F.col("sent_at").cast("date"))
+    version = table.version()
+    appended = table.read_appended()
+    rows = _with_origin(appended).withColumn("sent_day", F.col("sent_at").cast("date"))
     # One row per calendar day, which also bounds the broadcasts of `plan` below.
     days = rows.groupBy("sent_day").agg(F.count("*"), F.count_distinct("_file")).collect()
-    plan = _file_plan(table.spark, days, rows_per_file)
+    planned = [(day, files, min(files, math.ceil(n / rows_per_file))) for day, n, files in days]
+    plan = literal_frame(table.spark, planned, "sent_day date, files_before long, files_wanted int")
 
     def check_counts(written: DataFrame) -> None:
         found = dict(written.groupBy("sent_day").count().collect())
@@ -35,22 +39,15 @@ def compact_by_day(table: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFram
 
     # A row's place in its old file spreads even identical rows, and is the same on a retry.
     file_no = F.pmod(F.xxhash64("_file", "_row_index"), F.col("files_wanted"))
-    tasks = sum(row.files_wanted for row in plan.collect())
-    packed = rows.join(F.broadcast(plan), "sent_day").repartition(tasks or 1, "sent_day", file_no)
-    table.replace(
-        packed.select(rows.columns).drop("_file", "_row_index"),
-        allow_empty=True,
-        partition_by=["sent_day"],
-        check=check_counts,
-    )
-    return _describe_days(table.read_with_origin(), plan)
+    tasks = sum(wanted for _, _, wanted in planned)
+    by_file = rows.join(F.broadcast(plan), "sent_day").repartition(tasks or 1, "sent_day", file_no)
+    packed = by_file.select(*appended.drop("sent_day").columns, "sent_day")
+    written = table.pack(packed, version, partition_by=["sent_day"], check=check_counts)
+    return _describe_days(_with_origin(written), plan)
 
 
-def _file_plan(spark: SparkSession, days: list, rows_per_file: int) -> DataFrame:
-    planned = [
-        (day, files, min(files, math.ceil(count / rows_per_file))) for day, count, files in days
-    ]
-    return literal_frame(spark, planned, "sent_day date, files_before bigint, files_wanted bigint")
+def _with_origin(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr("*", "_metadata.file_path as _file", "_metadata.row_index as _row_index")
 
 
 def _describe_days(compacted: DataFrame, plan: DataFrame) -> DataFrame:

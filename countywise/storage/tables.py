@@ -3,12 +3,13 @@
 Spark's overwrite mode empties the target before it writes, so a failed job loses the table. Here
 each load goes to a new numbered folder and counts only once a marker file bears its name::
 
-    enriched_counties/
-        _published/                    the markers of the loads 7 to 9
-        0000000007-snapshot-1f0c.../   superseded
-        0000000008-snapshot-9a41.../   the current snapshot
-        0000000009-append-77be.../     rows added since
-        0000000010-snapshot-c2d3.../   no marker: still running or failed, so invisible
+    landed_messages/
+        _published/                    the markers of the loads 1 to 4
+        0000000001-snapshot-1f0c.../   replaces everything before it
+        0000000002-append-9a41.../     superseded by the next
+        0000000003-packed-5d02.../     the appended rows before it, in fewer files
+        0000000004-append-77be.../     rows added since
+        0000000005-append-c2d3.../     no marker: still running or failed, so invisible
 
 A table has one writer at a time. Nothing is deleted here, since a reader may still be scanning an
 old load; ``Table.superseded`` lists the folders that a retention policy can drop.
@@ -38,11 +39,18 @@ _PART = "load_part"
 _ROWS = f"{_PART}=rows"
 _REJECTED = f"{_PART}=rejected"
 
+Check = Callable[[DataFrame], None]
+"""Is shown the written files of a load, and raises to keep them from being published."""
+
 
 class EmptyLoadError(ValueError):
     """A load without rows was about to replace a table's contents."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table while a load was being made."""
+
+
 @dataclass(frozen=True)
 class Screen:
     """Divides a load between a table and its quarantine.
@@ -60,9 +68,9 @@ class Screen:
 
         def value(name: str) -> Column:
             column = F.col(quoted(name))
-            sides = (self.rejected_columns, self.columns)
-            rejected, kept = (column if name in side else None for side in sides)
-            return F.when(self.is_rejected, rejected).otherwise(kept).alias(name)
+            if_rejected = column if name in self.rejected_columns else None
+            if_kept = column if name in self.columns else None
+            return F.when(self.is_rejected, if_rejected).otherwise(if_kept).alias(name)
 
         names = dict.fromkeys([*self.columns, *self.rejected_columns])
         part = F.when(self.is_rejected, "rejected").otherwise("rows")
@@ -76,6 +84,11 @@ class _Load:
     kind: str
     batch_id: int | None
 
+    @classmethod
+    def after(cls, version: int, kind: str, batch_id: int | None = None) -> "_Load":
+        batch = "" if batch_id is None else f"-{batch_id}"
+        return cls.parse(f"{version + 1:010d}-{kind}-{uuid.uuid4().hex[:12]}{batch}")
+
     @classmethod
     def parse(cls, folder: str) -> "_Load":
         number, kind, _, *batch = folder.split("-")
@@ -92,34 +105,46 @@ class Table:
         self.file_format = file_format
         self.location = Location(spark, f"{root}/{name}")
 
-    def exists(self) -> bool:
-        return bool(self._loads())
-
     def quarantine(self) -> "Table":
         """The table beside this one that holds the input which could not be loaded into it."""
         return Table(self.spark, self.root, f"{self.name}_quarantine", self.file_format)
 
+    # Reading
+
+    def exists(self) -> bool:
+        return bool(self._loads())
+
+    def version(self) -> int:
+        """A number that rises with every published load; 0 before the first."""
+        return max((load.number for load in self._loads()), default=0)
+
     def read(self, if_missing: StructType | None = None) -> DataFrame:
-        """The current snapshot and the rows appended since, with the schema they were given.
+        """The current rows, with the schema they were given.
 
         A table that was never loaded is an error, unless ``if_missing`` gives the schema of an
         empty result.
         """
-        parts = [part for part in self.read_apart() if part is not None]
-        return self._combine(parts, if_missing)
-
-    def read_with_origin(self) -> DataFrame:
-        """Like ``read``, with each row's ``_file`` and its ``_row_index`` in that file."""
-        origin = ["_metadata.file_path as _file", "_metadata.row_index as _row_index"]
-        parts = [part.selectExpr("*", *origin) for part in self.read_apart() if part is not None]
-        return self._combine(parts, if_missing=None)
+        rows = _union([part for part in self.read_apart() if part is not None])
+        if rows is not None:
+            return rows
+        if if_missing is None:
+            raise FileNotFoundError(f"no published load in {self.location.path}")
+        return empty_frame(self.spark, if_missing)
 
     def read_apart(self) -> tuple[DataFrame | None, DataFrame | None]:
-        """The current snapshot and the rows appended since, each None if there is no such load."""
+        """The settled rows and those appended since, each None if there is no such load."""
         loads = self._current_loads()
-        snapshot = [load for load in loads if load.kind == "snapshot"]
-        appended = loads[len(snapshot) :]
-        return self._scan(snapshot), self._scan(appended)
+        appends = [load for load in loads if load.kind == "append"]
+        # Loads with partition folders of their own cannot share a scan.
+        settled = _union([self._scan([load]) for load in loads if load.kind != "append"])
+        return settled, self._scan(appends) if appends else None
+
+    def read_appended(self) -> DataFrame:
+        """One file scan of the rows appended since the table was last replaced or packed."""
+        _, appended = self.read_apart()
+        return self._scan_folders([], self.read().schema) if appended is None else appended
+
+    # Writing
 
     def replace(
         self,
@@ -128,21 +153,19 @@ class Table:
         allow_empty: bool = False,
         partition_by: Sequence[str] = (),
         screen: Screen | None = None,
-        check: Callable[[DataFrame], None] | None = None,
+        check: Check | None = None,
     ) -> int:
         """Make ``rows`` the whole contents and return their number.
 
-        The old contents stay if the write fails, if it is empty without ``allow_empty``, or if
-        ``check`` raises when shown the written files. The rows that ``screen`` rejects replace the
-        quarantine's contents, also when they leave nothing for the table.
+        The old contents stay if the write or the ``check`` fails, or if the load is empty without
+        ``allow_empty``. The rows that ``screen`` rejects replace the quarantine's contents, also
+        when they leave nothing for the table.
         """
-        load = self._new_load("snapshot")
+        load = _Load.after(self.version(), "snapshot")
         written = self._write(load, rows, partition_by, screen)
         if not written and not allow_empty:
             raise EmptyLoadError(f"refusing to replace {self.name} with an empty load")
-        if check:
-            check(self._scan([load]))
-        self._publish(load)
+        self._publish(load, check)
         return written
 
     def refresh(self, rows: DataFrame) -> DataFrame:
@@ -155,16 +178,23 @@ class Table:
     ) -> None:
         """Add all of ``rows`` or none. A ``batch_id`` that was appended before is skipped."""
         if not self._has_batch(batch_id):
-            load = self._new_load("append", batch_id)
-            self._write(load, rows, (), screen)
+            load = _Load.after(self.version(), "append", batch_id)
+            self._write(load, rows, screen=screen)
             self._publish(load)
 
-    def version(self) -> int:
-        """A number that rises with every published load; 0 before the first."""
-        return max((load.number for load in self._loads()), default=0)
+    def pack(
+        self, rows: DataFrame, version: int, *, partition_by: Sequence[str], check: Check
+    ) -> DataFrame:
+        """Put ``rows`` in place of what ``read_appended`` gave at ``version``; read them back."""
+        load = _Load.after(version, "packed")
+        if self._write(load, rows, partition_by):
+            self._publish(load, check)
+        return self._scan([load])
+
+    # Upkeep
 
     def appended_loads(self) -> int:
-        """How many loads were appended since the contents were last replaced."""
+        """How many loads were appended since the table was last replaced or packed."""
         return sum(load.kind == "append" for load in self._current_loads())
 
     def folders(self) -> list[str]:
@@ -172,20 +202,24 @@ class Table:
         return [self._path(load) for load in self._current_loads()]
 
     def superseded(self) -> list[str]:
-        """The folders of the published loads that are no longer part of the table."""
-        loads = self._loads()
-        return [self._path(load) for load in loads[: self._snapshot_index(loads)]]
+        """The folders of the loads that were replaced, or that failed and were overtaken."""
+        current = self._current_loads()
+        version = current[-1].number if current else 0
+        written = {_Load.parse(name) for name in self.location.names() if name[0].isdigit()}
+        return sorted(self._path(load) for load in written - set(current) if load.number <= version)
 
     def _loads(self) -> list[_Load]:
         return [_Load.parse(folder) for folder in (self.location / _MARKERS).names()]
 
     def _current_loads(self) -> list[_Load]:
-        loads = self._loads()
-        return loads[self._snapshot_index(loads) :]
-
-    @staticmethod
-    def _snapshot_index(loads: list[_Load]) -> int:
-        return max((i for i, load in enumerate(loads) if load.kind == "snapshot"), default=0)
+        current: list[_Load] = []
+        for load in self._loads():
+            if load.kind == "snapshot":
+                current = []
+            elif load.kind == "packed":
+                current = [earlier for earlier in current if earlier.kind != "append"]
+            current.append(load)
+        return current
 
     def _has_batch(self, batch_id: int | None) -> bool:
         return batch_id is not None and any(load.batch_id == batch_id for load in self._loads())
@@ -193,27 +227,20 @@ class Table:
     def _path(self, load: _Load) -> str:
         return f"{self.location.path}/{load.folder}/{_ROWS}"
 
-    def _combine(self, parts: list[DataFrame], if_missing: StructType | None) -> DataFrame:
-        if parts:
-            return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        if if_missing is None:
-            raise FileNotFoundError(f"no published load in {self.location.path}")
-        return empty_frame(self.spark, if_missing)
-
-    def _scan(self, loads: list[_Load]) -> DataFrame | None:
-        if not loads:
-            return None
+    def _scan(self, loads: list[_Load]) -> DataFrame:
         stored = (self.location / f"{loads[-1].folder}/{_SCHEMA}").read_text()
-        reader = self.spark.read.format(self.file_format)
-        reader = reader.schema(StructType.fromJson(json.loads(stored)))
-        return reader.load([self._path(load) for load in loads])
+        schema = StructType.fromJson(json.loads(stored))
+        return self._scan_folders([self._path(load) for load in loads], schema)
 
-    def _new_load(self, kind: str, batch_id: int | None = None) -> _Load:
-        batch = "" if batch_id is None else f"-{batch_id}"
-        return _Load.parse(f"{self.version() + 1:010d}-{kind}-{uuid.uuid4().hex[:12]}{batch}")
+    def _scan_folders(self, paths: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.load(paths, self.file_format, schema)
 
     def _write(
-        self, load: _Load, rows: DataFrame, partition_by: Sequence[str], screen: Screen | None
+        self,
+        load: _Load,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        screen: Screen | None = None,
     ) -> int:
         """Write the files of a load without publishing it, and count the table's own rows."""
         folder, counter = self.location / load.folder, Observation()
@@ -238,7 +265,7 @@ class Table:
         """Publish the files that another table's load has just written for this one."""
         if self._has_batch(origin.batch_id):
             return
-        load = self._new_load(origin.kind, origin.batch_id)
+        load = _Load.after(self.version(), origin.kind, origin.batch_id)
         if files.exists():
             files.move_to(self.location / f"{load.folder}/{_ROWS}")
         self._describe(load, schema)
@@ -249,6 +276,17 @@ class Table:
         (self.location / f"{load.folder}/{_ROWS}").make_folder()
         (self.location / f"{load.folder}/{_SCHEMA}").write_text(schema.json())
 
-    def _publish(self, load: _Load) -> None:
+    def _publish(self, load: _Load, check: Check | None = None) -> None:
+        if check:
+            check(self._scan([load]))
+        # This is no lock, but it narrows a clash from the length of a write to a moment.
+        if self.version() >= load.number:
+            raise ConcurrentWriteError(f"{self.name} changed while {load.folder} was being written")
         (self.location / f"{_MARKERS}/{load.folder}").write_text("")
         log.info("published %s of %s", load.folder, self.name)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame | None:
+    if not parts:
+        return None
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -53,8 +53,9 @@ def test_a_failed_load_is_invisible_and_does_not_block_the_next(spark, table, wr
     with pytest.raises(SparkRuntimeException, match="disk on fire"):
         write(table, failing_rows(spark))
     assert ids(table) == [0, 1]
+    assert table.superseded() == []
     table.replace(spark.range(7, 8))
-    assert ids(table) == [7]
+    assert ids(table) == [7] and len(table.superseded()) == 2
 
 
 def test_written_files_stay_invisible_until_their_check_passes(spark, table):

@@ -11,7 +11,7 @@ from countywise.plans.compaction import compact_by_day
 from countywise.sources import feed
 from countywise.sources.inputs import read_table
 from countywise.sources.records import read_records
-from countywise.storage.tables import Table
+from countywise.storage.tables import ConcurrentWriteError, Table
 from countywise.streaming.landing import land_messages
 from countywise.streaming.runner import Pace
 from tests.support import Inputs, assert_same_rows, at, tuples
@@ -99,4 +99,27 @@ def test_compaction_keeps_the_rows_and_the_stream_carries_on(spark, inputs, out_
     inputs.add("topic_messages", [{"sent_at": at(days=1)}])
     resumed = land_messages(spark, inputs.path, out_dir)
     assert resumed.count() == len(landed) + 1 and len(resumed.columns) == len(landed[0])
-    assert sorted(tuples(compact_by_day(table).select("deliveries"))) == [(5,), (99,), (100,)]
+
+    first_packed = table.folders()[0]
+    assert tuples(compact_by_day(table).select("deliveries")) == [(1,)]
+    assert compact_by_day(table).count() == 0
+    assert table.folders()[0] == first_packed and len(table.folders()) == 2
+    per_day = table.read().groupBy("sent_day").count().select("count")
+    assert sorted(tuples(per_day)) == [(5,), (99,), (100,)]
+
+
+def test_a_batch_that_lands_during_compaction_is_not_lost(spark, inputs, out_dir, monkeypatch):
+    def land_one():
+        inputs.add("topic_messages", [{"value": b"{}"}])
+        land_messages(spark, inputs.path, out_dir)
+
+    def pack_after_a_batch(*args, **options):
+        land_one()
+        return Table.pack(table, *args, **options)
+
+    land_one()
+    table = Table(spark, out_dir, "landed_messages")
+    monkeypatch.setattr(table, "pack", pack_after_a_batch)
+    with pytest.raises(ConcurrentWriteError):
+        compact_by_day(table)
+    assert table.read().count() == 2
