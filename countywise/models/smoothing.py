@@ -15,7 +15,7 @@ from countywise.sources.records import (
 )
 from countywise.storage.scratch import materialize
 
-# The relative error after a Newton step is about the square of the relative step.
+# The relative error of the weights after a Newton step is about the square of their change.
 _FINAL_STEP = 1e-6
 _MAX_STEPS = 100
 
@@ -54,7 +54,7 @@ def _fit_counties(reports: DataFrame) -> DataFrame:
     pooled = F.sum("cases_asd") / F.sum("pop")
     fits = reports.groupBy(*COUNTY_YEAR).agg(
         pooled.alias("pooled"),
-        F.lit(0.0).alias("variance"),
+        _first_guess(pooled).alias("variance"),
         pooled.alias("county_mean"),
         ((F.count("*") > 1) & (pooled > 0)).alias("moving"),
     )
@@ -69,11 +69,19 @@ def _fit_counties(reports: DataFrame) -> DataFrame:
     raise ArithmeticError(f"county variances did not converge in {_MAX_STEPS} steps")
 
 
+def _first_guess(pooled: Column) -> Column:
+    """The closed-form estimate of a county's variance by DerSimonian and Laird (1986)."""
+    pop = F.col("pop").cast("double")
+    scatter = F.sum(F.col("cases_asd") * F.col("rate")) - pooled * F.sum("cases_asd")
+    excess = scatter - pooled * (F.count("*") - 1)
+    return F.greatest(F.try_divide(excess, F.sum(pop) - F.sum(pop * pop) / F.sum(pop)), F.lit(0.0))
+
+
 def _newton_step(reports: DataFrame, fits: DataFrame) -> DataFrame:
     """Move each variance towards the one at which the weighted scatter equals n - 1.
 
     The reciprocal of the scatter is concave and nearly linear in the variance, so steps taken on
-    it rise from 0 to the root quickly and never overshoot.
+    it end at or below the root, and then rise to it quickly.
     """
     weight, offset = F.col("weight"), F.col("rate") - F.col("county_mean")
     shift = F.sum(weight * offset) / F.sum(weight)
@@ -83,17 +91,23 @@ def _newton_step(reports: DataFrame, fits: DataFrame) -> DataFrame:
     decline = F.sum(weight * weight * offset * offset) - shift * (
         pull + F.sum(weight * weight * offset)
     )
-    step = F.greatest(F.try_divide((scatter / (F.count("*") - 1) - 1) * scatter, decline), F.lit(0))
+    full_step = F.try_divide((scatter / (F.count("*") - 1) - 1) * scatter, decline)
     stepped = (
         reports.join(broadcast_if_small(fits), COUNTY_YEAR)
         .withColumn("weight", _weight())
         .groupBy(*COUNTY_YEAR, "pooled", "variance", "county_mean")
-        .agg(step.alias("step"), shift.alias("shift"), (pull / F.sum(weight)).alias("drift"))
+        .agg(
+            F.greatest(full_step, -F.col("variance")).alias("step"),
+            shift.alias("shift"),
+            (pull / F.sum(weight)).alias("drift"),
+            F.max(weight).alias("top_weight"),
+        )
     )
     return stepped.selectExpr(
         *COUNTY_YEAR,
         "pooled",
         "variance + step as variance",
-        "county_mean + shift - step * drift as county_mean",
-        f"step > {_FINAL_STEP} * variance as moving",
+        # After a long step the drift is no guide, and a wild mean would cost the next its digits.
+        "greatest(0, least(county_mean + shift - step * drift, 1)) as county_mean",
+        f"abs(step) * top_weight > {_FINAL_STEP} as moving",
     )

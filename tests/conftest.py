@@ -1,8 +1,11 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from countywise.jobs import JOBS
 from countywise.operators import ordered
 from countywise.session import build_session
 from tests.support import Inputs
@@ -31,10 +34,34 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def small_slices(monkeypatch):
+@pytest.fixture(scope="session", autouse=True)
+def small_slices():
     """Have the small test tables cut into slices, as large ones are."""
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 16)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordered, "MIN_SLICE_ROWS", 16)
+        yield
+
+
+@pytest.fixture(scope="module")
+def job_rows(spark, request):
+    """Gives the rows of a job on an input folder, for modules with a test per job ``name``.
+
+    A small job spends most of its time planning on one core, so the first request for a folder
+    starts all the module's selected jobs on it, a few at a time.
+    """
+    tests = [item for item in request.session.items if "job_rows" in item.fixturenames]
+    names = dict.fromkeys(t.callspec.params["name"] for t in tests if t.module is request.module)
+    pool = ThreadPoolExecutor(5)
+
+    def run(name: str, folder: str):
+        return JOBS[name](spark, folder).toArrow()
+
+    @cache
+    def started_on(folder: str) -> dict[str, Future]:
+        return {name: pool.submit(run, name, folder) for name in names}
+
+    yield lambda name, folder: started_on(folder)[name].result()
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")

@@ -96,9 +96,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-11) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_as_stated(result: DataFrame, data_dir: str, name: str) -> None:
+def assert_as_stated(result: DataFrame | pa.Table, data_dir: str, name: str) -> None:
     """The result has the columns, types and rows of the statement called ``name``."""
-    actual, expected = result.toArrow(), stated(data_dir, name)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = stated(data_dir, name)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

@@ -10,7 +10,6 @@ from datetime import datetime
 
 import pytest
 
-from countywise.jobs import JOBS
 from countywise.sources.code_reports import COUNTY_MARKER, STATE_MARKER
 from tests import brute_force
 from tests.support import Inputs, assert_as_stated, at
@@ -114,9 +113,9 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", MAIN_JOBS)
-def test_awkward_rows(spark, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir)
+def test_awkward_rows(job_rows, awkward_dir, name):
+    result = job_rows(name, awkward_dir)
     if name in STATED_JOBS:
         assert_as_stated(result, awkward_dir, name)
     else:
-        assert result.toArrow().num_rows
+        assert result.num_rows

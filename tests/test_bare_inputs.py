@@ -31,14 +31,12 @@ def null_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", MAIN_JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables(job_rows, empty_dir, name):
+    assert job_rows(name, empty_dir).num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize("name", MAIN_JOBS)
-def test_rows_of_nulls(spark, null_dir, name):
-    result = JOBS[name](spark, null_dir)
+def test_rows_of_nulls(job_rows, null_dir, name):
+    result = job_rows(name, null_dir)
     if name in STATED_JOBS:
         assert_as_stated(result, null_dir, name)
-    else:
-        result.collect()

@@ -57,6 +57,19 @@ def test_smoothed_rates_match_a_bisection_per_county(spark, sample_dir, inputs):
     assert_same_rows(smoothed_area_rates(spark, inputs.path), expected, tolerance=1e-9)
 
 
+def test_smoothing_converges_where_populations_differ_a_billionfold(spark, inputs):
+    draw = np.random.default_rng(7)
+    pops = (10 ** draw.integers(0, 10, 900)).tolist()
+    rates = draw.choice([0, 1e-6, 0.02, 0.021, 0.5, 1], len(pops))
+    reports = [
+        {"area_id": n, "fips_county": f"{n // 3:05d}", "cases_asd": int(rate * pop), "pop": pop}
+        for n, (rate, pop) in enumerate(zip(rates, pops))
+    ]
+    inputs.add("county_records", [{**report, "report_year": 2020} for report in reports])
+    expected = smoothed_by_bisection(usable(inputs.path))
+    assert_same_rows(smoothed_area_rates(spark, inputs.path), expected, tolerance=1e-9)
+
+
 def squared_error(values: np.ndarray) -> float:
     return ((values - values.mean(axis=0)) ** 2).sum()
 

@@ -15,8 +15,8 @@ STATED_JOBS = sorted(
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_as_stated(JOBS[name](spark, data_dir), data_dir, name)
+def test_job_matches_its_statement(job_rows, data_dir, name):
+    assert_as_stated(job_rows(name, data_dir), data_dir, name)
 
 
 def test_unknown_statement_is_an_error():
