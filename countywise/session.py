@@ -12,6 +12,13 @@ SETTINGS = {
     # A lookup too large to broadcast meets a hot key in a shuffled join: always split that key.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Live totals keep their state for good, so that late rows count: hold it on disk, not the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A load's row count arrives as a listener event, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
     "spark.ui.enabled": "false",
 }
 

@@ -1,47 +1,10 @@
-"""Each stage shows the same rows as the matching part of a job's statement."""
+"""The stages that SQL cannot state."""
 
 import pytest
 
 from countywise.plans import stages
-from countywise.statements import statement
 from tests import brute_force
-from tests.support import assert_same_rows, run_sql
-
-_LINES = f"({statement('code_list_lines')})"
-_COUNTS = f"({statement('rated_counts')})"
-_RECORDS = "(SELECT *, fips_county[:2] AS fips_state FROM county_records)"
-_NAMED = f"(FROM {_RECORDS} LEFT JOIN ({statement('state_names')}) USING (fips_state)) AS r"
-# The rows of each stage, from which the test picks the columns that the stage returns.
-ROWS = {
-    stages.report_lines: f"FROM {_LINES}",
-    stages.marker_lines: f"FROM {_LINES} WHERE opens OR closes",
-    stages.line_tokens: (
-        "SELECT *, generate_subscripts(tokens, 1) - 1 AS token_idx, unnest(tokens) AS token"
-        f" FROM {_LINES}"
-    ),
-    stages.line_heads: f"SELECT * REPLACE (len(tokens) AS tokens) FROM {_LINES}",
-    stages.state_section_lines: f"FROM {_LINES} WHERE section = 'state'",
-    stages.listed_codes: f"SELECT *, head AS code, rest AS name FROM {_LINES} WHERE rest <> ''",
-    stages.stored_records: "FROM county_records",
-    stages.records_without_ids: "SELECT * EXCLUDE (store_id) FROM county_records",
-    stages.records_with_state_code: f"FROM {_RECORDS}",
-    stages.records_with_state_name: f"FROM {_NAMED}",
-    stages.records_with_counterpart: f"FROM {_NAMED}",
-    stages.records_with_usa_population: (
-        f"FROM {_NAMED} LEFT JOIN usa_populations AS u ON upper(u.state_name) = r.state_name"
-    ),
-    stages.records_with_brasil_population: (
-        f"FROM {_NAMED} LEFT JOIN brasil_populations AS b ON upper(b.br_state) = r.br_state"
-    ),
-    stages.count_codes_as_text: f"SELECT count_id, fips_county::TEXT AS fips_county FROM {_COUNTS}",
-    stages.count_state_codes: (
-        "SELECT *, (fips_county::TEXT)[:2] AS fips_state,"
-        f" printf('%05d', fips_county)[:2] AS padded_state FROM {_COUNTS}"
-    ),
-    stages.count_rates: f"FROM {_COUNTS}",
-    stages.count_labels: f"FROM {_COUNTS}",
-    stages.count_categories: f"FROM {_COUNTS}",
-}
+from tests.support import assert_same_rows, stated
 
 
 @pytest.fixture
@@ -49,19 +12,12 @@ def small_dir(samples):
     return str(samples / "sf0.001")
 
 
-@pytest.mark.parametrize("stage", ROWS)
-def test_stage(spark, small_dir, stage):
-    rows = stage(spark, small_dir)
-    expected = run_sql(small_dir, f"SELECT {', '.join(rows.columns)} FROM ({ROWS[stage]})")
-    assert_same_rows(rows, expected)
-
-
 def test_encoded_counts_decode_to_their_fields(spark, small_dir):
     decoded = [
         (count_id, *brute_force.message_record(value.encode()).values())
         for count_id, value in stages.encoded_counts(spark, small_dir).collect()
     ]
-    assert_same_rows(decoded, run_sql(small_dir, statement("rated_counts")))
+    assert_same_rows(decoded, stated(small_dir, "rated_counts"))
 
 
 def test_population_stages(spark, small_dir):
