@@ -53,6 +53,10 @@ def _run(args: argparse.Namespace) -> None:
             need = _FLAG_NEEDS.get(name, f"--set {name} needs a job with that parameter")
             raise argparse.ArgumentTypeError(f"{need}, which {args.job} is not")
     result = run_job(build_session(args.master), args.job, args.input, args.output, **options)
+    if args.copy_to:
+        sink, *settings = args.copy_to
+        sink_options = dict(setting.partition("=")[::2] for setting in settings)
+        result.write.format(sink).options(**sink_options).mode("append").save()
     result.show(args.show, truncate=40)
 
 
@@ -99,6 +103,12 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="change a parameter of the job, such as top=3",
     )
+    run.add_argument(
+        "--copy-to",
+        nargs="+",
+        metavar=("FORMAT", "OPTION=VALUE"),
+        help="also append the result to a Spark sink, such as: csv path=out/ header=true",
+    )
 
     land = commands.add_parser("land", help="add downloaded files to a source's input table")
     land.set_defaults(action=_land)

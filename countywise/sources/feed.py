@@ -59,7 +59,7 @@ def unpack_records(parsed: DataFrame) -> DataFrame:
     accepted = F.when(F.col("reason").isNull(), F.col("objects"))
     objects = parsed.select("*", F.posexplode_outer(accepted).alias("position", "_object"))
     # Searching from the back makes the last of a repeated key count.
-    objects = objects.drop("objects").withColumn("_keys", F.reverse(F.map_keys("_object")))
+    objects = with_column_once(objects.drop("objects"), "_keys", F.reverse(F.map_keys("_object")))
     places = {name: F.array_position("_keys", name) for name in FEED_FIELDS}
     texts = {
         name: F.get(F.map_values("_object"), F.size("_keys") - place)

@@ -40,6 +40,13 @@ def test_a_parameter_can_be_set(spark, inputs, out_dir):
     assert tuples(Table(spark, out_dir, "frequent_counties").read()) == [(1, "b", 2)]
 
 
+def test_a_result_can_be_copied_to_another_sink(spark, inputs, out_dir):
+    inputs.add("county_records", [{"fips_county": "05001"}])
+    sink = ["--copy-to", "csv", f"path={out_dir}/copy=1", "sep=;"]
+    cli.main(["run", "frequent_counties", "--input", inputs.path, "--output", out_dir, *sink])
+    assert tuples(spark.read.text(f"{out_dir}/copy=1")) == [("1;05001;1",)]
+
+
 def test_a_download_is_landed(inputs, tmp_path, capsys):
     (tmp_path / "feed.json").write_text("[{}]")
     cli.main(["land", "county_feed", str(tmp_path / "feed.json"), "--input", inputs.path])
