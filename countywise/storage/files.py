@@ -15,6 +15,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system named, for readers that lack the session's defaults."""
+        return self._fs.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
@@ -26,24 +31,29 @@ class Location:
         paths = apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._handle))
         # Printed as '{path,path}', the listing leaves the JVM in one call instead of one per entry.
         listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
-        folder = self._fs.makeQualified(self._handle).toString()
-        return sorted(filter(None, listing.replace(f"{folder}/", "").split(",")))
+        return sorted(filter(None, listing.replace(f"{self.uri}/", "").split(",")))
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._handle)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create the file; fails if it exists."""
         stream = self._fs.create(self._handle, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._handle)
 
