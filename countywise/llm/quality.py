@@ -51,7 +51,7 @@ _CLASS_OF_BYTE = np.array(
 )
 _WORD_LENGTHS = 16
 _WORD_BUCKETS = 64
-FEATURES = len(_BYTE_CLASSES) + 1 + _WORD_LENGTHS + _WORD_BUCKETS + 3
+FEATURES = len(_BYTE_CLASSES) + 1 + _WORD_LENGTHS + _WORD_BUCKETS + 4
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +135,8 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row of features per passage, and each text's number of passages.
 
     A text is cut into equal passages of up to ``PASSAGE_BYTES``. Each is described by its shares of
-    byte classes, word lengths and hashed words, by how much of it recurs in the text, and by its own
-    and the text's length.
+    byte classes, word lengths and hashed words, by how much of it stutters or recurs in the text,
+    and by its own and the text's length.
     """
     words, lengths = split_words(texts), text_sizes(texts).astype(np.int64)
     sizes = np.maximum(1, -(-lengths // PASSAGE_BYTES))
@@ -151,6 +151,7 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         _shares(np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, n_words, _WORD_LENGTHS),
         _shares(hashes.view(np.int64) & (_WORD_BUCKETS - 1), n_words, _WORD_BUCKETS) / 4,
         _shares(_starts_recurring_trigram(words, hashes), n_words, 2)[:, 1:],
+        _shares(_repeats_word_before(words, hashes), n_words, 2)[:, 1:] ** 2 / 2,
         np.log1p(n_bytes)[:, None] / 4,
         np.log(sizes)[text_of, None] / 8,
     ]
@@ -175,6 +176,12 @@ def _starts_recurring_trigram(words: Words, hashes: np.ndarray) -> np.ndarray:
     return recurs
 
 
+def _repeats_word_before(words: Words, hashes: np.ndarray) -> np.ndarray:
+    firsts, repeats = words.gram_starts(2), np.zeros(len(hashes), np.int64)
+    repeats[firsts + 1] = hashes[firsts] == hashes[firsts + 1]
+    return repeats
+
+
 def _bags(batches):
     for batch in text_chunks(batches):
         features, sizes = passage_features(batch["text"])
