@@ -25,7 +25,8 @@ from countywise.llm.license_notices import NEGATIONS, NOTICES, QUALIFIERS
 from countywise.llm.words import HashIndex, RollingHash, plain_words
 
 MIN_SIMILARITY = 0.8
-WINNERS = 6
+# A match that the compressor happens to split costs a few bytes, so savings this close are a tie.
+_TIE_BYTES = 8
 _CUE_WORD_BYTES = 5
 _CONTEXT_WORDS = 5
 _LONGEST_INSERTION = 6
@@ -53,7 +54,7 @@ def scan_licenses(
     refused if these change a number, name or condition, or if a negation stands right before it.
 
     Null and empty texts have no findings. Null ids are passed on, repeated rows are each scanned,
-    and other columns are ignored. Of equally good templates the first listed wins.
+    and other columns are ignored. Of templates that fit and compress alike, the first listed wins.
     """
     catalogue = share(docs.sparkSession, list(notices))
     scan = partial(_scanned, catalogue, min_similarity, to_arrow_type(DataType.fromDDL(_FINDINGS)))
@@ -83,7 +84,7 @@ class Catalogue:
         words = plain_words(pa.array([wording for _, wording in notices], pa.string()))
         wordings = words.joined(np.arange(len(words.starts)), words.counts).to_pylist()
         self.templates = [wording.split(" ") for wording in wordings]
-        self._vocabulary = {word for template in self.templates for word in template}
+        self._cue_words = {word for word in " ".join(wordings).split() if len(word) >= _CUE_WORD_BYTES}
         self._plain, *self._primed = map(_compressor, ["", *wordings])
 
         # A cue is a pair of template words that are not both short, and so not common anywhere.
@@ -114,20 +115,22 @@ class Catalogue:
         return sorted(found, key=lambda finding: finding.first_word)
 
     def _best(self, block: list[str], first_word: int) -> Finding | None:
-        if len(set(block) & self._vocabulary) < 2:
+        """Go down the ranking to the first template that is confirmed, and those that tie with it."""
+        if self._cue_words.isdisjoint(block):
             return None
         savings, confirmed = self.savings(block), []
-        least = max(np.sort(savings)[-WINNERS:][0], 1)
-        for winner in np.flatnonzero(savings >= least).tolist():
+        for winner in np.argsort(-savings, kind="stable").tolist():
+            saved = int(savings[winner])
+            if saved <= 0 or confirmed and saved < confirmed[0].saved_bytes - _TIE_BYTES:
+                break
             template = self.templates[winner]
             start, end, missing, added = wording_differences(template, block)
             similarity = 2 * (len(template) - len(missing)) / (len(template) + end - start)
             is_changed = any(word in self._decisive or word.isdigit() for word in missing + added)
-            is_negated = start > 0 and block[start - 1] in NEGATIONS
+            is_negated = not NEGATIONS.isdisjoint(block[:start][-1 - len(missing) :])
             if similarity >= self.min_similarity and not is_changed and not is_negated:
-                place = first_word + start, end - start
-                evidence = int(savings[winner]), similarity, missing, added
-                confirmed.append(Finding(self.licenses[winner], *place, *evidence))
+                evidence = first_word + start, end - start, saved, similarity, missing, added
+                confirmed.append(Finding(self.licenses[winner], *evidence))
         return max(confirmed, key=lambda one: (one.similarity, one.n_words), default=None)
 
 
@@ -155,9 +158,10 @@ def _padded(words: str) -> bytes:
 
 
 def _compressor(wording: str) -> zstandard.ZstdCompressor:
+    """These settings leave literals uncoded, so that a block shrinks only by what it matches."""
     dictionary = zstandard.ZstdCompressionDict(_padded(wording), zstandard.DICT_TYPE_RAWCONTENT)
     settings = zstandard.ZstdCompressionParameters(
-        window_log=12, hash_log=8, chain_log=8, search_log=3, min_match=4, strategy=zstandard.STRATEGY_LAZY
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, window_log=12, hash_log=11
     )
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 

@@ -123,9 +123,10 @@ class Extractor:
         if best is None:
             return parts
         places = [place for place, one in enumerate(parts) if one.term is best.term]
+        headlines = [at for at, one in enumerate(parts[: places[0]]) if one.profile.has_headline]
         if best.profile.has_landmark or best.profile.has_headline and _holds_most_prose(best, parts):
-            return [inner for place in places for inner in self._article(parts[place])]
-        headlines = [place for place, one in enumerate(parts[: places[0]]) if one.profile.has_headline]
+            title = [] if best.profile.has_headline else [parts[at] for at in headlines[-1:]]
+            return title + [inner for place in places for inner in self._article(parts[place])]
         if not _holds_most_prose(best, parts):
             return parts[min(headlines, default=0) :]
         if headlines:
