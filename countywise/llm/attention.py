@@ -54,7 +54,9 @@ class AttentionModel:
         by_product = np.outer(by_logit, w["attend"])
         by_value = by_product * gates * (1 - values**2)
         by_gate = by_product * values * gates * (1 - gates)
-        by_encoding = attention[:, None] * by_pooled + by_value @ w["value"].T + by_gate @ w["gate"].T
+        by_encoding = (
+            attention[:, None] * by_pooled + by_value @ w["value"].T + by_gate @ w["gate"].T
+        )
         by_input = by_encoding * (1 - encodings**2)
         return {
             "encode": instances.T @ by_input,

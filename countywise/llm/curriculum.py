@@ -69,7 +69,9 @@ def plan_curriculum(
     size = word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))
     draw = F.xxhash64("doc_id", F.lit(seed))
     slice_bits = (_SLICES_PER_TASK * shuffle_width(docs)).bit_length()
-    fields = size.alias("size"), draw.alias("draw"), F.shiftright(draw, 64 - slice_bits).alias("slice")
+    fields = size.alias("size"), draw.alias("draw"), F.shiftright(
+        draw, 64 - slice_bits
+    ).alias("slice")
     sized = docs.withColumn(doc, F.struct("source", *fields))
 
     slices = sized.groupBy(f"{doc}.source", f"{doc}.slice").agg(F.sum(f"{doc}.size").alias("size"))
@@ -109,7 +111,9 @@ def _placed_slices(
 ) -> DataFrame:
     """Each slice with the size of its source's earlier slices, and the source's demand."""
     sources = slices.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = _join_on_source(sources, schedules.groupBy("source").agg(F.max("weights").alias("weights")))
+    sources = _join_on_source(
+        sources, schedules.groupBy("source").agg(F.max("weights").alias("weights"))
+    )
     sources = materialize(_integrated(sources))
     cap = max_epochs * F.col("source_size")
     target = F.least(_words_per_weight(sources, cap, budget) * F.col("weight"), cap)
@@ -156,7 +160,7 @@ def _words_per_weight(sources: DataFrame, cap: Column, budget: float | None) ->
 
 
 def _progress_at(share: Column, source: Column) -> Column:
-    """Where a source's demand reaches a ``share`` of its target: a quadratic's root on one piece."""
+    """Where a source's demand reaches a ``share`` of its target: the root of a quadratic."""
     pieces = F.size(source.areas) - 1
     area = share * F.get(source.areas, pieces)
     piece = F.size(F.filter(F.slice(source.areas, 1, pieces), lambda before: before < area)) - 1

@@ -69,16 +69,23 @@ def benchmark_matches(
     schema = to_arrow_schema(StructType.fromDDL(_MATCH))
 
     def search(block: Broadcast) -> DataFrame:
-        return texts.mapInArrow(partial(_matches, block, min_tile_words, min_coverage, schema), _MATCH)
+        return texts.mapInArrow(
+            partial(_matches, block, min_tile_words, min_coverage, schema), _MATCH
+        )
 
-    return search_in_blocks(items.select(item_id, "text"), F.octet_length("text"), block_bytes, search)
+    return search_in_blocks(
+        items.select(item_id, "text"), F.octet_length("text"), block_bytes, search
+    )
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The rows in which ``benchmark_matches`` finds nothing, unchanged and with their repeats."""
     found = benchmark_matches(docs, items, **options).select("doc_id", "text_hash").distinct()
     found = broadcast_if_small(materialize(found))
-    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
+    same = (
+        docs["doc_id"].eqNullSafe(found["doc_id"])
+        & (F.xxhash64(docs["text"]) == found["text_hash"])
+    )
     return docs.join(found, same, "left_anti")
 
 

@@ -49,7 +49,7 @@ class WaveletTree:
         self._ones_before = self.bits.ones_before(self._starts)
 
     def sorted_positions(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """Per column: the number of lesser symbols, plus that of equal ones before each position."""
+        """Per column: all lesser symbols and the equal ones before each position, counted."""
         result = np.empty_like(positions)
         searches, nodes = np.arange(len(symbols)), np.zeros(len(symbols), np.int64)
         while len(searches):
@@ -80,7 +80,7 @@ class FmIndex:
     def matching_statistics(
         self, symbols: np.ndarray, floors: np.ndarray, ends: np.ndarray
     ) -> np.ndarray:
-        """For each end, the length of the longest run of ``symbols`` before it that is indexed twice.
+        """For each end, the length of the longest run before it that is indexed twice.
 
         No run starts below its floor. Every backward step narrows an interval of suffixes.
         """
@@ -102,10 +102,11 @@ class FmIndex:
     def repeats(
         self, symbols: np.ndarray, sizes: np.ndarray, threshold: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Intervals ``(sequence, start, end)`` that cover all repeated runs of ``threshold`` symbols.
+        """Intervals ``(sequence, start, end)`` that cover all repeats of ``threshold`` symbols.
 
         A match never starts before the match of an earlier end does. So ends are searched by
-        bisection, and a range is left once it can hold no new start or no match that is long enough.
+        bisection, and a range is left once it can hold no new start or no match that is long
+        enough.
         """
         offsets = to_offsets(sizes)
         sequences, ends = np.arange(len(sizes)), offsets[1:]

@@ -9,7 +9,8 @@ CHROME, HEADER, ARTICLE, MAIN = "chrome", "header", "article", "main"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _TOKEN = re.compile(
     r"<(?:!--(?:-?>|.*?(?:--!?>|\Z))"
-    rf"|(script|style|title|textarea|noscript|iframe)(?=[\s/>]){_ATTRIBUTES}.*?(?:</\1\b[^>]*+>?|\Z)"
+    r"|(script|style|title|textarea|noscript|iframe)(?=[\s/>])"
+    rf"{_ATTRIBUTES}.*?(?:</\1\b[^>]*+>?|\Z)"
     rf"|(/?[a-z][^\s/>]*+{_ATTRIBUTES})>?"
     r"|[!?/][^>]*+>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -22,7 +23,7 @@ _INLINE = set(
 )
 _NO_CONTENT = set("area base col embed img input link meta param source track wbr".split())
 _BREAKS = {"br", "hr", "html", "head", "body"}
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -31,7 +32,7 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(["td", "th"], {"td", "th"}),
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(["tbody", "tfoot"], {"td", "th", "tr", "thead", "tbody"}),
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
 # What tags and ARIA roles say about an element.
@@ -46,11 +47,13 @@ _ROLES = {
     "main": MAIN,
 }
 # Words of classes and ids that name what surrounds an article.
-_ADVERT_WORDS = set("ad ads adsbygoogle advert adverts advertisement sponsor sponsored promo".split())
+_ADVERT_WORDS = set(
+    "ad ads adsbygoogle advert adverts advertisement sponsor sponsored promo".split()
+)
 _CHROME_WORDS = _ADVERT_WORDS | set(
-    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu modal"
-    " nav navbar navigation newsletter notice pagination popup related replies share sidebar signup"
-    " social subscribe toolbar widget".split()
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu"
+    " modal nav navbar navigation newsletter notice pagination popup related replies share sidebar"
+    " signup social subscribe toolbar widget".split()
 )
 # Classes that describe a state or a topic, or number one item, instead of naming the element.
 _INCIDENTAL = re.compile(r"(?:has|with|no|is|tag|category)[-_]|.*[-_]\d{3,}$|(?:odd|even|active)$")
@@ -68,7 +71,7 @@ class Element:
 
 
 class PageReader:
-    """Reads any markup in one pass. Elements nested deeper than ``max_depth`` add only their text."""
+    """Reads any markup in one pass. Elements below ``max_depth`` add only their text."""
 
     def __init__(self, max_depth: int = 100):
         self._max_depth, self._tags = max_depth, {}
@@ -108,18 +111,21 @@ class PageReader:
             stack.append(element)
 
     def _described(self, markup: str) -> tuple[bool, str, str | None, str | None]:
-        """Whether a tag is an end tag, its name, its label unless it is part of a text, and its role."""
+        """Whether it is an end tag, its name, its label unless it is inline, and its role."""
         is_end, tag, rest = re.match(r"(/?)([^\s/]*)(.*)", markup.lower(), re.DOTALL).groups()
         given = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(rest)}
         classes = [name for name in given.get("class", "").split() if not _INCIDENTAL.match(name)]
-        ids = re.sub(r"[-_]\d+$", "", given.get("id", "")).split() if tag not in _HEADINGS else []
+        ids = re.sub(r"[-_]\d+$", "", given.get("id", "")).split() if tag not in HEADINGS else []
         words = set(re.findall("[a-z0-9]+", " ".join(classes + ids)))
         is_hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-        role = _ROLES.get(given.get("role")) or _ROLES.get(tag) or (HEADER if "header" in words else None)
+        role = _ROLES.get(given.get("role")) or _ROLES.get(tag)
+        if not role and "header" in words:
+            role = HEADER
         if is_hidden or words & (_ADVERT_WORDS if tag in _INLINE else _CHROME_WORDS):
             role = CHROME
         is_empty = tag in _NO_CONTENT or tag == "svg" and rest.endswith("/")
-        label = None if is_empty or tag in _INLINE and role != CHROME else ".".join([tag, *(classes or ids)])
+        is_inline = is_empty or tag in _INLINE and role != CHROME
+        label = None if is_inline else ".".join([tag, *(classes or ids)])
         if len(self._tags) > _KNOWN_TAGS:
             self._tags.clear()
         described = bool(is_end), tag, label, role

@@ -1,6 +1,11 @@
 """The usual wordings by which a text states its license, under the license's SPDX identifier."""
 
-_GRANTS = ["Licensed under {}.", "Released under {}.", "Distributed under {}.", "Available under {}."]
+_GRANTS = [
+    "Licensed under {}.",
+    "Released under {}.",
+    "Distributed under {}.",
+    "Available under {}.",
+]
 
 # The names that notices give each license.
 _NAMES = {
@@ -28,15 +33,18 @@ _COMMONS_CONDITIONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 _COMMONS_NAMES = {
-    f"CC-{short}-{version}": [f"CC {short} {version}", f"a Creative Commons {full} {version} License"]
+    f"CC-{short}-{version}": [
+        f"CC {short} {version}",
+        f"a Creative Commons {full} {version} License",
+    ]
     for short, full in _COMMONS_CONDITIONS.items()
     for version in ["3.0", "4.0"]
 }
 
 _FREE_SOFTWARE = (
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU {}General"
-    " Public License as published by the Free Software Foundation, either version {} of the License,"
-    " or (at your option) any later version."
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    " {}General Public License as published by the Free Software Foundation, either version {} of"
+    " the License, or (at your option) any later version."
 )
 
 # The opening words of the licenses' own texts and standard headers.
@@ -55,7 +63,9 @@ _HEADERS = {
         "nor the names of its contributors may be used to endorse or promote products derived from"
         " this software without specific prior written permission."
     ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    ),
     "GPL-2.0": _FREE_SOFTWARE.format("", 2),
     "GPL-3.0": _FREE_SOFTWARE.format("", 3),
     "LGPL-2.1": _FREE_SOFTWARE.format("Lesser ", 2.1),
@@ -72,7 +82,10 @@ NOTICES = [
         for name in names
         for grant in _GRANTS
     ],
-    *[(name, f"SPDX-License-Identifier: {name}") for name in [*_NAMES, *_COMMONS_NAMES, "Unlicense"]],
+    *[
+        (name, f"SPDX-License-Identifier: {name}")
+        for name in [*_NAMES, *_COMMONS_NAMES, "Unlicense"]
+    ],
     *_HEADERS.items(),
 ]
 

@@ -50,8 +50,8 @@ def scan_licenses(
 
     ``notices`` pairs licenses with their wordings. Case, punctuation and line breaks are ignored. A
     finding has the ``license``, its place in words, the ``saved_bytes`` of compression, the
-    ``similarity`` of the wording, and the words ``missing`` from or ``added`` to the template. It is
-    refused if these change a number, name or condition, or if a negation stands right before it.
+    ``similarity`` of the wording, and the words ``missing`` from or ``added`` to the template. It
+    is refused if these change a number, name or condition, or if a negation stands right before it.
 
     Null and empty texts have no findings. Null ids are passed on, repeated rows are each scanned,
     and other columns are ignored. Of templates that fit and compress alike, the first listed wins.
@@ -84,19 +84,23 @@ class Catalogue:
         words = plain_words(pa.array([wording for _, wording in notices], pa.string()))
         wordings = words.joined(np.arange(len(words.starts)), words.counts).to_pylist()
         self.templates = [wording.split(" ") for wording in wordings]
-        self._cue_words = {word for word in " ".join(wordings).split() if len(word) >= _CUE_WORD_BYTES}
+        self._cue_words = {
+            word for word in " ".join(wordings).split() if len(word) >= _CUE_WORD_BYTES
+        }
         self._plain, *self._primed = map(_compressor, ["", *wordings])
 
         # A cue is a pair of template words that are not both short, and so not common anywhere.
         pairs, is_long = words.gram_starts(2), words.ends - words.starts >= _CUE_WORD_BYTES
-        self.cues = HashIndex(RollingHash(words.hashes()).of(pairs[is_long[pairs] | is_long[pairs + 1]], 2))
+        pairs = pairs[is_long[pairs] | is_long[pairs + 1]]
+        self.cues = HashIndex(RollingHash(words.hashes()).of(pairs, 2))
         names = " ".join(self.licenses).lower().replace("-", " ").split()
         self._decisive = NEGATIONS | QUALIFIERS | set(names)
 
     def savings(self, block: list[str]) -> np.ndarray:
         """By how many bytes each template makes the compressed block smaller."""
         data = _padded(" ".join(block))
-        return len(self._plain.compress(data)) - np.array([len(c.compress(data)) for c in self._primed])
+        sizes = np.array([len(compressor.compress(data)) for compressor in self._primed])
+        return len(self._plain.compress(data)) - sizes
 
     def findings(self, block: list[str], first_word: int) -> list[Finding]:
         """Confirm the best notice of a block, then look for more in what is left on each side."""
@@ -115,7 +119,7 @@ class Catalogue:
         return sorted(found, key=lambda finding: finding.first_word)
 
     def _best(self, block: list[str], first_word: int) -> Finding | None:
-        """Go down the ranking to the first template that is confirmed, and those that tie with it."""
+        """Go down the ranking to the first template that is confirmed, and its ties."""
         if self._cue_words.isdisjoint(block):
             return None
         savings, confirmed = self.savings(block), []
@@ -134,8 +138,10 @@ class Catalogue:
         return max(confirmed, key=lambda one: (one.similarity, one.n_words), default=None)
 
 
-def wording_differences(template: list[str], block: list[str]) -> tuple[int, int, list[str], list[str]]:
-    """Where a template best fits a block, the template's words not there, and the block's others."""
+def wording_differences(
+    template: list[str], block: list[str]
+) -> tuple[int, int, list[str], list[str]]:
+    """Where a template best fits a block, its words that are missing there, and those added."""
     matcher = SequenceMatcher(None, template, block, autojunk=False)
     anchor = matcher.find_longest_match()
     if not anchor.size:
@@ -149,7 +155,9 @@ def wording_differences(template: list[str], block: list[str]) -> tuple[int, int
     in_template = {run.a + step for run in runs for step in range(run.size)}
     in_block = {run.b + step for run in runs for step in range(run.size)}
     missing = [word for place, word in enumerate(template) if place not in in_template]
-    return start, end, missing, [block[place] for place in range(start, end) if place not in in_block]
+    return start, end, missing, [
+        block[place] for place in range(start, end) if place not in in_block
+    ]
 
 
 def _padded(words: str) -> bytes:
@@ -183,6 +191,8 @@ def _scanned(
         starts, sizes = near[firsts], np.diff(firsts, append=len(near))
         blocks, rows = words.joined(ranges(starts, sizes), sizes).to_pylist(), words.text_of(starts)
         findings = [[] for _ in range(len(batch))]
-        for block, row, first in zip(blocks, rows.tolist(), (starts - words.offsets[rows]).tolist()):
+        for block, row, first in zip(
+            blocks, rows.tolist(), (starts - words.offsets[rows]).tolist()
+        ):
             findings[row] += map(vars, catalogue.findings(block.split(" "), first))
         yield pa.record_batch({"doc_id": batch["doc_id"], "findings": pa.array(findings, kind)})

@@ -12,7 +12,16 @@ from xxhash import xxh64_hexdigest
 
 from countywise.llm.arrays import text_chunks
 from countywise.llm.frames import read_corpus
-from countywise.llm.html_tokens import ARTICLE, CHROME, HEADER, MAIN, TEXT, Element, PageReader
+from countywise.llm.html_tokens import (
+    ARTICLE,
+    CHROME,
+    HEADER,
+    HEADINGS,
+    MAIN,
+    TEXT,
+    Element,
+    PageReader,
+)
 from countywise.llm.wrappers import FLOW, Term, generalise, matched, prune, wrapper_of
 from countywise.operators.sizing import broadcast_if_small
 from countywise.storage.scratch import materialize
@@ -55,7 +64,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         return pa.array([_parsed(wrapper.as_py()).pattern() for wrapper in wrappers], pa.string())
 
     n_pages = F.get_json_object("wrapper", "$[3]").cast("long").alias("n_pages")
-    return materialize(partial).select("host", n_pages, pattern("wrapper").alias("pattern"), "wrapper")
+    return materialize(partial).select(
+        "host", n_pages, pattern("wrapper").alias("pattern"), "wrapper"
+    )
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -124,7 +135,10 @@ class Extractor:
             return parts
         places = [place for place, one in enumerate(parts) if one.term is best.term]
         headlines = [at for at, one in enumerate(parts[: places[0]]) if one.profile.has_headline]
-        if best.profile.has_landmark or best.profile.has_headline and _holds_most_prose(best, parts):
+        if (
+            best.profile.has_landmark
+            or best.profile.has_headline and _holds_most_prose(best, parts)
+        ):
             title = [] if best.profile.has_headline else [parts[at] for at in headlines[-1:]]
             return title + [inner for place in places for inner in self._article(parts[place])]
         if not _holds_most_prose(best, parts):
@@ -132,20 +146,21 @@ class Extractor:
         if headlines:
             after = [one for one in parts[places[-1] + 1 :] if not _is_region(one)]
             return parts[headlines[0] : places[-1] + 1] + after
-        kept = [one for one in parts if one.term is best.term or not _is_region(one) and _appeal(one)]
+        kept = [
+            one for one in parts if one.term is best.term or not _is_region(one) and _appeal(one)
+        ]
         return self._article(best) if len(kept) == 1 else kept
 
     def _collect(self, parts: list[Part], blocks: list[str], in_header: bool = False) -> None:
+        """Add the texts of some parts. Of an article's header only the headings count."""
         for part in parts:
-            element, term, profile = part
-            if in_header and not profile.has_headline:
-                continue
+            element = part.element
             if element.tag == TEXT:
-                if not self._is_template(element.text, term):
+                if not (in_header or self._is_template(element.text, part.term)):
                     blocks.append(element.text)
             elif not _is_link_list(part):
-                only_headline = (in_header or element.role == HEADER) and element.tag not in FLOW
-                self._collect(self._parts(part), blocks, only_headline)
+                is_header = in_header or element.role == HEADER and element.tag not in FLOW
+                self._collect(self._parts(part), blocks, is_header and element.tag not in HEADINGS)
 
     def _parts(self, part: Part) -> list[Part]:
         """An element's children with their terms, but for those that only surround an article."""
@@ -161,11 +176,13 @@ class Extractor:
         if term.role != CHROME:
             return False
         profile = self._profile(term)
-        encloses_article = profile.has_headline and (profile.has_landmark or profile.slot_chars > 500)
+        encloses_article = (
+            profile.has_headline and (profile.has_landmark or profile.slot_chars > 500)
+        )
         return term.tag not in ("div", "form") or not encloses_article
 
     def _is_template(self, text: str, term: Term) -> bool:
-        """A rare term may owe its constants to copies of one page, so it needs half of all pages."""
+        """A rare term may owe its constants to copies, so it needs half of all pages."""
         if not (term.constants and self._has_constants):
             return False
         is_common = term.pages >= max(TEMPLATE_PAGES, self._wrapper.pages / 2)
@@ -181,7 +198,9 @@ class Extractor:
             if not self._is_chrome(child):
                 inner, share = self._profile(child), min(child.pages / term.pages, 1)
                 # Records of several fields, such as teasers and comments, are rarely the article.
-                is_record = child.repeated and len(child.children) > 1 and child.tag in ("div", "li")
+                is_record = (
+                    child.repeated and len(child.children) > 1 and child.tag in ("div", "li")
+                )
                 chars, links = chars + share * inner.chars, links + share * inner.link_chars
                 slots += share * inner.slot_chars / (4 if is_record else 1)
                 headline, landmark = headline or inner.has_headline, landmark or inner.has_landmark
@@ -201,8 +220,10 @@ def _is_region(part: Part) -> bool:
 
 
 def _appeal(part: Part) -> float:
+    """A region's varying text, counted fourfold for a headline and for an article or main tag."""
     profile = part.profile
-    return (profile.slot_chars + 100 * profile.has_landmark) * 4 ** (profile.has_landmark + profile.has_headline)
+    signs = profile.has_landmark + profile.has_headline
+    return (profile.slot_chars + 100 * profile.has_landmark) * 4**signs
 
 
 def _holds_most_prose(region: Part, parts: list[Part]) -> bool:
@@ -229,11 +250,15 @@ def _rows(batches: Iterable[pa.RecordBatch], largest: str) -> Iterator[tuple]:
 def _page_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reader = PageReader()
     pages = _rows(batches, "html")
-    return _combined((host, page_id, wrapper_of(reader.read(html))) for page_id, host, html in pages)
+    return _combined(
+        (host, page_id, wrapper_of(reader.read(html))) for page_id, host, html in pages
+    )
 
 
 def _merged_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _combined((host, first, _parsed(wrapper)) for host, first, wrapper in _rows(batches, "wrapper"))
+    return _combined(
+        (host, first, _parsed(wrapper)) for host, first, wrapper in _rows(batches, "wrapper")
+    )
 
 
 def _combined(samples: Iterable[tuple[str, int, Term]]) -> Iterator[pa.RecordBatch]:
@@ -260,7 +285,9 @@ def _wrapper_batch(wrappers: dict[str, Term], first_pages: dict[str, int]) -> pa
         {
             "host": list(wrappers),
             "first_page": pa.array(first_pages.values(), pa.int64()),
-            "wrapper": [json.dumps(one.to_lists(), separators=(",", ":")) for one in wrappers.values()],
+            "wrapper": [
+                json.dumps(one.to_lists(), separators=(",", ":")) for one in wrappers.values()
+            ],
         }
     )
 
@@ -277,4 +304,6 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     extractors[wrapper] = Extractor(_parsed(wrapper))
                 extractor = extractors[wrapper] if wrapper else Extractor(wrapper_of(page))
                 texts.append(extractor.main_text(page))
-            yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+            yield batch.select(["page_id", "url"]).append_column(
+                "text", pa.array(texts, pa.string())
+            )

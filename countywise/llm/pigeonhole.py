@@ -214,7 +214,9 @@ def _split_crowded_buckets(entries: DataFrame, distance: int, bucket_rows: int)
     while True:
         entries = materialize(entries)
         sizes = entries.where(F.bit_count("free_bits") > distance).groupBy("bucket").count()
-        crowded, count = materialize_counted(sizes.where(sizes["count"] > bucket_rows).drop("count"))
+        crowded, count = materialize_counted(
+            sizes.where(sizes["count"] > bucket_rows).drop("count")
+        )
         if not count:
             return reduce(DataFrame.unionByName, [*settled, entries])
         settled.append(entries.join(broadcast_if_small(crowded), "bucket", "left_anti"))

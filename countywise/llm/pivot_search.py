@@ -29,6 +29,7 @@ _TILE_QUERIES = 32
 _FIRST_STEP = 32
 # Relative room for rounding, so that a bound computed in floating point is still a bound.
 _SLACK = 1e-6
+_SCORED = "query_id long, vec_id long, score long"
 _LONG = np.iinfo(np.int64)
 
 
@@ -55,13 +56,14 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``top`` candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and a candidate
-    with the query's own id is skipped. The pivots come from ``PIVOT_SAMPLE`` candidates and affect
-    only the speed. Queries are sent to the candidates, ``block_components`` numbers at a time.
+    Both tables have ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and a
+    candidate with the query's own id is skipped. The pivots come from ``PIVOT_SAMPLE`` candidates
+    and affect only the speed. Queries are sent to the candidates, ``block_components`` numbers at a
+    time.
 
     Rows with a null id, vector or component take no part. A shorter vector counts as padded with
-    zeros, and a score beyond 64 bits as the nearest that fits. A repeated candidate ranks each time,
-    a repeated query is answered once, and different queries of one id share a ranking.
+    zeros, and a score beyond 64 bits as the nearest that fits. A repeated candidate ranks each
+    time, a repeated query is answered once, and different queries of one id share a ranking.
     """
     candidates = _usable(candidates)
     sample = hash_sample(candidates, F.col("vec_id"), PIVOT_SAMPLE).toArrow()
@@ -69,9 +71,10 @@ def top_inner_products(
     table = materialize(pivot_table(candidates, chosen))
 
     def search(block: Broadcast) -> DataFrame:
-        best = table.mapInArrow(partial(_search, block, chosen, top), "query_id long, vec_id long, score long")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= top)
+        best = table.mapInArrow(partial(_search, block, chosen, top), _SCORED)
+        by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(by_score).alias("rank")
+        return best.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= top)
 
     return search_in_blocks(_usable(queries), F.size("vector") + top, block_components, search)
 
@@ -117,7 +120,7 @@ class Leaders:
         self.bars = np.full(len(queries.ids), _LONG.min)
 
     def challenge(self, candidates: Vectors) -> None:
-        """Score candidates in growing steps down each query's bounds, while one could still rank."""
+        """Score candidates in growing steps down each query's bounds, while any could rank."""
         bounds = np.maximum(_score_bounds(self.queries, candidates), _LONG.min)
         order = np.argsort(-bounds, axis=1)
         active, done = np.arange(len(bounds)), 0
@@ -136,7 +139,9 @@ class Leaders:
         queries, ids, scores = entries = np.hstack([self.entries, others])
         queries, ids, scores = entries = entries[:, np.lexsort((ids, ~scores, queries))]
         firsts = run_starts(queries)
-        ranks = 1 + np.arange(len(queries)) - np.repeat(firsts, np.diff(firsts, append=len(queries)))
+        ranks = 1 + np.arange(len(queries)) - np.repeat(
+            firsts, np.diff(firsts, append=len(queries))
+        )
         self.bars[queries[ranks == self.top]] = scores[ranks == self.top]
         self.entries = entries[:, ranks <= self.top]
 
@@ -180,7 +185,8 @@ def _exact_scores(
     queries: Vectors, active: np.ndarray, candidates: Vectors, chosen: np.ndarray
 ) -> np.ndarray:
     width = min(queries.values.shape[1], candidates.values.shape[1])
-    left, right = queries.values[active, :width], candidates.values.take(chosen, axis=0)[..., :width]
+    left = queries.values[active, :width]
+    right = candidates.values.take(chosen, axis=0)[..., :width]
     if queries.lengths.max() * candidates.lengths.max() < 2**62:
         return np.einsum("qcd,qd->qc", right, left)
     scores = (right.astype(object) * left[:, None].astype(object)).sum(axis=2)
@@ -199,10 +205,14 @@ def _search(
     groups = [Leaders(queries[first : first + _TILE_QUERIES], top) for first in firsts]
     for batch in batches:
         for tile in (batch[at : at + _TILE_ROWS] for at in range(0, len(batch), _TILE_ROWS)):
-            distances = np.asfortranarray(tile["distances"].flatten().to_numpy().reshape(len(tile), -1))
+            distances = np.asfortranarray(
+                tile["distances"].flatten().to_numpy().reshape(len(tile), -1)
+            )
             candidates = Vectors(tile["vec_id"].to_numpy(), _matrix(tile["vector"]), distances)
             for leaders in groups:
                 leaders.challenge(candidates)
     for leaders in groups:
         rows, ids, scores = map(np.ascontiguousarray, leaders.entries)
-        yield pa.record_batch({"query_id": leaders.queries.ids[rows], "vec_id": ids, "score": scores})
+        yield pa.record_batch(
+            {"query_id": leaders.queries.ids[rows], "vec_id": ids, "score": scores}
+        )

@@ -47,7 +47,10 @@ _BYTE_CLASSES = [
     *[mark.encode() for mark in string.punctuation],
 ]
 _CLASS_OF_BYTE = np.array(
-    [sum(n * (byte in members) for n, members in enumerate(_BYTE_CLASSES, 1)) for byte in range(256)]
+    [
+        sum(n * (byte in members) for n, members in enumerate(_BYTE_CLASSES, 1))
+        for byte in range(256)
+    ]
 )
 _WORD_LENGTHS = 16
 _WORD_BUCKETS = 64
@@ -92,7 +95,8 @@ def fit_quality_model(
     hold at most ``sample_passages`` passages. Other labels and null ids are ignored; an id that is
     labelled several times gets its mean label, and counts once. Without labels, all scores are 0.5.
     """
-    known = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
+    known = labels.where(F.col("label").isin(0, 1))
+    known = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
     known = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
     chosen = F.broadcast(hash_sample(known, F.col("doc_id"), sample_documents))
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id")
@@ -185,7 +189,9 @@ def _repeats_word_before(words: Words, hashes: np.ndarray) -> np.ndarray:
 def _bags(batches):
     for batch in text_chunks(batches):
         features, sizes = passage_features(batch["text"])
-        bags = [bag.tobytes() for bag in np.split(features.astype(np.float16), np.cumsum(sizes)[:-1])]
+        bags = [
+            bag.tobytes() for bag in np.split(features.astype(np.float16), np.cumsum(sizes)[:-1])
+        ]
         yield pa.record_batch(
             {"doc_id": batch["doc_id"], "label": batch["label"], "size": sizes, "bag": bags}
         )
@@ -195,5 +201,9 @@ def _scored(texts: pa.Array, model: AttentionModel) -> pa.StructArray:
     features, sizes = passage_features(texts)
     result, firsts = model.forward(features, sizes), to_offsets(sizes)[:-1]
     key_passages = np.lexsort((-result.attention, owners(sizes)))[firsts] - firsts
-    fields = {"score": result.scores.astype(float), "n_passages": sizes, "key_passage": key_passages}
+    fields = {
+        "score": result.scores.astype(float),
+        "n_passages": sizes,
+        "key_passage": key_passages,
+    }
     return pa.record_batch(fields).to_struct_array()

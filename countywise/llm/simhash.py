@@ -74,7 +74,9 @@ def drop_near_duplicates(
     """
     components = simhash_components(docs, shingle_words, max_distance)
     verdicts = components.groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("rows")
+        F.bool_or(
+            F.col("doc_id") == F.col("component_id")
+        ).alias("stays"), F.count("*").alias("rows")
     )
     exceptions = materialize(verdicts.where("not stays or rows > 1"))
     once = docs.where(F.isnotnull("doc_id")).join(
@@ -113,7 +115,9 @@ def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     runs = np.union1d(firsts, np.arange(0, len(hashes), 255))
     majority = np.zeros((len(counts), 8), np.uint8)
     for bit in range(8):
-        lanes = np.add.reduceat(hashes >> np.uint64(bit) & np.uint64(_LOWEST_BIT_OF_EACH_BYTE), runs)
+        lanes = np.add.reduceat(
+            hashes >> np.uint64(bit) & np.uint64(_LOWEST_BIT_OF_EACH_BYTE), runs
+        )
         lanes = lanes.view(np.uint8).reshape(-1, 8)
         votes = np.add.reduceat(lanes, np.searchsorted(runs, firsts), dtype=np.int64)
         majority |= (2 * votes > counts[:, None]).astype(np.uint8) << bit

@@ -3,8 +3,8 @@
 Runs are found by backward search in an FM-index per shard. If shards held whole documents, every
 document would have to pass every index. Instead they are dealt by content. Each window of words has
 an *anchor*, its least hashed short run, so equal windows have equal anchors. Neighbouring windows
-with one anchor form a *segment*, and all segments of an anchor meet in one shard. Each is indexed and
-searched there and nowhere else, which keeps the work in proportion to the corpus.
+with one anchor form a *segment*, and all segments of an anchor meet in one shard. Each is indexed
+and searched there and nowhere else, which keeps the work in proportion to the corpus.
 """
 
 import math
@@ -38,7 +38,6 @@ WINDOW_WORDS = 35
 SHARD_WORDS = 500_000
 _ANCHOR_WORDS = 8
 _WORDS_PER_SEARCH = 2**19
-_DOCUMENT = ["doc_key"]
 _SEGMENT = ["anchor", "fingerprint"]
 
 
@@ -64,21 +63,24 @@ def remove_repeated_windows(
     doc_id = F.col("doc_id").cast("long")
     texts = docs.select(doc_id, "text", F.xxhash64(doc_id, "text").alias("doc_key"))
     segments = texts.drop("doc_id").mapInArrow(
-        partial(_segments, window), "doc_key long, start int, size int, anchor long, fingerprint long"
+        partial(
+            _segments, window
+        ), "doc_key long, start int, size int, anchor long, fingerprint long"
     )
     occurrences = _with_shared_anchor(materialize(segments))
     distinct, words = _distinct_segments(occurrences, window, shard_words)
 
     # Both joins with the texts are alike, so that Spark shuffles the texts once for the two.
     def with_texts(rows: DataFrame, *fields: str) -> DataFrame:
-        lists = rows.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct(*fields)).alias("spans"))
-        return texts.join(lists.hint("shuffle_hash"), _DOCUMENT, "left")
+        lists = rows.groupBy("doc_key").agg(F.collect_set(F.struct(*fields)).alias("spans"))
+        return texts.join(lists.hint("shuffle_hash"), "doc_key", "left")
 
     cut = with_texts(distinct, "start", "size", *_SEGMENT, "doubled", "crowded").mapInArrow(
         partial(_cut_out, window),
         "route long, anchor long, fingerprint long, shift int, doubled boolean, text string",
     )
-    shards = cut.distinct().repartition(max(math.ceil(words / shard_words), shuffle_width(docs)), "route")
+    n_shards = max(math.ceil(words / shard_words), shuffle_width(docs))
+    shards = cut.distinct().repartition(n_shards, "route")
     repeats = shards.mapInArrow(
         partial(_search_shard, window), "anchor long, fingerprint long, shift int, size int"
     )
@@ -94,17 +96,23 @@ def remove_repeated_windows(
 def _with_shared_anchor(segments: DataFrame) -> DataFrame:
     """A segment that alone has its anchor would be alone in finding it, so it needs no shard."""
     shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    return materialize(segments.join(broadcast_if_small(materialize(shared)), "anchor", "left_semi"))
+    return materialize(
+        segments.join(broadcast_if_small(materialize(shared)), "anchor", "left_semi")
+    )
 
 
-def _distinct_segments(occurrences: DataFrame, window: int, shard_words: int) -> tuple[DataFrame, int]:
+def _distinct_segments(
+    occurrences: DataFrame, window: int, shard_words: int
+) -> tuple[DataFrame, int]:
     """One occurrence of each segment, and the number of words that all shards will get.
 
     An anchor with too many different segments for one shard is ``crowded``. Its windows are dealt
     out singly, by all of their words.
     """
-    first = F.min(F.struct(*_DOCUMENT, "start")).alias("first")
-    distinct = occurrences.groupBy(*_SEGMENT, "size").agg(first, (F.count("*") > 1).alias("doubled"))
+    first = F.min(F.struct("doc_key", "start")).alias("first")
+    distinct = occurrences.groupBy(*_SEGMENT, "size").agg(
+        first, (F.count("*") > 1).alias("doubled")
+    )
     distinct = materialize(distinct.select(*_SEGMENT, "size", "first.*", "doubled"))
     loads = distinct.groupBy("anchor").agg((F.sum("size") > shard_words // 50).alias("crowded"))
     crowded = broadcast_if_small(materialize(loads.where("crowded")))
@@ -202,7 +210,9 @@ def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         rows = words.text_of(removed)
         firsts = run_starts(rows, removed - np.arange(len(removed)))
         starts = removed[firsts] - words.offsets[rows[firsts]]
-        merged = pa.record_batch({"start": starts, "end": starts + np.diff(firsts, append=len(rows))})
+        merged = pa.record_batch(
+            {"start": starts, "end": starts + np.diff(firsts, append=len(rows))}
+        )
         bounds = np.searchsorted(rows[firsts], np.arange(len(batch) + 1)).astype(np.int32)
         n_removed = np.bincount(rows, minlength=len(batch))
         yield pa.record_batch(

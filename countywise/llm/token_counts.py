@@ -40,8 +40,9 @@ def count_tokens(
     """Apply ``edits`` to each ``text`` and count its tokens, without special tokens.
 
     Returns ``doc_id``, the edited ``text``, its ``tree``, ``n_tokens``, ``n_tokens_before``,
-    ``n_edits`` and ``n_chars_reencoded``. Store text and tree, and name that column as ``tree`` when
-    the next edits come: only a row without a tree of its text's length is then encoded in full.
+    ``n_edits`` and ``n_chars_reencoded``. Store text and tree, and name that column as ``tree``
+    when the next edits come: only a row without a tree of its text's length is then encoded in
+    full.
 
     An edit replaces ``length`` code points from the 0-based ``start`` by ``replacement``. Edits
     apply in array order, each to the text as the one before left it. Ranges are cut to the text. A
@@ -58,7 +59,9 @@ def count_tokens(
         given(edits, EDITS).alias("edits"),
         given(tree, "binary").alias("tree"),
     )
-    return rows.mapInArrow(partial(_counted, share_tokenizer(docs.sparkSession, tokenizer_path)), _COUNTED)
+    return rows.mapInArrow(
+        partial(_counted, share_tokenizer(docs.sparkSession, tokenizer_path)), _COUNTED
+    )
 
 
 class CountTree:
@@ -93,7 +96,8 @@ class CountTree:
         node, start, position = 1, 0, max(min(position, self.n_chars - 1), 0)
         while 2 * node < len(self.sums):
             on_left = int(self.sums[2 * node, _CHARS])
-            node, start = (2 * node, start) if position < start + on_left else (2 * node + 1, start + on_left)
+            goes_right = position >= start + on_left
+            node, start = 2 * node + goes_right, start + on_left * goes_right
         return node, start, start + int(self.sums[node, _CHARS])
 
     def replace(self, first: int, last: int, leaves: np.ndarray) -> None:
@@ -150,7 +154,9 @@ def _counted(tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
     for batch in text_chunks(batches, limit=ENCODING_CHUNK_BYTES):
         encoder, texts = per_worker(tokenizer, Encoder), batch["text"].to_pylist()
         trees = [stored and CountTree.from_bytes(stored) for stored in batch["tree"].to_pylist()]
-        stale = [row for row, tree in enumerate(trees) if not tree or tree.n_chars != len(texts[row])]
+        stale = [
+            row for row, tree in enumerate(trees) if not tree or tree.n_chars != len(texts[row])
+        ]
         if stale:
             for row, tree in zip(stale, build_trees(batch["text"].take(stale), encoder)):
                 trees[row] = tree

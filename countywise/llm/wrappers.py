@@ -1,8 +1,8 @@
 """Union-free regular expressions that describe the pages of a host (Crescenzi et al., 2001).
 
-A wrapper starts as one page and is aligned with the next, and the next. Where tags mismatch, it gains
-a repeated group if earlier terms fit, and else an optional one. Where texts mismatch, it gains a
-slot. Two wrappers align in the same way, so the pages of a host can be split among tasks.
+A wrapper starts as one page and is aligned with the next, and the next. Where tags mismatch, it
+gains a repeated group if earlier terms fit, and else an optional one. Where texts mismatch, it
+gains a slot. Two wrappers align in the same way, so the pages of a host can be split among tasks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,7 +29,7 @@ class Term:
     pages: int = 1
     chars: int = 0
     link_chars: int = 0
-    # The lengths, by digest, of the texts that all these pages have here. Any other text is a slot's.
+    # The lengths, by digest, of the texts that all these pages have here. Others make it a slot.
     constants: dict[str, int] = field(default_factory=dict)
     optional: bool = False
     repeated: bool = False
@@ -54,13 +54,17 @@ class Term:
     def pattern(self) -> str:
         """The expression as text, such as ``<ul>(<li>#slot</li>)+</ul>``."""
         if self.tag == TEXT:
-            body = "#constant" if self.chars == self.pages * sum(self.constants.values()) else "#slot"
+            body = (
+                "#constant" if self.chars == self.pages * sum(self.constants.values()) else "#slot"
+            )
         else:
             groups = []
             for child in self.children:
                 groups += [] if child.grouped else [[]]
                 groups[-1].append(child.pattern())
-            inner = "".join(group[0] if len(group) == 1 else f"({''.join(group)})+" for group in groups)
+            inner = "".join(
+                group[0] if len(group) == 1 else f"({''.join(group)})+" for group in groups
+            )
             body = f"<{self.label}>{inner}</{self.tag}>"
         mark = ["", "?", "+", "*"][self.optional + 2 * self.repeated]
         return f"({body}){mark}" if mark else body
@@ -124,7 +128,9 @@ def _add_occurrence(term: Term, element: Element, is_first: bool) -> None:
         term.link_chars += element.link_chars
         term.constants[xxh64_hexdigest(element.text.encode())] = len(element.text)
         return
-    aligned = _aligned(term.children, element.children, lambda new: Term(new.tag, new.label, new.role))
+    aligned = _aligned(
+        term.children, element.children, lambda new: Term(new.tag, new.label, new.role)
+    )
     for child, sample, is_new in aligned:
         child.optional |= is_new and not is_first
         _add_occurrence(child, sample, is_new)
@@ -187,7 +193,9 @@ def _repeat(terms: list[Term], first: int, last: int) -> None:
     while end < len(terms) and terms[end].grouped:
         end += 1
     # Groups that overlap become one, which must then accept either of them alone.
-    overlaps = (start, end) != (first, last + 1) or len({t.grouped for t in terms[start + 1 : end]}) > 1
+    overlaps = (
+        (start, end) != (first, last + 1) or len({t.grouped for t in terms[start + 1 : end]}) > 1
+    )
     for term in terms[start:end]:
         term.grouped = term is not terms[start]
         term.optional |= overlaps
