@@ -58,7 +58,8 @@ def source_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names that each page added or removed since its country's previous fetch."""
     names = F.array_distinct(F.array_compact("names")).alias("names")
-    pages = read_grids(read_pages(spark, data_dir)).select("country", *PAGE_ORDER, names)
+    grids = read_grids(read_pages(spark, data_dir), header_only=True)
+    pages = grids.select("country", *PAGE_ORDER, names)
     fetches = OrderedGroups.of(
         materialize(pages.where(F.size("names") > 0)), ["country"], PAGE_ORDER
     )
@@ -83,7 +84,7 @@ def match_drifted_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     name_header = mapped(F.col("country"), _NAME_HEADERS)
     estimate_header = mapped(F.col("country"), _ESTIMATE_HEADERS)
     plain_names = F.transform("names", lambda name: F.lower(collapse_spaces(without_marks(name))))
-    grids = read_grids(read_pages(spark, data_dir).drop("fetched_at"))
+    grids = read_grids(read_pages(spark, data_dir), header_only=True)
     found = grids.withColumn("names", plain_names).withColumns(
         {
             "name_col": first_index(F.col("names"), lambda name: F.rlike(name, name_header)),
@@ -92,7 +93,10 @@ def match_drifted_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     years = F.regexp_extract_all(F.get("names", "pop_col"), estimate_header, 1)
     year = F.get(years, 0).cast("int").alias("estimate_year")
-    return found.select("page_id", "country", "name_col", "pop_col", year)
+    places = [
+        F.get("name_starts", run).try_cast("int").alias(run) for run in ("name_col", "pop_col")
+    ]
+    return found.select("page_id", "country", *places, year)
 
 
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

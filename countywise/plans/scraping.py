@@ -23,7 +23,7 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One name per column of each page's table, made of its header levels."""
-    return html_tables.column_names(_grids(spark, data_dir), "page_id")
+    return html_tables.column_names(_grids(spark, data_dir, header_only=True), "page_id")
 
 
 def html_table_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,5 +43,5 @@ def infer_document_schema(
     return fields.withColumn("missing", total - F.col("filled"))
 
 
-def _grids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return html_tables.read_grids(read_pages(spark, data_dir).select("page_id", "html"))
+def _grids(spark: SparkSession, data_dir: str, header_only: bool = False) -> DataFrame:
+    return html_tables.read_grids(read_pages(spark, data_dir), header_only=header_only)

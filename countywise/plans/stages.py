@@ -64,9 +64,7 @@ def listed_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_populations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both countries' figures under their canonical column names instead of the pages' headers."""
-    usa = populations.read_figures(spark, data_dir, populations.USA)
-    brasil = populations.read_figures(spark, data_dir, populations.BRASIL)
-    return usa.unionByName(brasil, allowMissingColumns=True).drop("fetched_at")
+    return populations.read_figures(spark, data_dir, *populations.HEADERS).drop("fetched_at")
 
 
 def population_lookups(spark: SparkSession, data_dir: str) -> DataFrame:

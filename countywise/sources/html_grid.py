@@ -1,4 +1,4 @@
-"""The per-page step of reading an HTML table: from markup to rows of cell texts.
+"""The per-page step of reading an HTML table: from markup to the rectangles of its cells.
 
 Implied end tags and row spans need state from one tag to the next, which column expressions
 cannot carry. Everything after this step is done by ``html_tables`` in Spark. This module is sent
@@ -10,12 +10,30 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import takewhile
+from operator import itemgetter
 
 import pyarrow as pa
 
-SECTIONS = ("header", "body", "footer")
-_PAGES_AT_ONCE = 64
-_IMPOSSIBLE_COLSPAN = 1_000_000
+# The rows from top up to bottom and the columns from left up to right, counted from 0.
+_RECTANGLES = pa.list_(
+    pa.struct(
+        {
+            "top": pa.int32(),
+            "bottom": pa.int32(),
+            "left": pa.int64(),
+            "right": pa.int64(),
+            "text": pa.string(),
+        }
+    )
+)
+GRID_TYPE = pa.struct(
+    {
+        "header": _RECTANGLES,
+        "data": _RECTANGLES,
+        **dict.fromkeys(["header_rows", "body_rows", "data_rows"], pa.int32()),
+        "width": pa.int64(),
+    }
+)
 
 # A comment, a raw-text element, a tag or a declaration, and then the text up to the next of them.
 _TOKEN = re.compile(
@@ -29,7 +47,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
-_SECTION_TAGS = {"thead": "header", "tbody": "body", "tfoot": "footer"}
+_SECTION_TAGS = ("thead", "tbody", "tfoot")
 _CELL_TAGS = ("td", "th")
 _GRID_TAGS = {end + tag for end in ("", "/") for tag in (*_SECTION_TAGS, "tr", *_CELL_TAGS)}
 _VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "wbr"}
@@ -37,7 +55,7 @@ _VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link"
 _ROW_PARENTS = {"table", *_SECTION_TAGS}
 _PARENTS = {"tr": _ROW_PARENTS, **dict.fromkeys(_CELL_TAGS, {"tr", *_ROW_PARENTS})}
 
-Grid = list[list[str | None]]
+Rectangle = tuple[int, int, int, int, str | None]
 Tag = tuple[str, str, str]
 """A tag's lower-case name, '/name' if it is an end tag, its attributes and the text after it."""
 Cell = tuple[str, str, list[str]]
@@ -80,37 +98,28 @@ class _OpenElements:
         self._counts[tag] -= 1
 
 
-def add_grids(
-    batches: Iterator[pa.RecordBatch], css_class: str, keep: list[str]
-) -> Iterator[pa.RecordBatch]:
-    """The ``keep`` columns of each batch, and a column per section of the table in ``html``."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, _PAGES_AT_ONCE):
-            pages = batch.slice(start, _PAGES_AT_ONCE)
-            tables = [read_table(page, css_class) for page in pages["html"].to_pylist()]
-            grids = [[table and table[section] for table in tables] for section in SECTIONS]
-            columns = [pa.array(grid, pa.list_(pa.list_(pa.string()))) for grid in grids]
-            yield pa.record_batch([*pages.select(keep).columns, *columns], [*keep, *SECTIONS])
+def read_tables(pages: pa.Array, css_class: str, header_only: bool) -> pa.Array:
+    tables = (read_table(page.as_py(), css_class) for page in pages)
+    left_out = {"data": []} if header_only else {}
+    return pa.concat_arrays([pa.array([table and table | left_out], GRID_TYPE) for table in tables])
 
 
-def read_table(page: str | None, css_class: str) -> dict[str, Grid] | None:
-    """The equally wide rows of each section of the first table of a class.
-
-    None if there is no such table, or if a damaged span would make it too large for any memory.
-    """
+def read_table(page: str | None, css_class: str) -> dict | None:
+    """The fields of ``GRID_TYPE`` for the first table of a class; None if there is none."""
     tags = _tags(page or "")
     classes = (_attribute(attributes, "class") for tag, attributes, _ in tags if tag == "table")
     if not any(css_class in names.split() for names in classes):
         return None
-    try:
-        grids = {section: _lay_out(rows) for section, rows in _read_rows(tags).items()}
-    except OverflowError:
-        return None
-    width = max((max(row) + 1 for rows in grids.values() for row in rows if row), default=0)
-    return {
-        section: [list(map(row.get, range(width))) for row in rows]
-        for section, rows in grids.items()
-    }
+    header, body, footer = sections = _read_rows(tags)
+    rectangles, row_ends = [], []
+    for rows in sections:
+        _lay_out(rows, rectangles, row_ends)
+    width = max(row_ends, default=0)
+    rectangles += [(y, y + 1, end, width, None) for y, end in enumerate(row_ends) if end < width]
+    rectangles.sort(key=itemgetter(0))
+    in_header = list(takewhile(lambda rectangle: rectangle[0] < len(header), rectangles))
+    measures = len(header), len(body), len(body) + len(footer), width
+    return dict(zip(GRID_TYPE.names, [in_header, rectangles[len(in_header) :], *measures]))
 
 
 def _tags(page: str) -> Iterator[Tag]:
@@ -122,50 +131,77 @@ def _tags(page: str) -> Iterator[Tag]:
         yield tag.lower(), attributes, text
 
 
-def _read_rows(tags: Iterator[Tag]) -> dict[str, list[list[Cell]]]:
-    """Collect each section's cells, up to the end of the table that has just been opened."""
-    rows: dict[str, list[list[Cell]]] = {section: [] for section in SECTIONS}
-    section, row, texts, inside = "body", None, [], _OpenElements()
+def _read_rows(tags: Iterator[Tag]) -> list[list[list[Cell]]]:
+    """The visible cells of header, body and footer, up to the end of the table just opened."""
+    sections: dict[str, list[list[Cell]]] = {"tbody": []}
+    rows, row, texts, inside = sections["tbody"], None, [], _OpenElements()
     for tag, attributes, text in tags:
         if tag in _GRID_TAGS and not inside.in_table:
+            # What is hidden is collected like the rest, in a list that belongs to nothing.
             inside.close_all()
-            texts = [text]
+            texts, is_shown = [text], not _is_hidden(attributes)
             if tag == "tr" or (row is None and tag in _CELL_TAGS):
-                rows[section].append(row := [])
+                (rows if is_shown or tag != "tr" else []).append(row := [])
             if tag in _CELL_TAGS:
-                row.append((tag, attributes, [] if _is_hidden(attributes) else texts))
+                (row if is_shown else []).append((tag, attributes, texts))
             elif tag == "/tr":
                 row = None
-            elif tag not in ("/td", "/th", "tr"):
-                section, row = _SECTION_TAGS.get(tag, "body"), None
+            elif tag in _SECTION_TAGS:
+                rows, row = sections.setdefault(tag, []) if is_shown else [], None
+            elif tag[1:] in _SECTION_TAGS:
+                rows, row = sections["tbody"], None
         elif tag == "/table" and not inside.in_table:
             break
         else:
             inside.follow(tag, attributes)
             if not inside.hidden:
-                texts.append(f" {text}" if tag == "br" else text)
+                texts.append(f" {text}" if tag == "br" and not _is_hidden(attributes) else text)
+
+    header, body = sections.get("thead"), sections["tbody"]
+    if header is None:
+        header = list(takewhile(lambda row: all(tag == "th" for tag, _, _ in row), body))
+        body = body[len(header) :]
+    return [header, body, sections.get("tfoot", [])]
 
-    if not rows["header"]:
-        header = list(takewhile(lambda row: all(tag == "th" for tag, _, _ in row), rows["body"]))
-        rows.update(header=header, body=rows["body"][len(header) :])
-    return rows
 
+def _lay_out(rows: list[list[Cell]], rectangles: list[Rectangle], row_ends: list[int]) -> None:
+    """Add a section's rectangles, and the column at which each of its rows ends.
 
-def _lay_out(rows: list[list[Cell]]) -> list[dict[int, str | None]]:
-    """Put each cell into its row's next free slot and into the free slots that its spans cover."""
-    grid: list[dict[int, str | None]] = [{} for _ in rows]
-    for index, (cells, slots) in enumerate(zip(rows, grid)):
-        column = 0
+    A cell takes its row's next free slot. Its colspan pushes the rowspans that it crosses just past
+    itself, in that row only.
+    """
+    # Rowspans from above, rightmost first: their column, last row and latest rectangle.
+    hanging: list[tuple[int, int, int]] = []
+
+    def take_hanging() -> int:
+        home, last_row, index = hanging.pop()
+        top, _, left, right, text = rectangles[index]
+        start = max(home, x)
+        if start > x:
+            rectangles.append((y, y + 1, x, start, None))
+        if start == left:
+            rectangles[index] = top, y + 1, left, right, text
+        else:
+            index = len(rectangles)
+            rectangles.append((y, y + 1, start, start + right - left, text))
+        if last_row > y:
+            passed_on.append((home, last_row, index))
+        return start + right - left
+
+    for y, cells in enumerate(rows, start=len(row_ends)):
+        x, passed_on = 0, []
         for _, attributes, texts in cells:
-            while column in slots:
-                column += 1
-            slots[column] = text = " ".join("".join(texts).split()) or None
-            if attributes and "span" in attributes.lower():
-                height, width = _spans(attributes)
-                for covered in grid[index : index + height]:
-                    for slot in range(column, column + width):
-                        covered.setdefault(slot, text)
-    return grid
+            while hanging and hanging[-1][0] <= x:
+                x = take_hanging()
+            height, width = _spans(attributes) if "span" in attributes.lower() else (1, 1)
+            if height > 1:
+                passed_on.append((x, y + height - 1, len(rectangles)))
+            rectangles.append((y, y + 1, x, x + width, " ".join("".join(texts).split()) or None))
+            x += width
+        while hanging:
+            x = take_hanging()
+        hanging = sorted(passed_on, key=itemgetter(0))[::-1]
+        row_ends.append(x)
 
 
 def _attribute(attributes: str, wanted: str) -> str:
@@ -180,9 +216,11 @@ def _is_hidden(attributes: str) -> bool:
 
 
 def _spans(attributes: str) -> tuple[int, int]:
-    """A cell's rowspan and colspan, each 1 unless it is a positive integer."""
+    """A cell's rowspan and colspan, each 1 unless it is a positive integer.
+
+    Rows and columns are numbered in 32 bits, so all spans of eleven digits or more come to the
+    same.
+    """
     values = [_attribute(attributes, name).strip().lstrip("0") for name in ("rowspan", "colspan")]
-    height, width = (int(float(v)) if v.isascii() and v.isdigit() else 1 for v in values)
-    if width > _IMPOSSIBLE_COLSPAN:
-        raise OverflowError(f"a cell spans {width} columns")
+    height, width = (int(v[:11]) if v.isascii() and v.isdigit() else 1 for v in values)
     return height, width

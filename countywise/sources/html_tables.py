@@ -1,69 +1,71 @@
 """Tables scraped from landed web pages, as cells, column names and records.
 
-A page's grid stays in one row until it is exploded, so none of these steps needs a shuffle.
+A page's grid is a list of rectangles, one per cell however much it spans, and stays in one row
+until Spark explodes it. So no step needs a shuffle, and a span costs nothing until its slots are
+asked for.
 """
 
 from collections.abc import Mapping
-from functools import partial
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from countywise.functions.text import matches
 from countywise.operators.columns import with_column_once
 from countywise.sources import html_grid
 
 TABLE_CLASS = "wikitable"
+_COLUMNS_AT_ONCE = 4096
 
 cloudpickle.register_pickle_by_value(html_grid)
 
 
 def read_grids(
-    pages: DataFrame, css_class: str = TABLE_CLASS, keep_html: bool = False
+    pages: DataFrame, css_class: str = TABLE_CLASS, header_only: bool = False
 ) -> DataFrame:
-    """Replace each page's ``html`` by the grid of its first table of the class ``css_class``.
+    """Add the grid of the first table of the class ``css_class`` in each page's ``html``.
 
-    ``header``, ``body`` and ``footer`` are arrays of equally long rows of cell texts, with spans
-    copied into every slot they cover. ``names`` has each column's header texts, joined top down.
-    All four are null for a page without such a table.
+    ``header`` and ``data`` are the rectangles that tile the header and the rows below it, top down.
+    ``header_rows``, ``body_rows``, ``data_rows`` and ``width`` are its measures. ``names`` has the
+    header texts, joined top down, of each run of columns that begins at one of the ``name_starts``.
+    All are null for a page without such a table.
     """
-    grid_type = ArrayType(ArrayType(StringType()))
-    sections = [StructField(section, grid_type) for section in html_grid.SECTIONS]
-    kept = (pages if keep_html else pages.drop("html")).schema
-    add_grids = partial(html_grid.add_grids, css_class=css_class, keep=kept.names)
-    grids = pages.mapInArrow(add_grids, StructType([*kept, *sections]))
 
-    def name(_: Column, column: Column) -> Column:
-        levels = F.transform("header", lambda row: F.get(row, column))
-        return F.when(F.exists(levels, F.isnotnull), F.array_join(levels, " "))
+    @F.arrow_udf(from_arrow_type(html_grid.GRID_TYPE))
+    def grid(html: pa.Array) -> pa.Array:
+        return html_grid.read_tables(html, css_class, header_only)
 
-    any_row = F.coalesce(*[F.get(section, 0) for section in html_grid.SECTIONS])
-    return with_column_once(grids, "names", F.transform(any_row, name))
+    def name(start: Column) -> Column:
+        return F.nullif(F.array_join(_column_texts("header", start), " "), F.lit(""))
+
+    grids = with_column_once(pages, "_grid", grid("html")).select(*pages.columns, "_grid.*")
+    # A table without a header has one run of unnamed columns.
+    first = F.when(F.col("width") > 0, F.array(F.lit(0).cast("long"))).otherwise(F.array())
+    starts = F.sort_array(F.array_union(first, "header.left"))
+    grids = with_column_once(grids, "name_starts", starts)
+    return with_column_once(grids, "names", F.transform("name_starts", name))
 
 
 def grid_cells(grids: DataFrame, *keep: str) -> DataFrame:
     """A row per slot, with its ``section``, its place in the whole grid and its ``text``."""
-    rows = grids.select(
-        *keep,
-        F.size("header").alias("_body_start"),
-        (F.size("header") + F.size("body")).alias("_footer_start"),
-        F.concat(*html_grid.SECTIONS).alias("_rows"),
-    ).select("*", F.posexplode_outer("_rows").alias("row_idx", "_row"))
+    cells = grids.select(*keep, "header_rows", "body_rows", F.inline(F.concat("header", "data")))
+    rows = cells.withColumn("row_idx", F.explode(F.sequence("top", F.col("bottom") - 1)))
     section = (
-        F.when(F.col("row_idx") < F.col("_body_start"), "header")
-        .when(F.col("row_idx") < F.col("_footer_start"), "body")
+        F.when(F.expr("row_idx < header_rows"), "header")
+        .when(F.expr("row_idx < header_rows + body_rows"), "body")
         .otherwise("footer")
     )
-    cells = F.posexplode("_row").alias("col_idx", "text")
-    return rows.select(*keep, section.alias("section"), "row_idx", cells)
+    return _per_column(rows).select(*keep, section.alias("section"), "row_idx", "col_idx", "text")
 
 
 def column_names(grids: DataFrame, *keep: str) -> DataFrame:
     """A row per column, with its flattened ``name`` and the table's number of header ``levels``."""
-    names = F.posexplode("names").alias("col_idx", "name")
-    return grids.select(*keep, names, F.size("header").alias("levels"))
+    runs = _runs(F.col("name_starts"), lambda _, index: [F.get("names", index).alias("name")])
+    named = grids.select(*keep, F.col("header_rows").alias("levels"), F.inline(runs))
+    return _per_column(named).select(*keep, "col_idx", "name", "levels")
 
 
 def typed_values(grids: DataFrame, *keep: str) -> DataFrame:
@@ -75,52 +77,77 @@ def typed_values(grids: DataFrame, *keep: str) -> DataFrame:
     def plain(text: Column) -> Column:
         return F.replace(text, F.lit(","))
 
-    def is_numeric(_: Column, column: Column) -> Column:
-        def is_number(row: Column) -> Column:
-            return matches(plain(F.get(row, column)), r"-?[0-9]+(?:\.[0-9]+)?")
-
-        # The least of a column's verdicts skips empty slots, and is null if all are empty.
-        return F.array_min(F.transform(_data_rows(), is_number)).eqNullSafe(True)
-
-    typed = with_column_once(grids, "_numeric", F.transform("names", is_numeric))
-    rows = typed.select("*", F.posexplode(_data_rows()).alias("_row_idx", "_row"))
-    slots = rows.select("*", F.posexplode("_row").alias("col_idx", "text"))
-    numeric, text = F.get("_numeric", "col_idx"), F.col("text")
-    return slots.select(
+    def contents(start: Column, _: Column) -> list[Column]:
+        run = F.size(F.filter("name_starts", lambda earlier: earlier <= start)) - 1
+        return [F.get("names", run).alias("name"), _column_texts("data", start).alias("texts")]
+
+    starts = F.sort_array(F.array_union("name_starts", "data.left"))
+    columns = with_column_once(grids, "_starts", starts)
+    columns = columns.select(*keep, F.inline(_runs(F.col("_starts"), contents)))
+    # The least of a column's verdicts skips empty slots, and is null if all are empty.
+    verdicts = F.transform("texts", lambda text: matches(plain(text), r"-?[0-9]+(?:\.[0-9]+)?"))
+    columns = with_column_once(columns, "is_numeric", F.array_min(verdicts).eqNullSafe(True))
+    rows = columns.select("*", F.posexplode("texts").alias("_row", "text")).drop("texts")
+    numeric, text = F.col("is_numeric"), F.col("text")
+    return _per_column(rows).select(
         *keep,
-        (F.col("_row_idx") + 1).alias("row_no"),
+        (F.col("_row") + 1).alias("row_no"),
         "col_idx",
-        F.get("names", "col_idx").alias("name"),
-        numeric.alias("is_numeric"),
+        "name",
+        "is_numeric",
         F.when(~numeric, text).alias("text_value"),
         F.when(numeric, plain(text).try_cast("double")).alias("number_value"),
     )
 
 
-def has_headers(headers: Mapping[str, str]) -> Column:
-    """Whether a grid has a column for each of the headers."""
-    lacking = F.array_except(F.lit(list(headers)), "names")
-    return F.array_size(lacking).eqNullSafe(0)
+def has_headers(headers: Column) -> Column:
+    """Whether a grid has a column for each header of an array."""
+    return F.array_size(F.array_except(headers, "names")).eqNullSafe(0)
 
 
-def named_columns(grids: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def named_columns(grids: DataFrame, headers: Mapping[str, Column]) -> DataFrame:
     """A row per table row below the header, numbered by ``row_no``, with the chosen columns added.
 
-    ``headers`` maps a flattened header to the name of its output column. Of equal headers the
-    leftmost counts. A page that lacks a header, or has no such rows, gives one unnumbered row.
+    ``headers`` gives the flattened header of each output column. Of equal headers the leftmost
+    counts. A page that lacks a header, or has no such rows, gives one unnumbered row.
     """
-    places = F.array(*[F.array_position("names", header).cast("int") for header in headers])
-    data_rows = F.when(has_headers(headers), _data_rows())
-    rows = grids.withColumn("_places", places).select(
-        "*", F.posexplode_outer(data_rows).alias("row_no", "_row")
+    wanted = F.array(*headers.values())
+    starts = F.transform(
+        wanted, lambda header: F.get(
+            "name_starts", F.array_position("names", header).cast("int") - 1
+        )
     )
-    columns = {
-        name: F.get("_row", F.col("_places")[index] - 1)
-        for index, name in enumerate(headers.values())
-    }
+    placed = with_column_once(grids, "_starts", starts)
+    texts = [_column_texts("data", F.get("_starts", index)) for index in range(len(headers))]
+    row_type = ", ".join(f"{name}: string" for name in headers)
+    table = F.when(has_headers(wanted), F.arrays_zip(*texts).cast(f"array<struct<{row_type}>>"))
+    rows = placed.select("*", F.posexplode_outer(table).alias("row_no", "_row"))
+    columns = {name: F.col("_row")[name] for name in headers}
     named = rows.withColumns({"row_no": F.col("row_no") + 1, **columns})
-    return named.drop("_places", "_row", *html_grid.SECTIONS)
+    return named.drop("_starts", "_row", "header", "data")
+
+
+def _column_texts(section: str, column: Column) -> Column:
+    """The text of each of a section's rows in one column."""
+    cells = F.filter(section, lambda cell: (cell.left <= column) & (column < cell.right))
+    return F.flatten(
+        F.transform(cells, lambda cell: F.array_repeat(cell.text, cell.bottom - cell.top))
+    )
+
+
+def _runs(starts: Column, fields) -> Column:
+    """The runs of columns between sorted ``starts``, with the ``fields(start, index)`` of each."""
+
+    def run(start: Column, index: Column) -> Column:
+        end = F.coalesce(F.get(starts, index + 1), "width")
+        return F.struct(start.alias("left"), end.alias("right"), *fields(start, index))
+
+    return F.transform(starts, run)
 
 
-def _data_rows() -> Column:
-    return F.concat("body", "footer")
+def _per_column(rows: DataFrame) -> DataFrame:
+    """A row per ``col_idx`` from ``left`` up to ``right``, in two steps that keep arrays short."""
+    last = F.col("right") - 1
+    blocks = rows.withColumn("left", F.explode(F.sequence("left", last, F.lit(_COLUMNS_AT_ONCE))))
+    columns = F.sequence("left", F.least(last, F.col("left") + (_COLUMNS_AT_ONCE - 1)))
+    return blocks.withColumn("col_idx", F.explode(columns.cast("array<int>")))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countywise.functions.codes import mapped
 from countywise.functions.text import digits_to_long
 from countywise.sources.html_tables import has_headers, named_columns, read_grids
 from countywise.sources.inputs import read_payloads
@@ -29,38 +30,45 @@ def read_pages(spark: SparkSession, data_dir: str, country: str | None = None) -
     return pages.where(F.col("country") == country) if country else pages
 
 
-def read_figures(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
-    """The figures of all usable pages of one country."""
-    return figures(read_grids(read_pages(spark, data_dir, country)), country)
+def read_figures(spark: SparkSession, data_dir: str, *countries: str) -> DataFrame:
+    """The figures of all usable pages of some countries, from one pass over the pages."""
+    pages = read_pages(spark, data_dir).where(F.col("country").isin(*countries))
+    rows = unpack_figures(read_grids(pages), *countries).where(F.col("row_no").isNotNull())
+    return rows.select(*figure_columns(*countries))
 
 
 def parse_pages(pages: DataFrame, country: str) -> DataFrame:
     """Add each page's grid, and the ``reason`` why it gives no figures for ``country``, if so."""
     reason = (
         F.when(F.col("names").isNull(), "no_table")
-        .when(~has_headers(HEADERS[country]), "missing_headers")
-        .when(F.size("body") + F.size("footer") == 0, "no_rows")
+        .when(~has_headers(F.lit(list(HEADERS[country]))), "missing_headers")
+        .when(F.col("data_rows") == 0, "no_rows")
     )
-    return read_grids(pages, keep_html=True).withColumn("reason", reason)
+    return read_grids(pages).withColumn("reason", reason)
 
 
-def figure_columns(country: str) -> list[str]:
-    return ["page_id", "fetched_at", "row_no", *HEADERS[country].values()]
+def figure_columns(*countries: str) -> list[str]:
+    names = [name for country in countries for name in HEADERS[country].values()]
+    return ["page_id", "fetched_at", "row_no", *names]
 
 
-def unpack_figures(grids: DataFrame, country: str) -> DataFrame:
-    """A row per state of the tables that have ``country``'s headers, and one per other page.
+def unpack_figures(grids: DataFrame, *countries: str) -> DataFrame:
+    """A row per state of the tables that have their country's headers, and one per other page.
 
     US populations become numbers. Brazilian ones come in several notations and stay as printed.
     """
-    rows = named_columns(grids, HEADERS[country])
-    if country != USA:
-        return rows
-    without_commas = F.replace(F.col("usa_state_pop"), F.lit(","))
-    return rows.withColumn("usa_state_pop", digits_to_long(without_commas))
-
-
-def figures(grids: DataFrame, country: str) -> DataFrame:
-    """A state's name and population per row of the tables that have ``country``'s headers."""
-    rows = unpack_figures(grids, country).where(F.col("row_no").isNotNull())
-    return rows.select(*figure_columns(country))
+    own_country, read = F.col("country"), ["_name", "_population"]
+    headers = {
+        column: mapped(
+            own_country, {country: list(HEADERS[country])[index] for country in countries}
+        )
+        for index, column in enumerate(read)
+    }
+    columns = {
+        name: F.when(own_country == country, F.col(column))
+        for country in countries
+        for name, column in zip(HEADERS[country].values(), read)
+    }
+    if USA in countries:
+        columns["usa_state_pop"] = digits_to_long(F.replace(columns["usa_state_pop"], F.lit(",")))
+    return named_columns(grids, headers).withColumns(columns).drop(*read)

@@ -76,7 +76,9 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         while tag in self.PARENTS and self.open[-1].tag not in self.PARENTS[tag]:
             self.open.pop()
-        element = SubElement(self.open[-1], tag, {name: value or "" for name, value in attrs})
+        element = Element(tag, {name: value or "" for name, value in attrs})
+        if tag != "style" and "display:none" not in element.get("style", "").replace(" ", ""):
+            self.open[-1].append(element)
         if tag not in ("br", "meta", "img"):
             self.open.append(element)
 
@@ -90,8 +92,6 @@ class _TreeBuilder(HTMLParser):
 
 
 def _text(element: Element) -> str:
-    if element.tag == "style" or "display:none" in element.get("style", "").replace(" ", ""):
-        return ""
     return " " if element.tag == "br" else (element.text or "") + "".join(map(_text, element))
 
 
@@ -110,7 +110,7 @@ def table_grid(page: str | None) -> list[tuple[str, list]]:
         return [[cell for cell in row if cell.tag in ("td", "th")] for row in rows]
 
     sections = {"header": rows_in("thead"), "body": rows_in("tbody", "tr")}
-    if not sections["header"]:
+    if tables[0].find("thead") is None:
         while sections["body"] and all(cell.tag == "th" for cell in sections["body"][0]):
             sections["header"].append(sections["body"].pop(0))
     sections["footer"] = rows_in("tfoot")

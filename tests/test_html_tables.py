@@ -2,6 +2,7 @@ import html
 import re
 import time
 from functools import cache
+from operator import itemgetter
 
 import pytest
 from hypothesis import given, settings
@@ -15,8 +16,19 @@ from tests.support import assert_same_rows, at, physical_plan, read_rows, stated
 parsed_pages = cache(brute_force.parsed_pages)
 
 
-def grid(markup: str) -> dict:
-    return read_table(f'<table class="wikitable">{markup}</table>', "wikitable")
+def grid(markup: str, before: str = '<table class="wikitable">') -> dict:
+    """The rows of texts in each section, from rectangles that must cover every slot just once."""
+    table = read_table(f"{before}{markup}</table>", "wikitable")
+    rows = [[] for _ in range(table["header_rows"] + table["data_rows"])]
+    for top, bottom, left, right, text in sorted(
+        table["header"] + table["data"], key=itemgetter(2)
+    ):
+        for row in rows[top:bottom]:
+            assert len(row) == left
+            row += [text] * (right - left)
+    assert all(len(row) == table["width"] for row in rows)
+    body, footer = table["header_rows"], table["header_rows"] + table["body_rows"]
+    return {"header": rows[:body], "body": rows[body:footer], "footer": rows[footer:]}
 
 
 @pytest.mark.parametrize(
@@ -61,9 +73,42 @@ def test_spans_are_copied_within_their_section():
     }
 
 
-def test_absurd_spans_do_not_exhaust_memory():
-    assert grid(f"<tr><td rowspan={10**30} colspan=2000>a")["body"] == [["a"] * 2000]
-    assert grid(f"<tr><td colspan={10**12}>a") is None
+def test_a_colspan_pushes_the_rowspans_it_crosses_in_its_own_row_only():
+    markup = "<tr><td>a<td rowspan=3>b<td rowspan=2>c<tr><td colspan=2>d<td>e<tr><td>f"
+    assert grid(markup)["body"] == [
+        ["a", "b", "c", None, None],
+        ["d", "d", "b", "c", "e"],
+        ["f", "b", None, None, None],
+    ]
+
+
+def test_absurd_spans_take_one_rectangle():
+    markup = f"<table class=wikitable><tr><td rowspan={'9' * 5000} colspan={10**9}>a<tr><tr>"
+    assert read_table(markup, "wikitable")["data"] == [(0, 3, 0, 10**9, "a")]
+
+
+def test_a_page_with_absurd_spans_keeps_its_records_and_slots(spark, inputs):
+    name, figure = brute_force.USA_HEADERS
+    markup = (
+        f"<table class=wikitable><tr><th>{name}<th colspan=1000001>wide<th>{figure}"
+        f"<tr><td rowspan={'9' * 400}>Utah<td colspan=1000001><td>3,400"
+    )
+    inputs.add("population_pages", [{"country": "usa", "html": markup}])
+    assert tuples(ingestion.ingest_usa_population(spark, inputs.path)) == [(1, 1, "Utah", 3400)]
+    slots = scraping.html_table_cells(spark, inputs.path).selectExpr("count(*)", "sum(col_idx)")
+    assert tuples(slots) == [(2 * 1_000_003, 2 * sum(range(1_000_003)))]
+
+
+def test_hidden_sections_rows_and_cells_take_no_slots():
+    hidden = "style='display:none'"
+    assert grid(
+        f"<thead {hidden}><tr><th>old</thead><tr><th>State<th {hidden} rowspan=2>key<th>People"
+        f"<tr><td>Utah<td>3<tr {hidden}><td>Utah<td>999<tbody {hidden}><tr><td>Ohio<tbody><td>Iowa"
+    ) == {"header": [["State", "People"]], "body": [["Utah", "3"], ["Iowa", None]], "footer": []}
+
+
+def test_an_empty_thead_is_the_whole_header():
+    assert grid("<thead></thead><tr><th>a") == {"header": [], "body": [["a"]], "footer": []}
 
 
 def test_with_a_thead_other_rows_of_th_are_body():
@@ -79,7 +124,7 @@ def test_only_the_first_real_table_of_the_class_counts():
     )
     assert read_table(decoys, "wikitable") is None
     real = "<table class='a\twikitable'><tr><td>real</table><table class=wikitable><tr><td>second"
-    assert read_table(decoys + real, "wikitable")["body"] == [["real"]]
+    assert grid(real, before=decoys)["body"] == [["real"]]
 
 
 @settings(database=None)
@@ -100,7 +145,7 @@ def test_any_markup_gives_a_rectangle(pieces):
 def test_cells_and_headers_match_a_full_parse(spark, data_dir):
     pages = parsed_pages(data_dir)
     cells = scraping.html_table_cells(spark, data_dir)
-    assert physical_plan(cells).count("MapInArrow") == 1
+    assert physical_plan(cells).count("ArrowEvalPython") == 1
     assert_same_rows(
         cells,
         [
