@@ -20,9 +20,21 @@ class Location:
         """The path with its file system named, for readers that lack the session's defaults."""
         return self._fs.makeQualified(self._handle).toString()
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self._spark, self.uri.rpartition("/")[0])
+
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
+    def modified(self) -> int:
+        """When this was last changed, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._handle).getModificationTime()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, which must hold no commas; none if it does not exist."""
         if not self.exists():
@@ -58,13 +70,17 @@ class Location:
         self._fs.mkdirs(self._handle)
 
     def move_to(self, target: "Location") -> None:
-        """Give this folder a new path on the same file system; fails if that exists."""
+        """Give this file or folder a new path on the same file system; fails if that exists."""
         if target.exists():
             raise FileExistsError(target.path)
         self._fs.mkdirs(target._handle.getParent())
         if not self._fs.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete this folder. Only for one that the running process has made itself."""
+        self._fs.delete(self._handle, True)
+
     def make_temporary_folder(self) -> None:
         """Create this folder and have it removed when the application ends."""
         if self.exists():

@@ -4,28 +4,34 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countywise.operators.latest import latest_per_key
-from countywise.operators.sizing import broadcast_if_small
+from countywise.operators.sizing import fits_broadcast
 from countywise.storage.tables import Screen, Table
 
+DELETED = "is_deleted"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that shows, for each non-null key, the row that comes last in ``order``.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Readers
-    resolve the appended loads, and after ``max_appends`` of them they are folded into a snapshot.
-    Upserting the same rows twice, or in another order, gives the same table.
+    An upsert writes only its own rows, and readers resolve them. After ``max_appends`` upserts
+    these are packed into one load. The snapshot is rewritten only once the later rows amount to
+    ``fold_share`` of it, so the cost per upserted row does not grow with the table. Upserting the
+    same rows twice, or in another order, gives the same table.
     """
 
     table: Table
     keys: Sequence[str]
     order: Sequence[str]
     upserts_win: bool = False
-    """Whether upserted rows always come after the stored ones, which saves readers a scan."""
+    """Whether upserted rows always come after the stored ones, which saves readers a scan. Such a
+    table may have the column ``is_deleted``, by which an upsert removes a key."""
     max_appends: int = 32
+    fold_share: float = 0.25
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -35,21 +41,37 @@ class KeyedTable:
     ) -> None:
         """Add ``rows``; the other arguments are as in ``Table.append``."""
         self.table.append(rows, batch_id, screen)
-        if self.table.appended_loads() > self.max_appends:
-            self.table.replace(self.read(), allow_empty=True)
+        if self.table.appended_loads() <= self.max_appends:
+            return
+        snapshot_rows, later_rows = self.table.row_counts()
+        if later_rows >= self.fold_share * snapshot_rows:
+            self.table.replace(self._resolved().sortWithinPartitions(*self.keys), allow_empty=True)
+        else:
+            version = self.table.version()
+            self.table.pack(self._latest(self.table.read_appended()), version)
 
     def read(self, if_missing: StructType | None = None) -> DataFrame:
-        """The current row of every key; ``if_missing`` is as in ``Table.read``.
-
-        While the upserted keys are few enough to broadcast, the snapshot is not shuffled.
-        """
-        snapshot, appended = self.table.read_apart()
-        if appended is None:
-            return self.table.read(if_missing) if snapshot is None else snapshot
-        if snapshot is None:
-            return latest_per_key(appended, self.keys, self.order)
-        touched = broadcast_if_small(appended.select(*self.keys).distinct())
+        """The current row of every key; ``if_missing`` is as in ``Table.read``."""
+        return (self._resolved() if self.exists() else self.table.read(if_missing)).drop(DELETED)
+
+    def _resolved(self) -> DataFrame:
+        snapshot, later = self.table.read_apart()
+        if later is None:
+            return snapshot
+        rows = self._latest(later) if snapshot is None else self._merged(snapshot, later)
+        return rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows
+
+    def _merged(self, snapshot: DataFrame, later: DataFrame) -> DataFrame:
+        """The snapshot is shuffled once, or not at all if the upserted keys can be broadcast."""
+        keys = list(self.keys)
+        touched = later.select(*keys).distinct()
+        if not fits_broadcast(touched):
+            return self._latest(later.unionByName(snapshot, allowMissingColumns=True))
         if not self.upserts_win:
-            appended = appended.unionByName(snapshot.join(touched, list(self.keys), "left_semi"))
-        untouched = snapshot.join(touched, list(self.keys), "left_anti")
-        return latest_per_key(appended, self.keys, self.order).unionByName(untouched)
+            rivals = snapshot.join(F.broadcast(touched), keys, "left_semi")
+            later = later.unionByName(rivals, allowMissingColumns=True)
+        untouched = snapshot.join(F.broadcast(touched), keys, "left_anti")
+        return self._latest(later).unionByName(untouched, allowMissingColumns=True)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.order)

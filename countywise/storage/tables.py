@@ -1,25 +1,26 @@
 """Named tables whose readers never see a half-written load.
 
 Spark's overwrite mode empties the target before it writes, so a failed job loses the table. Here
-each load goes to a new numbered folder and counts only once a marker file bears its name::
+each load goes to a new numbered folder and counts only once a head record of that number names it::
 
     landed_messages/
-        _published/                    the markers of the loads 1 to 4
+        _published/                    the head records 1 to 4
         0000000001-snapshot-1f0c.../   replaces everything before it
         0000000002-append-9a41.../     superseded by the next
         0000000003-packed-5d02.../     the appended rows before it, in fewer files
         0000000004-append-77be.../     rows added since
-        0000000005-append-c2d3.../     no marker: still running or failed, so invisible
+        0000000005-append-c2d3.../     no record: still running or failed, so invisible
 
-A table has one writer at a time. Nothing is deleted here, since a reader may still be scanning an
-old load; ``Table.superseded`` lists the folders that a retention policy can drop.
+The last record is all that a writer needs, so an append lists no folder and costs the same however
+many came before. A table has one writer at a time. A reader may still be scanning a replaced load,
+so that stays: see ``retention`` and ``Table.superseded``.
 """
 
 import json
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -28,11 +29,12 @@ from pyspark.sql.types import StructType
 
 from countywise.operators.columns import quoted
 from countywise.operators.literals import empty_frame
+from countywise.storage import retention
 from countywise.storage.files import Location
 
 log = logging.getLogger(__name__)
 
-_MARKERS = "_published"
+_HEADS = "_published"
 _SCHEMA = "_schema.json"
 # A load's files lie in a partition folder, so that one write can fill a second folder beside it.
 _PART = "load_part"
@@ -78,21 +80,52 @@ class Screen:
 
 
 @dataclass(frozen=True)
-class _Load:
-    folder: str
-    number: int
-    kind: str
-    batch_id: int | None
+class _Head:
+    """A table as one load left it. All loads after ``settled_version`` are appends."""
+
+    version: int = 0
+    folder: str | None = None
+    last_batch_id: int = -1
+    snapshot: str | None = None
+    packed: list[str] = field(default_factory=list)
+    settled_version: int = 0
+    appended_schema: dict | None = None
+    snapshot_rows: int = 0
+    later_rows: int = 0
+
+    def has_batch(self, batch_id: int | None) -> bool:
+        return batch_id is not None and batch_id <= self.last_batch_id
 
-    @classmethod
-    def after(cls, version: int, kind: str, batch_id: int | None = None) -> "_Load":
-        batch = "" if batch_id is None else f"-{batch_id}"
-        return cls.parse(f"{version + 1:010d}-{kind}-{uuid.uuid4().hex[:12]}{batch}")
 
-    @classmethod
-    def parse(cls, folder: str) -> "_Load":
-        number, kind, _, *batch = folder.split("-")
-        return cls(folder, int(number), kind, int(batch[0]) if batch else None)
+@dataclass
+class _Load:
+    """A load in the making, on top of the table as it was at ``base``."""
+
+    base: _Head
+    kind: str
+    batch_id: int | None = None
+    schema: StructType | None = None
+    rows: int = 0
+
+    def __post_init__(self) -> None:
+        self.folder = f"{self.base.version + 1:010d}-{self.kind}-{uuid.uuid4().hex}"
+
+    def head(self) -> _Head:
+        base, version = self.base, self.base.version + 1
+        batch_id = base.last_batch_id if self.batch_id is None else self.batch_id
+        head = _Head(version, self.folder, batch_id, settled_version=version)
+        if self.kind == "snapshot":
+            return replace(head, snapshot=self.folder, snapshot_rows=self.rows)
+        head = replace(head, snapshot=base.snapshot, snapshot_rows=base.snapshot_rows)
+        if self.kind == "packed":
+            return replace(head, packed=[*base.packed, self.folder], later_rows=base.later_rows)
+        return replace(
+            head,
+            packed=base.packed,
+            settled_version=base.settled_version,
+            appended_schema=_widened(base.appended_schema, self.schema).jsonValue(),
+            later_rows=base.later_rows + self.rows,
+        )
 
 
 class Table:
@@ -104,22 +137,26 @@ class Table:
         self.name = name
         self.file_format = file_format
         self.location = Location(spark, f"{root}/{name}")
+        self._last_seen = _Head()
+        self._quarantine: Table | None = None
 
     def quarantine(self) -> "Table":
         """The table beside this one that holds the input which could not be loaded into it."""
-        return Table(self.spark, self.root, f"{self.name}_quarantine", self.file_format)
+        name = f"{self.name}_quarantine"
+        self._quarantine = self._quarantine or Table(self.spark, self.root, name, self.file_format)
+        return self._quarantine
 
     # Reading
 
     def exists(self) -> bool:
-        return bool(self._loads())
+        return self.version() > 0
 
     def version(self) -> int:
         """A number that rises with every published load; 0 before the first."""
-        return max((load.number for load in self._loads()), default=0)
+        return self._head().version
 
     def read(self, if_missing: StructType | None = None) -> DataFrame:
-        """The current rows, with the schema they were given.
+        """The current rows, with every column that any of their loads has.
 
         A table that was never loaded is an error, unless ``if_missing`` gives the schema of an
         empty result.
@@ -132,17 +169,28 @@ class Table:
         return empty_frame(self.spark, if_missing)
 
     def read_apart(self) -> tuple[DataFrame | None, DataFrame | None]:
-        """The settled rows and those appended since, each None if there is no such load."""
-        loads = self._current_loads()
-        appends = [load for load in loads if load.kind == "append"]
+        """The last snapshot's rows and all later ones, each None if there is no such load."""
+        head = self._head()
         # Loads with partition folders of their own cannot share a scan.
-        settled = _union([self._scan([load]) for load in loads if load.kind != "append"])
-        return settled, self._scan(appends) if appends else None
+        later = [self._scan_load(folder) for folder in head.packed]
+        later += [self._scan_appended(head)] if head.appended_schema else []
+        return self._scan_load(head.snapshot) if head.snapshot else None, _union(later)
 
     def read_appended(self) -> DataFrame:
         """One file scan of the rows appended since the table was last replaced or packed."""
-        _, appended = self.read_apart()
-        return self._scan_folders([], self.read().schema) if appended is None else appended
+        head = self._head()
+        if head.appended_schema:
+            return self._scan_appended(head)
+        return self._scan([], self.read().schema)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that the newest appended batch added, given its id."""
+        head = self._head()
+        if head.last_batch_id != batch_id:
+            raise LookupError(f"batch {batch_id} is not the newest of {self.name}")
+        while head.version == head.settled_version:
+            head = self._head_at(head.version - 1)
+        return self._scan_load(head.folder)
 
     # Writing
 
@@ -161,12 +209,11 @@ class Table:
         ``allow_empty``. The rows that ``screen`` rejects replace the quarantine's contents, also
         when they leave nothing for the table.
         """
-        load = _Load.after(self.version(), "snapshot")
-        written = self._write(load, rows, partition_by, screen)
-        if not written and not allow_empty:
+        load = self._write(_Load(self._head(), "snapshot"), rows, partition_by, screen)
+        if not load.rows and not allow_empty:
             raise EmptyLoadError(f"refusing to replace {self.name} with an empty load")
         self._publish(load, check)
-        return written
+        return load.rows
 
     def refresh(self, rows: DataFrame) -> DataFrame:
         """Replace a derived table, for which no rows is a valid result, and read it back."""
@@ -176,64 +223,95 @@ class Table:
     def append(
         self, rows: DataFrame, batch_id: int | None = None, screen: Screen | None = None
     ) -> None:
-        """Add all of ``rows`` or none. A ``batch_id`` that was appended before is skipped."""
-        if not self._has_batch(batch_id):
-            load = _Load.after(self.version(), "append", batch_id)
-            self._write(load, rows, screen=screen)
-            self._publish(load)
+        """Add all of ``rows`` or none. Batch ids must rise; one that does not is skipped.
+
+        ``rows`` may bring new columns and lack old ones, but a column cannot change its type.
+        """
+        head = self._head()
+        if not head.has_batch(batch_id):
+            self._publish(self._write(_Load(head, "append", batch_id), rows, screen=screen))
 
     def pack(
-        self, rows: DataFrame, version: int, *, partition_by: Sequence[str], check: Check
+        self,
+        rows: DataFrame,
+        version: int,
+        *,
+        partition_by: Sequence[str] = (),
+        check: Check | None = None,
     ) -> DataFrame:
         """Put ``rows`` in place of what ``read_appended`` gave at ``version``; read them back."""
-        load = _Load.after(version, "packed")
-        if self._write(load, rows, partition_by):
+        load = self._write(_Load(self._head_at(version), "packed"), rows, partition_by)
+        if load.base.appended_schema:
             self._publish(load, check)
-        return self._scan([load])
+        return self._scan([load.folder], load.schema)
 
     # Upkeep
 
     def appended_loads(self) -> int:
         """How many loads were appended since the table was last replaced or packed."""
-        return sum(load.kind == "append" for load in self._current_loads())
+        head = self._head()
+        return head.version - head.settled_version
+
+    def row_counts(self) -> tuple[int, int]:
+        """How many rows the last snapshot has, and how many were appended after it."""
+        head = self._head()
+        return head.snapshot_rows, head.later_rows
 
     def folders(self) -> list[str]:
         """The folders whose files make up the table now, for readers outside this library."""
-        return [self._path(load) for load in self._current_loads()]
+        return [self._path(folder) for folder in self._current_folders(self._head())]
 
     def superseded(self) -> list[str]:
         """The folders of the loads that were replaced, or that failed and were overtaken."""
-        current = self._current_loads()
-        version = current[-1].number if current else 0
-        written = {_Load.parse(name) for name in self.location.names() if name[0].isdigit()}
-        return sorted(self._path(load) for load in written - set(current) if load.number <= version)
-
-    def _loads(self) -> list[_Load]:
-        return [_Load.parse(folder) for folder in (self.location / _MARKERS).names()]
-
-    def _current_loads(self) -> list[_Load]:
-        current: list[_Load] = []
-        for load in self._loads():
-            if load.kind == "snapshot":
-                current = []
-            elif load.kind == "packed":
-                current = [earlier for earlier in current if earlier.kind != "append"]
-            current.append(load)
-        return current
-
-    def _has_batch(self, batch_id: int | None) -> bool:
-        return batch_id is not None and any(load.batch_id == batch_id for load in self._loads())
-
-    def _path(self, load: _Load) -> str:
-        return f"{self.location.path}/{load.folder}/{_ROWS}"
-
-    def _scan(self, loads: list[_Load]) -> DataFrame:
-        stored = (self.location / f"{loads[-1].folder}/{_SCHEMA}").read_text()
-        schema = StructType.fromJson(json.loads(stored))
-        return self._scan_folders([self._path(load) for load in loads], schema)
-
-    def _scan_folders(self, paths: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.load(paths, self.file_format, schema)
+        head = self._head()
+        written = {name for number, name in self._written_folders() if number <= head.version}
+        return sorted(map(self._path, written - set(self._current_folders(head))))
+
+    def _record(self, version: int) -> Location:
+        return self.location / f"{_HEADS}/{version:010d}"
+
+    def _head(self) -> _Head:
+        """Records are numbered without gaps, so the last is found in doubling steps."""
+        version, step = self._last_seen.version, 1
+        while step:
+            if self._record(version + step).exists():
+                version, step = version + step, 2 * step
+            else:
+                step //= 2
+        self._last_seen = self._head_at(version)
+        return self._last_seen
+
+    def _head_at(self, version: int) -> _Head:
+        if version == self._last_seen.version:
+            return self._last_seen
+        return _Head(**json.loads(self._record(version).read_text()))
+
+    def _written_folders(self) -> list[tuple[int, str]]:
+        return [(int(name[:10]), name) for name in self.location.names() if name[0].isdigit()]
+
+    def _appended_folders(self, head: _Head) -> list[str]:
+        """Where a failed load has left a second folder of some number, that record decides."""
+        found: dict[int, str] = {}
+        for number, name in self._written_folders() if head.appended_schema else []:
+            if head.settled_version < number <= head.version:
+                found[number] = self._head_at(number).folder if number in found else name
+        return list(found.values())
+
+    def _current_folders(self, head: _Head) -> list[str]:
+        return [*filter(None, [head.snapshot]), *head.packed, *self._appended_folders(head)]
+
+    def _path(self, folder: str) -> str:
+        return f"{self.location.path}/{folder}/{_ROWS}"
+
+    def _scan_load(self, folder: str) -> DataFrame:
+        stored = (self.location / f"{folder}/{_SCHEMA}").read_text()
+        return self._scan([folder], StructType.fromJson(json.loads(stored)))
+
+    def _scan_appended(self, head: _Head) -> DataFrame:
+        return self._scan(self._appended_folders(head), StructType.fromJson(head.appended_schema))
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.load(list(map(self._path, folders)), self.file_format, schema)
 
     def _write(
         self,
@@ -241,49 +319,75 @@ class Table:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         screen: Screen | None = None,
-    ) -> int:
+    ) -> _Load:
         """Write the files of a load without publishing it, and count the table's own rows."""
         folder, counter = self.location / load.folder, Observation()
         if screen:
-            kept = F.count_if(F.col(_PART) == "rows").alias("rows")
-            self._save(screen.marked(rows).observe(counter, kept), folder, [_PART, *partition_by])
-            rejected = rows.select(*map(quoted, screen.rejected_columns))
-            self.quarantine()._adopt(folder / _REJECTED, rejected.schema, load)
+            counts = [F.count_if(F.col(_PART) == part).alias(part) for part in ("rows", "rejected")]
+            self._save(
+                screen.marked(rows).observe(counter, *counts), folder, [_PART, *partition_by]
+            )
+            rejected = rows.select(*map(quoted, screen.rejected_columns)).schema
+            self.quarantine()._adopt(folder / _REJECTED, load, rejected, counter.get["rejected"])
             rows = rows.select(*map(quoted, screen.columns))
         else:
             counted = rows.observe(counter, F.count("*").alias("rows"))
             self._save(counted, folder / _ROWS, partition_by)
-        self._describe(load, rows.schema)
-        return counter.get["rows"]
+        load.schema, load.rows = rows.schema, counter.get["rows"]
+        self._describe(load)
+        return load
 
     def _save(self, rows: DataFrame, folder: Location, partition_by: Sequence[str]) -> None:
         # Text formats would otherwise cut timestamps to milliseconds.
         writer = rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         writer.format(self.file_format).partitionBy(*partition_by).save(folder.path)
 
-    def _adopt(self, files: Location, schema: StructType, origin: _Load) -> None:
+    def _adopt(self, files: Location, origin: _Load, schema: StructType, rows: int) -> None:
         """Publish the files that another table's load has just written for this one."""
-        if self._has_batch(origin.batch_id):
+        load = _Load(self._head(), origin.kind, origin.batch_id, schema, rows)
+        if load.base.has_batch(origin.batch_id):
             return
-        load = _Load.after(self.version(), origin.kind, origin.batch_id)
         if files.exists():
             files.move_to(self.location / f"{load.folder}/{_ROWS}")
-        self._describe(load, schema)
+        self._describe(load)
         self._publish(load)
 
-    def _describe(self, load: _Load, schema: StructType) -> None:
+    def _describe(self, load: _Load) -> None:
         # A partitioned write makes no folder for a part without rows.
         (self.location / f"{load.folder}/{_ROWS}").make_folder()
-        (self.location / f"{load.folder}/{_SCHEMA}").write_text(schema.json())
+        (self.location / f"{load.folder}/{_SCHEMA}").write_text(load.schema.json())
 
     def _publish(self, load: _Load, check: Check | None = None) -> None:
         if check:
-            check(self._scan([load]))
-        # This is no lock, but it narrows a clash from the length of a write to a moment.
-        if self.version() >= load.number:
-            raise ConcurrentWriteError(f"{self.name} changed while {load.folder} was being written")
-        (self.location / f"{_MARKERS}/{load.folder}").write_text("")
+            check(self._scan([load.folder], load.schema))
+        head, draft = load.head(), self.location / f"{load.folder}/_head.json"
+        draft.write_text(json.dumps(asdict(head)))
+        try:
+            draft.move_to(self._record(head.version))
+        except FileExistsError:
+            message = f"{self.name} changed while {load.folder} was being written"
+            raise ConcurrentWriteError(message) from None
+        self._last_seen = head
         log.info("published %s of %s", load.folder, self.name)
+        self._retire_replaced(load)
+
+    def _retire_replaced(self, load: _Load) -> None:
+        retention.note_written(load.folder)
+        if load.kind != "append":
+            replaced = self._current_folders if load.kind == "snapshot" else self._appended_folders
+            for folder in replaced(load.base):
+                retention.note_replaced(self.location, folder)
+        retention.remove_expired(self.spark)
+
+
+def _widened(stored: dict | None, schema: StructType) -> StructType:
+    """The columns of a stored schema, followed by those that only ``schema`` has."""
+    columns = {one.name.lower(): one for one in StructType.fromJson(stored)} if stored else {}
+    for column in schema:
+        known = columns.setdefault(column.name.lower(), column)
+        if known.dataType.simpleString() != column.dataType.simpleString():
+            raise TypeError(f"cannot append {column.simpleString()} to {known.simpleString()}")
+    return StructType(list(columns.values()))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame | None:

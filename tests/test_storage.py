@@ -1,3 +1,4 @@
+from collections import deque
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -5,10 +6,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from countywise.operators import sizing
 from countywise.operators.literals import literal_frame
 from countywise.session import run_side_by_side
-from countywise.storage import scratch
+from countywise.storage import retention, scratch
+from countywise.storage.files import Location
 from countywise.storage.keyed import KeyedTable
+from countywise.storage.outside import Collection
 from countywise.storage.tables import EmptyLoadError, Screen, Table
 from tests.support import assert_same_rows, at, physical_plan, tuples
 
@@ -90,6 +94,57 @@ def test_a_batch_is_appended_once_even_after_a_rewrite(spark, table):
     assert ids(table) == [0, 1]
 
 
+def test_an_append_costs_the_same_however_many_came_before(spark, table, monkeypatch):
+    calls = []
+
+    def counted(name):
+        method = getattr(Location, name)
+        return lambda location: calls.append(name) or method(location)
+
+    for name in ("exists", "names", "read_bytes"):
+        monkeypatch.setattr(Location, name, counted(name))
+    costs = []
+    for batch_id in range(6):
+        calls.clear()
+        table.append(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+        costs.append(tuple(calls))
+    assert len(set(costs)) == 1 and "names" not in calls
+    assert ids(Table(spark, table.root, table.name)) == list(range(6))
+
+
+def test_a_failed_append_stays_invisible_after_another_takes_its_number(spark, table):
+    table.append(spark.range(1))
+    with pytest.raises(TypeError, match="cannot append id:string"):
+        table.append(spark.range(1).selectExpr("'text' as id"))
+    table.append(spark.range(1, 2))
+    assert ids(table) == [0, 1] and len(table.superseded()) == 1
+
+
+def test_appends_with_different_columns_read_as_their_union(spark, table):
+    table.append(spark.range(1).withColumn("early", F.lit("a")))
+    table.append(spark.range(1, 2).withColumn("late", F.lit(True)))
+    assert_same_rows(table.read(), [(0, "a", None), (1, None, True)])
+
+
+def test_retention_removes_only_replaced_loads_of_this_run(spark, table, out_dir, monkeypatch):
+    copy = Collection("json", {"path": f"{out_dir}/copy"})
+
+    def load(size: int) -> None:
+        table.replace(spark.range(size))
+        copy.replace(spark.range(size))
+
+    load(1)
+    earlier_run = table.folders()
+    monkeypatch.setattr(retention, "_written", set())
+    monkeypatch.setattr(retention, "_replaced", deque())
+    monkeypatch.setattr(retention, "DEFAULT_RETENTION_SECONDS", 0)
+    load(2)
+    load(3)
+    assert table.superseded() == earlier_run and ids(table) == [0, 1, 2]
+    (retired,) = Path(out_dir, "_copy.retired").iterdir()
+    assert (spark.read.json(str(retired)).count(), copy.read(spark).count()) == (1, 3)
+
+
 def screened(spark, *numbers):
     """Numbers with their texts, and a screen that rejects the negative ones."""
     rows = [(number, str(number), "negative") for number in numbers]
@@ -156,6 +211,21 @@ def test_a_small_upsert_neither_rewrites_nor_shuffles_the_snapshot(spark, table)
     assert "SortMergeJoin" not in physical_plan(keyed.read())
 
 
+def test_a_snapshot_is_rewritten_only_after_a_share_of_it_was_upserted(spark, table, monkeypatch):
+    keyed = KeyedTable(table, ["id"], ["time"], max_appends=1)
+    table.replace(spark.range(100).withColumn("time", F.lit(1)))
+    (snapshot,) = table.folders()
+    for time in (0, 2):
+        keyed.upsert(spark.range(time, time + 1).withColumn("time", F.lit(time)))
+    assert table.folders()[0] == snapshot and table.appended_loads() == 0
+    monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 0)
+    assert_same_rows(keyed.read().groupBy("time").count(), [(1, 99), (2, 1)])
+    assert "Join" not in physical_plan(keyed.read())
+    for _ in range(2):
+        keyed.upsert(spark.range(20).withColumn("time", F.lit(3)))
+    assert snapshot not in table.folders() and table.row_counts() == (100, 0)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert all(path.startswith(shared) for path in scratch.materialize(spark.range(3)).inputFiles())
