@@ -54,10 +54,5 @@ def is_string_like(value: Column, pattern: str) -> Column:
     return is_kind(value, "string") & matches(value.cast("string"), pattern)
 
 
-def object_without(document: Column, keys: list[str]) -> Column:
-    """The entries of a map of values, other than ``keys``, as the text of a JSON object."""
-    return F.to_json(F.map_filter(document, lambda key, _: ~key.isin(keys)))
-
-
 def _type_prefix(value: Column) -> Column:
     return F.substring(F.schema_of_variant(value), 1, 3)

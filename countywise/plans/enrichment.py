@@ -7,10 +7,12 @@ from countywise.functions.codes import STATE_DIGITS, is_digits, repaired_code, s
 from countywise.operators.columns import quoted
 from countywise.operators.sizing import broadcast_if_small
 from countywise.plans import ingestion
-from countywise.sources.documents import STORE_KEY
+from countywise.sources import documents
+from countywise.sources.feed import OTHER_FIELDS
 from countywise.sources.inputs import read_collection
 from countywise.sources.records import read_records
 from countywise.sources.states import StateLookups
+from countywise.storage.outside import DocumentStore
 from countywise.storage.scratch import output_folder
 from countywise.storage.tables import Table
 
@@ -19,7 +21,7 @@ ENRICHED_TABLE = "enriched_counties"
 
 def without_store_ids(rows: DataFrame) -> DataFrame:
     """Drop the ids that a store gave its rows; they mean nothing in another table."""
-    return rows.drop("store_id", STORE_KEY)
+    return rows.drop("store_id", documents.STORE_KEY)
 
 
 def with_state_code(facts: DataFrame, pad_to: int | None = None) -> DataFrame:
@@ -41,14 +43,16 @@ def enrich(facts: DataFrame, lookups: StateLookups, pad_to: int | None = None) -
     return lookups.describe(coded).select(*names, *map(quoted, coded.columns), *figures)
 
 
-def enrich_counties(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def enrich_counties(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Rebuild ``enriched_counties`` from the stored records and lookups, and return its rows.
 
     Safe to run on a schedule: every run recomputes all rows, and readers keep the previous table
     until the new one is complete.
     """
     table = Table(spark, output_folder(spark, out_dir), ENRICHED_TABLE)
-    return table.refresh(_enriched_records(spark, data_dir))
+    return table.refresh(_enriched_records(spark, data_dir, file_format))
 
 
 def enrich_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -73,7 +77,24 @@ def raw_to_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = output_folder(spark, out_dir)
     ingestion.ingest_sources(spark, data_dir, out_dir)
-    return enrich_snapshots(spark, out_dir).drop("other_fields")
+    return enrich_snapshots(spark, out_dir).drop(OTHER_FIELDS)
+
+
+def evolve_final_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild ``enriched_feed`` from the landed feed, with a typed column for every further key.
+
+    The lookups are the stored ones. Returns the non-null values of the further columns as the
+    written table has them, one per row.
+    """
+    out_dir, source = output_folder(spark, out_dir), ingestion.COUNTY_FEED
+    ingestion.ingest_county_feed(spark, data_dir, out_dir)
+    facts = source.stored(Table(spark, out_dir, source.name)).drop("fetched_at")
+    facts = facts.withColumnRenamed(OTHER_FIELDS, "document")
+    enriched = enrich(facts, StateLookups.read(spark, data_dir))
+    widened = documents.documents_as_table(enriched, documents.infer_fields(facts))
+    written = Table(spark, out_dir, "enriched_feed").refresh(widened)
+    further = written.columns[len(enriched.columns) - 1 :]
+    return documents.field_values(written, further, "payload_id", "position", "state_name")
 
 
 def enrich_counties_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,17 +139,17 @@ def export_enriched_by_state(
     """Export the enriched records as JSON lines, a folder per state, and return a manifest.
 
     Records without a known state go to the folder 'unknown'. The manifest is computed from the
-    files as they read back. A rerun publishes a whole new export, so no stale folder lingers.
-    Every task writes its own share of each state, so a large state is not funnelled through one.
+    files as they read back. A rerun puts a whole new export at the same path, so no stale folder
+    lingers there. Every task writes its own share of each state, however large that is.
     """
     state = F.col("fips_state")
     is_known = F.col("state_name").isNotNull() & is_digits(state, STATE_DIGITS)
-    documents = _enriched_records(spark, data_dir).withColumn(
+    records = _enriched_records(spark, data_dir).withColumn(
         "folder", F.when(is_known, state).otherwise("unknown")
     )
-    export = Table(spark, output_folder(spark, out_dir), "enriched_by_state", "json")
-    export.replace(documents, allow_empty=True, partition_by=["folder"])
-    return export.read().groupBy("folder").agg(
+    export = DocumentStore(output_folder(spark, out_dir)).collection("enriched_by_state")
+    export.replace(records, partition_by=["folder"])
+    return export.read(spark, records.schema).groupBy("folder").agg(
         F.count("*").alias("documents"),
         F.coalesce(F.sum("cases_asd"), F.lit(0)).alias("cases"),
         F.count("usa_state_pop").alias("with_usa_pop"),
@@ -137,6 +158,8 @@ def export_enriched_by_state(
     )
 
 
-def _enriched_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = read_collection(spark, data_dir, "county_records")
-    return enrich(records, StateLookups.read(spark, data_dir))
+def _enriched_records(
+    spark: SparkSession, data_dir: str, file_format: str = "parquet"
+) -> DataFrame:
+    records = read_collection(spark, data_dir, "county_records", file_format)
+    return enrich(records, StateLookups.read(spark, data_dir, file_format))

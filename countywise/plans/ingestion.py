@@ -83,7 +83,7 @@ def _page_source(country: str) -> Source:
         id_column="page_id",
         payload_column="html",
         parse=partial(populations.parse_pages, country=country),
-        unpack=partial(populations.unpack_figures, country=country),
+        unpack=lambda grids: populations.unpack_figures(grids, country),
         record_columns=populations.figure_columns(country),
         country=country,
         findings=["names"],
@@ -95,9 +95,9 @@ COUNTY_FEED = Source(
     landed_in="feed_payloads",
     id_column="payload_id",
     payload_column="body",
-    parse=feed.parse_payloads,
-    unpack=feed.unpack_records,
-    record_columns=feed.RECORD_COLUMNS,
+    parse=lambda payloads: feed.with_whole_objects(feed.parse_payloads(payloads)),
+    unpack=feed.unpack_whole_records,
+    record_columns=[*feed.RECORD_COLUMNS, feed.OTHER_FIELDS],
     paged=True,
 )
 STATE_CODES = Source(
@@ -180,9 +180,9 @@ def ingest_sources(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def ingest_county_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace ``county_feed`` with a typed record per object of the accepted feed responses.
 
-    The table also keeps each record's fetch time and any keys that are not known fields.
+    The table also keeps each record's fetch time, and its further keys with their JSON kinds.
     """
-    return _ingest(spark, data_dir, out_dir, COUNTY_FEED, "county_feed").drop("other_fields")
+    return _ingest(spark, data_dir, out_dir, COUNTY_FEED, "county_feed").drop(feed.OTHER_FIELDS)
 
 
 def ingest_state_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

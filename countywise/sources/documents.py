@@ -1,13 +1,23 @@
 """Tables made of JSON documents that have no declared schema."""
 
+import hashlib
+import re
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countywise.functions import json_values
+from countywise.operators.columns import quoted
 from countywise.sources.strict_json import DOCUMENT, with_json_value
 
 STORE_KEY = "_id"
-MAX_COLUMNS = 1000
+_SUFFIX = re.compile(r"~[0-9a-f]{8}\Z", re.IGNORECASE)
+_VALUE = (
+    "struct<field: string, column_type: string, number_value: double, boolean_value: boolean,"
+    " text_value: string, nested_json: string>"
+)
 
 
 def parse_documents(rows: DataFrame, text: Column) -> DataFrame:
@@ -40,29 +50,66 @@ def infer_fields(documents: DataFrame) -> DataFrame:
     return kinds.groupBy("field").agg(inferred_type.alias("inferred_type"), filled.alias("filled"))
 
 
-def documents_as_table(
-    documents: DataFrame, fields: DataFrame, max_columns: int = MAX_COLUMNS
-) -> DataFrame:
-    """A row per document and a typed column per inferred field; nested values stay VARIANT.
+def documents_as_table(documents: DataFrame, fields: DataFrame) -> DataFrame:
+    """Replace ``document`` by a typed column per inferred field; nested values stay VARIANT.
+
+    Columns are named by ``column_names``. Without any other column the empty ``document`` stays.
+    """
+    kept = documents.drop("document").columns
+    types = dict(sorted(fields.select("field", "inferred_type").collect()))
+    columns = [
+        _typed(F.col("document")[field], types[field]).alias(name)
+        for field, name in zip(types, column_names(list(types), kept))
+    ]
+    nothing = F.map_filter("document", lambda key, _: key != STORE_KEY).alias("document")
+    return documents.select([*map(quoted, kept), *columns] or [nothing])
+
+
+def column_names(fields: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """A column name for each key, from which ``field_of`` gets the key back.
 
-    Senders can make up any number of keys, so only the ``max_columns`` most filled become columns.
-    The others, and keys that differ from an earlier one only in case, are kept as JSON in
-    ``other_fields``.
+    Spark does not tell names apart by case. So a key gets a suffix of '~' and eight digits of its
+    hash if it would clash with a ``taken`` name, or has a twin and is not itself in lower case. So
+    does a key that is empty or already ends like that.
     """
-    chosen = fields.orderBy(F.desc("filled"), "field").limit(max_columns + 1).collect()
-    types: dict[str, str] = {}
-    taken = {"", "other_fields"}
-    for field, inferred_type, _ in chosen[:max_columns]:
-        if field.lower() not in taken:
-            taken.add(field.lower())
-            types[field] = inferred_type
-
-    document = F.col("document")
-    columns = [_typed(document[field], types[field]).alias(field) for field in types]
-    if len(types) < len(chosen) or not types:
-        others = json_values.object_without(document, [STORE_KEY, *types])
-        columns.append(others.alias("other_fields"))
-    return documents.select(*columns)
+    twins, reserved = Counter(map(_folded, fields)), {"", *map(_folded, taken)}
+
+    def name(field: str) -> str:
+        folded = _folded(field)
+        if folded in reserved or _SUFFIX.search(field) or twins[folded] > 1 and field != folded:
+            return f"{field}~{hashlib.sha256(field.encode()).hexdigest()[:8]}"
+        return field
+
+    return list(map(name, fields))
+
+
+def field_of(column_name: str) -> str:
+    return _SUFFIX.sub("", column_name)
+
+
+def field_values(table: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """A row per non-null value of some inferred ``columns``, with its key and its column's type."""
+    types = dict(table.dtypes)
+
+    def described(name: str) -> Column:
+        value, null = F.col(quoted(name)), F.lit(None)
+        if types[name] == "variant":
+            nested = F.when(json_values.is_object(value), "struct").otherwise("array")
+            parts = [nested, null, null, null, F.to_json(value)]
+        elif types[name] == "string":
+            parts = [F.lit("string"), null, null, value, null]
+        elif types[name] == "boolean":
+            parts = [F.lit("boolean"), null, value, null, null]
+        else:
+            parts = [F.lit(types[name].replace("bigint", "long")), value, null, null, null]
+        return F.when(value.isNotNull(), F.struct(F.lit(field_of(name)), *parts).cast(_VALUE))
+
+    values = F.array(*map(described, columns)).cast(f"array<{_VALUE}>")
+    return table.select(*keep, F.inline(F.array_compact(values)))
+
+
+def _folded(name: str) -> str:
+    return name.upper().casefold()
 
 
 def _typed(value: Column, inferred_type: str) -> Column:

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from countywise.functions import json_values
 from countywise.functions.text import matches
 from countywise.operators.columns import with_column_once
-from countywise.sources.strict_json import DOCUMENT, with_json_value, with_text_objects
+from countywise.sources.strict_json import (
+    DOCUMENT,
+    allow_repeated_keys,
+    with_json_value,
+    with_text_objects,
+)
 
 # The keys of a feed object that become columns, and their types.
 FEED_FIELDS = {
@@ -22,7 +27,8 @@ FEED_FIELDS = {
     "prevalence_asd_ci": "string",
     "map_category": "string",
 }
-RECORD_COLUMNS = ["payload_id", "position", *FEED_FIELDS, "fetched_at", "other_fields"]
+RECORD_COLUMNS = ["payload_id", "position", *FEED_FIELDS, "fetched_at"]
+OTHER_FIELDS = "other_fields"
 FEED_ORDER = ["fetched_at", "payload_id", "position"]
 _INTEGER = "-?[0-9]+"
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?"
@@ -53,24 +59,29 @@ def unpack_records(parsed: DataFrame) -> DataFrame:
     """A row per object that ``parse_payloads`` found, and one per response that it rejected.
 
     Adds the ``RECORD_COLUMNS``. A value that cannot be read as its type, such as 'suppressed' or
-    '1,234', is null and leaves the rest of the record alone. Keys that are no known field are kept,
-    with the text of their values, as a JSON object in ``other_fields``.
+    '1,234', is null and leaves the rest of the record alone.
     """
-    accepted = F.when(F.col("reason").isNull(), F.col("objects"))
-    objects = parsed.select("*", F.posexplode_outer(accepted).alias("position", "_object"))
-    # Searching from the back makes the last of a repeated key count.
-    objects = with_column_once(objects.drop("objects"), "_keys", F.reverse(F.map_keys("_object")))
-    places = {name: F.array_position("_keys", name) for name in FEED_FIELDS}
-    texts = {
-        name: F.get(F.map_values("_object"), F.size("_keys") - place)
-        for name, place in places.items()
-    }
-    typed = {name: _typed(F.col(name), data_type) for name, data_type in FEED_FIELDS.items()}
-    all_known = sum((place > 0).cast("int") for place in places.values()) == F.size("_keys")
-    others = json_values.object_without(F.col("_object"), list(FEED_FIELDS))
-    texts["other_fields"] = F.when(all_known, "{}").otherwise(others)
-    records = objects.withColumns(texts).withColumns(typed)
-    return records.drop("_object", "_keys")
+    objects = F.posexplode_outer(_if_accepted(F.col("objects"))).alias("position", "_object")
+    return _with_fields(parsed.select("*", objects).drop("objects"))
+
+
+def with_whole_objects(parsed: DataFrame) -> DataFrame:
+    """Add the ``whole_objects``, with their JSON kinds, of the responses that have unknown keys."""
+    allow_repeated_keys(parsed.sparkSession)
+    keys = F.flatten(F.transform("objects", F.map_keys))
+    has_unknown_keys = F.exists(keys, lambda key: ~key.isin(*FEED_FIELDS))
+    whole = F.when(has_unknown_keys, F.try_parse_json("body").try_cast("array<variant>"))
+    return parsed.withColumn("whole_objects", F.coalesce(whole, F.array()))
+
+
+def unpack_whole_records(parsed: DataFrame) -> DataFrame:
+    """Like ``unpack_records`` after ``with_whole_objects``, with a map of all ``other_fields``."""
+    pairs = _if_accepted(F.arrays_zip("objects", "whole_objects"))
+    rows = parsed.select("*", F.posexplode_outer(pairs).alias("position", "_pair"))
+    document = F.col("_pair.whole_objects").cast(DOCUMENT)
+    others = F.map_filter(document, lambda key, _: ~key.isin(*FEED_FIELDS))
+    parts = {"_object": F.col("_pair.objects"), OTHER_FIELDS: F.coalesce(others, F.create_map())}
+    return _with_fields(rows.withColumns(parts).drop("objects", "whole_objects", "_pair"))
 
 
 def feed_records(parsed: DataFrame) -> DataFrame:
@@ -101,6 +112,21 @@ def feed_values(payloads: DataFrame) -> DataFrame:
     )
 
 
+def _if_accepted(value: Column) -> Column:
+    return F.when(F.col("reason").isNull(), value)
+
+
+def _with_fields(objects: DataFrame) -> DataFrame:
+    # Searching from the back makes the last of a repeated key count.
+    objects = with_column_once(objects, "_keys", F.reverse(F.map_keys("_object")))
+    texts = {
+        name: F.get(F.map_values("_object"), F.size("_keys") - F.array_position("_keys", name))
+        for name in FEED_FIELDS
+    }
+    typed = {name: _typed(F.col(name), data_type) for name, data_type in FEED_FIELDS.items()}
+    return objects.withColumns(texts).withColumns(typed).drop("_object", "_keys")
+
+
 def _succeeded() -> Column:
     return F.col("status_code").eqNullSafe(200)
 

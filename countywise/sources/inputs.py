@@ -29,8 +29,8 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
+    return f"{data_dir}/{name}.{file_format}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,12 +43,18 @@ def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def read_collection(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table with all the columns it has. Fails if a declared one is not among them.
+def read_collection(
+    spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
+    """A stored table with every column that any of its files has.
 
-    A declared schema would hide further columns and fill missing ones with nulls. Only the
-    store's own id is optional.
+    A declared schema would hide further columns and fill missing ones with nulls.
     """
-    rows = spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name, file_format)
+    return require_declared(spark.read.load(path, file_format, mergeSchema=True), name)
+
+
+def require_declared(rows: DataFrame, name: str) -> DataFrame:
+    """Fail if ``rows`` lack a declared column of a table. Only the store's own id is optional."""
     declared = StructType.fromDDL(SCHEMAS[name]).names
     return require_columns(rows, [column for column in declared if column != "store_id"], name)

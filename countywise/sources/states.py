@@ -27,7 +27,7 @@ COUNTERPARTS = {
     "VIRGINIA": "CEARÁ",
     "WISCONSIN": "AMAZONAS",
 }
-_TABLES = ("state_codes", "usa_populations", "brasil_populations")
+LOOKUP_TABLES = ("state_codes", "usa_populations", "brasil_populations")
 
 
 def read_state_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,11 @@ class StateLookups:
     counterparts: Mapping[str, str] = field(default_factory=COUNTERPARTS.copy)
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "StateLookups":
+    def read(
+        cls, spark: SparkSession, data_dir: str, file_format: str = "parquet"
+    ) -> "StateLookups":
         """The stored lookup tables. Fails at once if one lacks a column."""
-        return cls(*[read_collection(spark, data_dir, name) for name in _TABLES])
+        return cls(*[read_collection(spark, data_dir, name, file_format) for name in LOOKUP_TABLES])
 
     def with_names(self, rows: DataFrame) -> DataFrame:
         """Add ``state_name`` and its counterpart ``br_state``."""

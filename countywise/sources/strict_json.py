@@ -1,18 +1,20 @@
 """Parsing texts that must be exactly one JSON value.
 
 Spark's parsers stop after the first value and ignore what follows it. So a text is parsed as the
-first element of an array, and counts only if the second element turns out to be our end mark.
+first element of an array, and counts only if the second element turns out to be our end mark. The
+mark is drawn anew by every process, so no sender can know it and write it into a text.
 """
 
 import json
+import secrets
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.operators.columns import with_column_once
 
 DOCUMENT = "map<string, variant>"
-_END_MARK = "countywise:end-of-text"
+_END_MARK = secrets.token_urlsafe(12)
 
 
 def utf8_text(value: Column) -> Column:
@@ -28,16 +30,20 @@ def lenient_text(value: Column) -> Column:
 def with_json_value(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
     """Add the value of ``text`` as ``data_type``, whose VARIANT parts keep their JSON kinds.
 
-    It is null for any other text. Of a repeated key the last counts. Spark offers that only as a
-    session setting, which this function turns on.
+    It is null for any other text. Of a repeated key the last counts.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_keys(rows.sparkSession)
     enclosed = rows.withColumn(name, F.try_parse_json(_enclosed(text, _END_MARK)))
     is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
     value = F.try_variant_get(name, "$[0]", data_type)
     return with_column_once(enclosed, name, F.when(is_whole, value))
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a repeated key count. Spark offers that only as a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_text_objects(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the array of objects in ``text`` as maps of texts; null for any other text.
 

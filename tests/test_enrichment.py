@@ -9,7 +9,7 @@ from countywise.operators.columns import MissingColumnsError
 from countywise.operators.literals import literal_frame
 from countywise.plans import enrichment
 from countywise.sources.records import read_records
-from countywise.sources.states import StateLookups
+from countywise.sources.states import LOOKUP_TABLES, StateLookups
 from countywise.storage.tables import Table
 from tests.support import Inputs, assert_same_rows, physical_plan, tuples
 
@@ -74,6 +74,21 @@ def test_unknown_columns_pass_through_and_padding_is_optional(spark, stored):
     ]
 
 
+def test_a_column_that_only_a_later_file_has_passes_through(spark, stored):
+    folder = Path(stored.path, "county_records.parquet")
+    later = pq.read_table(folder).slice(0, 1).append_column("survey", pa.array([7]))
+    pq.write_table(later, folder / "part-999.parquet")
+    surveys = enrichment.enrich_counties(spark, stored.path).select("survey")
+    assert_same_rows(surveys, [(7,), *[(None,)] * len(ENRICHED)])
+
+
+def test_stored_tables_may_have_another_format(spark, stored, tmp_path):
+    for name in ("county_records", *LOOKUP_TABLES):
+        spark.read.parquet(f"{stored.path}/{name}.parquet").write.orc(f"{tmp_path}/{name}.orc")
+    enriched = enrichment.enrich_counties(spark, str(tmp_path), file_format="orc")
+    assert_same_rows(enriched.select(ADDED), ENRICHED)
+
+
 def test_a_missing_column_fails_early_and_keeps_the_final_table(spark, stored, out_dir, tmp_path):
     enrichment.enrich_counties(spark, stored.path, out_dir)
     drifted = Inputs(tmp_path / "drifted")
@@ -94,8 +109,8 @@ def test_facts_are_neither_shuffled_nor_sent_to_python(spark, sample_dir):
 
 def test_a_new_export_has_no_stale_folders(spark, stored, out_dir, tmp_path):
     def state_folders():
-        (export,) = Table(spark, out_dir, "enriched_by_state").folders()
-        return {folder.name.partition("=")[2]: folder for folder in Path(export).glob("folder=*")}
+        files = Path(out_dir, "enriched_by_state").rglob("*.json")
+        return {file.parent.name.partition("=")[2]: file.parent for file in files}
 
     enrichment.export_enriched_by_state(spark, stored.path, out_dir)
     assert set(state_folders()) == {"05", "06", "34", "49", "50", "unknown"}

@@ -31,7 +31,10 @@ def landed(inputs):
     inputs.add(
         "feed_payloads",
         [
-            response({"fips_county": "05001", "note": "a", "flags": [1]}, {"fips_county": 5001}),
+            response(
+                {"fips_county": "05001", "note": "5", "rank": 5, "flags": [1]},
+                {"fips_county": 5001},
+            ),
             response({"fips_county": "05001"}),
             response({"fips_county": "05003"}, status=503),
         ],
@@ -74,7 +77,8 @@ def test_a_run_reports_its_loads_and_a_second_run_changes_nothing(spark, landed,
     assert tuples(ingestion.ingest_sources(spark, landed.path, out_dir)) == report
     assert snapshots(spark, out_dir) == first
 
-    assert json.loads(first["county_feed"][0][-1]) == {"note": "a", "flags": "[1]"}
+    others = Table(spark, out_dir, "county_feed").read().selectExpr("to_json(other_fields)")
+    assert_same_rows(others, [('{"flags":[1],"note":"5","rank":5}',), ("{}",), ("{}",)])
     rejected = Table(spark, out_dir, "usa_population").quarantine().read().first()
     assert (rejected.reason, rejected.names) == ("missing_headers", ["State", "Population"])
     assert "<th>Population" in rejected.html
@@ -107,6 +111,43 @@ def test_enrichment_resumes_from_the_published_snapshots(spark, landed, out_dir)
     assert_same_rows(enrichment.enrich_snapshots(spark, out_dir).select(columns), expected)
 
 
+def test_a_hidden_copy_of_a_state_does_not_multiply_its_facts(spark, landed):
+    newest = page("usa", ("Arkansas", "7<tr style='display:none'><td>Arkansas<td>999"), day=5)
+    landed.add("population_pages", [newest])
+    enriched = enrichment.raw_to_enriched(spark, landed.path)
+    assert_same_rows(enriched.select("usa_state_pop"), [(7,), (7,), (None,)])
+
+
+def test_further_feed_keys_become_typed_columns_of_the_final_table(spark, inputs, out_dir):
+    inputs.add("state_codes", [{"fips_code": "05", "state_name": "Arkansas"}])
+    first = {
+        "fips_county": "05001",
+        "_id": 1,
+        "n": 5,
+        "x": 1,
+        "mixed": "5",
+        "POP": True,
+        "none": None,
+    }
+    second = {"N": [1], "x": 2.0, "mixed": {"a": 1}, "state_name": {"b": None}}
+    inputs.add("feed_payloads", [{"payload_id": 9, **response(first, second, {})}])
+    assert_same_rows(
+        enrichment.evolve_final_table(spark, inputs.path, out_dir),
+        [
+            (9, 0, "ARKANSAS", "n", "long", 5.0, None, None, None),
+            (9, 0, "ARKANSAS", "x", "double", 1.0, None, None, None),
+            (9, 0, "ARKANSAS", "mixed", "string", None, None, "5", None),
+            (9, 0, "ARKANSAS", "POP", "boolean", None, True, None, None),
+            (9, 1, None, "N", "array", None, None, None, "[1]"),
+            (9, 1, None, "x", "double", 2.0, None, None, None),
+            (9, 1, None, "mixed", "string", None, None, '{"a":1}', None),
+            (9, 1, None, "state_name", "struct", None, None, None, '{"b":null}'),
+        ],
+    )
+    written = Table(spark, out_dir, "enriched_feed").read()
+    assert written.count() == 3 and {("n", "bigint"), ("none", "string")} < set(written.dtypes)
+
+
 def test_facts_survive_without_any_lookup(spark, inputs):
     inputs.add("feed_payloads", [response({"fips_county": "05001"})])
     enriched = enrichment.raw_to_enriched(spark, inputs.path)

@@ -2,6 +2,9 @@
 
 import json
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -273,19 +276,47 @@ def test_documents_are_stored_with_their_inferred_columns(spark, inputs, out_dir
         ],
     )
     stored = Table(spark, out_dir, "documents").read()
-    assert "_id" not in stored.columns
+    (twin,) = [name for name in stored.columns if documents.field_of(name) == "N"]
+    assert "_id" not in stored.columns and len(stored.columns) == 8
     assert_same_rows(
-        stored.select("n", "x", "mixed", "`a.b`", F.to_json("list"), "other_fields"),
-        [
-            (1, 1.0, "1", True, "[1]", "{}"),
-            (2, 2.0, "b", None, None, '{"N":{"k":1}}'),
-            (None, None, None, None, None, "{}"),
-        ],
+        stored.select("n", "x", "mixed", "`a.b`", F.to_json("list"), F.to_json(stored[twin])),
+        [(1, 1.0, "1", True, "[1]", None), (2, 2.0, "b", None, None, '{"k":1}'), (None,) * 6],
     )
 
 
-def test_keys_beyond_the_column_limit_are_kept_as_json(spark):
-    texts = literal_frame(spark, [('{"a": 1, "b": "x"}',), ('{"a": 2}',)], "text string")
-    parsed = documents.parse_documents(texts, F.col("text"))
-    table = documents.documents_as_table(parsed, documents.infer_fields(parsed), max_columns=1)
-    assert tuples(table) == [(1, '{"b":"x"}'), (2, "{}")]
+def test_every_key_becomes_a_column_however_many_there_are(spark, inputs, out_dir):
+    document = {f"key {n}": n for n in range(1005)}
+    inputs.add("topic_messages", [{"value": json.dumps(document).encode()}])
+    scraping.infer_document_schema(spark, inputs.path, out_dir)
+    assert Table(spark, out_dir, "documents").read().toArrow().to_pylist() == [document]
+
+
+def test_column_names_are_distinct_in_any_case_and_reversible():
+    keys = [
+        "n",
+        "N",
+        "Ab",
+        "aB",
+        "Alone",
+        "",
+        "POP",
+        "ß",
+        "SS",
+        *documents.column_names(["N"], ["n"]),
+    ]
+    names = documents.column_names(keys, ["pop"])
+    assert list(map(documents.field_of, names)) == keys and {"n", "Alone"} < set(names)
+    assert len({name.upper() for name in [*names, "pop"]}) == len(keys) + 1
+
+
+def test_the_end_mark_of_one_process_is_of_no_use_in_another(spark):
+    code = "from countywise.sources.strict_json import _END_MARK; print(_END_MARK)"
+    root = Path(documents.__file__).parents[2]
+    mark = subprocess.check_output([sys.executable, "-c", code], cwd=root, text=True).strip()
+    # Made-up forgeries.
+    message = literal_frame(spark, [(f'{{"pop":5}},"{mark}"] junk'.encode(),)], "value binary")
+    assert decode_messages(message).first().is_corrupt
+    bodies = [(200, f'[{{}}],"{mark}"] junk'), (200, f'[{{}}],[{{"{mark}":null}}]] junk')]
+    payloads = literal_frame(spark, bodies, "status_code int, body string")
+    for parse in (feed.parse_payloads, feed.parse_keeping_kinds):
+        assert parse(payloads).where("reason is null").count() == 0
