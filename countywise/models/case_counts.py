@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from countywise.functions.codes import state_prefix
 from countywise.models.newton import Evaluation, NoMaximumError, maximize
-from countywise.sources.records import read_records, usable_reports
+from countywise.sources.records import read_usable_reports
 from countywise.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ def case_count_model(spark: SparkSession, data_dir: str) -> DataFrame:
     cases are left out. If the data do not determine the slopes, every ``factor`` is null.
     """
     cells = materialize(
-        usable_reports(read_records(spark, data_dir))
+        read_usable_reports(spark, data_dir)
         .groupBy(state_prefix(F.col("fips_county")).alias("state"), "report_year", "pop")
         .agg(F.count("*").alias("records"), F.sum("cases_asd").alias("cases"))
         .withColumn("year", F.col("report_year").cast("double") - BASE_YEAR)
@@ -76,8 +76,9 @@ def _evaluate(cells: DataFrame, slopes: np.ndarray) -> Evaluation:
     means, squares = first / total[:, None], second / total[:, None, None]
     uncentred = np.tensordot(cases, squares, 1)
     information = uncentred - (means.T * cases) @ means
-    if (np.diag(information) <= 1e-12 * np.diag(uncentred)).any():
-        raise NoMaximumError("a feature does not vary within any state")
+    # This also ends a search in which a slope grows without bound.
+    if (np.diag(information) <= 1e-12 * np.diag(uncentred) + 1e-14 * cases.sum()).any():
+        raise NoMaximumError("a feature does not vary among the expected cases of any state")
     return Evaluation(
         observed.sum(axis=0) @ slopes - cases @ np.log(total),
         observed.sum(axis=0) - cases @ means,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.operators.literals import literal_frame
-from countywise.sources.records import observed_rate, read_records, usable_reports
+from countywise.sources.records import observed_rate, read_usable_reports
 from countywise.storage.scratch import materialize
 
 # How far the classes' squared error may lie above the least possible one.
@@ -19,7 +19,7 @@ _MAX_REFINEMENTS = 16
 
 def natural_break_categories(spark: SparkSession, data_dir: str, classes: int = 5) -> DataFrame:
     """Data-driven map classes for the area rates, as an alternative to the fixed categories."""
-    rates = usable_reports(read_records(spark, data_dir)).select(observed_rate())
+    rates = read_usable_reports(spark, data_dir).select(observed_rate())
     return natural_breaks(rates, classes)
 
 

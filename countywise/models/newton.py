@@ -1,49 +1,61 @@
-"""Newton's method for likelihoods with few parameters, each evaluation being one Spark job."""
+"""Newton's method for concave likelihoods, each evaluation being one Spark job."""
 
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 
 # The error after a Newton step is about the square of the step.
 _FINAL_STEP = 1e-6
-_LONGEST_STEP = 3.0
-_MAX_EVALUATIONS = 60
+_FIRST_LONGEST_STEP = 3.0
+_MAX_EVALUATIONS = 200
 
 
 class NoMaximumError(ArithmeticError):
     """The likelihood has no single finite maximum."""
 
 
+class NoConvergenceError(RuntimeError):
+    """The search gave up, which says nothing about whether a maximum exists."""
+
+
 class Evaluation(NamedTuple):
     log_likelihood: float
     gradient: np.ndarray
-    information: np.ndarray
-    """The negated matrix of second derivatives."""
+    information: Any
+    """The negated matrix of second derivatives, in the form that the solver takes."""
+
+
+def solve_dense(information: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    variances = np.diag(information)
+    if (variances > 0).all():
+        scale = variances**-0.5
+        correlations = information * np.outer(scale, scale)
+        if np.linalg.cond(correlations) < 1e13:
+            return scale * np.linalg.solve(correlations, scale * gradient)
+    raise NoMaximumError("the data do not determine every parameter")
 
 
-def maximize(evaluate: Callable[[np.ndarray], Evaluation], start: np.ndarray) -> np.ndarray:
-    """The maximum of a concave log-likelihood. A step that makes it worse is halved."""
-    point, step, reached = start, np.zeros_like(start), -np.inf
+def maximize(
+    evaluate: Callable[[np.ndarray], Evaluation],
+    start: np.ndarray,
+    solve: Callable[[Any, np.ndarray], np.ndarray] = solve_dense,
+) -> np.ndarray:
+    """The maximum of a concave log-likelihood.
+
+    A step that makes it worse is halved. Each step that had to be shortened allows a longer one.
+    """
+    point, step, reached, longest = start, np.zeros_like(start), -np.inf, _FIRST_LONGEST_STEP
     for _ in range(_MAX_EVALUATIONS):
         found = evaluate(point + step)
         if not found.log_likelihood >= reached - 1e-9 * abs(reached):
-            step = step / 2
+            step, longest = step / 2, _FIRST_LONGEST_STEP
             continue
         point, reached = point + step, found.log_likelihood
-        step = _newton_step(found)
+        step = solve(found.information, found.gradient)
         length = np.abs(step).max()
         if length < _FINAL_STEP:
             return point + step
-        step = step * min(1.0, _LONGEST_STEP / length)
-    raise NoMaximumError(f"no convergence in {_MAX_EVALUATIONS} evaluations")
-
-
-def _newton_step(found: Evaluation) -> np.ndarray:
-    variances = np.diag(found.information)
-    if (variances > 0).all():
-        scale = variances**-0.5
-        correlations = found.information * np.outer(scale, scale)
-        if np.linalg.cond(correlations) < 1e13:
-            return scale * np.linalg.solve(correlations, scale * found.gradient)
-    raise NoMaximumError("the data do not determine every parameter")
+        if length > longest:
+            step, longest = step * longest / length, 1.5 * longest
+    raise NoConvergenceError(f"no convergence in {_MAX_EVALUATIONS} evaluations")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countywise.functions.codes import COUNTY_CODES, code_from_number
 from countywise.functions.rates import round_exact
 from countywise.sources.inputs import read_table
-from countywise.sources.records import FIGURES, has_sound_counts, read_records, usable_reports
+from countywise.sources.records import FIGURES, has_sound_counts, read_usable_reports
 from countywise.sources.synthetic import CODE_RANGE, POP_RANGE
 from countywise.storage.scratch import materialize
 
@@ -27,7 +27,7 @@ _DEGREES_OF_FREEDOM = 8
 def implausible_count_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every incoming count by how likely it is to be test traffic or an entry error."""
     counts = read_table(spark, data_dir, "county_counts")
-    scored = score_counts(counts, usable_reports(read_records(spark, data_dir)))
+    scored = score_counts(counts, read_usable_reports(spark, data_dir))
     return scored.select("count_id", *FIGURES, *SCORE_COLUMNS)
 
 

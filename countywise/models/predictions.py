@@ -41,9 +41,8 @@ def impute_missing_cases(
         .when(F.col("store_id") % hold_out_one_in == 0, "held_out")
         .otherwise("training")
     )
-    stored = records.read_records(spark, data_dir)
     reports = materialize(
-        records.current_reports(stored, "store_id", *records.FIGURES)
+        records.read_current_reports(spark, data_dir, "store_id", *records.FIGURES)
         .where(records.has_county_code() & (F.col("pop") > 0))
         .select(*records.REPORT_KEY, *records.FIGURES, role.alias("row_role"))
     )
@@ -59,7 +58,7 @@ def next_year_category_forecast(spark: SparkSession, data_dir: str, year: int =
     How uncertain a forecast is beyond counting noise is learned by forecasting the year before.
     ``actual_category`` is there to judge the result and plays no part in it.
     """
-    reports = materialize(records.usable_reports(records.read_records(spark, data_dir)))
+    reports = materialize(records.read_usable_reports(spark, data_dir))
     backtest, forecast = run_side_by_side(
         spark, [partial(_forecast, reports, target) for target in (year - 1, year)]
     )

@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.operators.sizing import broadcast_if_small
-from countywise.sources.records import (
-    COUNTY_YEAR,
-    REPORT_KEY,
-    observed_rate,
-    read_records,
-    usable_reports,
-)
+from countywise.sources.records import COUNTY_YEAR, REPORT_KEY, observed_rate, read_usable_reports
 from countywise.storage.scratch import materialize
 
 # The relative error of the weights after a Newton step is about the square of their change.
@@ -26,7 +20,7 @@ def smoothed_area_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     How much true rates vary within a county and year is estimated as by Paule and Mandel (1982).
     Where sampling noise explains all differences, every area gets the mean.
     """
-    reports = materialize(usable_reports(read_records(spark, data_dir)))
+    reports = materialize(read_usable_reports(spark, data_dir))
     reports = reports.withColumn("rate", observed_rate())
     fitted = reports.join(broadcast_if_small(_fit_counties(reports)), COUNTY_YEAR)
     rate, mean, variance = F.col("rate"), F.col("county_mean"), F.col("variance")

@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.operators.ordered import OrderedGroups, group_sum, position
-from countywise.sources.records import county_year_totals, read_records
+from countywise.sources.records import read_county_year_totals
 from countywise.storage.scratch import materialize
 
 YEARS = range(2016, 2024)
 # The search ends when a step lowers the squared error by less than this share.
 _LEAST_GAIN = 0.002
-_MAX_STEPS = 30
 
 
 def county_trend_clusters(
@@ -25,10 +24,10 @@ def county_trend_clusters(
     starts from equal groups cut by growth. That needs no random draw, and as no step raises the
     error, the result is never worse than those groups.
     """
-    shapes = materialize(_shapes(county_year_totals(read_records(spark, data_dir)), years))
+    shapes = materialize(_shapes(read_county_year_totals(spark, data_dir), years))
     assigned = _equal_groups(shapes, clusters)
     groups = _summarize(assigned, len(years))
-    for _ in range(_MAX_STEPS if groups else 0):
+    while groups:
         moved = shapes.withColumn("cluster", _nearest([group.centre for group in groups]))
         regrouped = _summarize(moved, len(years))
         if len(regrouped) < len(groups):

@@ -2,24 +2,74 @@
 
 Given the year effects, an area's cases are simply shared out over its years in proportion to
 population times effect. So the area levels never need to be stored or joined: Newton's method runs
-on the few year effects, and each step is one scan of a table with one row per area.
+on the year effects, and each step is one scan of a table with one row per area. Sums are kept only
+for the pairs of years that meet in some area, so there may be any number of years.
 """
 
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.models.newton import Evaluation, maximize
-from countywise.operators.columns import with_column_once
-from countywise.sources.records import read_records, usable_reports
+from countywise.models.sparse import SparseMatrix, solve_symmetric, strong_components
+from countywise.sources.records import read_usable_reports
 from countywise.storage.scratch import materialize
 
-# Each step solves a system with a row per year.
-MAX_YEARS = 1000
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PAIRS_AT_ONCE = 2**20
+# Beside the pairs of years, a step sums the gradient and the likelihood under these indexes.
+_GRADIENT, _LIKELIHOOD = -1, -2
+
+
+class _Reports(NamedTuple):
+    """The reports of some areas, sorted by ``area``. Areas and years are numbered from 0."""
+
+    area: np.ndarray
+    year: np.ndarray
+    cases: np.ndarray
+    pop: np.ndarray
+
+    @classmethod
+    def of(cls, areas: pa.RecordBatch, years: np.ndarray) -> "_Reports":
+        year, cases, pop = (column.to_numpy() for column in areas["reports"].flatten().flatten())
+        area = areas["reports"].value_parent_indices().to_numpy()
+        return cls(area, np.searchsorted(years, year), cases.astype(float), pop.astype(float))
+
+    def area_sum(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.area, values)[self.area]
+
+    def area_max(self, values: np.ndarray) -> np.ndarray:
+        firsts = np.flatnonzero(np.diff(self.area, prepend=-1))
+        return np.maximum.reduceat(values, firsts)[self.area]
+
+    def shares(self, groups: np.ndarray, log_effects: np.ndarray) -> np.ndarray:
+        """Each report's share of its area's cases; 0 outside the group of years that has them."""
+        own_group = self.area_max(np.where(self.cases > 0, groups[self.year], -1))
+        logs = np.where(groups[self.year] == own_group, log_effects[self.year], -np.inf)
+        weights = self.pop * np.exp(logs - np.nan_to_num(self.area_max(logs)))
+        return weights / np.maximum(self.area_sum(weights), 1)
+
+    def pairs(self, left: np.ndarray, right: np.ndarray) -> Iterator[tuple]:
+        """Both years and the product ``left * right`` of any two reports of an area, in blocks."""
+        sizes = np.bincount(self.area)
+        firsts, chosen = (np.cumsum(sizes) - sizes)[self.area], np.flatnonzero(left)
+        block = np.cumsum(sizes[self.area[chosen]]) // _PAIRS_AT_ONCE
+        for some in np.split(chosen, np.flatnonzero(np.diff(block)) + 1):
+            counts = sizes[self.area[some]]
+            one = np.repeat(some, counts)
+            other = np.repeat(
+                firsts[some] - np.cumsum(counts) + counts, counts
+            ) + np.arange(len(one))
+            yield self.year[one], self.year[other], left[one] * right[other]
 
 
 @dataclass(frozen=True)
@@ -27,39 +77,24 @@ class _Panel:
     """A table with each area's array of ``reports``, and the sorted years that occur in it."""
 
     areas: DataFrame
-    years: list[int]
+    years: np.ndarray
 
     @classmethod
     def of(cls, reports: DataFrame) -> "_Panel":
         # An area has one current report per year, which bounds its array.
         report = F.struct("report_year", "cases_asd", "pop")
         areas = materialize(reports.groupBy("area_id").agg(F.collect_list(report).alias("reports")))
-        distinct = areas.select(F.explode("reports.report_year")).distinct()
-        years = sorted(year for (year,) in distinct.limit(MAX_YEARS + 1).collect())
-        if len(years) > MAX_YEARS:
-            raise ValueError(f"cannot fit effects for more than {MAX_YEARS} different years")
-        return cls(areas, years)
-
-    def total(self, statistic: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """Sum a vector ``statistic(cases, pop)`` of area-by-year matrices over all areas."""
-        years = np.array(self.years)
-
-        def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = 0
-            for batch in batches:
-                reports = batch["reports"].flatten()
-                area = batch["reports"].value_parent_indices().to_numpy()
-                year = np.searchsorted(years, reports.field("report_year").to_numpy())
-                cases, pop = np.zeros((2, batch.num_rows, len(years)))
-                cases[area, year] = reports.field("cases_asd").to_numpy()
-                pop[area, year] = reports.field("pop").to_numpy()
-                total = total + statistic(cases, pop).ravel()
-            values = np.atleast_1d(total).astype(float)
-            yield pa.record_batch({"index": np.arange(len(values)), "value": values})
-
-        sums = self.areas.select("reports").mapInArrow(sum_task, "index bigint, value double")
-        totals = sums.groupBy("index").sum("value").collect()
-        return np.array([value for _, value in sorted(totals)])
+        years = areas.select(F.explode("reports.report_year")).distinct().toArrow()
+        return cls(areas, np.sort(years[0].to_numpy()))
+
+    def total(self, cells: Callable[[_Reports], Iterator[tuple]]) -> SparseMatrix:
+        """The non-zero sums over all areas of the ``(rows, columns, values)`` from ``cells``."""
+        summed = partial(_summed_cells, self.years, cells)
+        sums = self.areas.select("reports").mapInArrow(
+            summed, "row long, column long, value double"
+        )
+        sums = sums.groupBy("row", "column").agg(F.sum("value").alias("value")).where("value != 0")
+        return SparseMatrix(*(column.to_numpy() for column in sums.toArrow().columns))
 
 
 def area_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,75 +102,67 @@ def area_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike plain yearly rates, the fit is not distorted by areas that join or leave.
     """
-    panel = _Panel.of(usable_reports(read_records(spark, data_dir)))
-    groups = _comparable_years(panel) if panel.years else np.zeros(0, int)
-    return _fitted(panel, groups, np.exp(_log_effects(panel, groups)))
+    panel = _Panel.of(read_usable_reports(spark, data_dir))
+    groups = _comparable_years(panel)
+    return panel.areas.mapInArrow(
+        partial(_fitted, panel.years, groups, _log_effects(panel, groups)),
+        "area_id bigint, report_year int, cases_asd bigint, pop bigint, fitted_cases double",
+    )
 
 
 def _comparable_years(panel: _Panel) -> np.ndarray:
-    """For each year, the index of the first year whose effect has a finite ratio to its own.
+    """For each year, the index of one of the years whose effects have a finite ratio to its own.
 
     Fitted cases can shift from one year to another if some area has cases in the one and a report
     in the other. Unless they can also shift back, the yearly totals forbid the shift, and the fit
     only approaches that as the ratio of the effects grows without bound. Fitting each group of
     mutually reachable years apart gives this limit exactly.
     """
-    size = len(panel.years)
-    shifts = panel.total(lambda cases, pop: np.sign(cases).T @ np.sign(pop)).reshape(size, size)
-    reach = np.sign(shifts + np.eye(size))
-    for _ in range(size.bit_length()):
-        reach = np.sign(reach @ reach)
-    return (reach * reach.T).argmax(axis=1)
+    shifts = panel.total(
+        lambda reports: reports.pairs(np.sign(reports.cases), np.sign(reports.pop))
+    )
+    return strong_components(shifts, len(panel.years))
 
 
 def _log_effects(panel: _Panel, groups: np.ndarray) -> np.ndarray:
-    """The log effects, that of the first year of each group being fixed at 0."""
+    """The log effects, that of the year which names its group being fixed at 0."""
     free = groups != np.arange(len(groups))
-    comparable = (groups[:, None] == groups).astype(float)
-    size = free.sum()
-
-    def expanded(point: np.ndarray) -> np.ndarray:
-        log_effects = np.zeros(len(groups))
-        log_effects[free] = point
-        return log_effects
-
-    def evaluate(point: np.ndarray) -> Evaluation:
-        effects = np.exp(expanded(point))
-
-        def statistic(cases: np.ndarray, pop: np.ndarray) -> np.ndarray:
-            has_cases = cases.any(axis=1)
-            cases, pop = cases[has_cases], pop[has_cases]
-            weights = pop * effects * np.sign(cases @ comparable)
-            shares = weights / weights.sum(axis=1, keepdims=True)
-            log_likelihood = cases[cases > 0] @ np.log(shares[cases > 0])
-            fitted = shares[:, free] * cases.sum(axis=1, keepdims=True)
-            gradient = (cases[:, free] - fitted).sum(axis=0)
-            information = np.diag(fitted.sum(axis=0)) - fitted.T @ shares[:, free]
-            return np.concatenate([[log_likelihood], gradient, information.ravel()])
-
-        sums = panel.total(statistic)
-        return Evaluation(sums[0], sums[1 : size + 1], sums[size + 1 :].reshape(size, size))
-
-    return expanded(maximize(evaluate, np.zeros(size)) if size else np.zeros(0))
-
-
-def _fitted(panel: _Panel, groups: np.ndarray, effects: np.ndarray) -> DataFrame:
-    def of_year(report: Column, values: np.ndarray) -> Column:
-        years = F.lit(panel.years).cast("array<int>")
-        by_year = F.map_from_arrays(years, F.lit(values.tolist()).cast("array<double>"))
-        return by_year[report["report_year"]]
-
-    def weight(report: Column) -> Column:
-        in_group = of_year(report, groups) == F.col("group")
-        return F.when(in_group, report["pop"] * of_year(report, effects)).otherwise(0.0)
-
-    def area_sum(value: Callable[[Column], Column]) -> Column:
-        return F.aggregate("reports", F.lit(0.0), lambda total, report: total + value(report))
-
-    with_cases = F.filter("reports", lambda report: report["cases_asd"] > 0)
-    areas = panel.areas.withColumn("group", of_year(F.get(with_cases, 0), groups))
-    level = F.try_divide(area_sum(lambda report: report["cases_asd"]), area_sum(weight))
-    areas = with_column_once(areas, "level", F.coalesce(level, F.lit(0.0)))
-    reports = areas.withColumn("report", F.explode("reports"))
-    fitted = F.col("level") * weight(F.col("report"))
-    return reports.select("area_id", "report.*", fitted.alias("fitted_cases"))
+
+    def evaluate(log_effects: np.ndarray) -> Evaluation:
+        rows, columns, values = panel.total(partial(_derivatives, groups, log_effects))
+        in_gradient = (rows == _GRADIENT) & free[columns]
+        gradient = np.bincount(columns[in_gradient], values[in_gradient], len(groups))
+        inner = (rows >= 0) & free[rows] & free[columns]
+        information = SparseMatrix(rows[inner], columns[inner], values[inner])
+        return Evaluation(values[rows == _LIKELIHOOD].sum(), gradient, information)
+
+    start = np.zeros(len(groups))
+    return maximize(evaluate, start, solve_symmetric) if free.any() else start
+
+
+def _derivatives(groups: np.ndarray, log_effects: np.ndarray, reports: _Reports) -> Iterator[tuple]:
+    year, cases, shares = reports.year, reports.cases, reports.shares(groups, log_effects)
+    fitted = shares * reports.area_sum(cases)
+    yield np.full_like(year, _LIKELIHOOD), year, cases * np.log(np.where(cases > 0, shares, 1))
+    yield np.full_like(year, _GRADIENT), year, cases - fitted
+    yield year, year, fitted
+    yield from reports.pairs(-fitted, shares)
+
+
+def _summed_cells(years: np.ndarray, cells, batches) -> Iterator[pa.RecordBatch]:
+    names = ["row", "column", "value"]
+    for batch in batches:
+        for block in cells(_Reports.of(batch, years)):
+            groups = pa.table(list(block), names).group_by(names[:2], use_threads=False)
+            yield from groups.aggregate([("value", "sum")]).rename_columns(names).to_batches()
+
+
+def _fitted(
+    years: np.ndarray, groups: np.ndarray, log_effects: np.ndarray, batches
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        reports = _Reports.of(batch, years)
+        fitted = reports.shares(groups, log_effects) * reports.area_sum(reports.cases)
+        rows = pa.RecordBatch.from_struct_array(batch["reports"].flatten())
+        rows = rows.add_column(0, "area_id", batch["area_id"].take(reports.area))
+        yield rows.append_column("fitted_cases", pa.array(fitted))

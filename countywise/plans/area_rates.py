@@ -8,13 +8,7 @@ from pyspark.sql import functions as F
 from countywise.operators.cumulative import with_cumulative_sums
 from countywise.operators.medians import exact_medians
 from countywise.operators.sizing import broadcast_if_small
-from countywise.sources.records import (
-    COUNTY_YEAR,
-    REPORT_KEY,
-    observed_rate,
-    read_records,
-    usable_reports,
-)
+from countywise.sources.records import COUNTY_YEAR, REPORT_KEY, observed_rate, read_usable_reports
 from countywise.storage.scratch import materialize
 
 # The modified z-score of Iglewicz and Hoaglin (1993): its scale and its usual limit.
@@ -33,7 +27,7 @@ def area_rate_outliers(spark: SparkSession, data_dir: str, min_areas: int = 10)
     areas, or without any spread, are not judged. Ordinary counties get both medians from one
     shuffle; those beyond ``MAX_WINDOW_AREAS`` are ranked by many tasks together.
     """
-    reports = usable_reports(read_records(spark, data_dir))
+    reports = read_usable_reports(spark, data_dir)
     rated = materialize(reports.select(*REPORT_KEY, "fips_county", observed_rate()))
     judged = materialize(rated.groupBy(*COUNTY_YEAR).count().where(F.col("count") >= min_areas))
 
@@ -53,7 +47,7 @@ def area_rate_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Equal rates share a rank and leave a gap after it.
     """
-    reports = usable_reports(read_records(spark, data_dir))
+    reports = read_usable_reports(spark, data_dir)
     rated = materialize(reports.select(*REPORT_KEY, "pop", observed_rate()))
     weights = {"areas": F.lit(1), "people": F.col("pop")}
     return with_cumulative_sums(rated, ["report_year"], "rate", weights, "area_id").select(

@@ -12,7 +12,7 @@ from countywise.operators.search import with_count_at_most
 from countywise.operators.sizing import broadcast_if_small
 from countywise.session import run_side_by_side
 from countywise.sources import populations
-from countywise.sources.records import pooled_counts, read_records, usable_reports
+from countywise.sources.records import pooled_counts, read_usable_reports
 from countywise.sources.states import StateLookups
 from countywise.storage.scratch import materialize
 
@@ -20,7 +20,7 @@ from countywise.storage.scratch import materialize
 def counterpart_case_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paired state's yearly rate, projected onto its own and its counterpart's population."""
     totals = (
-        usable_reports(read_records(spark, data_dir))
+        read_usable_reports(spark, data_dir)
         .groupBy(state_prefix(F.col("fips_county")).alias("fips_state"), "report_year")
         .agg(*pooled_counts())
     )

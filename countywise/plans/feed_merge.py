@@ -6,13 +6,7 @@ from pyspark.sql import functions as F
 from countywise.operators.latest import latest_per_key
 from countywise.sources import feed
 from countywise.sources.inputs import read_payloads
-from countywise.sources.records import (
-    FIGURES,
-    REPORT_KEY,
-    current_reports,
-    has_report_key,
-    read_records,
-)
+from countywise.sources.records import FIGURES, REPORT_KEY, has_report_key, read_current_reports
 from countywise.storage.keyed import KeyedTable
 from countywise.storage.scratch import materialize, output_folder
 from countywise.storage.tables import Table
@@ -55,15 +49,15 @@ def merge_feed_into_records(
     """Merge the landed feed into ``current_records``, which starts as the stored records."""
     target = current_records(spark, output_folder(spark, out_dir))
     if not target.exists():
-        stored = current_reports(read_records(spark, data_dir), *_VALUES, "loaded_at")
+        stored = read_current_reports(spark, data_dir, *_VALUES, "loaded_at")
         target.table.replace(_table_rows(stored, "loaded_at", F.lit("kept"), 0), allow_empty=True)
-    return merge_feed(target, materialize(_feed_records(spark, data_dir).drop("other_fields")))
+    return merge_feed(target, materialize(_feed_records(spark, data_dir)))
 
 
 def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, how many keys replacing the records with the feed would add, remove or change."""
     old, new = F.col("old"), F.col("new")
-    stored = _packed(current_reports(read_records(spark, data_dir), *FIGURES), "old", *FIGURES)
+    stored = _packed(read_current_reports(spark, data_dir, *FIGURES), "old", *FIGURES)
     sent = _packed(_newest(_feed_records(spark, data_dir), *FIGURES), "new", *FIGURES)
     return (
         stored.join(sent, REPORT_KEY, "full")

@@ -24,7 +24,7 @@ def rate_change_components(spark: SparkSession, data_dir: str) -> DataFrame:
     and ``areas_leaving`` from the areas that report in only one year. The four add up to
     ``rate_change``, and are null if no area reports in both.
     """
-    reports = records.usable_reports(records.read_records(spark, data_dir))
+    reports = records.read_usable_reports(spark, data_dir)
     totals = _continuing_totals(reports.withColumn("fips_state", _state()))
     # A state has one row per year here.
     years = Window.partitionBy("fips_state").orderBy(F.col("report_year").cast("long"))
@@ -100,7 +100,7 @@ def rate_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.try_divide(F.col(finer) - F.col(coarser), "cases")
 
     counties = (
-        records.usable_reports(records.read_records(spark, data_dir))
+        records.read_usable_reports(spark, data_dir)
         .groupBy(*COUNTY_YEAR)
         .agg(*pooled_counts(), F.sum(log_rate_sum("cases_asd", "pop")).alias("by_area"))
     )

@@ -7,13 +7,12 @@ from countywise.functions import rates
 from countywise.functions.codes import state_prefix
 from countywise.sources.records import (
     COUNTY_YEAR,
-    county_year_totals,
-    current_reports,
     has_county_code,
     pooled_counts,
     pooled_rate,
-    read_records,
-    usable_reports,
+    read_county_year_totals,
+    read_current_reports,
+    read_usable_reports,
 )
 from countywise.sources.states import read_state_codes, with_state_name
 from countywise.storage.scratch import output_folder
@@ -24,7 +23,7 @@ def county_prevalence_map(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild ``county_prevalence_map``: each county's pooled yearly rate and map category."""
-    totals = _totals(spark, data_dir).withColumn("fips_state", _state())
+    totals = read_county_year_totals(spark, data_dir).withColumn("fips_state", _state())
     prevalence = rates.prevalence_rate(F.col("cases"), F.col("population")).alias("prevalence")
     counties = (
         with_state_name(totals, read_state_codes(spark, data_dir))
@@ -37,23 +36,26 @@ def county_prevalence_map(
 def publishable_county_cases(spark: SparkSession, data_dir: str, min_cases: int = 11) -> DataFrame:
     """Each county's yearly cases and rate, withheld where they could point to individuals.
 
-    Counts from 1 to below ``min_cases`` are ``withheld`` as 'small'. If even their sum is small,
-    the state's total would give that away, so the next smallest count of that state and year is
-    withheld too, as their 'cover'. A state without such a count must not publish its total.
+    Counts from 1 to below ``min_cases`` are ``withheld``. The state's total would give their sum
+    away, so the counties with the next smallest count of that state and year are withheld as their
+    cover. Nothing says which is which, so any withheld county could have a small count or the
+    cover. Where small counts have no cover, ``state_total_publishable`` is false.
     """
     cases = F.col("cases")
     is_small = cases.between(1, min_cases - 1)
     # A state has at most 1,000 county codes, so this window is small.
     state_year = Window.partitionBy(_state(), "report_year")
-    small_sum = F.sum(F.when(is_small, cases)).over(state_year)
-    place = F.struct(cases, "fips_county")
-    next_smallest = F.min(F.when(cases >= min_cases, place)).over(state_year)
-    is_cover = (small_sum < min_cases) & (place == next_smallest)
+    needs_cover = F.bool_or(is_small).over(state_year)
+    cover = F.min(F.when(cases >= min_cases, cases)).over(state_year)
+    flags = {
+        "withheld": is_small | needs_cover & cases.eqNullSafe(cover),
+        "state_total_publishable": ~needs_cover | cover.isNotNull(),
+    }
     return (
-        _totals(spark, data_dir)
-        .withColumn("withheld", F.when(is_small, "small").when(is_cover, "cover"))
-        .withColumn("cases", F.when(F.col("withheld").isNull(), cases))
-        .select(*COUNTY_YEAR, "cases", "population", pooled_rate(), "withheld")
+        read_county_year_totals(spark, data_dir)
+        .withColumns(flags)
+        .withColumn("cases", F.when(~F.col("withheld"), cases))
+        .select(*COUNTY_YEAR, "cases", "population", pooled_rate(), *flags)
     )
 
 
@@ -62,7 +64,7 @@ def county_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     lower, upper = rates.wilson_interval(F.col("cases"), F.col("population"))
     certain = rates.rate_category(F.col("lower_ci")) == rates.rate_category(F.col("upper_ci"))
     return (
-        _totals(spark, data_dir)
+        read_county_year_totals(spark, data_dir)
         .select(*COUNTY_YEAR, "cases", "population", pooled_rate())
         .withColumns({"lower_ci": lower, "upper_ci": upper})
         .withColumn("category_certain", certain)
@@ -77,7 +79,7 @@ def top_counties_per_state(
     state_year = Window.partitionBy("fips_state", "report_year")
     rank = F.row_number().over(state_year.orderBy(F.desc("rate"), "fips_county"))
     return (
-        _totals(spark, data_dir)
+        read_county_year_totals(spark, data_dir)
         .where(F.col("population") >= min_population)
         .withColumns({"fips_state": _state(), "rate": pooled_rate()})
         .select(
@@ -100,7 +102,7 @@ def county_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     previous_rate = F.max("rate").over(years.rangeBetween(-1, -1))
     pooled = F.sum("cases").over(three_years) / F.sum("population").over(three_years)
     return (
-        _totals(spark, data_dir)
+        read_county_year_totals(spark, data_dir)
         .withColumn("rate", pooled_rate())
         .withColumn("previous_rate", previous_rate)
         .select(
@@ -128,7 +130,7 @@ def prevalence_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         level: ~F.lag(place).over(area).eqNullSafe(place) for level, place in places.items()
     }
     totals = (
-        usable_reports(read_records(spark, data_dir))
+        read_usable_reports(spark, data_dir)
         .withColumns(is_first)
         .groupBy(*COUNTY_YEAR)
         .agg(
@@ -158,7 +160,7 @@ def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("map_category") == label) for label in rates.CATEGORY_LABELS
     )
     return (
-        current_reports(read_records(spark, data_dir), "fips_county", "map_category")
+        read_current_reports(spark, data_dir, "fips_county", "map_category")
         .where(has_county_code())
         .groupBy(_state().alias("fips_state"), "report_year")
         .agg(
@@ -178,7 +180,7 @@ def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     area = Window.partitionBy("area_id").orderBy("report_year")
     origin = Window.partitionBy("report_year", "from_category")
     return (
-        current_reports(read_records(spark, data_dir), "map_category")
+        read_current_reports(spark, data_dir, "map_category")
         .where(F.col("map_category").isin(*rates.CATEGORY_LABELS))
         .select(
             "report_year",
@@ -193,9 +195,5 @@ def category_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return county_year_totals(read_records(spark, data_dir))
-
-
 def _state() -> Column:
     return state_prefix(F.col("fips_county"))

@@ -1,15 +1,16 @@
--- Going up from a state's smallest count, the first that is not small may have to cover the others.
-SELECT fips_county, report_year, CASE WHEN withheld IS NULL THEN cases END AS cases, population,
-       CASE WHEN withheld IS NULL THEN rate END AS rate, withheld
+-- In a state with small counts, all counts up to the least one that is not small are withheld.
+SELECT fips_county, report_year, CASE WHEN NOT withheld THEN cases END AS cases, population,
+       CASE WHEN NOT withheld THEN rate END AS rate, withheld,
+       least_positive >= 11 OR greatest >= 11 AS state_total_publishable
 FROM (
-    SELECT *, CASE
-        WHEN cases = 0 THEN NULL
-        WHEN cases < 11 THEN 'small'
-        WHEN max(cases) OVER smaller BETWEEN 1 AND 10 AND sum(cases) OVER smaller < 11 THEN 'cover'
-    END AS withheld
+    SELECT *,
+           coalesce(min(nullif(cases, 0)) OVER state, 11) AS least_positive,
+           max(cases) OVER state AS greatest,
+           cases > 0 AND least_positive < 11 AND coalesce(max(cases) OVER smaller, 0) < 11 AS withheld
     FROM {{county_year_totals}}
-    WINDOW smaller AS (
-        PARTITION BY fips_state, report_year ORDER BY cases, fips_county
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    )
+    WINDOW state AS (PARTITION BY fips_state, report_year),
+           smaller AS (
+               PARTITION BY fips_state, report_year ORDER BY cases
+               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+           )
 )

@@ -1,18 +1,27 @@
 """Views of the stored county records, which hold every report and revision of an area's year."""
 
+import hashlib
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.functions.codes import is_county_code
 from countywise.functions.rates import is_proportion
 from countywise.operators.latest import latest_per_key
-from countywise.sources.inputs import read_table
+from countywise.operators.sizing import estimated_bytes
+from countywise.sources.inputs import read_table, table_path
+from countywise.storage.files import Location
+from countywise.storage.outside import Collection
+
+log = logging.getLogger(__name__)
 
 REPORT_KEY = ["area_id", "report_year"]
 LOAD_ORDER = ["loaded_at", "store_id"]
 COUNTY_YEAR = ["fips_county", "report_year"]
 STATE_YEAR = ["fips_state", "report_year"]
 FIGURES = ["fips_county", "cases_asd", "pop"]
+_MADE_FROM = "_made_from"
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,16 +63,42 @@ def current_reports(records: DataFrame, *columns: str) -> DataFrame:
     return latest_per_key(records.where(has_report_key()), REPORT_KEY, LOAD_ORDER, columns)
 
 
-def usable_reports(records: DataFrame) -> DataFrame:
+def store_current_reports(spark: SparkSession, data_dir: str) -> None:
+    """Write the optional input ``current_reports``, which spares later jobs that reduction."""
+    path, made_from = table_path(data_dir, "current_reports"), _records_digest(spark, data_dir)
+    Collection("parquet", {"path": path}).replace(current_reports(read_records(spark, data_dir)))
+    (Location(spark, path) / _MADE_FROM).write_text(made_from)
+
+
+def read_current_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``current_reports`` of the stored records; from that input, if it is up to date."""
+    reports = current_reports(read_records(spark, data_dir), *columns)
+    stored = Location(spark, table_path(data_dir, "current_reports"))
+    if (stored / _MADE_FROM).exists():
+        if (stored / _MADE_FROM).read_text() == _records_digest(spark, data_dir):
+            return spark.read.schema(reports.schema).parquet(stored.path)
+        log.warning("the records have changed since %s was made, so it is not used", stored.path)
+    return reports
+
+
+def read_usable_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the current reports that have a well-formed code and possible counts.
 
     The test comes second on purpose: a bad revision withdraws a report, and does not bring back
     the version before it.
     """
-    return current_reports(records, *FIGURES).where(has_sound_counts() & has_county_code())
+    reports = read_current_reports(spark, data_dir, *FIGURES)
+    return reports.where(has_sound_counts() & has_county_code())
 
 
-def county_year_totals(records: DataFrame) -> DataFrame:
+def read_county_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``areas``, ``cases`` and ``population`` of the usable reports, per county and year."""
-    reports = usable_reports(records)
+    reports = read_usable_reports(spark, data_dir)
     return reports.groupBy(*COUNTY_YEAR).agg(F.count("*").alias("areas"), *pooled_counts())
+
+
+def _records_digest(spark: SparkSession, data_dir: str) -> str:
+    """Changes when a file of the records is added, dropped or rewritten."""
+    records, root = read_records(spark, data_dir), table_path(data_dir, "county_records")
+    state = sorted(records.inputFiles()), estimated_bytes(records), Location(spark, root).modified()
+    return hashlib.sha256(repr(state).encode()).hexdigest()

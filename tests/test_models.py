@@ -124,6 +124,17 @@ def test_year_effects_match_proportional_fitting(spark, data_dir):
     assert_same_rows(area_year_effects(spark, data_dir), expected, tolerance=1e-9)
 
 
+def test_year_effects_fit_any_number_of_years(spark, inputs):
+    # Each area links a year to the next, so the only fit is the cases themselves.
+    expected = [
+        (area, year, cases, 100, float(cases))
+        for area in range(1200)
+        for year, cases in [(area, 5 + area % 2), (area + 1, 6 - area % 2)]
+    ]
+    add_reports(inputs, expected)
+    assert_same_rows(area_year_effects(spark, inputs.path), expected, tolerance=1e-9)
+
+
 def test_year_effects_take_the_limit_where_no_finite_fit_exists(spark, inputs):
     expected = [
         # Area 2 has no cases in 2019, and area 1 alone accounts for that year's total.
@@ -166,6 +177,12 @@ def test_a_single_year_leaves_the_count_model_without_factors(spark, inputs):
     assert_same_rows(case_count_model(spark, inputs.path), expected)
 
 
+def test_a_search_that_gives_up_does_not_claim_that_there_is_no_maximum():
+    endless = newton.Evaluation(0.0, np.ones(1), np.eye(1))
+    with pytest.raises(newton.NoConvergenceError):
+        newton.maximize(lambda _: endless, np.zeros(1))
+
+
 def test_newton_shortens_steps_that_overshoot():
     def evaluate(point):
         x = point[0] - 1

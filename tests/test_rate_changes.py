@@ -1,12 +1,15 @@
 """The reports that explain a rate, against direct sums and cases worked out by hand."""
 
 import math
+from collections import defaultdict
+from itertools import product
 
 import pytest
 
 from countywise.plans import rate_changes
 from countywise.plans.reports import publishable_county_cases
-from tests.support import assert_same_rows, at, stated, tuples
+from countywise.sources import records
+from tests.support import assert_same_rows, at, physical_plan, stated, tuples
 
 COLUMNS = ["area_id", "report_year", "fips_county", "cases_asd", "pop", "loaded_at"]
 
@@ -103,21 +106,40 @@ def test_vintages_follow_a_report_that_is_revised_moved_and_withdrawn(spark, inp
     )
 
 
-def test_withheld_counts_cannot_be_read_off_the_state_total(spark, inputs):
-    outcomes = {
-        "01": [(0, None), (3, "small"), (40, "cover"), (40, None)],
-        "02": [(2, "small"), (3, "small"), (11, "cover"), (90, None)],
-        "03": [(1, "small"), (10, "small"), (11, None)],
-        "04": [(0, None), (11, None)],
-    }
-    counties = {
-        f"{state}00{n}": row for state, rows in outcomes.items() for n, row in enumerate(rows)
-    }
-    add_records(inputs, *[(int(code), 2020, code, row[0], 100) for code, row in counties.items()])
-    assert_same_rows(
-        publishable_county_cases(spark, inputs.path).drop("report_year", "population"),
-        [
-            (code, None, None, reason) if reason else (code, cases, cases / 100, None)
-            for code, (cases, reason) in counties.items()
-        ],
+def test_no_withheld_count_can_be_read_off_what_is_published(spark, inputs):
+    """Each year holds a table of one state. Tables that look alike must differ in every gap."""
+    counts = [*range(14), 500]
+    tables = [*product(counts), *product(counts, repeat=3), (1,) * 11, (2,) * 11]
+    rows = [
+        (n, year, f"01{n:03d}", cases, 1000)
+        for year, table in enumerate(tables)
+        for n, cases in enumerate(table)
+    ]
+    add_records(inputs, *rows)
+    shown, alike = defaultdict(list), defaultdict(list)
+    for row in sorted(publishable_county_cases(spark, inputs.path).collect()):
+        table = tables[row.report_year]
+        assert row.cases == (None if row.withheld else table[int(row.fips_county[2:])])
+        assert row.withheld == (row.rate is None) and row.cases not in range(1, 11)
+        shown[table].append((row.cases, row.state_total_publishable and sum(table)))
+    for table, view in shown.items():
+        alike[tuple(view)].append(table)
+    for view, possible in alike.items():
+        assert all(
+            len(set(values)) > 1
+            for (cases, _), values in zip(view, zip(*possible))
+            if cases is None
+        )
+    assert shown[3, 12, 500] == [(None, 515), (None, 515), (500, 515)]
+    assert shown[0, 11, 500] == [(0, 511), (11, 511), (500, 511)]
+
+
+def test_reports_read_stored_current_reports_until_the_records_change(spark, inputs):
+    add_records(inputs, (1, 2020, "01001", 20, 100, at()), (1, 2020, "01001", 30, 100, at(days=1)))
+    records.store_current_reports(spark, inputs.path)
+    stored = records.read_usable_reports(spark, inputs.path)
+    assert (
+        tuples(stored) == [(1, 2020, "01001", 30, 100)] and "Exchange" not in physical_plan(stored)
     )
+    add_records(inputs, (1, 2020, "01001", 40, 100, at(days=2)))
+    assert tuples(records.read_usable_reports(spark, inputs.path)) == [(1, 2020, "01001", 40, 100)]
