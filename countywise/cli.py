@@ -1,4 +1,4 @@
-"""List the jobs, run one, land downloaded files or compact a message table."""
+"""List the jobs, run one, refresh an outside store, or look after the input and output tables."""
 
 import argparse
 import json
@@ -9,15 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countywise.jobs import AREAS, JOBS, accepts
 from countywise.plans.compaction import compact_by_day
+from countywise.plans.document_store import refresh_store
 from countywise.plans.downloads import land_files
 from countywise.plans.ingestion import SOURCES
 from countywise.session import build_session
+from countywise.sources.records import store_current_reports
+from countywise.storage.outside import Collection, DocumentStore
 from countywise.storage.tables import Table
 from countywise.streaming.runner import Pace
 from countywise.streaming.topics import KafkaTopic
 
 _SOURCES = {source.name: source for source in SOURCES}
-_FLAG_NEEDS = {"pace": "--every needs a streaming job", "topic": "--kafka needs a job on a topic"}
+_FLAG_NEEDS = {
+    "pace": "--every needs a streaming job",
+    "topic": "--kafka needs a job on a topic",
+    "store": "--store needs a job that delivers to a store",
+    "copy_to": "--copy-to with --every needs a stream that appends",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -46,20 +54,38 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(args: argparse.Namespace) -> None:
-    flags = {"pace": args.every, "topic": args.kafka}
+    copy = args.copy_to and Collection(args.copy_to[0], _options(args.copy_to[1:]))
+    by_batch = accepts(JOBS[args.job], "copy_to") or args.every
+    flags = {
+        "pace": args.every,
+        "topic": args.kafka,
+        "store": args.store and _store(args.store),
+        "copy_to": by_batch and copy,
+    }
     options = {**dict(args.set), **{name: value for name, value in flags.items() if value}}
     for name in options:
         if not accepts(JOBS[args.job], name):
             need = _FLAG_NEEDS.get(name, f"--set {name} needs a job with that parameter")
             raise argparse.ArgumentTypeError(f"{need}, which {args.job} is not")
     result = run_job(build_session(args.master), args.job, args.input, args.output, **options)
-    if args.copy_to:
-        sink, *settings = args.copy_to
-        sink_options = dict(setting.partition("=")[::2] for setting in settings)
-        result.write.format(sink).options(**sink_options).mode("append").save()
+    if copy and not by_batch:
+        copy.replace(result)
     result.show(args.show, truncate=40)
 
 
+def _refresh(args: argparse.Namespace) -> None:
+    refresh_store(build_session(args.master), _store(args.store)).show(args.show, truncate=40)
+
+
+def _store_current(args: argparse.Namespace) -> None:
+    store_current_reports(build_session(args.master), args.input)
+
+
+def _superseded(args: argparse.Namespace) -> None:
+    for folder in Table(build_session(args.master), args.output, args.table).superseded():
+        print(folder)
+
+
 def _land(args: argparse.Namespace) -> None:
     landed = land_files(build_session(args.master), _SOURCES[args.source], args.files, args.input)
     print(f"new payloads of {args.source}: {landed}")
@@ -70,6 +96,16 @@ def _compact(args: argparse.Namespace) -> None:
     compact_by_day(table).show(args.show, truncate=40)
 
 
+def _options(settings: Sequence[str]) -> dict[str, str]:
+    return dict(setting.partition("=")[::2] for setting in settings)
+
+
+def _store(words: Sequence[str]) -> DocumentStore:
+    if len(words) < 2:
+        raise argparse.ArgumentTypeError("--store needs a FORMAT and an ADDRESS")
+    return DocumentStore(words[1], words[0], _options(words[2:]))
+
+
 def _setting(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:
@@ -107,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
         "--copy-to",
         nargs="+",
         metavar=("FORMAT", "OPTION=VALUE"),
-        help="also append the result to a Spark sink, such as: csv path=out/ header=true",
+        help="keep a copy of the result in a Spark sink, such as: csv path=out/ header=true",
     )
 
     land = commands.add_parser("land", help="add downloaded files to a source's input table")
@@ -119,11 +155,36 @@ def _parser() -> argparse.ArgumentParser:
     compact.set_defaults(action=_compact)
     compact.add_argument("table", help="a table with raw values, such as landed_messages")
 
-    for command in (run, land):
+    superseded = commands.add_parser(
+        "superseded", help="list a table's folders that may be dropped"
+    )
+    superseded.set_defaults(action=_superseded)
+    superseded.add_argument("table")
+
+    refresh = commands.add_parser(
+        "refresh", help="rebuild the final collection of an outside store"
+    )
+    refresh.set_defaults(action=_refresh)
+
+    current = commands.add_parser(
+        "current", help="store the current reports for later jobs to read"
+    )
+    current.set_defaults(action=_store_current)
+
+    for command in (run, refresh):
+        command.add_argument(
+            "--store",
+            nargs="+",
+            required=command is refresh,
+            metavar=("FORMAT ADDRESS", "OPTION=VALUE"),
+            help="the store that dashboards read, such as: json store/",
+        )
+    for command in (run, land, current):
         command.add_argument("--input", required=True, help="the folder of input tables")
-    for command in (run, compact):
+    for command in (run, compact, superseded):
         command.add_argument("--output", required=True, help="the folder of output tables")
+    for command in (run, compact, refresh):
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
-    for command in (run, land, compact):
+    for command in (run, land, compact, superseded, refresh, current):
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
     return parser

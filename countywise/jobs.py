@@ -36,6 +36,7 @@ from countywise.plans import (
 from countywise.streaming import (
     dashboards,
     dedup,
+    delivery,
     landing,
     monitoring,
     screening,
@@ -64,7 +65,7 @@ AREAS = {
     "Watching the sources": _jobs_of(scraping, drift),
     "Stored records": _jobs_of(lookups, history, quality),
     "Reports": _jobs_of(prevalence, reports, rate_changes, area_rates, counterparts, estimates),
-    "Streams": _jobs_of(transport, landing, dedup, upserts, screening, dashboards),
+    "Streams": _jobs_of(transport, landing, delivery, dedup, upserts, screening, dashboards),
     "Watching the topic": _jobs_of(monitoring, messages),
     "Models": _jobs_of(case_counts, year_effects, smoothing, natural_breaks, trend_clusters),
     "Predictions": _jobs_of(predictions, plausibility),

@@ -1,16 +1,20 @@
 """Live totals of the incoming counts. Late rows count in their own hour or day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from countywise.functions.codes import code_from_number, state_prefix
 from countywise.functions.rates import prevalence_rate, rate_category
 from countywise.functions.sketches import distinct_estimate, distinct_sketch
+from countywise.operators.sizing import broadcast_if_small
 from countywise.sources.records import has_sound_counts, pooled_counts, pooled_rate
+from countywise.storage.keyed import DELETED, KeyedTable
 from countywise.storage.scratch import output_folder
 from countywise.storage.tables import Table
 from countywise.streaming.runner import BACKLOG, Pace, maintain_aggregate, read_stream
 
+_COUNTY_DAY = ["fips_county", "event_day"]
+
 
 def stream_hourly_state_prevalence(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
@@ -50,35 +54,49 @@ def stream_category_changes(
 ) -> DataFrame:
     """Keep the days on which a county's pooled rate changed category in ``category_changes``.
 
-    A late row can add a change or withdraw one, so after each batch the changes are derived anew
-    from ``daily_county_totals``, which has just one row per county and day.
+    A late row can add a change or withdraw one, on its own day and on the county's next day with
+    rows. Just these days are judged again from ``daily_county_totals``, and upserted.
     """
     out_dir = output_folder(spark, out_dir)
-    changes = Table(spark, out_dir, "category_changes")
+    changes = stored_category_changes(spark, out_dir)
     counts = read_stream(spark, data_dir, "county_counts", pace).where(has_sound_counts())
     totals = counts.dropna(subset="fips_county").groupBy("fips_county", _event_day())
-    daily = maintain_aggregate(
-        totals.agg(*pooled_counts()),
-        Table(spark, out_dir, "daily_county_totals"),
-        ["fips_county", "event_day"],
-        pace,
-        after_batch=lambda daily: changes.replace(category_changes(daily), allow_empty=True),
-    )
-    return changes.read() if changes.exists() else category_changes(daily)
+
+    def judge_again(daily: DataFrame, batch_id: int) -> None:
+        is_new = F.col("batch_id") == batch_id
+        touched = broadcast_if_small(daily.where(is_new).select("fips_county").distinct())
+        days = _compared(daily.join(touched, "fips_county", "left_semi"), "batch_id")
+        latest = F.greatest("batch_id", F.lag("batch_id").over(_county_days()))
+        affected = days.withColumn("batch_id", latest).where(is_new)
+        is_change = (F.col("map_category") != F.col("previous_category")).eqNullSafe(True)
+        changes.upsert(affected.withColumn(DELETED, ~is_change), batch_id)
+
+    table = Table(spark, out_dir, "daily_county_totals")
+    daily = maintain_aggregate(totals.agg(*pooled_counts()), table, _COUNTY_DAY, pace, judge_again)
+    columns = _compared(daily).schema
+    return changes.read(if_missing=columns).select(*columns.names)
 
 
-def category_changes(daily: DataFrame) -> DataFrame:
-    """The daily totals whose category differs from that of the county's previous day with rows."""
-    county = Window.partitionBy("fips_county").orderBy("event_day")
+def stored_category_changes(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The table of ``stream_category_changes``, which can be read while that runs."""
+    table = Table(spark, out_dir, "category_changes")
+    return KeyedTable(table, _COUNTY_DAY, ["batch_id"], upserts_win=True)
+
+
+def _compared(daily: DataFrame, *keep: str) -> DataFrame:
+    """Each daily total's category beside that of the county's previous day with rows."""
     prevalence = prevalence_rate(F.col("cases"), F.col("population")).alias("prevalence")
     return (
-        daily.select("fips_county", "event_day", prevalence)
+        daily.select(*_COUNTY_DAY, *keep, prevalence)
         .withColumn("map_category", rate_category(F.col("prevalence")))
-        .withColumn("previous_day", F.lag("event_day").over(county))
-        .withColumn("previous_category", F.lag("map_category").over(county))
-        .where("map_category != previous_category")
+        .withColumn("previous_day", F.lag("event_day").over(_county_days()))
+        .withColumn("previous_category", F.lag("map_category").over(_county_days()))
     )
 
 
+def _county_days() -> WindowSpec:
+    return Window.partitionBy("fips_county").orderBy("event_day")
+
+
 def _event_day() -> Column:
     return F.col("produced_at").cast("date").alias("event_day")

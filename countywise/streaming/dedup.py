@@ -1,14 +1,13 @@
 """Landing each message once.
 
 A watermark would forget old messages, and stream state without one would grow with every message.
-So the landed table itself is the memory: a plain Parquet table with a folder per day sent, against
-which each batch is checked. That also makes a repeated batch add only what it had not yet.
+So the landed table itself is the memory: a plain Parquet table with a folder per topic partition
+and block of offsets. A batch is checked against the blocks that it touches and no others, however
+many partitions the topic has and however late a message comes again. That also makes a repeated
+batch add only what it had not yet.
 """
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.sources.messages import MESSAGE_KEY, decode_messages
@@ -18,7 +17,8 @@ from countywise.storage.scratch import output_folder
 from countywise.streaming.runner import BACKLOG, Pace, start
 from countywise.streaming.topics import KafkaTopic, read_deliveries
 
-_MAX_OFFSET_RANGES = 200
+_BLOCK_BITS = 17
+_BLOCK = ["topic_partition", "offset_block"]
 
 
 def stream_dedup_messages(
@@ -30,13 +30,15 @@ def stream_dedup_messages(
 ) -> DataFrame:
     """Append each message to ``unique_messages`` once, however late it is delivered again."""
     folder = Location(spark, f"{output_folder(spark, out_dir)}/unique_messages")
-    messages = read_deliveries(spark, data_dir, pace, topic)
-    messages = messages.withColumn("sent_day", F.col("sent_at").cast("date"))
+    messages = with_block(read_deliveries(spark, data_dir, pace, topic))
 
     def store(batch: DataFrame, _: int) -> None:
-        first_deliveries = decode_messages(_not_yet_landed(batch, folder))
-        in_order = first_deliveries.sortWithinPartitions("sent_day", *MESSAGE_KEY)
-        in_order.write.mode("append").partitionBy("sent_day").parquet(folder.path)
+        first_deliveries = batch.dropDuplicates(MESSAGE_KEY)
+        if (landed := landed_keys(batch, folder)) is not None:
+            first_deliveries = first_deliveries.join(landed, MESSAGE_KEY, "left_anti")
+        # A block has a bounded number of messages, so one task can write it as one file.
+        by_block = decode_messages(first_deliveries).repartition(*_BLOCK)
+        by_block.write.mode("append").partitionBy(*_BLOCK).parquet(folder.path)
 
     writer = messages.writeStream.foreachBatch(store)
     start(writer, f"{folder.path}/_checkpoint", pace).awaitTermination()
@@ -44,26 +46,16 @@ def stream_dedup_messages(
     return landed.select(*MESSAGE_KEY, "sent_at", "is_corrupt", *FIGURES)
 
 
-def _not_yet_landed(batch: DataFrame, folder: Location) -> DataFrame:
-    """The distinct deliveries that ``folder`` lacks.
-
-    A redelivery has the send time of the original, so only the batch's own days are searched, and
-    within them Parquet's statistics skip the files that lie outside the batch's offsets.
-    """
-    days = [folder / f"sent_day={day}" for (day,) in batch.select("sent_day").distinct().collect()]
-    paths = [day.path for day in days if day.exists()]
-    distinct = batch.dropDuplicates(MESSAGE_KEY)
-    if not paths:
-        return distinct
-    landed = batch.sparkSession.read.schema(batch.select(*MESSAGE_KEY).schema).parquet(*paths)
-    return distinct.join(landed.where(_within_offsets(batch)), MESSAGE_KEY, "left_anti")
+def with_block(messages: DataFrame) -> DataFrame:
+    """Add the columns that name a message's folder."""
+    values = F.col("partition_id"), F.shiftright("msg_offset", _BLOCK_BITS)
+    return messages.withColumns(dict(zip(_BLOCK, values)))
 
 
-def _within_offsets(batch: DataFrame) -> Column:
-    """A condition that all the batch's messages meet. With very many partitions, any row does."""
-    spans = batch.groupBy("partition_id").agg(F.min("msg_offset"), F.max("msg_offset"))
-    ranges = [
-        (F.col("partition_id") == partition) & F.col("msg_offset").between(first, last)
-        for partition, first, last in spans.take(_MAX_OFFSET_RANGES + 1)
-    ]
-    return reduce(operator.or_, ranges) if len(ranges) <= _MAX_OFFSET_RANGES else F.lit(True)
+def landed_keys(batch: DataFrame, folder: Location) -> DataFrame | None:
+    """The keys that ``folder`` has in the blocks of a batch; None if it has no such block."""
+    touched = batch.select(*_BLOCK).distinct().collect()
+    blocks = [folder / "/".join(map("{}={}".format, _BLOCK, block)) for block in touched]
+    paths = [block.path for block in blocks if block.exists()]
+    reader = batch.sparkSession.read.schema(batch.select(*MESSAGE_KEY).schema)
+    return reader.parquet(*paths) if paths else None

@@ -1,4 +1,7 @@
-"""Consumers that append every delivery of the topic to a stored table."""
+"""Consumers that append every delivery of the topic to a stored table.
+
+Given ``copy_to``, each also adds every batch to that outside collection while it runs.
+"""
 
 from collections.abc import Callable
 
@@ -6,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.functions.codes import code_from_number, state_prefix
-from countywise.operators.sizing import spread
 from countywise.sources.messages import MESSAGE_KEY, RECORD_FIELDS, decode_messages
 from countywise.sources.records import FIGURES
 from countywise.sources.states import StateLookups
+from countywise.storage.outside import Collection
 from countywise.storage.scratch import output_folder
 from countywise.storage.tables import Screen, Table
 from countywise.streaming import runner
@@ -23,13 +26,15 @@ def land_messages(
     out_dir: str | None = None,
     pace: Pace = BACKLOG,
     topic: KafkaTopic | None = None,
+    copy_to: Collection | None = None,
 ) -> DataFrame:
     """Append every delivery to ``landed_messages``, decoded, or flagged if it is corrupt.
 
     The table also keeps the raw value, so fields that are unknown today can be read later.
     """
     table = Table(spark, output_folder(spark, out_dir), "landed_messages")
-    landed = _consume(read_deliveries(spark, data_dir, pace, topic), table, pace, decode_messages)
+    messages = read_deliveries(spark, data_dir, pace, topic)
+    landed = _consume(messages, table, pace, copy_to, decode_messages)
     return landed.select(*MESSAGE_KEY, "sent_at", *RECORD_FIELDS, "is_corrupt")
 
 
@@ -39,10 +44,12 @@ def archive_messages(
     out_dir: str | None = None,
     pace: Pace = BACKLOG,
     topic: KafkaTopic | None = None,
+    copy_to: Collection | None = None,
 ) -> DataFrame:
     """Append every delivery to ``archived_messages`` as it is, to outlast the topic's retention."""
     table = Table(spark, output_folder(spark, out_dir), "archived_messages")
-    return _consume(read_deliveries(spark, data_dir, pace, topic), table, pace, lambda rows: rows)
+    messages = read_deliveries(spark, data_dir, pace, topic)
+    return _consume(messages, table, pace, copy_to, lambda rows: rows)
 
 
 def land_sound_records(
@@ -51,14 +58,16 @@ def land_sound_records(
     out_dir: str | None = None,
     pace: Pace = BACKLOG,
     topic: KafkaTopic | None = None,
+    copy_to: Collection | None = None,
 ) -> DataFrame:
-    """Append just the seven fields of each sound message to ``sound_records``, repeats included."""
-
-    def sound_records(messages: DataFrame) -> DataFrame:
-        return decode_messages(messages).where("not is_corrupt").select(*RECORD_FIELDS)
+    """Append just the seven fields of each sound message to ``sound_records``, repeats included.
 
+    Corrupt messages go to its quarantine.
+    """
     table = Table(spark, output_folder(spark, out_dir), "sound_records")
-    return _consume(read_deliveries(spark, data_dir, pace, topic), table, pace, sound_records)
+    messages = read_deliveries(spark, data_dir, pace, topic)
+    screen = Screen(F.col("is_corrupt"), list(RECORD_FIELDS), messages.columns)
+    return _consume(messages, table, pace, copy_to, decode_messages, screen).select(*RECORD_FIELDS)
 
 
 def stream_enrich_messages(
@@ -67,6 +76,7 @@ def stream_enrich_messages(
     out_dir: str | None = None,
     pace: Pace = BACKLOG,
     topic: KafkaTopic | None = None,
+    copy_to: Collection | None = None,
 ) -> DataFrame:
     """Append sound messages to ``enriched_messages`` with their state's names and populations.
 
@@ -82,15 +92,16 @@ def stream_enrich_messages(
         coded = decode_messages(batch).withColumn("fips_state", state)
         return StateLookups.read(batch.sparkSession, data_dir).describe(coded)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(enriched(spread(batch)), batch_id, screen)
-
-    runner.start_batches(messages, table, store, pace).awaitTermination()
-    return runner.stored_rows(table, messages, enriched).select(*screen.columns)
+    return _consume(messages, table, pace, copy_to, enriched, screen).select(*screen.columns)
 
 
 def _consume(
-    messages: DataFrame, table: Table, pace: Pace, parse: Callable[[DataFrame], DataFrame]
+    messages: DataFrame,
+    table: Table,
+    pace: Pace,
+    copy_to: Collection | None,
+    parse: Callable[[DataFrame], DataFrame],
+    screen: Screen | None = None,
 ) -> DataFrame:
-    runner.start_appending(messages, table, pace, parse).awaitTermination()
+    runner.start_appending(messages, table, pace, parse, screen, copy_to).awaitTermination()
     return runner.stored_rows(table, messages, parse)

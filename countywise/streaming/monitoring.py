@@ -1,14 +1,14 @@
 """Live views of the topic's health. Late deliveries count at the time they were sent."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countywise.functions.times import epoch
-from countywise.operators.ordered import OrderedGroups, previous, running_sum
 from countywise.sources.messages import decode_messages
+from countywise.storage.keyed import DELETED, KeyedTable
 from countywise.storage.scratch import output_folder
 from countywise.storage.tables import Table
-from countywise.streaming.runner import BACKLOG, Pace, maintain_aggregate
+from countywise.streaming.runner import BACKLOG, Pace, maintain_aggregate, start_batches
 from countywise.streaming.topics import KafkaTopic, read_deliveries
 
 BURST_PAUSE_SECONDS = 60
@@ -42,41 +42,68 @@ def stream_send_bursts(
 ) -> DataFrame:
     """The producer's sending bursts: runs of a partition's messages without a longer pause.
 
-    A session window would sort a whole topic partition in one task. Instead the stream keeps
-    ``send_slots``, totals per slot of the length of the allowed pause. No burst can break inside
-    a slot, so the bursts follow exactly from these few rows, also when a late message joins two.
+    They are kept up to date in ``send_bursts``. A session window would sort a whole topic partition
+    in one task. Instead a batch is reduced to slots of the length of the allowed pause, inside
+    which no burst can break, and these are joined with the stored bursts next to them. Only the
+    bursts that change are written, also when a late message joins two.
     """
+    bursts = stored_bursts(spark, output_folder(spark, out_dir))
+    messages = read_deliveries(spark, data_dir, pace, topic)
+    columns = _slots(messages).schema
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        earliest, latest = (batch.select(edge("sent_at")).scalar() for edge in (F.min, F.max))
+        near = bursts.read(if_missing=columns).where(F.col("last_sent") >= earliest - _pause())
+        near = near.where(F.col("first_sent") <= latest + _pause())
+        changes = _burst_changes(_slots(batch), near)
+        bursts.upsert(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+
+    start_batches(messages, bursts.table, store, pace).awaitTermination()
+    return bursts.read(if_missing=columns).select(*columns.names)
+
+
+def stored_bursts(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The table of ``stream_send_bursts``, which can be read while that runs."""
+    table = Table(spark, out_dir, "send_bursts")
+    return KeyedTable(table, ["partition_id", "first_sent"], ["batch_id"], upserts_win=True)
+
+
+def _pause() -> Column:
+    return F.make_dt_interval(secs=F.lit(BURST_PAUSE_SECONDS))
+
+
+def _slots(messages: DataFrame) -> DataFrame:
     since_epoch = F.col("sent_at") - epoch()
-    slot = F.floor(since_epoch.cast("decimal(18, 6)") / BURST_PAUSE_SECONDS).cast("long")
-    totals = (
-        read_deliveries(spark, data_dir, pace, topic)
-        .groupBy("partition_id", slot.alias("slot"))
-        .agg(
-            F.min("sent_at").alias("first_sent"),
-            F.max("sent_at").alias("last_sent"),
-            F.count("*").alias("deliveries"),
-            F.min("msg_offset").alias("min_offset"),
-            F.max("msg_offset").alias("max_offset"),
-        )
+    slot = F.floor(since_epoch.cast("decimal(18, 6)") / BURST_PAUSE_SECONDS).alias("slot")
+    slots = messages.groupBy("partition_id", slot).agg(
+        F.min("sent_at").alias("first_sent"),
+        F.max("sent_at").alias("last_sent"),
+        F.count("*").alias("deliveries"),
+        F.min("msg_offset").alias("min_offset"),
+        F.max("msg_offset").alias("max_offset"),
     )
-    table = Table(spark, output_folder(spark, out_dir), "send_slots")
-    return merge_slots(maintain_aggregate(totals, table, ["partition_id", "slot"], pace))
-
-
-def merge_slots(slots: DataFrame) -> DataFrame:
-    """Join each partition's successive slots into bursts wherever the pause between is allowed."""
-    pause = F.col("first_sent") - F.col("sent_before")
-    continues = (pause <= F.make_dt_interval(secs=F.lit(BURST_PAUSE_SECONDS))).eqNullSafe(True)
-    numbered = (
-        OrderedGroups.of(slots, ["partition_id"], ["slot"])
-        .with_columns(sent_before=previous(F.col("last_sent")))
-        .with_columns(burst=running_sum((~continues).cast("int")))
+    return slots.drop("slot")
+
+
+def _burst_changes(slots: DataFrame, stored: DataFrame) -> DataFrame:
+    """The bursts that new slots are part of, and a deletion for each one that they absorb."""
+    spans = slots.withColumn("is_new", F.lit(True)).unionByName(
+        stored.select(*slots.columns).withColumn("is_new", F.lit(False))
     )
-    bursts = numbered.rows.groupBy("partition_id", "burst").agg(
-        F.min("first_sent").alias("first_sent"),
+    # A partition has at most one slot and one burst per minute, so this window is small.
+    in_order = Window.partitionBy("partition_id").orderBy("first_sent", "is_new")
+    reached = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("breaks", F.col("first_sent") > reached + _pause())
+    spans = spans.withColumn("burst", F.count_if("breaks").over(in_order))
+    bursts = spans.groupBy("partition_id", "burst").agg(
+        F.min("first_sent").alias("start"),
         F.max("last_sent").alias("last_sent"),
         F.sum("deliveries").alias("deliveries"),
         F.min("min_offset").alias("min_offset"),
         F.max("max_offset").alias("max_offset"),
+        F.max("is_new").alias("is_new"),
+        F.collect_list(F.when(~F.col("is_new"), F.col("first_sent"))).alias("absorbed"),
     )
-    return bursts.drop("burst")
+    keys = F.explode(F.array_union(F.array("start"), "absorbed"))
+    changed = bursts.where("is_new").withColumn("first_sent", keys)
+    return changed.select(*slots.columns, (F.col("first_sent") != F.col("start")).alias(DELETED))

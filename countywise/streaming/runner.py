@@ -12,7 +12,8 @@ from countywise.operators.literals import empty_frame
 from countywise.operators.sizing import spread
 from countywise.sources.inputs import SCHEMAS
 from countywise.storage.keyed import KeyedTable
-from countywise.storage.tables import Table
+from countywise.storage.outside import Collection
+from countywise.storage.tables import Screen, Table
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,8 @@ class Pace:
     """The time between batches, such as '1 minute'. None works off the backlog and stops."""
     max_files: int = 10_000
     """How many input files one batch takes, which bounds the work that a restart repeats."""
+    max_messages: int = 10_000_000
+    """The same bound for a Kafka topic, in messages."""
 
 
 BACKLOG = Pace()
@@ -62,12 +65,19 @@ def start_batches(
 
 
 def start_appending(
-    stream: DataFrame, table: Table, pace: Pace, parse: Callable[[DataFrame], DataFrame]
+    stream: DataFrame,
+    table: Table,
+    pace: Pace,
+    parse: Callable[[DataFrame], DataFrame] | None = None,
+    screen: Screen | None = None,
+    copy_to: Collection | None = None,
 ) -> StreamingQuery:
-    """Append what ``parse`` makes of every batch to ``table``, exactly once."""
+    """Append what ``parse`` makes of every batch to ``table``, exactly once, and to ``copy_to``."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(parse(spread(batch)), batch_id)
+        table.append(parse(spread(batch)) if parse else batch, batch_id, screen)
+        if copy_to:
+            copy_to.append_batch(table.read_batch(batch_id), table.location.uri, batch_id)
 
     return start_batches(stream, table, store, pace)
 
@@ -86,24 +96,22 @@ def maintain_aggregate(
     table: Table,
     keys: Sequence[str],
     pace: Pace,
-    after_batch: Callable[[DataFrame], object] | None = None,
+    after_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
     """Keep ``table`` equal to the streaming aggregate ``totals``, and return it when that ends.
 
-    A batch writes only the groups that it changed; ``after_batch`` then sees the whole table.
-    There is no watermark, so a row counts however late it is. That costs one row of state per
-    group, and so suits groups that grow with the calendar and not with the traffic.
+    A batch writes only the groups that it changed; ``after_batch`` then gets the table, with
+    the ``batch_id`` that last changed each group, and that batch's id. There is no watermark, so a
+    row counts however late it is. That costs one row of state per group, and so suits groups that
+    grow with the calendar and not with the traffic.
     """
     stored = KeyedTable(table, keys, ["batch_id"], upserts_win=True)
 
-    def current() -> DataFrame:
-        return stored.read(if_missing=totals.schema).drop("batch_id")
-
     def store(changed: DataFrame, batch_id: int) -> None:
         # A repeated batch is written again, since Spark keeps its state only if it is read.
         stored.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("long")))
         if after_batch:
-            after_batch(current())
+            after_batch(stored.read(), batch_id)
 
     start_batches(totals, table, store, pace, "update").awaitTermination()
-    return current()
+    return stored.read(if_missing=totals.schema).drop("batch_id")

@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.models.plausibility import SCORE_COLUMNS, score_counts
-from countywise.sources.records import read_records, usable_reports
+from countywise.sources.records import read_usable_reports
+from countywise.storage.outside import Collection
 from countywise.storage.scratch import output_folder
 from countywise.storage.tables import Screen, Table
-from countywise.streaming.runner import BACKLOG, Pace, read_stream, start_batches
+from countywise.streaming.runner import BACKLOG, Pace, read_stream, start_appending
 
 
 def stream_plausible_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = BACKLOG
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = BACKLOG,
+    copy_to: Collection | None = None,
 ) -> DataFrame:
     """Append the counts that look usual for their county to ``plausible_counts``.
 
@@ -20,11 +25,7 @@ def stream_plausible_counts(
     """
     table = Table(spark, output_folder(spark, out_dir), "plausible_counts")
     counts = read_stream(spark, data_dir, "county_counts", pace)
-    scored = score_counts(counts, usable_reports(read_records(spark, data_dir)))
+    scored = score_counts(counts, read_usable_reports(spark, data_dir))
     screen = Screen(F.col("verdict") != "usual", counts.columns, [*counts.columns, *SCORE_COLUMNS])
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, batch_id, screen)
-
-    start_batches(scored, table, store, pace).awaitTermination()
+    start_appending(scored, table, pace, screen=screen, copy_to=copy_to).awaitTermination()
     return table.read(if_missing=counts.schema)

@@ -60,20 +60,24 @@ class KafkaTopic:
         return messages.writeStream.format("kafka").options(**self._options(topic=self.name))
 
     def subscribe(self, spark: SparkSession, pace: Pace) -> DataFrame:
-        return spark.readStream.load(format="kafka", **self._reading()).select("value", "headers")
+        return self._stream(spark, pace).select("value", "headers")
 
     def published(self, spark: SparkSession) -> DataFrame:
         return spark.read.load(format="kafka", **self._reading()).select("value", "headers")
 
-    def deliveries(self, spark: SparkSession) -> DataFrame:
+    def deliveries(self, spark: SparkSession, pace: Pace) -> DataFrame:
         """The messages as a stream with the columns of the input table ``topic_messages``."""
-        return spark.readStream.load(format="kafka", **self._reading()).select(
+        return self._stream(spark, pace).select(
             F.col("partition").cast("long").alias("partition_id"),
             F.col("offset").alias("msg_offset"),
             as_utc(F.col("timestamp")).alias("sent_at"),
             "value",
         )
 
+    def _stream(self, spark: SparkSession, pace: Pace) -> DataFrame:
+        options = {"maxOffsetsPerTrigger": str(pace.max_messages), **self._reading()}
+        return spark.readStream.load(format="kafka", **options)
+
     def _reading(self) -> dict[str, str]:
         return self._options(subscribe=self.name, startingOffsets="earliest", includeHeaders="true")
 
@@ -86,5 +90,5 @@ def read_deliveries(
 ) -> DataFrame:
     """What a consumer reads: the Kafka ``topic``, or else the input table ``topic_messages``."""
     if topic:
-        return topic.deliveries(spark)
+        return topic.deliveries(spark, pace)
     return read_stream(spark, data_dir, "topic_messages", pace)

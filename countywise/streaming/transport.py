@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from countywise.plans.prevalence import synthetic_records, with_prevalence
+from countywise.plans.prevalence import with_prevalence
 from countywise.sources.messages import RECORD_FIELDS, decode_keeping_corrupt, encode_record
+from countywise.storage.outside import Collection
 from countywise.storage.scratch import output_folder
 from countywise.storage.tables import Table
 from countywise.streaming.runner import (
     BACKLOG,
     Pace,
-    read_files,
     read_stream,
     start,
     start_appending,
@@ -46,25 +46,8 @@ def publish_prevalence_messages(
     topic = topic or FolderTopic(f"{out_dir}/topic")
     counts = read_stream(spark, data_dir, "county_counts", pace)
     start_producer(counts, topic, out_dir, pace).awaitTermination()
-    return _traced_messages(spark, topic)
-
-
-def publish_test_traffic(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: Topic | None = None
-) -> DataFrame:
-    """Load-test a topic with as many synthetic messages as there are real counts.
-
-    Returns the messages that the topic then holds. A rerun sends nothing twice.
-    """
-    out_dir = output_folder(spark, out_dir)
-    topic = topic or FolderTopic(f"{out_dir}/test_topic")
-    traffic = Table(spark, out_dir, "test_traffic")
-    if not traffic.exists():
-        counts = synthetic_records(spark, data_dir).withColumnRenamed("record_id", "count_id")
-        traffic.replace(counts, allow_empty=True)
-    stream = read_files(spark, traffic.folders()[0], traffic.read().schema, BACKLOG)
-    start_producer(stream, topic, traffic.location.path, BACKLOG).awaitTermination()
-    return _traced_messages(spark, topic)
+    count_id = F.map_from_entries("headers")["count_id"].cast("string").cast("long")
+    return topic.published(spark).select(count_id.alias("count_id"), F.col("value").cast("string"))
 
 
 def prevalence_stream(
@@ -73,6 +56,7 @@ def prevalence_stream(
     out_dir: str | None = None,
     pace: Pace = BACKLOG,
     topic: Topic | None = None,
+    copy_to: Collection | None = None,
 ) -> DataFrame:
     """Send the counts through a topic as JSON and land them in ``prevalence_records``.
 
@@ -88,7 +72,7 @@ def prevalence_stream(
             # A consumer that stops after its backlog must not start before that is complete.
             ends[0].awaitTermination()
         messages = topic.subscribe(spark, pace).select("value")
-        ends.append(start_appending(messages, table, pace, decode_keeping_corrupt))
+        ends.append(start_appending(messages, table, pace, decode_keeping_corrupt, copy_to=copy_to))
         # Waiting on each in turn raises the error of whichever end fails.
         while not all([end.awaitTermination(1) for end in ends]):
             pass
@@ -96,8 +80,3 @@ def prevalence_stream(
         for end in ends:
             end.stop()
     return stored_rows(table, messages, decode_keeping_corrupt).select(*RECORD_FIELDS)
-
-
-def _traced_messages(spark: SparkSession, topic: Topic) -> DataFrame:
-    count_id = F.map_from_entries("headers")["count_id"].cast("string").cast("long")
-    return topic.published(spark).select(count_id.alias("count_id"), F.col("value").cast("string"))

@@ -49,18 +49,21 @@ def stream_feed_upsert(
 ) -> DataFrame:
     """Keep each area's newest yearly feed record, with its state, in ``live_records``.
 
-    Responses are picked up as they land, and rejected ones go to the table's quarantine.
+    Responses are picked up as they land. Rejected ones, and records without an area or year, go to
+    the table's quarantine.
     """
     table = Table(spark, output_folder(spark, out_dir), "live_records")
     current = KeyedTable(table, REPORT_KEY, feed.FEED_ORDER)
     payloads = read_stream(spark, data_dir, "feed_payloads", pace)
     columns = [*REPORT_KEY, *FIGURES, *feed.FEED_ORDER, "state_name"]
-    screen = Screen(F.col("reason").isNotNull(), columns, [*payloads.columns, "reason"])
+    rejected_columns = [*payloads.columns, "reason", "position", *REPORT_KEY, *FIGURES]
+    screen = Screen(F.col("reason").isNotNull(), columns, rejected_columns)
 
     def labelled(batch: DataFrame) -> DataFrame:
         parsed = feed.parse_payloads(batch)
         slim = parsed.withColumn("body", F.when(screen.is_rejected, F.col("body")))
-        rows = feed.unpack_records(slim).where(has_report_key() | screen.is_rejected)
+        reason = F.coalesce("reason", F.when(~has_report_key(), "no_report_key"))
+        rows = feed.unpack_records(slim).withColumn("reason", reason)
         coded = rows.withColumn("fips_state", state_prefix(F.col("fips_county")))
         return with_state_name(coded, read_state_codes(batch.sparkSession, data_dir))
 

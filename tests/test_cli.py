@@ -4,6 +4,7 @@ from countywise import cli
 from countywise.jobs import JOBS
 from countywise.storage.tables import Table
 from tests.support import read_rows, tuples
+from tests.test_streams import lose_last_commits
 
 
 @pytest.fixture(autouse=True)
@@ -43,10 +44,27 @@ def test_a_parameter_can_be_set(spark, inputs, out_dir):
 def test_a_result_can_be_copied_to_another_sink(spark, inputs, out_dir):
     inputs.add("county_records", [{"fips_county": "05001"}])
     sink = ["--copy-to", "csv", f"path={out_dir}/copy=1", "sep=;"]
-    cli.main(["run", "frequent_counties", "--input", inputs.path, "--output", out_dir, *sink])
+    for _ in range(2):
+        cli.main(["run", "frequent_counties", "--input", inputs.path, "--output", out_dir, *sink])
     assert tuples(spark.read.text(f"{out_dir}/copy=1")) == [("1;05001;1",)]
 
 
+def test_a_stream_copies_each_batch_once(spark, inputs, out_dir):
+    sink = ["--copy-to", "json", f"path={out_dir}/copy"]
+    for pop in (b"1", b"2"):
+        lose_last_commits(out_dir)
+        inputs.add("topic_messages", [{"value": b'{"pop": %b}' % pop}])
+        cli.main(["run", "land_sound_records", "--input", inputs.path, "--output", out_dir, *sink])
+    assert sorted(tuples(spark.read.json(f"{out_dir}/copy").select("pop"))) == [(1,), (2,)]
+
+
+def test_a_store_is_refreshed(tmp_path, capsys):
+    (tmp_path / "county_records").mkdir()
+    (tmp_path / "county_records" / "all.json").write_text('{"fips_county": "05001"}')
+    cli.main(["refresh", "--store", "json", str(tmp_path)])
+    assert "05001" in capsys.readouterr().out and (tmp_path / "enriched_counties").exists()
+
+
 def test_a_download_is_landed(inputs, tmp_path, capsys):
     (tmp_path / "feed.json").write_text("[{}]")
     cli.main(["land", "county_feed", str(tmp_path / "feed.json"), "--input", inputs.path])

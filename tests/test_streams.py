@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from countywise.models.plausibility import implausible_count_scores
 from countywise.operators.literals import literal_frame
+from countywise.sources.messages import MESSAGE_KEY
+from countywise.storage.files import Location
 from countywise.storage.tables import Table
 from countywise.streaming import (
     dashboards,
@@ -123,38 +125,48 @@ def test_a_failing_batch_raises_and_is_done_by_the_next_run(spark, inputs, out_d
     assert transport.prevalence_stream(spark, inputs.path, out_dir).count() == 1
 
 
-def test_test_traffic_is_sound_and_sent_once(spark, inputs, out_dir):
-    inputs.add("county_counts", [{}] * 30)
-    for _ in range(2):
-        messages = tuples(transport.publish_test_traffic(spark, inputs.path, out_dir))
-        assert sorted(count_id for count_id, _ in messages) == list(range(30))
-        assert all(brute_force.message_record(value.encode()) for _, value in messages)
-
-
-def test_bad_input_is_archived_skipped_or_quarantined(spark, inputs, out_dir):
+def test_bad_input_is_archived_or_quarantined(spark, inputs, out_dir):
     # The second message and the response are made up to be unusable.
     inputs.add("topic_messages", [{"value": b'{"pop": 7}'}, {"value": b"{bad"}])
-    inputs.add("feed_payloads", [{"status_code": 503, "body": "try later"}])
+    responses = [(503, "try later"), (200, '[{"pop": 9}]')]
+    inputs.add("feed_payloads", [{"status_code": code, "body": body} for code, body in responses])
     archived = landing.archive_messages(spark, inputs.path, out_dir)
     assert_same_rows(archived, map(dict.values, read_rows(inputs.path, "topic_messages")))
     assert tuples(landing.land_sound_records(spark, inputs.path, out_dir).select("pop")) == [(7,)]
 
     assert landing.stream_enrich_messages(spark, inputs.path, out_dir).count() == 1
-    corrupt = Table(spark, out_dir, "enriched_messages").quarantine().read()
-    assert tuples(corrupt.select("value")) == [(b"{bad",)]
+    for name in ("sound_records", "enriched_messages"):
+        corrupt = Table(spark, out_dir, name).quarantine().read()
+        assert tuples(corrupt.select("value")) == [(b"{bad",)]
     assert upserts.stream_feed_upsert(spark, inputs.path, out_dir).count() == 0
     rejected = Table(spark, out_dir, "live_records").quarantine().read()
-    assert tuples(rejected.select("body", "reason")) == [("try later", "bad_status")]
+    assert_same_rows(
+        rejected.select("body", "pop", "reason"),
+        [("try later", None, "bad_status"), (None, 9, "no_report_key")],
+    )
+
+
+def test_a_redelivery_is_sought_in_its_own_block_only(spark, inputs, out_dir):
+    keys = [(partition, 0) for partition in range(500)] + [(7, 10**6), (7, 10**7)]
+    inputs.add("topic_messages", [dict(zip(MESSAGE_KEY, key)) for key in keys])
+    dedup.stream_dedup_messages(spark, inputs.path, out_dir)
+    batch = literal_frame(spark, [*keys[:300], keys[-1]], "partition_id long, msg_offset long")
+    sought = dedup.landed_keys(
+        dedup.with_block(batch), Location(spark, f"{out_dir}/unique_messages")
+    )
+    assert_same_rows(sought, batch)
 
 
 def test_a_late_message_joins_two_bursts(spark, inputs, out_dir):
     def bursts(*seconds):
         inputs.add("topic_messages", [{"sent_at": at(seconds=second)} for second in seconds])
-        found = monitoring.stream_send_bursts(spark, inputs.path, out_dir)
-        return sorted(tuples(found.select("first_sent", "deliveries")))
+        monitoring.stream_send_bursts(spark, inputs.path, out_dir)
+        return sorted(tuples(stored.read().select("first_sent", "deliveries")))
 
-    assert bursts(0, 60, 120.000001) == [(at(), 2), (at(seconds=120.000001), 1)]
-    assert bursts(90) == [(at(), 4)]
+    stored, apart = monitoring.stored_bursts(spark, out_dir), (at(seconds=900), 1)
+    assert bursts(0, 60, 120.000001, 900) == [(at(), 2), (at(seconds=120.000001), 1), apart]
+    assert bursts(90) == [(at(), 4), apart]
+    assert_same_rows(stored.table.read_batch(1).select("is_deleted"), [(False,), (True,)])
 
 
 def test_a_late_count_withdraws_a_category_change(spark, inputs, out_dir):
@@ -163,8 +175,10 @@ def test_a_late_count_withdraws_a_category_change(spark, inputs, out_dir):
         inputs.add("county_counts", [{"fips_county": 1001, "pop": 1000, **row} for row in rows])
         return tuples(dashboards.stream_category_changes(spark, inputs.path, out_dir))
 
-    assert changes((0, 5), (3, 20)) == [(1001, at(days=3).date(), 0.02, "1-5%", at().date(), "<1%")]
+    change = (1001, at(days=3).date(), 0.02, "1-5%", at().date(), "<1%")
+    assert changes((0, 5), *[(day, 20) for day in range(3, 30)]) == [change]
     assert changes((0, 35)) == []
+    assert dashboards.stored_category_changes(spark, out_dir).table.read_batch(1).count() == 2
 
 
 def test_a_county_seen_in_several_batches_is_active_once(spark, sample_dir, inputs, out_dir):
@@ -215,3 +229,4 @@ def test_a_consumer_lands_kafka_records_with_their_utc_times(spark, tmp_path, ou
     )
     wanted = {"format": "kafka", "subscribe": "counts", "kafka.bootstrap.servers": "broker:9092"}
     assert wanted.items() <= requests[0].items()
+    assert int(requests[0]["maxOffsetsPerTrigger"]) == Pace().max_messages
