@@ -13,6 +13,7 @@ from countywise.llm.arrays import ranges, text_chunks, to_offsets
 from countywise.llm.frames import materialize_counted, read_corpus, unused_name
 from countywise.llm.pigeonhole import BUCKET_ROWS, hamming_links
 from countywise.llm.words import split_words
+from countywise.operators.columns import quoted
 from countywise.operators.components import connected_components
 from countywise.operators.sizing import broadcast_if_small
 from countywise.storage.scratch import materialize
@@ -88,7 +89,7 @@ def drop_near_duplicates(
         repeated = docs.join(broadcast_if_small(repeated_ids), "doc_id", "left_semi")
         first = F.min_by(F.struct(docs["*"]), F.xxhash64("text")).alias(row)
         once = once.unionByName(repeated.groupBy("doc_id").agg(first).select(f"{row}.*"))
-    return once.to(docs.schema)
+    return once.select(*map(quoted, docs.columns))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
