@@ -52,12 +52,13 @@ def top_inner_products(
     candidates: DataFrame,
     top: int = TOP,
     pivots: int = PIVOTS,
+    pivot_sample: int = PIVOT_SAMPLE,
     block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """Each query's ``top`` candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and a
-    candidate with the query's own id is skipped. The pivots come from ``PIVOT_SAMPLE`` candidates
+    candidate with the query's own id is skipped. The pivots come from ``pivot_sample`` candidates
     and affect only the speed. Queries are sent to the candidates, ``block_components`` numbers at a
     time.
 
@@ -66,7 +67,7 @@ def top_inner_products(
     time, a repeated query is answered once, and different queries of one id share a ranking.
     """
     candidates = _usable(candidates)
-    sample = hash_sample(candidates, F.col("vec_id"), PIVOT_SAMPLE).toArrow()
+    sample = hash_sample(candidates, F.col("vec_id"), pivot_sample).toArrow()
     chosen = farthest_first(_matrix(sample["vector"].combine_chunks()), pivots)
     table = materialize(pivot_table(candidates, chosen))
 

@@ -38,6 +38,8 @@ WINDOW_WORDS = 35
 SHARD_WORDS = 500_000
 _ANCHOR_WORDS = 8
 _WORDS_PER_SEARCH = 2**19
+# The hash of the text tells apart rows that share an id or have none.
+_DOCUMENT = ["id_key", "text_key"]
 _SEGMENT = ["anchor", "fingerprint"]
 
 
@@ -61,19 +63,19 @@ def remove_repeated_windows(
     result. Null ids are passed on, and other columns are ignored.
     """
     doc_id = F.col("doc_id").cast("long")
-    texts = docs.select(doc_id, "text", F.xxhash64(doc_id, "text").alias("doc_key"))
+    keys = {"id_key": F.coalesce(doc_id, F.lit(0)), "text_key": F.xxhash64("text")}
+    texts = docs.select(doc_id, "text").withColumns(keys)
     segments = texts.drop("doc_id").mapInArrow(
-        partial(
-            _segments, window
-        ), "doc_key long, start int, size int, anchor long, fingerprint long"
+        partial(_segments, window),
+        "id_key long, text_key long, start int, size int, anchor long, fingerprint long",
     )
     occurrences = _with_shared_anchor(materialize(segments))
     distinct, words = _distinct_segments(occurrences, window, shard_words)
 
     # Both joins with the texts are alike, so that Spark shuffles the texts once for the two.
     def with_texts(rows: DataFrame, *fields: str) -> DataFrame:
-        lists = rows.groupBy("doc_key").agg(F.collect_set(F.struct(*fields)).alias("spans"))
-        return texts.join(lists.hint("shuffle_hash"), "doc_key", "left")
+        lists = rows.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct(*fields)).alias("spans"))
+        return texts.join(lists.hint("shuffle_hash"), _DOCUMENT, "left")
 
     cut = with_texts(distinct, "start", "size", *_SEGMENT, "doubled", "crowded").mapInArrow(
         partial(_cut_out, window),
@@ -109,7 +111,7 @@ def _distinct_segments(
     An anchor with too many different segments for one shard is ``crowded``. Its windows are dealt
     out singly, by all of their words.
     """
-    first = F.min(F.struct("doc_key", "start")).alias("first")
+    first = F.min(F.struct(*_DOCUMENT, "start")).alias("first")
     distinct = occurrences.groupBy(*_SEGMENT, "size").agg(
         first, (F.count("*") > 1).alias("doubled")
     )
@@ -136,7 +138,7 @@ def _segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         rows = words.text_of(starts)
         yield pa.record_batch(
             {
-                "doc_key": batch["doc_key"].take(rows),
+                **{key: batch[key].take(rows) for key in _DOCUMENT},
                 "start": (starts - words.offsets[rows]).astype(np.int32),
                 "size": sizes.astype(np.int32),
                 "anchor": runs[anchors[firsts]].view(np.int64),

@@ -13,12 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countywise.llm.arrays import list_sizes, ranges, text_chunks, to_offsets
 from countywise.llm.encoding import ENCODING_CHUNK_BYTES, Encoder, share_tokenizer
-from countywise.llm.frames import per_worker
+from countywise.llm.frames import per_worker, read_corpus
 
 EDITS = "array<struct<start: long, length: long, replacement: string>>"
 LEAF_PIECES = 16
@@ -31,6 +31,12 @@ _COUNTED = (
 )
 
 
+def counted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its token count, and the tree from which later edits can start."""
+    counted = count_tokens(read_corpus(spark, data_dir, "documents"))
+    return counted.select("doc_id", "n_tokens", "text", "tree")
+
+
 def count_tokens(
     docs: DataFrame,
     edits: Column | str | None = None,
