@@ -10,6 +10,7 @@ batch add only what it had not yet.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countywise.operators.sizing import shuffle_width
 from countywise.sources.messages import MESSAGE_KEY, decode_messages
 from countywise.sources.records import FIGURES
 from countywise.storage.files import Location
@@ -37,7 +38,7 @@ def stream_dedup_messages(
         if (landed := landed_keys(batch, folder)) is not None:
             first_deliveries = first_deliveries.join(landed, MESSAGE_KEY, "left_anti")
         # A block has a bounded number of messages, so one task can write it as one file.
-        by_block = decode_messages(first_deliveries).repartition(*_BLOCK)
+        by_block = decode_messages(first_deliveries).repartition(shuffle_width(batch), *_BLOCK)
         by_block.write.mode("append").partitionBy(*_BLOCK).parquet(folder.path)
 
     writer = messages.writeStream.foreachBatch(store)
