@@ -3,6 +3,8 @@
 import json
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -32,6 +34,7 @@ _MERGE_GROUPS = 1024
 _TERMS_IN_MEMORY = 100_000
 _PAGES_BETWEEN_PRUNINGS = 16
 _LINK_LIST_SHARE = 0.7
+_TEASER_CHARS = 500
 _PARTIAL = "host string, first_page long, wrapper string"
 
 
@@ -117,11 +120,16 @@ class Extractor:
     def main_text(self, page: Element) -> str:
         known = len(self._profiles)
         root = Part(page, self._wrapper, self._profile(self._wrapper))
-        blocks = []
-        self._collect(self._article(root), blocks)
+        article = self._article(root)
+        blocks = list(self._blocks(article))
+        # Terms that were made for this page alone are of no further use.
         while len(self._profiles) > known:
             self._profiles.popitem()
-        return " ".join(blocks)
+        # If most of the article is constant, the pages are near copies, and all of it stays.
+        profiles = {part.term: part.profile for part in article}.values()
+        if sum(2 * one.slot_chars - one.chars + one.link_chars for one in profiles) > 0:
+            blocks = [block for block in blocks if not self._is_template(block)]
+        return " ".join(block.element.text for block in blocks)
 
     def _article(self, part: Part) -> list[Part]:
         """Descend into the heaviest region for as long as it holds the whole article."""
@@ -151,16 +159,15 @@ class Extractor:
         ]
         return self._article(best) if len(kept) == 1 else kept
 
-    def _collect(self, parts: list[Part], blocks: list[str], in_header: bool = False) -> None:
-        """Add the texts of some parts. Of an article's header only the headings count."""
+    def _blocks(self, parts: list[Part], in_header: bool = False) -> Iterator[Part]:
+        """The texts within some parts. Of an article's header only the headings count."""
         for part in parts:
-            element = part.element
-            if element.tag == TEXT:
-                if not (in_header or self._is_template(element.text, part.term)):
-                    blocks.append(element.text)
-            elif not _is_link_list(part):
-                is_header = in_header or element.role == HEADER and element.tag not in FLOW
-                self._collect(self._parts(part), blocks, is_header and element.tag not in HEADINGS)
+            tag, role = part.element.tag, part.element.role
+            if tag == TEXT and not in_header:
+                yield part
+            elif tag != TEXT and not _is_link_list(part):
+                is_header = in_header or role == HEADER and tag not in FLOW
+                yield from self._blocks(self._parts(part), is_header and tag not in HEADINGS)
 
     def _parts(self, part: Part) -> list[Part]:
         """An element's children with their terms, but for those that only surround an article."""
@@ -176,17 +183,16 @@ class Extractor:
         if term.role != CHROME:
             return False
         profile = self._profile(term)
-        encloses_article = (
-            profile.has_headline and (profile.has_landmark or profile.slot_chars > 500)
-        )
-        return term.tag not in ("div", "form") or not encloses_article
+        has_body = profile.has_landmark or profile.slot_chars > _TEASER_CHARS
+        return not (term.tag in ("div", "form") and profile.has_headline and has_body)
 
-    def _is_template(self, text: str, term: Term) -> bool:
+    def _is_template(self, block: Part) -> bool:
         """A rare term may owe its constants to copies, so it needs half of all pages."""
+        element, term, _ = block
         if not (term.constants and self._has_constants):
             return False
         is_common = term.pages >= max(TEMPLATE_PAGES, self._wrapper.pages / 2)
-        return is_common and xxh64_hexdigest(text.encode()) in term.constants
+        return is_common and xxh64_hexdigest(element.text.encode()) in term.constants
 
     def _profile(self, term: Term) -> Profile:
         if term in self._profiles:
@@ -262,15 +268,19 @@ def _merged_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _combined(samples: Iterable[tuple[str, int, Term]]) -> Iterator[pa.RecordBatch]:
-    """Align the samples of each host, and hand the wrappers on whenever they fill the memory."""
+    """Align the samples of each host, and hand the wrappers on whenever they fill the memory.
+
+    That happens only between hosts, so sorted samples give one wrapper per host.
+    """
     wrappers, first_pages, sizes, held = {}, {}, defaultdict(int), 0
-    for host, page_id, sample in samples:
-        if (wrapper := wrappers.setdefault(host, sample)) is not sample:
-            generalise(wrapper, sample)
-        first_pages.setdefault(host, page_id)
-        if wrapper is sample or sample.pages > 1 or wrapper.pages % _PAGES_BETWEEN_PRUNINGS == 0:
-            size = prune(wrapper) + sum(len(term.constants) for term in wrapper.walk())
-            held, sizes[host] = held + size - sizes[host], size
+    for host, run in groupby(samples, key=itemgetter(0)):
+        for _, page_id, sample in run:
+            if (wrapper := wrappers.setdefault(host, sample)) is not sample:
+                generalise(wrapper, sample)
+            first_pages.setdefault(host, page_id)
+            if wrapper is sample or sample.pages > 1 or not wrapper.pages % _PAGES_BETWEEN_PRUNINGS:
+                size = prune(wrapper) + sum(len(term.constants) for term in wrapper.walk())
+                held, sizes[host] = held + size - sizes[host], size
         if held > _TERMS_IN_MEMORY:
             yield _wrapper_batch(wrappers, first_pages)
             wrappers, first_pages, sizes, held = {}, {}, defaultdict(int), 0

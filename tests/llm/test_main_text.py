@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from countywise.llm import wrappers
+from countywise.llm import main_text, wrappers
 from countywise.llm.html_tokens import PageReader
 from countywise.llm.main_text import Extractor, extract_main_text, infer_wrappers, page_texts
 from countywise.llm.wrappers import Term, generalise, prune, wrapper_of
@@ -72,6 +72,12 @@ def test_copies_of_one_page_keep_their_article():
     assert extracted(*[page] * 20) == ["Title Body text."] * 20
 
 
+def test_near_copies_keep_the_paragraphs_that_they_share():
+    articles = [["Title", prose(0, 60), prose(n, 20)] for n in range(1, 20)]
+    pages = ["<article><h1>{}</h1><p>{}<p>{}</article>".format(*blocks) for blocks in articles]
+    assert extracted(*pages) == list(map(" ".join, articles))
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
@@ -128,7 +134,8 @@ def test_a_wrapper_stays_bounded_and_loses_no_text():
     ]
 
 
-def test_hosts_are_inferred_across_tasks_and_odd_rows_get_a_text(spark):
+def test_hosts_are_inferred_across_tasks_and_odd_rows_get_a_text(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "_TERMS_IN_MEMORY", 1)
     rows = [(n, f"https://user@SITE.example:8/{n}", *unmarked_page(n)) for n in range(1, 13)]
     rows += [rows[0], (20, None, None, ""), (21, "", "", ""), (None, "/a", "<p>𝒳 y", "𝒳 y")]
     rows += [(22, "long.example/a", f"<p>{prose(1, 20)}" * 5000, " ".join([prose(1, 20)] * 5000))]
