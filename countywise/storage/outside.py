@@ -71,14 +71,15 @@ class Collection:
             self._staged(rows, _beside(folder, "staging") / uuid.uuid4().hex).move_to(target)
 
     def _folder(self, spark: SparkSession) -> Location | None:
-        return Location(spark, self.options["path"]) if "path" in self.options else None
+        paths = [value for option, value in self.options.items() if option.lower() == "path"]
+        return Location(spark, paths[-1]) if paths else None
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.format).options(**self.options)
 
     def _staged(self, rows: DataFrame, at: Location, partition_by: Sequence[str] = ()) -> Location:
-        staging = Collection(self.format, {**_WRITING, **self.options, "path": at.path})
-        staging._writer(rows).partitionBy(*partition_by).save()
+        writer = Collection(self.format, {**_WRITING, **self.options})._writer(rows)
+        writer.option("path", at.path).partitionBy(*partition_by).save()
         return at
 
 

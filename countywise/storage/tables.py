@@ -35,6 +35,7 @@ from countywise.storage.files import Location
 log = logging.getLogger(__name__)
 
 _HEADS = "_published"
+_APPENDS_IN_HEAD = 64
 _SCHEMA = "_schema.json"
 # A load's files lie in a partition folder, so that one write can fill a second folder beside it.
 _PART = "load_part"
@@ -89,6 +90,7 @@ class _Head:
     snapshot: str | None = None
     packed: list[str] = field(default_factory=list)
     settled_version: int = 0
+    last_appended: list[str] = field(default_factory=list)
     appended_schema: dict | None = None
     snapshot_rows: int = 0
     later_rows: int = 0
@@ -123,6 +125,7 @@ class _Load:
             head,
             packed=base.packed,
             settled_version=base.settled_version,
+            last_appended=[*base.last_appended, self.folder][-_APPENDS_IN_HEAD:],
             appended_schema=_widened(base.appended_schema, self.schema).jsonValue(),
             later_rows=base.later_rows + self.rows,
         )
@@ -290,9 +293,14 @@ class Table:
         return [(int(name[:10]), name) for name in self.location.names() if name[0].isdigit()]
 
     def _appended_folders(self, head: _Head) -> list[str]:
-        """Where a failed load has left a second folder of some number, that record decides."""
+        """A head names the last appends, and more take a listing.
+
+        Where a failed load has left a second folder of some number, that number's record decides.
+        """
+        if len(head.last_appended) == head.version - head.settled_version:
+            return head.last_appended
         found: dict[int, str] = {}
-        for number, name in self._written_folders() if head.appended_schema else []:
+        for number, name in self._written_folders():
             if head.settled_version < number <= head.version:
                 found[number] = self._head_at(number).folder if number in found else name
         return list(found.values())

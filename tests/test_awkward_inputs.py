@@ -89,7 +89,9 @@ def awkward_dir(tmp_path_factory):
     records = [row(**RECORD_VALUES, loaded_at=TIMES) for _ in range(1500)]
     inputs.add("county_records", records + records[::9])
     inputs.add("county_counts", [row(**COUNT_VALUES, produced_at=TIMES) for _ in range(400)])
-    bodies = [json.dumps([document(RECORD_VALUES) for _ in range(n % 9)]) for n in range(60)]
+    further = [{}, {"Pop": 1}, {"Pop": "x", "note": None}, {"note": {"a": [2.5]}}]
+    objects = [[document(RECORD_VALUES) | further[n % 4] for _ in range(n % 9)] for n in range(60)]
+    bodies = list(map(json.dumps, objects))
     responses = [row(status_code=([200], [None, 500]), fetched_at=TIMES) for _ in bodies]
     inputs.add("feed_payloads", [{**r, "body": damaged(b)} for r, b in zip(responses, bodies)])
     inputs.add("code_reports", [{"text": report(), **row(fetched_at=TIMES)} for _ in range(40)])

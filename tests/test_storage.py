@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from countywise.operators import sizing
 from countywise.operators.literals import literal_frame
 from countywise.session import run_side_by_side
-from countywise.storage import retention, scratch
+from countywise.storage import retention, scratch, tables
 from countywise.storage.files import Location
 from countywise.storage.keyed import KeyedTable
 from countywise.storage.outside import Collection
@@ -112,7 +112,8 @@ def test_an_append_costs_the_same_however_many_came_before(spark, table, monkeyp
     assert ids(Table(spark, table.root, table.name)) == list(range(6))
 
 
-def test_a_failed_append_stays_invisible_after_another_takes_its_number(spark, table):
+def test_a_failed_append_stays_invisible_after_another_takes_its_number(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "_APPENDS_IN_HEAD", 1)
     table.append(spark.range(1))
     with pytest.raises(TypeError, match="cannot append id:string"):
         table.append(spark.range(1).selectExpr("'text' as id"))
