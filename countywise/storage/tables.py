@@ -132,13 +132,12 @@ class _Load:
 
 
 class Table:
-    """The table called ``name`` under the folder ``root``."""
+    """The Parquet table called ``name`` under the folder ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
         self.root = root
         self.name = name
-        self.file_format = file_format
         self.location = Location(spark, f"{root}/{name}")
         self._last_seen = _Head()
         self._quarantine: Table | None = None
@@ -146,7 +145,7 @@ class Table:
     def quarantine(self) -> "Table":
         """The table beside this one that holds the input which could not be loaded into it."""
         name = f"{self.name}_quarantine"
-        self._quarantine = self._quarantine or Table(self.spark, self.root, name, self.file_format)
+        self._quarantine = self._quarantine or Table(self.spark, self.root, name)
         return self._quarantine
 
     # Reading
@@ -319,7 +318,7 @@ class Table:
         return self._scan(self._appended_folders(head), StructType.fromJson(head.appended_schema))
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.load(list(map(self._path, folders)), self.file_format, schema)
+        return self.spark.read.load(list(map(self._path, folders)), "parquet", schema)
 
     def _write(
         self,
@@ -332,24 +331,18 @@ class Table:
         folder, counter = self.location / load.folder, Observation()
         if screen:
             counts = [F.count_if(F.col(_PART) == part).alias(part) for part in ("rows", "rejected")]
-            self._save(
-                screen.marked(rows).observe(counter, *counts), folder, [_PART, *partition_by]
-            )
+            marked = screen.marked(rows).observe(counter, *counts)
+            marked.write.partitionBy(_PART, *partition_by).parquet(folder.path)
             rejected = rows.select(*map(quoted, screen.rejected_columns)).schema
             self.quarantine()._adopt(folder / _REJECTED, load, rejected, counter.get["rejected"])
             rows = rows.select(*map(quoted, screen.columns))
         else:
             counted = rows.observe(counter, F.count("*").alias("rows"))
-            self._save(counted, folder / _ROWS, partition_by)
+            counted.write.partitionBy(*partition_by).parquet(self._path(load.folder))
         load.schema, load.rows = rows.schema, counter.get["rows"]
         self._describe(load)
         return load
 
-    def _save(self, rows: DataFrame, folder: Location, partition_by: Sequence[str]) -> None:
-        # Text formats would otherwise cut timestamps to milliseconds.
-        writer = rows.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-        writer.format(self.file_format).partitionBy(*partition_by).save(folder.path)
-
     def _adopt(self, files: Location, origin: _Load, schema: StructType, rows: int) -> None:
         """Publish the files that another table's load has just written for this one."""
         load = _Load(self._head(), origin.kind, origin.batch_id, schema, rows)

@@ -60,8 +60,9 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                database.register(table.stem, pq.read_table(table))
         return database.sql(sql).to_arrow_table()
 
 

@@ -187,10 +187,10 @@ def test_json_folders_keep_leading_zeros_empty_texts_and_microseconds(spark, out
         ('"a"\n', at(days=9, hours=2), "10"),
         (None, at(), "10"),
     ]
-    export = Table(spark, out_dir, "export", "json")
+    export = Collection("json", {"path": f"{out_dir}/export"})
     frame = literal_frame(spark, rows, "name string, time timestamp_ntz, state string")
     export.replace(frame, partition_by=["state"])
-    assert_same_rows(export.read(), rows)
+    assert_same_rows(export.read(spark, frame.schema), rows)
 
 
 def test_upserts_keep_the_newest_row_through_replays_and_folding(spark, table):
