@@ -5,9 +5,6 @@ import random
 import re
 from functools import cache
 
-import duckdb
-import pyarrow as pa
-import pyarrow.parquet as pq
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +12,11 @@ from tokenizers import Tokenizer
 
 from countywise.llm.encoding import DEFAULT_TOKENIZER
 from countywise.operators.literals import literal_frame
-from countywise.statements import statement
-from tests.support import assert_same_rows
 
 # Names that the operators give to their own working and result columns.
 CLASHING = (
     "size score quality label plan doc part row count rank fingerprint component_id text_hash"
-    " doc_key spans start shard ids host wrapper n_chars findings tree edits distances query_id a.b"
+    " id_key spans start shard ids host wrapper n_chars findings tree edits distances query_id a.b"
 ).split()
 ODD_TEXTS = [None, "", " \t\r\n", "one", "Ünï 𝒳\xa0code here\x00 x", "y" * 5000]
 awkward_text = st.text(" \t\n\r\x0b\x0c\x1c\x85\xa0 　aAsb'.,1é𝒳中\x00", max_size=120)
@@ -48,15 +43,3 @@ def documents(spark, rows, schema: str = "doc_id long, text string") -> DataFram
 @cache
 def tokenizer(name: str = DEFAULT_TOKENIZER) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-
-
-def assert_as_stated(result: DataFrame, data_dir: str, table: str, name: str) -> None:
-    with duckdb.connect() as database:
-        database.register(table, pq.read_table(f"{data_dir}/{table}.parquet"))
-        expected: pa.Table = database.sql(statement(name)).to_arrow_table()
-    actual = result.toArrow()
-    assert (actual.schema.names, actual.schema.types) == (
-        expected.schema.names,
-        expected.schema.types,
-    )
-    assert_same_rows(actual, expected)

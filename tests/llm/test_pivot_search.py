@@ -4,8 +4,8 @@ import numpy as np
 
 from countywise.llm import pivot_search
 from countywise.llm.pivot_search import Leaders, Vectors, top_inner_products
-from tests.llm.support import assert_as_stated, documents
-from tests.support import assert_same_rows, tuples
+from tests.llm.support import documents
+from tests.support import assert_as_stated, assert_same_rows, tuples
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -25,7 +25,7 @@ def plain_top(queries: list, candidates: list, top: int) -> list[tuple]:
 
 def test_the_sample_matches_its_statement(spark, corpus_dir):
     found = pivot_search.nearest_embeddings(spark, corpus_dir)
-    assert_as_stated(found, corpus_dir, "embeddings", "nearest_embeddings")
+    assert_as_stated(found, corpus_dir, "nearest_embeddings")
 
 
 def test_clustered_vectors_are_mostly_eliminated_unscored():

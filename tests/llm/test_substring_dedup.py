@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 
 from countywise.llm.fm_index import FmIndex, WaveletTree
 from countywise.llm.substring_dedup import remove_repeated_windows, repeated_substrings
-from tests.llm.support import ODD_TEXTS, assert_as_stated, documents, prose, words_of
-from tests.support import assert_same_rows, physical_plan
+from tests.llm.support import ODD_TEXTS, documents, prose, words_of
+from tests.support import assert_as_stated, assert_same_rows, physical_plan
 
 sequences = st.lists(
     st.tuples(st.lists(st.integers(1, 3), min_size=1, max_size=30), st.booleans()),
@@ -91,7 +91,7 @@ def test_removal_matches_a_count_of_all_windows(spark, window, shard_words):
 
 def test_the_sample_matches_its_statement_with_one_shuffle_of_the_texts(spark, corpus_dir):
     result = repeated_substrings(spark, corpus_dir)
-    assert_as_stated(result, corpus_dir, "documents", "repeated_substrings")
+    assert_as_stated(result, corpus_dir, "repeated_substrings")
     assert "ReusedExchange [doc_id" in physical_plan(result)
 
 
