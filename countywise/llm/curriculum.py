@@ -69,9 +69,8 @@ def plan_curriculum(
     size = word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))
     draw = F.xxhash64("doc_id", F.lit(seed))
     slice_bits = (_SLICES_PER_TASK * shuffle_width(docs)).bit_length()
-    fields = size.alias("size"), draw.alias("draw"), F.shiftright(
-        draw, 64 - slice_bits
-    ).alias("slice")
+    own_slice = F.shiftright(draw, 64 - slice_bits)
+    fields = size.alias("size"), draw.alias("draw"), own_slice.alias("slice")
     sized = docs.withColumn(doc, F.struct("source", *fields))
 
     slices = sized.groupBy(f"{doc}.source", f"{doc}.slice").agg(F.sum(f"{doc}.size").alias("size"))

@@ -104,7 +104,7 @@ class Catalogue:
 
     def findings(self, block: list[str], first_word: int) -> list[Finding]:
         """Confirm the best notice of a block, then look for more in what is left on each side."""
-        reach = max(map(len, self.templates)) + _LONGEST_INSERTION
+        reach = max(map(len, self.templates), default=0) + _LONGEST_INSERTION
         found, open_parts = [], [(0, len(block))]
         while open_parts:
             start, end = open_parts.pop()

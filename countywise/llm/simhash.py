@@ -74,12 +74,9 @@ def drop_near_duplicates(
     Of rows that share an id one stays, and rows with a null id go.
     """
     components = simhash_components(docs, shingle_words, max_distance)
-    verdicts = components.groupBy("doc_id").agg(
-        F.bool_or(
-            F.col("doc_id") == F.col("component_id")
-        ).alias("stays"), F.count("*").alias("rows")
-    )
-    exceptions = materialize(verdicts.where("not stays or rows > 1"))
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
+    ids = components.groupBy("doc_id").agg(stays, F.count("*").alias("rows"))
+    exceptions = materialize(ids.where("not stays or rows > 1"))
     once = docs.where(F.isnotnull("doc_id")).join(
         broadcast_if_small(exceptions.select("doc_id")), "doc_id", "left_anti"
     )

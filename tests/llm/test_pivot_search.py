@@ -30,9 +30,8 @@ def test_the_sample_matches_its_statement(spark, corpus_dir):
 
 def test_clustered_vectors_are_mostly_eliminated_unscored():
     random = np.random.default_rng(4)
-    values = (
-        random.normal(0, 100, (30, 16))[np.arange(3000) % 30] + random.normal(0, 4, (3000, 16))
-    ).astype(int)
+    centres = random.normal(0, 100, (30, 16))[np.arange(3000) % 30]
+    values = random.normal(centres, 4).astype(int)
     pivots = pivot_search.farthest_first(values[:300], 32)
     vectors = Vectors(np.arange(3000), values, pivot_search._distances(values, pivots))
     leaders = Leaders(vectors[:10], 5)

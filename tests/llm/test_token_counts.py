@@ -56,10 +56,9 @@ def test_odd_rows_and_edits(spark):
     odd_edits = [None, (None, 1, "skipped"), (0, None, "A "), (10**9, 5, None)]
     rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)] + [(None, None, odd_edits)] * 2
     docs = documents(spark, rows, f"doc_id long, text string, changes {EDITS}")
+    unedited = [(n, text or "", plain_count(text), 0) for n, text in enumerate(ODD_TEXTS)]
     assert_same_rows(
         count_tokens(docs, "changes").select("doc_id", "text", "n_tokens", "n_edits"),
-        [
-            (n, text or "", plain_count(text), 0) for n, text in enumerate(ODD_TEXTS)
-        ] + [(None, "A ", 2, 2)] * 2,
+        unedited + [(None, "A ", 2, 2)] * 2,
     )
     assert count_tokens(docs.limit(0), "changes").count() == 0

@@ -90,10 +90,9 @@ def test_chosen_documents_are_fetched_only_with_their_own_dictionary(spark, stor
         token_store.read_token_ids(index, path).select("dictionary_sha256", "ids"),
         [(digest, np.array([*plain_ids(prose(n, 25)), 0], "<u4").tobytes()) for n in (3, 5)],
     )
+    foreign = index.withColumn("dictionary_sha256", index.shard)
     with pytest.raises(PythonException, match="dictionary is not the one"):
-        token_store.read_token_ids(
-            index.withColumn("dictionary_sha256", index.shard), path
-        ).collect()
+        token_store.read_token_ids(foreign, path).collect()
     with pytest.raises(FileExistsError):
         token_store.write_token_store(documents(spark, []), path)
 

@@ -22,9 +22,8 @@ def test_words_are_those_of_the_pattern(texts):
 
 def test_hashes_are_equal_just_for_equal_words():
     distinct = ["a" * size + end for size in range(70) for end in ("b", "c", "b\0")]
-    hashes = split_words(
-        pa.array([" ".join(distinct), "\n".join(distinct)])
-    ).hashes().reshape(2, -1)
+    texts = pa.array([" ".join(distinct), "\n".join(distinct)])
+    hashes = split_words(texts).hashes().reshape(2, -1)
     assert (hashes[0] == hashes[1]).all() and len(set(hashes[0])) == len(distinct)
 
 
