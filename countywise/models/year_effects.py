@@ -66,9 +66,8 @@ class _Reports(NamedTuple):
         for some in np.split(chosen, np.flatnonzero(np.diff(block)) + 1):
             counts = sizes[self.area[some]]
             one = np.repeat(some, counts)
-            other = np.repeat(
-                firsts[some] - np.cumsum(counts) + counts, counts
-            ) + np.arange(len(one))
+            shifts = firsts[some] - (np.cumsum(counts) - counts)
+            other = np.arange(len(one)) + np.repeat(shifts, counts)
             yield self.year[one], self.year[other], left[one] * right[other]
 
 

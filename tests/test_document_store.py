@@ -41,10 +41,10 @@ def test_a_refresh_replaces_the_final_collection_unless_it_fails_or_finds_nothin
 
     record = {"fips_county": "05001", "county_name": "", "loaded_at": "2024-03-01T00:00:00.000001"}
     put(tmp_path, "county_records", {"_id": 2, **record})
-    put(tmp_path, "county_records", {"survey": {"wave": 3}}, file="more.json")
+    put(tmp_path, "county_records", {"screening": {"wave": 3}}, file="more.json")
     refresh_store(spark, store)
     added = {"fips_state": "05", "state_name": "ARKANSAS", "br_state": "ALAGOAS"}
-    expected = [{"survey": {"wave": 3}}, record | added]
+    expected = [{"screening": {"wave": 3}}, record | added]
     assert sorted(found(final), key=len) == expected
 
     # A file that is damaged on purpose.
@@ -58,10 +58,8 @@ def test_a_refresh_replaces_the_final_collection_unless_it_fails_or_finds_nothin
 
 
 def test_a_database_collection_is_named_by_its_connectors_options():
-    collection = DocumentStore(
-        "mongodb://host", "mongodb", {"database": "cases"}
-    ).collection("final")
-    assert collection.options == {
+    store = DocumentStore("mongodb://host", "mongodb", {"database": "cases"})
+    assert store.collection("final").options == {
         "connection.uri": "mongodb://host",
         "database": "cases",
         "collection": "final",

@@ -76,10 +76,10 @@ def test_unknown_columns_pass_through_and_padding_is_optional(spark, stored):
 
 def test_a_column_that_only_a_later_file_has_passes_through(spark, stored):
     folder = Path(stored.path, "county_records.parquet")
-    later = pq.read_table(folder).slice(0, 1).append_column("survey", pa.array([7]))
+    later = pq.read_table(folder).slice(0, 1).append_column("screening", pa.array([7]))
     pq.write_table(later, folder / "part-999.parquet")
-    surveys = enrichment.enrich_counties(spark, stored.path).select("survey")
-    assert_same_rows(surveys, [(7,), *[(None,)] * len(ENRICHED)])
+    screenings = enrichment.enrich_counties(spark, stored.path).select("screening")
+    assert_same_rows(screenings, [(7,), *[(None,)] * len(ENRICHED)])
 
 
 def test_stored_tables_may_have_another_format(spark, stored, tmp_path):
