@@ -3,7 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from countywise.plans.enrichment import ENRICHED_TABLE, enrich
 from countywise.sources.inputs import SCHEMAS, require_declared
@@ -32,11 +32,13 @@ def read_documents(spark: SparkSession, store: DocumentStore, name: str) -> Data
     """A collection with every field that any of its documents has.
 
     JSON leaves out null fields and has no types for codes and times, so there the declared fields
-    are read as declared. In other formats they must be present.
+    are read as declared, and the others as VARIANT, which keeps 5 and "5" apart. In other formats
+    the declared fields must be present.
     """
     collection, declared = store.collection(name), StructType.fromDDL(SCHEMAS[name])
     found = collection.read(spark)
     if store.format != "json" and found.columns:
         return require_declared(found, name)
-    further = [field for field in found.schema if field.name not in declared.names]
+    unknown = [key for key in found.columns if key not in declared.names]
+    further = [StructField(key, VariantType()) for key in unknown]
     return collection.read(spark, StructType([*declared, *further]))

@@ -40,11 +40,12 @@ def test_a_refresh_replaces_the_final_collection_unless_it_fails_or_finds_nothin
     refresh_store(spark, store)
 
     record = {"fips_county": "05001", "county_name": "", "loaded_at": "2024-03-01T00:00:00.000001"}
+    further = [{"screening": {"wave": 3}}, {"screening": 5, "site": "5"}]
     put(tmp_path, "county_records", {"_id": 2, **record})
-    put(tmp_path, "county_records", {"screening": {"wave": 3}}, file="more.json")
+    put(tmp_path, "county_records", *further, file="more.json")
     refresh_store(spark, store)
     added = {"fips_state": "05", "state_name": "ARKANSAS", "br_state": "ALAGOAS"}
-    expected = [{"screening": {"wave": 3}}, record | added]
+    expected = [*further, record | added]
     assert sorted(found(final), key=len) == expected
 
     # A file that is damaged on purpose.
@@ -53,7 +54,7 @@ def test_a_refresh_replaces_the_final_collection_unless_it_fails_or_finds_nothin
         refresh_store(spark, store)
     for file in ("all.json", "more.json"):
         put(tmp_path, "county_records", file=file)
-    assert refresh_store(spark, store).count() == 2
+    assert refresh_store(spark, store).count() == 3
     assert sorted(found(final), key=len) == expected
 
 
