@@ -14,6 +14,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 
+_PAGES_AT_ONCE = 16
 # The rows from top up to bottom and the columns from left up to right, counted from 0.
 _RECTANGLES = pa.list_(
     pa.struct(
@@ -99,9 +100,12 @@ class _OpenElements:
 
 
 def read_tables(pages: pa.Array, css_class: str, header_only: bool) -> pa.Array:
-    tables = (read_table(page.as_py(), css_class) for page in pages)
-    left_out = {"data": []} if header_only else {}
-    return pa.concat_arrays([pa.array([table and table | left_out], GRID_TYPE) for table in tables])
+    left_out, parts = {"data": []} if header_only else {}, []
+    for start in range(0, len(pages), _PAGES_AT_ONCE):
+        some = pages.slice(start, _PAGES_AT_ONCE).to_pylist()
+        tables = [read_table(page, css_class) for page in some]
+        parts.append(pa.array([table and table | left_out for table in tables], GRID_TYPE))
+    return pa.concat_arrays(parts)
 
 
 def read_table(page: str | None, css_class: str) -> dict | None:
@@ -139,7 +143,7 @@ def _read_rows(tags: Iterator[Tag]) -> list[list[list[Cell]]]:
         if tag in _GRID_TAGS and not inside.in_table:
             # What is hidden is collected like the rest, in a list that belongs to nothing.
             inside.close_all()
-            texts, is_shown = [text], not _is_hidden(attributes)
+            texts, is_shown = [text], not (attributes and _is_hidden(attributes))
             if tag == "tr" or (row is None and tag in _CELL_TAGS):
                 (rows if is_shown or tag != "tr" else []).append(row := [])
             if tag in _CELL_TAGS:
@@ -193,7 +197,7 @@ def _lay_out(rows: list[list[Cell]], rectangles: list[Rectangle], row_ends: list
         for _, attributes, texts in cells:
             while hanging and hanging[-1][0] <= x:
                 x = take_hanging()
-            height, width = _spans(attributes) if "span" in attributes.lower() else (1, 1)
+            height, width = _spans(attributes) if attributes else (1, 1)
             if height > 1:
                 passed_on.append((x, y + height - 1, len(rectangles)))
             rectangles.append((y, y + 1, x, x + width, " ".join("".join(texts).split()) or None))
@@ -221,6 +225,8 @@ def _spans(attributes: str) -> tuple[int, int]:
     Rows and columns are numbered in 32 bits, so all spans of eleven digits or more come to the
     same.
     """
+    if "span" not in attributes.lower():
+        return 1, 1
     values = [_attribute(attributes, name).strip().lstrip("0") for name in ("rowspan", "colspan")]
     height, width = (int(v[:11]) if v.isascii() and v.isdigit() else 1 for v in values)
     return height, width

@@ -38,15 +38,14 @@ def read_grids(
     def grid(html: pa.Array) -> pa.Array:
         return html_grid.read_tables(html, css_class, header_only)
 
-    def name(start: Column) -> Column:
-        return F.nullif(F.array_join(_column_texts("header", start), " "), F.lit(""))
-
     grids = with_column_once(pages, "_grid", grid("html")).select(*pages.columns, "_grid.*")
     # A table without a header has one run of unnamed columns.
     first = F.when(F.col("width") > 0, F.array(F.lit(0).cast("long"))).otherwise(F.array())
     starts = F.sort_array(F.array_union(first, "header.left"))
     grids = with_column_once(grids, "name_starts", starts)
-    return with_column_once(grids, "names", F.transform("name_starts", name))
+    joined = F.transform("name_starts", lambda at: F.array_join(_column_texts("header", at), " "))
+    names = F.transform(joined, lambda name: F.when(name != "", name))
+    return with_column_once(grids, "names", names)
 
 
 def grid_cells(grids: DataFrame, *keep: str) -> DataFrame:
@@ -87,9 +86,9 @@ def typed_values(grids: DataFrame, *keep: str) -> DataFrame:
     # The least of a column's verdicts skips empty slots, and is null if all are empty.
     verdicts = F.transform("texts", lambda text: matches(plain(text), r"-?[0-9]+(?:\.[0-9]+)?"))
     columns = with_column_once(columns, "is_numeric", F.array_min(verdicts).eqNullSafe(True))
-    rows = columns.select("*", F.posexplode("texts").alias("_row", "text")).drop("texts")
+    slots = _per_column(columns).select("*", F.posexplode("texts").alias("_row", "text"))
     numeric, text = F.col("is_numeric"), F.col("text")
-    return _per_column(rows).select(
+    return slots.select(
         *keep,
         (F.col("_row") + 1).alias("row_no"),
         "col_idx",
