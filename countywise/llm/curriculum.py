@@ -64,6 +64,7 @@ def plan_curriculum(
     ``size`` is the number of words unless given. Empty and null texts have size 0 and get no
     position. Null is a source like any other. A source without a schedule weighs 0, as do null and
     negative weights. Repeated rows count as documents of their own. A column ``name`` is replaced.
+    All other columns stay, texts of any length count whole, and no rows give no rows.
     """
     doc, part = unused_name(docs, "doc"), unused_name(docs, "part")
     size = word_count("text") if size is None else F.coalesce(size.cast("long"), F.lit(0))

@@ -62,7 +62,8 @@ def benchmark_matches(
 
     Null texts, and items too short for a tile, match nothing. A repeated document matches again, a
     repeated item does not. Null ids are passed on, and ``text_hash`` tells apart texts that share
-    an id. Other columns are ignored.
+    an id. Other columns are ignored. Texts of any length are searched whole, of equally long tiles
+    the leftmost is laid first, and an empty table on either side gives no rows.
     """
     doc_id, item_id = F.col("doc_id").cast("long"), F.col("item_id").cast("long")
     texts = docs.select(doc_id, F.xxhash64("text").alias("text_hash"), "text")

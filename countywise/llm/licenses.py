@@ -55,6 +55,7 @@ def scan_licenses(
 
     Null and empty texts have no findings. Null ids are passed on, repeated rows are each scanned,
     and other columns are ignored. Of templates that fit and compress alike, the first listed wins.
+    Texts of any length are scanned whole, and no rows give no rows.
     """
     catalogue = share(docs.sparkSession, list(notices))
     scan = partial(_scanned, catalogue, min_similarity, to_arrow_type(DataType.fromDDL(_FINDINGS)))

@@ -81,7 +81,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     Null or empty html gives an empty text, and a page without a wrapper is judged on its own. Pages
     without a host share one wrapper. Null ids are passed on, repeated rows each give a result, and
-    other columns are ignored. Of equally heavy regions the first wins.
+    other columns are ignored. Of equally heavy regions the first wins. Pages of any length are read
+    whole, and no rows give no rows.
     """
     hosted = pages.select("page_id", "url", "html", host_of("url").alias("host"))
     joined = hosted.join(broadcast_if_small(wrappers.select("host", "wrapper")), "host", "left")

@@ -64,7 +64,8 @@ def top_inner_products(
 
     Rows with a null id, vector or component take no part. A shorter vector counts as padded with
     zeros, and a score beyond 64 bits as the nearest that fits. A repeated candidate ranks each
-    time, a repeated query is answered once, and different queries of one id share a ranking.
+    time, a repeated query is answered once, and different queries of one id share a ranking. Other
+    columns are ignored, and an empty table on either side gives no rows.
     """
     candidates = _usable(candidates)
     sample = hash_sample(candidates, F.col("vec_id"), pivot_sample).toArrow()

@@ -94,6 +94,7 @@ def fit_quality_model(
     The model is fitted on a repeatable sample of at most ``sample_documents`` whole documents that
     hold at most ``sample_passages`` passages. Other labels and null ids are ignored; an id that is
     labelled several times gets its mean label, and counts once. Without labels, all scores are 0.5.
+    That holds for empty tables too. Other columns are ignored.
     """
     known = labels.where(F.col("label").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
@@ -117,6 +118,7 @@ def quality_of(text: Column | str, model: AttentionModel) -> Column:
     """A struct of the ``score`` from 0 to 1, ``n_passages``, and the most attended ``key_passage``.
 
     Every passage of a text is read, however long it is. A null or empty text is one empty passage.
+    Only the text is read, so equal texts score alike whatever their other columns hold.
     """
 
     @F.arrow_udf("score double, n_passages long, key_passage long")

@@ -42,8 +42,9 @@ def simhash_components(
     group of copies costs what one document does.
 
     Null and blank texts have the fingerprint zero and are linked like any other. A repeated row
-    gives a repeated result. A row with a null id takes no part in the search: it gets the
-    component of an equal fingerprint, or null. Other columns are ignored.
+    gives a repeated result. A row with a null id takes no part in the search: it gets the component
+    of an equal fingerprint, or null. Other columns are ignored. Texts of any length count whole, a
+    bit with tied votes is 0, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     add_prints = partial(_fingerprinted, shingle_words)

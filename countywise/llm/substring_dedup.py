@@ -60,7 +60,8 @@ def remove_repeated_windows(
     A shard has about ``shard_words`` words at most.
 
     Null and blank texts have no words. Repeated rows are repeats of each other, and each gives a
-    result. Null ids are passed on, and other columns are ignored.
+    result. Null ids are passed on, and other columns are ignored. Texts of any length are judged
+    whole, and no rows give no rows.
     """
     doc_id = F.col("doc_id").cast("long")
     keys = {"id_key": F.coalesce(doc_id, F.lit(0)), "text_key": F.xxhash64("text")}

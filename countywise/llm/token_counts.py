@@ -52,8 +52,9 @@ def count_tokens(
 
     An edit replaces ``length`` code points from the 0-based ``start`` by ``replacement``. Edits
     apply in array order, each to the text as the one before left it. Ranges are cut to the text. A
-    null edit or start is skipped, a null length is 0, and a null replacement or text is empty.
-    Null ids are passed on, repeated rows are each counted, and other columns are ignored.
+    null edit or start is skipped, a null length is 0, and a null replacement or text is empty. Null
+    ids are passed on, repeated rows are each counted, and other columns are ignored. Texts of any
+    length count whole, and no rows give no rows.
     """
 
     def given(column: Column | str | None, kind: str) -> Column:

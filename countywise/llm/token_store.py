@@ -74,7 +74,8 @@ def write_token_store(
 
     The dictionary is trained on the short ones among ``sample_documents`` documents; if they are
     too few, it is empty. A null or empty text is stored as the end id alone. Repeated rows are each
-    stored, and null ids come first. Other columns are ignored, and no rows give an empty store.
+    stored, and null ids come first. Other columns are ignored, and no rows give an empty store. A
+    text of any length is one frame, and rows that share an id are ordered by a hash of their text.
     """
     spark = docs.sparkSession
     folder = Location(spark, path)
