@@ -83,7 +83,7 @@ def remove_repeated_windows(
         "route long, anchor long, fingerprint long, shift int, doubled boolean, text string",
     )
     n_shards = max(math.ceil(words / shard_words), shuffle_width(docs))
-    shards = cut.distinct().repartition(n_shards, "route")
+    shards = cut.repartition(n_shards, "route")
     repeats = shards.mapInArrow(
         partial(_search_shard, window), "anchor long, fingerprint long, shift int, size int"
     )
@@ -157,9 +157,20 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & 0xFFFFFFFF).view(np.int64)
 
 
+def _once_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows that have spans, without repeats. Their segments are already marked doubled."""
+    seen = set()
+    for batch in batches:
+        batch = batch.filter(batch["spans"].is_valid())
+        keys = zip(*(batch[key].to_pylist() for key in _DOCUMENT))
+        rows = {key: row for row, key in enumerate(keys) if key not in seen}
+        seen.update(rows)
+        yield batch.take(pa.array(rows.values(), pa.int64()))
+
+
 def _cut_out(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each listed segment, or of each of its windows, with the key of their shard."""
-    for batch in text_chunks(batch.filter(batch["spans"].is_valid()) for batch in batches):
+    for batch in text_chunks(_once_each(batches)):
         words, spans = split_words(batch["text"]), batch["spans"].flatten()
         starts = words.offsets[owners(list_sizes(batch["spans"]))] + spans.field("start").to_numpy()
         sizes, crowded = spans.field("size").to_numpy(), np.array(spans.field("crowded"))
