@@ -115,8 +115,7 @@ def read_token_ids(index: DataFrame, path: str) -> DataFrame:
     folder = Location(index.sparkSession, path)
     read = partial(_read_frames, (folder / "dictionary.zstd").read_bytes(), (folder / "shards").uri)
     # An index row stands for far more bytes than it has, so its own file splits are too coarse.
-    stretch = F.floor(F.col("offset") / 2**18)
-    ordered = index.repartition(shuffle_width(index), "shard", stretch)
+    ordered = index.repartitionByRange(shuffle_width(index), "shard", "offset")
     ordered = ordered.sortWithinPartitions("shard", "offset")
     return ordered.mapInArrow(read, ordered.withColumn("ids", F.lit(b"")).schema)
 
