@@ -33,6 +33,12 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def collect_batch(rows: DataFrame) -> pa.RecordBatch:
+    """Rows of a bounded size as one Arrow batch."""
+    table = rows.toArrow()
+    return pa.record_batch([part.combine_chunks() for part in table.columns], table.column_names)
+
+
 def hash_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     """The ``size`` rows whose keys hash lowest, whatever their number and partitioning.
 
@@ -68,9 +74,8 @@ def search_in_blocks(
     blocks = max(1, math.ceil((sought.agg(F.sum(size)).first()[0] or 0) / block_size))
     found = []
     for number in range(blocks):
-        block = sought.where(F.pmod(F.xxhash64(*sought.columns), F.lit(blocks)) == number).toArrow()
-        columns = [column.combine_chunks() for column in block.columns]
-        shared = share(sought.sparkSession, pa.record_batch(columns, names=block.column_names))
+        block = sought.where(F.pmod(F.xxhash64(*sought.columns), F.lit(blocks)) == number)
+        shared = share(sought.sparkSession, collect_batch(block))
         found.append(materialize(search(shared)))
         shared.destroy()
     return reduce(DataFrame.union, found)

@@ -3,10 +3,13 @@
 By the triangle inequality, two vectors are at least as far apart as their distances to any pivot
 differ. The greatest such lower bound gives an upper bound of their inner product. A query scores
 candidates in the order of that bound, and stops when no other can reach its k-th best score.
+
+The table keeps neighbours together and is read in tiles. The range of a tile's distances to each
+pivot bounds all its rows at once, so a query passes over a far tile without looking at any row.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countywise.llm.arrays import list_sizes, run_starts
-from countywise.llm.frames import hash_sample, per_worker, read_corpus, search_in_blocks
+from countywise.llm.frames import (
+    collect_batch,
+    hash_sample,
+    per_worker,
+    read_corpus,
+    search_in_blocks,
+)
 from countywise.storage.scratch import materialize
 
 SCALE = 256
@@ -27,9 +36,11 @@ BLOCK_COMPONENTS = 2**21
 _TILE_ROWS = 4096
 _TILE_QUERIES = 32
 _FIRST_STEP = 32
+# The vectors of one step should stay in the processor's cache.
+_LONGEST_STEP = 256
 # Relative room for rounding, so that a bound computed in floating point is still a bound.
 _SLACK = 1e-6
-_SCORED = "query_id long, vec_id long, score long"
+_SCORED = "query long, query_id long, vec_id long, score long"
 _LONG = np.iinfo(np.int64)
 
 
@@ -58,23 +69,24 @@ def top_inner_products(
     """Each query's ``top`` candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and an integer ``vector``. Ties go to the smaller id, and a
-    candidate with the query's own id is skipped. The pivots come from ``pivot_sample`` candidates
-    and affect only the speed. Queries are sent to the candidates, ``block_components`` numbers at a
-    time.
+    candidate with the query's own id is skipped. A sample of ``pivot_sample`` candidates gives the
+    pivots and each query's first score to beat, and affects only the speed. Queries are sent to the
+    candidates, ``block_components`` numbers at a time.
 
     Rows with a null id, vector or component take no part. A shorter vector counts as padded with
     zeros, and a score beyond 64 bits as the nearest that fits. A repeated candidate ranks each
-    time, a repeated query is answered once, and different queries of one id share a ranking. Other
-    columns are ignored, and an empty table on either side gives no rows.
+    time, a repeated query is answered once, and different queries of one id are each answered.
+    Other columns are ignored, and an empty table on either side gives no rows.
     """
     candidates = _usable(candidates)
-    sample = hash_sample(candidates, F.col("vec_id"), pivot_sample).toArrow()
-    chosen = farthest_first(_matrix(sample["vector"].combine_chunks()), pivots)
+    sample = collect_batch(hash_sample(candidates, F.col("vec_id"), pivot_sample))
+    chosen = farthest_first(_matrix(sample["vector"]), pivots)
     table = materialize(pivot_table(candidates, chosen))
+    prepare = partial(_with_first_bars, chosen, _measured(sample, chosen), top)
 
     def search(block: Broadcast) -> DataFrame:
-        best = table.mapInArrow(partial(_search, block, chosen, top), _SCORED)
-        by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        best = table.mapInArrow(partial(_search, block, prepare, top), _SCORED)
+        by_score = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(by_score).alias("rank")
         return best.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= top)
 
@@ -92,14 +104,19 @@ def farthest_first(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 def pivot_table(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Add each vector's ``distances`` to the pivots. The first is to the origin: its length."""
+    """Add each vector's ``distances`` to the pivots. The first is to the origin: its length.
+
+    Every task sorts its own rows by the nearest other pivot, so neighbours meet without a shuffle.
+    """
 
     @F.arrow_udf("array<float>")
     def to_pivots(lists: pa.Array) -> pa.Array:
         offsets = np.arange(len(lists) + 1, dtype=np.int32) * len(pivots)
         return pa.ListArray.from_arrays(offsets, _distances(_matrix(lists), pivots).ravel())
 
-    return vectors.withColumn("distances", to_pivots("vector"))
+    table = vectors.withColumn("distances", to_pivots("vector"))
+    nearest = F.array_min(F.slice("distances", 2, len(pivots)))
+    return table.sortWithinPartitions(F.array_position("distances", nearest), nearest)
 
 
 class Vectors:
@@ -109,31 +126,56 @@ class Vectors:
         self.ids, self.values, self.distances = ids, values, distances
         self.lengths = distances[:, 0].astype(np.float64)
 
-    def __getitem__(self, rows: slice) -> "Vectors":
+    def __getitem__(self, rows: slice | np.ndarray) -> "Vectors":
         return Vectors(self.ids[rows], self.values[rows], self.distances[rows])
 
+    @cached_property
+    def floats(self) -> np.ndarray:
+        return self.values.astype(np.float32)
+
+    @cached_property
+    def padded_squares(self) -> np.ndarray:
+        """The squared lengths, with room for the rounding of the distances."""
+        return self.lengths**2 + 8 * _SLACK * self.distances.max(axis=1).astype(float) ** 2
+
+    @cached_property
+    def extent(self) -> tuple[np.ndarray, np.ndarray]:
+        """The least and the greatest distance to each pivot."""
+        return self.distances.min(axis=0), self.distances.max(axis=0)
+
 
 class Leaders:
-    """The best candidates so far of some queries, and how many were scored to find them."""
+    """The best candidates so far of some queries, and how many pairs were bounded and scored.
 
-    def __init__(self, queries: Vectors, top: int):
-        self.queries, self.top, self.scored = queries, top, 0
+    ``bars`` are scores that ``top`` candidates, here or elsewhere, are known to reach.
+    """
+
+    def __init__(self, queries: Vectors, top: int, bars: np.ndarray | int = _LONG.min):
+        self.queries, self.top, self.bounded, self.scored = queries, top, 0, 0
         self.entries = np.zeros((3, 0), np.int64)
-        self.bars = np.full(len(queries.ids), _LONG.min)
+        self.bars = np.full(len(queries.ids), bars)
 
     def challenge(self, candidates: Vectors) -> None:
         """Score candidates in growing steps down each query's bounds, while any could rank."""
-        bounds = np.maximum(_score_bounds(self.queries, candidates), _LONG.min)
+        near = np.flatnonzero(_tile_bounds(self.queries, candidates) >= self.bars)
+        if not len(near):
+            return
+        bounds = _row_bounds(self.queries[near], candidates)
         order = np.argsort(-bounds, axis=1)
-        active, done = np.arange(len(bounds)), 0
+        self.bounded += bounds.size
+        unfinished, done = np.arange(len(near)), 0
         while done < order.shape[1]:
-            active = active[bounds[active, order[active, done]] >= self.bars[active]]
-            if not len(active):
+            best_left = bounds[unfinished, order[unfinished, done]]
+            unfinished = unfinished[best_left >= self.bars[near[unfinished]]]
+            if not len(unfinished):
                 return
-            chosen = order[active, done : done + max(done, _FIRST_STEP)]
+            step = min(max(done, _FIRST_STEP), _LONGEST_STEP)
+            active, chosen = near[unfinished], order[unfinished, done : done + step]
             scores = _exact_scores(self.queries, active, candidates, chosen)
             rows, places = np.nonzero(scores >= self.bars[active, None])
-            self._admit(active[rows], candidates.ids[chosen[rows, places]], scores[rows, places])
+            if len(rows):
+                ids = candidates.ids[chosen[rows, places]]
+                self._admit(active[rows], ids, scores[rows, places])
             done, self.scored = done + chosen.shape[1], self.scored + chosen.size
 
     def _admit(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
@@ -168,53 +210,86 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0)).astype(np.float32)
 
 
-def _score_bounds(queries: Vectors, candidates: Vectors) -> np.ndarray:
-    """As ``2 q·x = |q|² + |x|² - |q - x|²``, the least distance gives the greatest score."""
+def _measured(rows: pa.RecordBatch, pivots: np.ndarray) -> Vectors:
+    values = _matrix(rows["vector"])
+    return Vectors(rows["vec_id"].to_numpy(), values, _distances(values, pivots))
+
+
+def _tile_bounds(queries: Vectors, candidates: Vectors) -> np.ndarray:
+    """For each query, a score that none of the candidates exceeds."""
+    least, greatest = candidates.extent
+    gaps = np.maximum(least - queries.distances, queries.distances - greatest)
+    squares = queries.padded_squares + candidates.padded_squares.max()
+    return _greatest_scores(squares, gaps.max(axis=1, initial=0))
+
+
+def _row_bounds(queries: Vectors, candidates: Vectors) -> np.ndarray:
+    """For each query and candidate, a score that the pair does not exceed."""
     apart = np.zeros((len(queries.ids), len(candidates.ids)), np.float32)
     gaps = np.empty_like(apart)
     for own, theirs in zip(queries.distances.T, np.ascontiguousarray(candidates.distances.T)):
         np.abs(np.subtract(own[:, None], theirs, out=gaps), out=gaps)
         np.maximum(apart, gaps, out=apart)
+    return _greatest_scores(queries.padded_squares[:, None] + candidates.padded_squares, apart)
 
-    def padded_squares(vectors: Vectors) -> np.ndarray:
-        return vectors.lengths**2 + 8 * _SLACK * vectors.distances.max(axis=1).astype(float) ** 2
 
-    squares = padded_squares(queries)[:, None] + padded_squares(candidates)
-    return (squares - np.square(apart, dtype=np.float64)) / 2
+def _greatest_scores(squares: np.ndarray, apart: np.ndarray) -> np.ndarray:
+    """As ``2 q·x = |q|² + |x|² - |q - x|²``, the least distance gives the greatest score."""
+    return np.maximum((squares - np.square(apart, dtype=np.float64)) / 2, _LONG.min)
 
 
 def _exact_scores(
     queries: Vectors, active: np.ndarray, candidates: Vectors, chosen: np.ndarray
 ) -> np.ndarray:
+    """No partial sum exceeds the product of the lengths, which so tells the cheapest exact type."""
     width = min(queries.values.shape[1], candidates.values.shape[1])
+    reach = queries.lengths.max() * candidates.lengths.max()
+    if reach < 2**23:
+        right = candidates.floats.take(chosen, axis=0)[..., :width]
+        return (right @ queries.floats[active, :width, None])[..., 0].astype(np.int64)
     left = queries.values[active, :width]
     right = candidates.values.take(chosen, axis=0)[..., :width]
-    if queries.lengths.max() * candidates.lengths.max() < 2**62:
+    if reach < 2**62:
         return np.einsum("qcd,qd->qc", right, left)
     scores = (right.astype(object) * left[:, None].astype(object)).sum(axis=2)
     return scores.clip(_LONG.min, _LONG.max).astype(np.int64)
 
 
-def _search(
-    block: Broadcast, pivots: np.ndarray, top: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def prepared(queries: pa.RecordBatch) -> Vectors:
-        values = _matrix(queries["vector"])
-        return Vectors(queries["vec_id"].to_numpy(), values, _distances(values, pivots))
+def _with_first_bars(
+    pivots: np.ndarray, sample: Vectors, top: int, block: pa.RecordBatch
+) -> list[tuple[Vectors, np.ndarray]]:
+    """A block's queries in groups, with the scores that the sample shows they can reach."""
+    queries, groups = _measured(block, pivots), []
+    for first in range(0, len(queries.ids), _TILE_QUERIES):
+        leaders = Leaders(queries[first : first + _TILE_QUERIES], top)
+        if len(sample.ids):
+            leaders.challenge(sample)
+        groups.append((leaders.queries, leaders.bars))
+    return groups
 
-    queries = per_worker(block, prepared)
-    firsts = range(0, len(queries.ids), _TILE_QUERIES)
-    groups = [Leaders(queries[first : first + _TILE_QUERIES], top) for first in firsts]
+
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Vectors]:
     for batch in batches:
         for tile in (batch[at : at + _TILE_ROWS] for at in range(0, len(batch), _TILE_ROWS)):
-            distances = np.asfortranarray(
-                tile["distances"].flatten().to_numpy().reshape(len(tile), -1)
-            )
-            candidates = Vectors(tile["vec_id"].to_numpy(), _matrix(tile["vector"]), distances)
-            for leaders in groups:
-                leaders.challenge(candidates)
-    for leaders in groups:
+            distances = tile["distances"].flatten().to_numpy().reshape(len(tile), -1)
+            ids = tile["vec_id"].to_numpy()
+            yield Vectors(ids, _matrix(tile["vector"]), np.asfortranarray(distances))
+
+
+def _search(
+    block: Broadcast, prepare: Callable, top: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    groups = [Leaders(queries, top, bars) for queries, bars in per_worker(block, prepare)]
+    for candidates in _tiles(batches):
+        for leaders in groups:
+            leaders.challenge(candidates)
+    for number, leaders in enumerate(groups):
         rows, ids, scores = map(np.ascontiguousarray, leaders.entries)
         yield pa.record_batch(
-            {"query_id": leaders.queries.ids[rows], "vec_id": ids, "score": scores}
+            {
+                "query": number * _TILE_QUERIES + rows,
+                "query_id": leaders.queries.ids[rows],
+                "vec_id": ids,
+                "score": scores,
+            }
         )

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from countywise.llm import pivot_search
 from countywise.llm.pivot_search import Leaders, Vectors, top_inner_products
@@ -23,6 +24,16 @@ def plain_top(queries: list, candidates: list, top: int) -> list[tuple]:
     return ranked
 
 
+def measured(values: np.ndarray, pivots: np.ndarray) -> Vectors:
+    return Vectors(np.arange(len(values)), values, pivot_search._distances(values, pivots))
+
+
+def assert_exact(leaders: Leaders, values: np.ndarray) -> None:
+    rows = list(enumerate(values.tolist()))
+    expected = plain_top(rows[: len(leaders.queries.ids)], rows, leaders.top)
+    assert leaders.entries.T.tolist() == [[query, n, score] for query, _, n, score in expected]
+
+
 def test_the_sample_matches_its_statement(spark, corpus_dir):
     found = pivot_search.nearest_embeddings(spark, corpus_dir)
     assert_as_stated(found, corpus_dir, "nearest_embeddings")
@@ -33,17 +44,47 @@ def test_clustered_vectors_are_mostly_eliminated_unscored():
     centres = random.normal(0, 100, (30, 16))[np.arange(3000) % 30]
     values = random.normal(centres, 4).astype(int)
     pivots = pivot_search.farthest_first(values[:300], 32)
-    vectors = Vectors(np.arange(3000), values, pivot_search._distances(values, pivots))
+    vectors = measured(values, pivots)
     leaders = Leaders(vectors[:10], 5)
     leaders.challenge(vectors[:2000])
     leaders.challenge(vectors[2000:])
-    rows = list(enumerate(values.tolist()))
-    assert leaders.entries.T.tolist() == [
-        [query, n, score] for query, _, n, score in plain_top(rows[:10], rows, 5)
-    ]
+    assert_exact(leaders, values)
     assert leaders.scored < 0.1 * 10 * 3000
 
 
+def test_far_tiles_are_passed_over_whole(spark, monkeypatch):
+    monkeypatch.setattr(pivot_search, "_TILE_ROWS", 20)
+    random = np.random.default_rng(6)
+    values = random.normal(random.normal(0, 100, (20, 16))[np.arange(4000) % 20], 4).astype(int)
+    pivots = pivot_search.farthest_first(values[:200], 32)
+    table = pivot_search.pivot_table(documents(spark, enumerate(values.tolist()), VECTORS), pivots)
+    vectors = measured(values, pivots)
+    on_sample = Leaders(vectors[:10], 5)
+    on_sample.challenge(vectors[:200])
+    leaders = Leaders(vectors[:10], 5, on_sample.bars)
+    for tile in pivot_search._tiles(table.toArrow().to_batches()):
+        leaders.challenge(tile)
+    assert_exact(leaders, values)
+    assert leaders.bounded < 0.25 * 10 * 4000
+
+
+@pytest.mark.parametrize("size", [1020, 1450, 2**15, 2**30])
+def test_scores_that_differ_by_little_stay_exact_at_any_size(size):
+    values = size + np.random.default_rng(7).integers(-3, 4, (400, 8))
+    vectors = measured(values, pivot_search.farthest_first(values, 8))
+    leaders = Leaders(vectors[:10], 5)
+    leaders.challenge(vectors)
+    assert_exact(leaders, values)
+
+
+@pytest.mark.parametrize("block_components", [4, 1000])
+def test_different_queries_of_one_id_are_each_answered(spark, block_components):
+    queries, candidates = [(0, [1]), (0, [-1])], [(1, [3]), (2, [-4])]
+    tables = [documents(spark, rows, VECTORS) for rows in (queries, candidates)]
+    found = top_inner_products(*tables, block_components=block_components)
+    assert_same_rows(found, plain_top(queries, candidates, 5))
+
+
 def test_ties_copies_and_odd_vectors_in_several_blocks(spark):
     usable = list(enumerate(np.random.default_rng(5).integers(-2, 3, (300, 3)).tolist()))
     usable += [(n, [2, 2, 2]) for n in range(300, 450)] + [(300, [2, 2, 2])]
