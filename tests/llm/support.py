@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from contextlib import contextmanager
 from functools import cache
 
 from hypothesis import strategies as st
@@ -40,6 +41,18 @@ def documents(spark, rows, schema: str = "doc_id long, text string") -> DataFram
     return with_clashing_columns(literal_frame(spark, rows, schema).coalesce(2))
 
 
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @cache
 def tokenizer(name: str = DEFAULT_TOKENIZER) -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
