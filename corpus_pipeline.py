@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_token_ids(
     spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every row as token ids, and return each one's place and checksum as read back."""
-    return token_store.store_and_check(docs, out_dir)
+    """Store every row as token ids. Returns each one's place, checksum and ``rank`` in training."""
+    return token_store.store_and_check(docs, out_dir, keep_order=True)
 
 
 STAGES = [
@@ -54,7 +54,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the table ``documents`` and return what the last one gives.
 
     Each stage's result is written as Parquet under its name, in ``out_dir`` or in scratch space.
-    ``mixing`` lists the documents in training order, and the store ``token_ids`` has them by id.
+    ``mixing`` lists the documents in training order. The store ``token_ids`` has them by id, and
+    keeps that order as the ``rank`` in its index.
     """
     folder = output_folder(spark, out_dir)
     docs = read_corpus(spark, sf_dir, "documents")

@@ -81,6 +81,20 @@ def search_in_blocks(
     return reduce(DataFrame.union, found)
 
 
+def input_place() -> Column:
+    """Sorts the rows of a scan as they were written, and other rows as they come.
+
+    Spark reads a table's files by size, so the order of a sorted table is only in their names.
+    """
+    file = F.input_file_name()
+    return F.struct(
+        F.length(file).alias("name_length"),
+        file.alias("name"),
+        F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+
+
 def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Number rows from 0 in a total order, without sending them to one task."""
     part = unused_name(rows, "part")

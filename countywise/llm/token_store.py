@@ -7,7 +7,8 @@ A store is a folder:
 * ``shards/*.bin``: one zstandard frame per document, in ascending ``doc_id`` order. A frame holds
   little-endian ids of 16 bits, or 32 if the vocabulary needs them.
 * ``index/``: Parquet, a row per document: its ``shard``, the ``offset`` and ``n_bytes`` of its
-  frame, ``n_tokens``, the tokens before it in the shard, and the dictionary's SHA-256.
+  frame, ``n_tokens``, the tokens before it in the shard, and the dictionary's SHA-256. On request
+  it also has each document's ``rank`` in the input, by which a loader can follow a training order.
 * ``shard_starts/``: Parquet, a row per shard with the tokens of all earlier shards. It is written
   last, so a store that has it is complete.
 
@@ -29,13 +30,14 @@ from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from countywise.llm.arrays import portions, run_starts, text_chunks, to_offsets
 from countywise.llm.encoding import ENCODING_CHUNK_BYTES, Encoder, share_tokenizer
-from countywise.llm.frames import hash_sample, per_worker, read_corpus
+from countywise.llm.frames import hash_sample, input_place, numbered, per_worker, read_corpus
 from countywise.operators.sizing import shuffle_width
 from countywise.storage.files import Location
-from countywise.storage.scratch import output_folder
+from countywise.storage.scratch import materialize, output_folder
 
 END_ID = 0
 DICTIONARY_BYTES = 112 * 2**10
@@ -43,8 +45,8 @@ SAMPLE_DOCUMENTS = 3000
 SHORT_DOCUMENT_BYTES = 4096
 _LEVEL = 3
 _TOKENS_PER_READ = 2**20
-_INDEX = (
-    "doc_id long, shard string, offset long, n_bytes long, n_tokens long, start_in_shard long,"
+_FRAME = (
+    "shard string, offset long, n_bytes long, n_tokens long, start_in_shard long,"
     " dictionary_sha256 string"
 )
 
@@ -54,13 +56,16 @@ def stored_token_ids(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store_and_check(read_corpus(spark, data_dir, "documents"), out_dir)
 
 
-def store_and_check(docs: DataFrame, out_dir: str | None = None) -> DataFrame:
+def store_and_check(
+    docs: DataFrame, out_dir: str | None = None, keep_order: bool = False
+) -> DataFrame:
     """Write the store ``token_ids``. Per document: where it lies, and the CRC-32 of its ids."""
     path = f"{output_folder(docs.sparkSession, out_dir)}/token_ids"
-    write_token_store(docs, path)
+    write_token_store(docs, path, keep_order=keep_order)
     stored = read_token_ids(read_index(docs.sparkSession, path), path)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return stored.select("doc_id", "start", "n_tokens", checksum, "shard", "offset", "n_bytes")
+    where = ["shard", "offset", "n_bytes", *(["rank"] if keep_order else [])]
+    return stored.select("doc_id", "start", "n_tokens", checksum, *where)
 
 
 def write_token_store(
@@ -69,6 +74,7 @@ def write_token_store(
     tokenizer_path: str | None = None,
     end_id: int = END_ID,
     sample_documents: int = SAMPLE_DOCUMENTS,
+    keep_order: bool = False,
 ) -> None:
     """Encode each whole ``text``, append ``end_id``, and write a store to the new folder ``path``.
 
@@ -76,6 +82,9 @@ def write_token_store(
     too few, it is empty. A null or empty text is stored as the end id alone. Repeated rows are each
     stored, and null ids come first. Other columns are ignored, and no rows give an empty store. A
     text of any length is one frame, and rows that share an id are ordered by a hash of their text.
+
+    With ``keep_order``, the index's ``rank`` numbers the rows from 0 as they stand in ``docs``,
+    which should be a scan of one stored table. Otherwise it is null.
     """
     spark = docs.sparkSession
     folder = Location(spark, path)
@@ -87,10 +96,13 @@ def write_token_store(
     (folder / "dictionary.zstd").write_bytes(dictionary)
     (folder / "shards").make_folder()
 
-    order = [F.col("doc_id"), F.xxhash64("text")]
-    ordered = texts.repartitionByRange(shuffle_width(texts), *order).sortWithinPartitions(*order)
+    ordered = _in_id_order(texts.withColumn("place", input_place()) if keep_order else texts)
     write_shard = partial(_write_shard, serialize, dictionary, (folder / "shards").uri)
-    ordered.mapInArrow(write_shard, _INDEX).write.parquet(f"{path}/index")
+    fields = [*ordered.drop("text").schema, *StructType.fromDDL(_FRAME)]
+    index = ordered.mapInArrow(write_shard, StructType(fields))
+    if keep_order:
+        index = numbered(materialize(index), [F.col("place")], "rank").drop("place")
+    index.write.parquet(f"{path}/index")
 
     # One row per shuffle partition.
     shards = _stored_index(spark, path).groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
@@ -121,7 +133,15 @@ def read_token_ids(index: DataFrame, path: str) -> DataFrame:
 
 
 def _stored_index(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(_INDEX).parquet(f"{path}/index")
+    return spark.read.schema(f"doc_id long, {_FRAME}, rank long").parquet(f"{path}/index")
+
+
+def _in_id_order(texts: DataFrame) -> DataFrame:
+    """Equal rows are told apart by the task that read them, so that they can fill many shards."""
+    order = [F.col("doc_id"), F.xxhash64("text"), F.col("reader")]
+    shards = texts.withColumn("reader", F.spark_partition_id())
+    shards = shards.repartitionByRange(shuffle_width(texts), *order)
+    return shards.sortWithinPartitions(*order).drop("reader")
 
 
 def _serialized(tokenizer: Broadcast, end_id: int, texts: pa.Array) -> list[np.ndarray]:
@@ -173,7 +193,7 @@ def _write_shard(
             bytes_before, tokens_before = offsets[-1], starts[-1]
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
+                    **{column: batch[column] for column in batch.column_names if column != "text"},
                     "shard": pa.repeat(name, len(batch)),
                     "offset": offsets[:-1],
                     "n_bytes": np.diff(offsets),

@@ -41,7 +41,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path, out_dir):
     assert distinct == Counter(set(good) - {200}) and clean == Counter(set(distinct) - {201})
     shares = Counter(n % 3 for n in mixed.elements())
     assert set(mixed) < set(clean) and shares[0] < shares[1] < shares[2]
-    assert sorted(row.doc_id for row in stored.collect()) == sorted(stages[3]["doc_id"].to_pylist())
+    in_training = sorted((row.rank, row.doc_id) for row in stored.collect())
+    assert in_training == list(enumerate(stages[3]["doc_id"].to_pylist()))
 
 
 def test_no_documents(spark, tmp_path):

@@ -1,5 +1,6 @@
 import hashlib
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from countywise.llm import encoding, token_store
-from tests.llm.support import ODD_TEXTS, awkward_text, documents, prose, tokenizer
+from tests.llm.support import ODD_TEXTS, awkward_text, configured, documents, prose, tokenizer
 from tests.support import assert_same_rows, tuples
 
 ROWS = [
@@ -97,6 +98,29 @@ def test_chosen_documents_are_fetched_only_with_their_own_dictionary(spark, stor
         token_store.write_token_store(documents(spark, []), path)
 
 
+def test_ranks_keep_the_order_of_a_table_whose_files_are_read_in_pieces(spark, tmp_path):
+    # Later files are larger, so Spark reads them first.
+    rows = [(n, n * 7 % 50 or None, prose(n, n)) for n in range(300)]
+    table = documents(spark, rows, "place long, doc_id long, text string")
+    table = table.repartitionByRange(2, "place").sortWithinPartitions("place")
+    table.write.option("parquet.block.size", 1024).parquet(str(tmp_path / "mix"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        docs = spark.read.parquet(str(tmp_path / "mix"))
+        assert tuples(docs.select("place")) != [(n,) for n in range(300)]
+        stored = token_store.store_and_check(docs, keep_order=True)
+    assert_same_rows(
+        stored.select("rank", "doc_id", "n_tokens"),
+        [(n, doc_id, len(plain_ids(text)) + 1) for n, doc_id, text in rows],
+    )
+
+
+def test_a_much_repeated_row_fills_several_shards(spark):
+    docs = spark.range(600, numPartitions=6).selectExpr("1L as doc_id", "'again' as text")
+    stored = token_store.store_and_check(docs).collect()
+    assert max(Counter(row.shard for row in stored).values()) <= 200
+    assert sorted(row.start for row in stored) == list(range(0, 1200, 2))
+
+
 @pytest.mark.parametrize("rows, expected", [([], []), ([(7, None)], [(7, 0, 1)])])
 def test_too_few_documents_for_a_dictionary(spark, rows, expected):
     stored = token_store.store_and_check(documents(spark, rows))
