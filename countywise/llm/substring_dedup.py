@@ -73,10 +73,11 @@ def remove_repeated_windows(
     occurrences = _with_shared_anchor(materialize(segments))
     distinct, words = _distinct_segments(occurrences, window, shard_words)
 
-    # Both joins with the texts are alike, so that Spark shuffles the texts once for the two.
+    # Both joins with the texts are alike, so that Spark shuffles the texts once for the two. The
+    # lists give up their grouping, as only then can a much repeated row be split over tasks.
     def with_texts(rows: DataFrame, *fields: str) -> DataFrame:
         lists = rows.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct(*fields)).alias("spans"))
-        return texts.join(lists.hint("shuffle_hash"), _DOCUMENT, "left")
+        return texts.join(lists.hint("rebalance").hint("shuffle_hash"), _DOCUMENT, "left")
 
     cut = with_texts(distinct, "start", "size", *_SEGMENT, "doubled", "crowded").mapInArrow(
         partial(_cut_out, window),

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from countywise.llm.fm_index import FmIndex, WaveletTree
 from countywise.llm.substring_dedup import remove_repeated_windows, repeated_substrings
-from tests.llm.support import ODD_TEXTS, documents, prose, words_of
+from tests.llm.support import ODD_TEXTS, configured, documents, prose, words_of
 from tests.support import assert_as_stated, assert_same_rows, physical_plan
 
 sequences = st.lists(
@@ -95,5 +95,22 @@ def test_the_sample_matches_its_statement_with_one_shuffle_of_the_texts(spark, c
     assert "ReusedExchange [doc_id" in physical_plan(result)
 
 
+def test_a_much_repeated_row_is_split_over_tasks(spark):
+    shared = prose(1, 50)
+    rows = [(None, shared) if n % 2 else (n, prose(n + 2, 5)) for n in range(4000)]
+    docs = documents(spark, [*rows, (-1, f"before {shared} after")]).repartition(16)
+    eager_to_split = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    }
+    with configured(spark, eager_to_split):
+        cleaned = remove_repeated_windows(docs)
+        removed = Counter((row.doc_id, row.n_removed) for row in cleaned.collect() if row.n_removed)
+    assert removed == {(None, 50): 2000, (-1, 50): 1}
+    assert physical_plan(cleaned).count("ShuffledHashJoin(skew=true)") == 2
+
+
 def test_no_documents(spark):
     assert remove_repeated_windows(documents(spark, [])).count() == 0
