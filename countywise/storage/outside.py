@@ -15,6 +15,10 @@ from countywise.storage.files import Location
 # Text formats would otherwise cut timestamps to milliseconds, and turn damaged rows into nulls.
 _WRITING = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _READING = {"mergeSchema": "true", "mode": "FAILFAST"}
+# A gzip file cannot be split, so only short ones let every core read. The fastest level is enough
+# to remove most of the bulk, which is the field names that each document repeats.
+_COMPRESSED_TEXT = {"maxRecordsPerFile": "200000", "zlib.compress.level": "BEST_SPEED"}
+_TEXT_FORMATS = ("json", "csv", "text")
 # The options by which Spark's database connectors take an address and a collection's name.
 _CONNECTORS = {"jdbc": ("url", "dbtable"), "mongodb": ("connection.uri", "collection")}
 _LOAD_NAME = "_load"
@@ -25,7 +29,8 @@ class Collection:
     """Any Spark source or sink. One with a ``path`` among its options is a folder of files.
 
     Files are written to ``_<name>.staging`` beside the folder and then moved in, so its readers
-    never see part of a load. A connector gives whatever guarantees it has itself.
+    never see part of a load. A connector gives whatever guarantees it has itself. With the option
+    ``compression``, text formats are written as short files that can be read side by side.
     """
 
     format: str
@@ -70,22 +75,34 @@ class Collection:
         if not target.exists():
             self._staged(rows, _beside(folder, "staging") / uuid.uuid4().hex).move_to(target)
 
+    def _option(self, name: str) -> str | None:
+        return {option.lower(): value for option, value in self.options.items()}.get(name)
+
     def _folder(self, spark: SparkSession) -> Location | None:
-        paths = [value for option, value in self.options.items() if option.lower() == "path"]
-        return Location(spark, paths[-1]) if paths else None
+        path = self._option("path")
+        return None if path is None else Location(spark, path)
+
+    def _is_compressed_text(self) -> bool:
+        codec = (self._option("compression") or "none").lower()
+        return self.format in _TEXT_FORMATS and codec not in ("none", "uncompressed")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.format).options(**self.options)
 
     def _staged(self, rows: DataFrame, at: Location, partition_by: Sequence[str] = ()) -> Location:
-        writer = Collection(self.format, {**_WRITING, **self.options})._writer(rows)
+        layout = _COMPRESSED_TEXT if self._is_compressed_text() else {}
+        writer = Collection(self.format, {**_WRITING, **layout, **self.options})._writer(rows)
         writer.option("path", at.path).partitionBy(*partition_by).save()
         return at
 
 
 @dataclass(frozen=True)
 class DocumentStore:
-    """Named collections: in a database if ``format`` is 'jdbc' or 'mongodb', else in a folder."""
+    """Named collections: in a database if ``format`` is 'jdbc' or 'mongodb', else in a folder.
+
+    Give a large JSON store the ``options`` ``{"compression": "gzip"}`` if its readers can open
+    such files. Compressed and plain files are read alike, whatever the option says.
+    """
 
     address: str
     format: str = "json"

@@ -1,5 +1,6 @@
 """Refreshing and feeding the outside store, as seen by a reader who knows only its folder."""
 
+import gzip
 import json
 import threading
 import time
@@ -58,6 +59,31 @@ def test_a_refresh_replaces_the_final_collection_unless_it_fails_or_finds_nothin
     assert sorted(found(final), key=len) == expected
 
 
+def test_a_compressed_store_is_refreshed_from_plain_and_compressed_files(spark, tmp_path):
+    store = DocumentStore(str(tmp_path), "json", {"compression": "gzip"})
+    plain, packed = {"county_name": " São "}, {"loaded_at": "2024-03-01T00:00:00.000001", "n": "05"}
+    put(tmp_path, "county_records", plain)
+    more = tmp_path / "county_records" / "more.json.gz"
+    more.write_bytes(gzip.compress(json.dumps(packed).encode()))
+    for _ in range(2):
+        assert refresh_store(spark, store).count() == 2
+    final = tmp_path / "enriched_counties"
+    lines = b"".join(gzip.decompress(file.read_bytes()) for file in final.glob("*.json.gz"))
+    assert sorted(map(json.loads, lines.splitlines()), key=len) == [plain, packed]
+    assert spark.read.json(str(final)).count() == 2
+
+
+def test_what_one_task_compressed_is_read_by_several(spark, tmp_path):
+    collection = DocumentStore(str(tmp_path), "json", {"compression": "gzip"}).collection("ids")
+    ids = spark.range(450_000, numPartitions=1)
+    collection.replace(ids)
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.files.minPartitionNum", "8")
+    stored = collection.read(reader, ids.schema)
+    assert stored.selectExpr("spark_partition_id()").distinct().count() == 3
+    assert tuples(stored.selectExpr("count(*)", "sum(id)")) == [(450_000, sum(range(450_000)))]
+
+
 def test_a_database_collection_is_named_by_its_connectors_options():
     store = DocumentStore("mongodb://host", "mongodb", {"database": "cases"})
     assert store.collection("final").options == {
