@@ -5,7 +5,7 @@ until Spark explodes it. So no step needs a shuffle, and a span costs nothing un
 asked for.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -35,8 +35,9 @@ def read_grids(
     """
 
     @F.arrow_udf(from_arrow_type(html_grid.GRID_TYPE))
-    def grid(html: pa.Array) -> pa.Array:
-        return html_grid.read_tables(html, css_class, header_only)
+    def grid(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for html in batches:
+            yield from html_grid.read_tables(html, css_class, header_only)
 
     grids = with_column_once(pages, "_grid", grid("html")).select(*pages.columns, "_grid.*")
     # A table without a header has one run of unnamed columns.

@@ -4,12 +4,13 @@ import time
 from functools import cache
 from operator import itemgetter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from countywise.plans import counterparts, drift, history, ingestion, scraping
-from countywise.sources.html_grid import read_table
+from countywise.sources.html_grid import read_table, read_tables
 from tests import brute_force
 from tests.support import assert_same_rows, at, physical_plan, read_rows, stated, tuples
 
@@ -142,6 +143,14 @@ def test_any_markup_gives_a_rectangle(pieces):
     assert len({len(row) for row in rows}) <= 1
 
 
+def test_the_memory_for_grids_does_not_grow_with_the_batch():
+    # All these grids together take over 3 MB.
+    pages = pa.array(["<table class=wikitable>" + "<tr><td>a<td>1,000" * 50] * 1000)
+    before = pa.total_allocated_bytes()
+    grids = read_tables(pages, "wikitable", header_only=False)
+    assert max(pa.total_allocated_bytes() for _ in grids) - before < 500_000
+
+
 def test_cells_and_headers_match_a_full_parse(spark, data_dir):
     pages = parsed_pages(data_dir)
     cells = scraping.html_table_cells(spark, data_dir)
