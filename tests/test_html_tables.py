@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from countywise.plans import counterparts, drift, history, ingestion, scraping
+from countywise.sources import html_grid
 from countywise.sources.html_grid import read_table, read_tables
 from tests import brute_force
 from tests.support import assert_same_rows, at, physical_plan, read_rows, stated, tuples
@@ -170,6 +171,20 @@ def test_cells_and_headers_match_a_full_parse(spark, data_dir):
     )
 
 
+def test_a_worker_keeps_no_cells_of_earlier_pages(spark, inputs, monkeypatch):
+    def read_with_memory_as_footer(page, css_class):
+        return read_table(page and f"{page}<tfoot><td>{pa.total_allocated_bytes()}", css_class)
+
+    monkeypatch.setattr(html_grid, "read_table", read_with_memory_as_footer)
+    tables = {n: f"<table class=wikitable><td>{n}<td>{'x' * 4000}" for n in range(1000) if n % 7}
+    inputs.add("population_pages", [{"page_id": n, "html": tables.get(n)} for n in range(1000)])
+    cells = scraping.html_table_cells(spark, inputs.path).where("col_idx = 0").collect()
+    body = [(cell.page_id, cell.text) for cell in cells if cell.section == "body"]
+    assert_same_rows(body, [(n, str(n)) for n in tables])
+    held = [int(cell.text) for cell in cells if cell.section == "footer"]
+    assert max(held) - held[0] < 500_000
+
+
 def typed_slots(pages):
     for page in pages:
         for x, (name, texts) in enumerate(zip(page["names"], zip(*page["rows"]))):
