@@ -99,10 +99,11 @@ def test_chosen_documents_are_fetched_only_with_their_own_dictionary(spark, stor
 
 
 def test_ranks_keep_the_order_of_a_table_whose_files_are_read_in_pieces(spark, tmp_path):
-    # Later files are larger, so Spark reads them first.
+    # Spark reads the largest pieces first, and the first file is smaller than a full piece.
     rows = [(n, n * 7 % 50 or None, prose(n, n)) for n in range(300)]
     table = documents(spark, rows, "place long, doc_id long, text string")
-    table = table.repartitionByRange(2, "place").sortWithinPartitions("place")
+    first, later = table.where("place < 10").coalesce(1), table.where("place >= 10")
+    table = first.union(later.repartitionByRange(2, "place")).sortWithinPartitions("place")
     table.write.option("parquet.block.size", 1024).parquet(str(tmp_path / "mix"))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
         docs = spark.read.parquet(str(tmp_path / "mix"))
